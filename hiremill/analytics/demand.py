@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiremill.functions.dates import posted_month
+from hiremill.functions.dates import month_number, posted_month
 from hiremill.functions.places import in_a_province, province
 from hiremill.functions.values import is_junior, is_real
 from hiremill.operators.dedupe import keep_first
 from hiremill.operators.joins import union_by_name
-from hiremill.operators.ranking import top_per_group
+from hiremill.operators.ranking import top_per_group, value_counts
 from hiremill.schema import AD_KEY, lineage_of
 from hiremill.sources.workspace import materialise
 
@@ -54,7 +54,7 @@ def term_counts(postings: DataFrame) -> DataFrame:
 def top_terms(postings: DataFrame, limit: int) -> DataFrame:
     """The `limit` most mentioned terms, ranked from 1; ties go by term."""
     order = [F.desc("postings"), "term"]
-    counts = postings.select(F.explode("technologies").alias("term")).groupBy("term").agg(F.count("*").alias("postings"))
+    counts = value_counts(postings.select(F.explode("technologies").alias("term")), "term")
     return counts.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias("ranking"), "*")
 
 
@@ -117,24 +117,19 @@ def _monthly_shares(postings: DataFrame) -> DataFrame:
     every_term = F.array_distinct(F.flatten(F.collect_set(F.map_keys("counts")).over(Window.partitionBy())))
     filled = months.withColumn("terms", every_term).withColumn("term", F.explode("terms"))
     mentions = F.coalesce(F.try_element_at("counts", "term"), F.lit(0))
-    return filled.select(
-        "month_start", "term", mentions.alias("postings"), "month_postings", (mentions / F.col("month_postings")).alias("share")
-    )
-
-
-def _month_number() -> Column:
-    return F.year("month_start") * 12 + F.month("month_start")
+    counts = filled.select("month_start", "term", mentions.alias("postings"), "month_postings")
+    return counts.withColumn("share", F.col("postings") / F.col("month_postings"))
 
 
 def monthly_trend(postings: DataFrame) -> DataFrame:
     """Each term's share of the postings of each month, beside its share in the calendar month before."""
-    month_before = Window.partitionBy("term").orderBy(_month_number()).rangeBetween(-1, -1)
+    month_before = Window.partitionBy("term").orderBy(month_number("month_start")).rangeBetween(-1, -1)
     return _monthly_shares(postings).withColumn("previous_share", F.max("share").over(month_before))
 
 
 def forecast(postings: DataFrame) -> DataFrame:
     """Each term's share in the month after the latest, from the least-squares line through its months."""
-    month, share = _month_number(), F.col("share")
+    month, share = month_number("month_start"), F.col("share")
     on_line = F.avg(share) + F.regr_slope(share, month) * (F.max(month) + 1 - F.avg(month))
     return (
         _monthly_shares(postings)

@@ -20,6 +20,8 @@ _DISTINCT_PRECISION = 14
 _QUANTILE_ACCURACY = 1000
 # Counts are off by less than 0.03% of a column's cells.
 _TRACKED_VALUES = 10_000
+# These sketches are large, so those of the scan tasks are merged in groups first and not all by one task.
+_MERGE_GROUPS = 512
 
 
 def distinct_ads_and_companies(scraped: DataFrame) -> DataFrame:
@@ -62,9 +64,14 @@ def dominant_values(rows: DataFrame, names: Sequence[str], min_share: float = 0.
     most_possible = math.ceil(1 / cut)
     tracked = max(_TRACKED_VALUES, 40 * most_possible)
     cells = rows.unpivot([], list(names), "column_name", "value").dropna()
-    sketched = cells.groupBy("column_name").agg(
-        F.call_function("approx_top_k", F.col("value"), F.lit(most_possible), F.lit(tracked)).alias("top"),
-        F.count("*").alias("total"),
+    partial = (
+        cells.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("column_name", "group")
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("total"))
+    )
+    sketched = partial.groupBy("column_name").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_possible})").alias("top"),
+        F.sum("total").alias("total"),
     )
     values = sketched.select("column_name", F.inline("top").alias("value", "estimate"), "total")
     return values.where(F.col("estimate") >= cut * F.col("total"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremill.analytics.demand import total_of, with_terms_and_total
-from hiremill.functions.dates import posted_month
+from hiremill.functions.dates import month_number, posted_month
 from hiremill.functions.values import is_junior, real_text, stated_pay
 from hiremill.operators.encoding import band_companies
 from hiremill.operators.quantiles import exact_quantiles
@@ -24,8 +24,8 @@ def pay_by_term(postings: DataFrame) -> DataFrame:
     """The exact median pay of the postings that mention each term, and its `premium` over that of all."""
     paid = with_terms_and_total(postings.where(stated_pay().isNotNull()))
     medians = exact_quantiles(paid, ["term"], stated_pay(), {"pay_median": 0.5})
-    compared = medians.withColumn("premium", F.col("pay_median") / total_of("pay_median"))
-    return compared.dropna(subset=["term"]).select("term", F.col("row_count").alias("postings"), "pay_median", "premium")
+    compared = medians.withColumn("premium", F.col("pay_median") / total_of("pay_median")).dropna(subset=["term"])
+    return compared.select("term", F.col("row_count").alias("postings"), "pay_median", "premium")
 
 
 def remote_trend(postings: DataFrame) -> DataFrame:
@@ -33,11 +33,14 @@ def remote_trend(postings: DataFrame) -> DataFrame:
     segment = F.when(is_junior(), "junior").otherwise("other")
     months = (
         postings.groupBy(posted_month().alias("month_start"), segment.alias("segment"))
-        .agg(F.count("*").alias("postings"), F.count("is_remote").alias("known"), F.count_if("is_remote").alias("remote"))
+        .agg(
+            F.count("*").alias("postings"),
+            F.count("is_remote").alias("known"),
+            F.count_if("is_remote").alias("remote"),
+        )
         .dropna(subset=["month_start"])
     )
-    month_number = F.year("month_start") * 12 + F.month("month_start")
-    quarter = Window.partitionBy("segment").orderBy(month_number).rangeBetween(-2, 0)
+    quarter = Window.partitionBy("segment").orderBy(month_number("month_start")).rangeBetween(-2, 0)
     return months.withColumns(
         {
             "remote_share": F.try_divide("remote", "known"),

@@ -83,9 +83,8 @@ def vacancy_clusters(scraped: DataFrame) -> DataFrame:
     keyed = scraped.select(*SCRAPE_ORDER, address.alias("a"), vacancy.alias("b"))
     rows = materialise(keyed.withColumn("a", F.coalesce("a", "b", node(["row_id"]))))
     labels = connected_components(rows.select("a", "b")).withColumnRenamed("node", "a")
-    labelled = materialise(
-        salted_join(rows, labels, ["a"], ["row_id"]).select(*SCRAPE_ORDER, F.coalesce("component", "a").alias("cluster"))
-    )
+    cluster = F.coalesce("component", "a").alias("cluster")
+    labelled = materialise(salted_join(rows, labels, ["a"], ["row_id"]).select(*SCRAPE_ORDER, cluster))
     clusters = labelled.groupBy("cluster").agg(
         F.min("row_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.operators.cooccurrence import count_together, with_own_counts
+from hiremill.session import task_count
 from hiremill.sources.tables import small_table
 from hiremill.sources.workspace import materialise
 
@@ -46,11 +47,11 @@ def frequent_stacks(postings: DataFrame, min_share: float = 0.005, min_postings:
     needed = max(min_postings, math.ceil(Fraction(str(min_share)) * total), 1)
     if total < needed:
         return small_table(postings.sparkSession, [], "stack string, term_count int, postings long, support double")
-    # FP-growth rounds share x rows up, so half a posting less is exact whatever the floating-point error.
+    # FP-growth takes the ceiling of share x rows, so half a posting less is exact despite floating-point error.
     miner = FPGrowth(
         itemsCol="technologies",
         minSupport=(needed - 0.5) / total,
-        numPartitions=postings.sparkSession.sparkContext.defaultParallelism,
+        numPartitions=task_count(postings.sparkSession),
     )
     return (
         miner.fit(stacks)

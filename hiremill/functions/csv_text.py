@@ -40,10 +40,18 @@ def leaves_quote_open(record: Column) -> Column:
 
 
 def _unquoted(cell: Column) -> Column:
-    inner = F.when(cell.endswith('"'), F.substr(cell, F.lit(2), F.length(cell) - 2)).otherwise(
-        F.regexp_replace(cell, rf'\A"({_IN_QUOTES})"?', "$1")
+    """A cell's text. Whatever follows its closing quote is kept as it stands, which is rare and slower."""
+
+    def undoubled(text: Column, quote: str = '"') -> Column:
+        return F.replace(text, F.lit('""'), F.lit(quote))
+
+    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
+    quoted, rest = (F.regexp_extract(cell, rf'(?s)\A"({_IN_QUOTES})"?(.*)', group) for group in (1, 2))
+    return (
+        F.when(~cell.startswith('"'), cell)
+        .when(cell.endswith('"') & ~undoubled(inner, "").contains('"'), undoubled(inner))
+        .otherwise(F.concat(undoubled(quoted), rest))
     )
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
 def split_cells(record: Column) -> Column:

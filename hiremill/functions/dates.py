@@ -28,6 +28,11 @@ def month_label(moment: Column | str) -> Column:
     return F.date_format(F.to_date(moment), "MM-yyyy")
 
 
+def month_number(day: Column | str) -> Column:
+    """A number that rises by one from each calendar month to the next."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def clock_label(moment: Column) -> Column:
     """The time of day written HH-mm-ss, with a fraction only if it has one."""
     return F.translate(F.substring_index(moment.cast("string"), " ", -1), ":", "-")

@@ -48,7 +48,8 @@ class LevelModel:
         """Add `predicted_level`; null only if there was nothing to learn from."""
         if self.classifier is None:
             return postings.withColumn("predicted_level", F.lit(None).cast("string"))
-        scored = self.classifier.transform(features.with_text_features(postings, features.posting_text(), self.vocabulary))
+        encoded = features.with_text_features(postings, features.posting_text(), self.vocabulary)
+        scored = self.classifier.transform(encoded)
         predicted = scored.withColumn("predicted_level", F.get(F.lit(self.levels), F.col("prediction").cast("int")))
         return predicted.drop("features", "rawPrediction", "probability", "prediction")
 

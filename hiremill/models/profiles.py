@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hiremill.models.features import with_features
 from hiremill.operators.dictionary import TechDictionary
+from hiremill.session import task_count
 from hiremill.sources.workspace import materialise
 
 
@@ -21,8 +22,7 @@ def cluster_postings(postings: DataFrame, dictionary: TechDictionary, profiles:
     vocabulary = sorted(dictionary.terms)
     stacks = mentioning.groupBy("technologies").agg(F.count("*").alias("postings"))
     # The first centres are drawn per partition, so the seed only pins them if the layout is pinned too.
-    tasks = postings.sparkSession.sparkContext.defaultParallelism
-    pinned = stacks.repartition(tasks, "technologies").sortWithinPartitions("technologies")
+    pinned = stacks.repartition(task_count(postings.sparkSession), "technologies").sortWithinPartitions("technologies")
     model = KMeans(k=profiles, seed=seed, weightCol="postings", predictionCol="cluster_no", tol=0.01).fit(
         with_features(pinned, F.col("technologies"), vocabulary)
     )

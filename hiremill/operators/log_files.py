@@ -125,7 +125,8 @@ def newest_files(lines: DataFrame, suffix: str = ".log") -> DataFrame:
     """(folder, path, modified_at) of the most recently modified file in each folder."""
     files = lines.where(F.col("path").endswith(suffix) & F.col("path").contains("/")).groupBy("path")
     dated = files.agg(F.max("modified_at").alias("modified_at")).withColumn("folder", folder_of(F.col("path")))
-    return keep_first(dated, ["folder"], [F.desc("modified_at"), F.desc("path")]).select("folder", "path", "modified_at")
+    newest = keep_first(dated, ["folder"], [F.desc("modified_at"), F.desc("path")])
+    return newest.select("folder", "path", "modified_at")
 
 
 def whole_texts(lines: DataFrame, files: DataFrame) -> DataFrame:

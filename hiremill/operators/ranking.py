@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from hiremill.session import task_count
+
 _FULL_PRECISION = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -44,9 +46,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """
     key = F.struct(*((F.col(by) if isinstance(by, str) else by).alias(f"by{n}") for n, by in enumerate(order)))
     keys = rows.select(key.alias("key"))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = sorted(
-        keys.repartitionByRange(partitions, "key")
+        keys.repartitionByRange(task_count(rows.sparkSession), "key")
         .groupBy(F.spark_partition_id().alias("range_no"))
         .agg(F.to_json(F.min("key"), _FULL_PRECISION).alias("lowest"), F.count("*").alias("size"))
         .collect()
@@ -61,4 +62,5 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         probe = F.col("_range") + (1 << bit)
         ranged = ranged.withColumn("_range", F.when(F.get(cuts, probe) <= key, probe).otherwise(F.col("_range")))
     place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return ranged.withColumn(name, F.get(rows_before, "_range") + place).drop("_range")
+    one_range_per_task = ranged.repartitionById(max(len(ranges), 1), "_range")
+    return one_range_per_task.withColumn(name, F.get(rows_before, "_range") + place).drop("_range")

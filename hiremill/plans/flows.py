@@ -9,8 +9,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hiremill.analytics.demand import top_terms
+from hiremill.functions.dates import month_name
 from hiremill.operators.dictionary import DEFAULT_SIZE
 from hiremill.plans import cleaning, daily, geo_cache, master, monthly, text
 from hiremill.plans.demand_report import TOP_TECHNOLOGIES
@@ -70,7 +72,7 @@ def build_analysis(
     """
 
     def extract(**notes) -> None:
-        text.extract(lake, tags, skip_words, master_path, dictionary_size, **notes)
+        text.extract(lake, tags, skip_words, master_path, dictionary_size, rebuild=redo == "text", **notes)
 
     def refresh_cache(**notes) -> None:
         geo_cache.refresh(lake, lake.text.read(), answers, cache_path, **notes)
@@ -97,18 +99,23 @@ def scrapes_to_demand(
 ) -> FlowReport:
     """From raw scraped rows to the most demanded technologies: 'daily', 'months', 'master' and 'text'.
 
-    The months are rebuilt, as provisional datasets, from all runs that the lake has not retired.
+    Only the months in which `scraped` has rows are merged again, as provisional datasets, and appended.
     `first_master` names the dataset to start from as long as the lake has no master of its own.
     """
+    starts = monthly.months_of(scraped)
+
+    def open_runs() -> DataFrame:
+        return monthly.stored_runs(lake, starts)
 
     def open_months() -> DataFrame:
-        return lake.months.read().where("not is_final").drop(*lake.months.partition_by)
+        is_open = F.col("month").isin([month_name(start) for start in starts]) & ~F.col("is_final")
+        return lake.months.read().where(is_open).drop(*lake.months.partition_by)
 
     def close_runs(**notes) -> None:
         daily.close_runs(lake, scraped, **notes)
 
     def merge_months(**notes) -> None:
-        lake.months.replace_partitions(monthly.month_datasets(lake.daily.read()), **notes)
+        lake.months.replace_partitions(monthly.month_datasets(open_runs()), **notes)
 
     def grow_master(**notes) -> None:
         start = first_master if first_master and not lake.master.latest() else lake.master.path
@@ -125,7 +132,7 @@ def scrapes_to_demand(
     ]
     ran = _run_stages(stages, run_id)
 
-    sizes = [rows.count() for rows in (scraped, lake.daily.read(), open_months(), lake.master.read(), lake.text.read())]
+    sizes = [rows.count() for rows in (scraped, open_runs(), open_months(), lake.master.read(), lake.text.read())]
     rows = {stage.name: (sizes[place], sizes[place + 1]) for place, stage in enumerate(stages)}
     for name, (rows_in, rows_out) in rows.items():
         log.info("Stage %s: %d rows in, %d rows out", name, rows_in, rows_out)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,7 +112,7 @@ def _numbered_batches(batches: Sequence[DataFrame], first_number: int) -> list[D
     if not batches:
         raise ValueError("Nothing to append")
     numbered = [_as_batch(batches[0], "scraped", first_number)]
-    for earlier, rows in zip(batches, batches[1:], strict=False):
+    for earlier, rows in pairwise(batches):
         own_numbers = earlier.agg(F.max("batch_no")).first()[0] if "batch_no" in earlier.columns else 0
         first_number += (own_numbers or 0) + 1
         numbered.append(_as_batch(rows, "scraped", first_number))

@@ -1,6 +1,7 @@
 """Month datasets: the daily rows of a calendar month, merged and free of duplicates."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -48,7 +49,7 @@ def consolidate_month(lake: Lake, run_date: date, final: bool = False, rows: Dat
     start = dates.previous_month(run_date) if final else dates.month_start(run_date)
     month = dates.month_name(start)
     from_lake = rows is None
-    daily = _stored_runs(lake, start) if from_lake else rows.where(dates.in_months(F.col("scraped_at"), start, start))
+    daily = stored_runs(lake, [start]) if from_lake else rows.where(dates.in_months(F.col("scraped_at"), start, start))
     days_read, rows_read = daily.agg(F.count_distinct(F.to_date("scraped_at")), F.count("*")).first()
     if rows_read == 0:
         log.warning("No daily rows for %s; nothing was written or retired", month)
@@ -66,9 +67,14 @@ def consolidate_month(lake: Lake, run_date: date, final: bool = False, rows: Dat
     return MonthReport(month, days_read, rows_read, tuple(retired))
 
 
-def _stored_runs(lake: Lake, start: date) -> DataFrame:
-    day = F.col("scrape_date")
-    return lake.daily.read().where((day >= start) & (day < dates.next_month(start)))
+def stored_runs(lake: Lake, starts: Sequence[date]) -> DataFrame:
+    """The lake's daily runs of the months that begin on `starts`. Other folders are not opened."""
+    return lake.daily.read().where(F.trunc("scrape_date", "month").isin(list(starts)))
+
+
+def months_of(rows: DataFrame) -> list[date]:
+    """The first day of every month in which a row was scraped, in order."""
+    return sorted(row[0] for row in rows.select(F.trunc(F.to_date("scraped_at"), "month")).distinct().collect())
 
 
 def backfill(lake: Lake, rows: DataFrame, run_id: str, months_per_step: int = 12) -> list[str]:
@@ -76,7 +82,7 @@ def backfill(lake: Lake, rows: DataFrame, run_id: str, months_per_step: int = 12
 
     Months are committed in steps. Calling again with the same `run_id` does only the unfinished ones.
     """
-    starts = sorted(row[0] for row in rows.select(F.trunc(F.to_date("scraped_at"), "month")).distinct().collect())
+    starts = months_of(rows)
     notes = lake.months.notes()
     finished = notes["finished"] if notes.get("backfill") == run_id else []
     waiting = [start for start in starts if dates.month_name(start) not in finished]

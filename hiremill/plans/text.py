@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from hiremill.operators.dictionary import DEFAULT_SIZE, TechDictionary
 from hiremill.sources.lake import Lake
 from hiremill.sources.tables import open_dataset
+from hiremill.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TextReport:
-    """The size of the dictionary that was used, and of the table that was written."""
+    """The size of the dictionary that was used, and the number of descriptions that were read."""
 
     active_terms: int
-    rows: int
+    rows_processed: int
 
 
 def extract(
@@ -27,12 +28,27 @@ def extract(
     master_path: str | None = None,
     dictionary_size: int = DEFAULT_SIZE,
     exact_short_terms: bool = True,
+    rebuild: bool = False,
     **notes,
 ) -> TextReport:
-    """Store the master, by default the lake's, with `description` replaced by `technologies`."""
-    master = open_dataset(lake.spark, master_path or lake.master.path)
+    """Store the master, by default the lake's, with `description` replaced by `technologies`.
+
+    If the dictionary is the same as last time and the master has only been appended to since, just the
+    new rows are read, unless `rebuild` is set.
+    """
+    master = VersionedTable(lake.spark, master_path or lake.master.path)
     dictionary = TechDictionary.build(tags, skip_words, dictionary_size, exact_short_terms)
-    lake.text.replace(dictionary.extract(master), **notes)
-    report = TextReport(len(dictionary.terms), lake.text.read().count())
-    log.info("Matched %d active terms against %d postings", report.active_terms, report.rows)
+    commit, earlier = master.latest(), lake.text.notes()
+    folders = commit.folders if commit else []
+    terms = [sorted(dictionary.terms), sorted(dictionary.exact_case)]
+
+    done = set(earlier.get("master_folders", ()))
+    if done and done <= set(folders) and earlier["terms"] == terms and not rebuild:
+        rows, store = master.read(without=done), lake.text.append
+    else:
+        rows, store = open_dataset(lake.spark, master.path), lake.text.replace
+    store(dictionary.extract(rows), master_folders=folders, terms=terms, **notes)
+
+    report = TextReport(len(dictionary.terms), rows.count())
+    log.info("Matched %d active terms against %d postings", report.active_terms, report.rows_processed)
     return report

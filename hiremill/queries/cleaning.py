@@ -59,7 +59,9 @@ def _with_pruned_as_null(analysis: DataFrame, columns: str) -> DataFrame:
 def normalise_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scraped rows with real nulls and typed dates, and a flag on the dates that could not be read."""
     rows = cleaning.normalise(cleaning.flag_bad_dates(load(spark, data_dir, "scraped_postings")))
-    return rows.select("row_id", "site", *VACANCY_KEY, "date_posted", "bad_date", *_CATEGORIES, *cleaning.AMOUNT_COLUMNS)
+    return rows.select(
+        "row_id", "site", *VACANCY_KEY, "date_posted", "bad_date", *_CATEGORIES, *cleaning.AMOUNT_COLUMNS
+    )
 
 
 NORMALISE_MISSING_VALUES_SQL = f"""
@@ -196,7 +198,8 @@ def legacy_list_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame
 LEGACY_LIST_TEXT_ROUND_TRIP_SQL = f"""
 WITH {MASTER_MENTIONS_SQL}
 SELECT row_id,
-    '[' || string_agg(printf(if(contains(term, ''''), '"%s"', '''%s'''), term), ', ' ORDER BY term) || ']' AS terms_text,
+    '[' || string_agg(printf(if(contains(term, ''''), '"%s"', '''%s'''), term), ', ' ORDER BY term) || ']'
+        AS terms_text,
     count(term)::INT AS term_count, country, city
 FROM master_postings LEFT JOIN mentions USING (row_id) LEFT JOIN geo_cache USING (location)
 GROUP BY row_id, country, city

@@ -84,7 +84,8 @@ def run_dedupe_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUN_DEDUPE_STATS_SQL = f"""
-SELECT scraped_at, rows_before, rows_before - urls AS url_duplicates, urls - rows_after AS content_duplicates, rows_after
+SELECT scraped_at, rows_before, rows_before - urls AS url_duplicates,
+    urls - rows_after AS content_duplicates, rows_after
 FROM (SELECT scraped_at, count(*) AS rows_before, count(DISTINCT [job_url]) AS urls FROM scraped_postings GROUP BY ALL)
 JOIN (SELECT scraped_at, count(*) AS rows_after FROM {_CLOSED_RUNS_SQL} GROUP BY ALL) USING (scraped_at)
 """

@@ -27,7 +27,8 @@ segments AS (
         term, count(*) AS postings
     FROM (
         SELECT 'all' AS segment, term FROM mentions
-        UNION ALL SELECT 'junior', term FROM mentions JOIN master_postings USING (row_id) WHERE job_level = 'entry level')
+        UNION ALL
+        SELECT 'junior', term FROM mentions JOIN master_postings USING (row_id) WHERE job_level = 'entry level')
     GROUP BY segment, term)"""
 
 
@@ -257,7 +258,8 @@ def company_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
 COMPANY_STACKS_SQL = f"""
 WITH {MASTER_MENTIONS_SQL},
 stacks AS (
-    SELECT company, count(*) AS term_count, array_to_string(list(term ORDER BY mentioned DESC, term)[:5], ',') AS top_terms
+    SELECT company, count(*) AS term_count,
+        array_to_string(list(term ORDER BY mentioned DESC, term)[:5], ',') AS top_terms
     FROM (SELECT company, term, count(*) AS mentioned FROM master_postings JOIN mentions USING (row_id) GROUP BY ALL)
     GROUP BY company)
 SELECT company, count(*) AS postings, coalesce(stacks.term_count, 0) AS term_count, top_terms

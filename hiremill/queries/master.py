@@ -44,7 +44,8 @@ FROM {_BOTH_SQL.format(rows="scraped_postings")}
 
 def master_append_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appending month after month: the rows offered, those truly added, and the running total."""
-    return appends.monthly_additions(load(spark, data_dir, "master_postings"), load(spark, data_dir, "scraped_postings"))
+    scraped = load(spark, data_dir, "scraped_postings")
+    return appends.monthly_additions(load(spark, data_dir, "master_postings"), scraped)
 
 
 MASTER_APPEND_STATS_SQL = """
@@ -77,7 +78,8 @@ SELECT * FROM (
         m.row_id AS master_row_id,
         unnest([m.title, m.company, m.location, m.date_posted, m.job_level, m.description]) AS master_value,
         unnest([s.title, s.company, s.location, s.date_posted, s.job_level, s.description]) AS scraped_value
-    FROM scraped_postings s JOIN winners m ON s.id IS NOT DISTINCT FROM m.id AND s.job_url IS NOT DISTINCT FROM m.job_url)
+    FROM scraped_postings s
+    JOIN winners m ON s.id IS NOT DISTINCT FROM m.id AND s.job_url IS NOT DISTINCT FROM m.job_url)
 WHERE master_value IS DISTINCT FROM scraped_value
 """
 

@@ -71,7 +71,8 @@ WITH by_url AS (
     SELECT *, first_value(row_id) OVER (PARTITION BY month, job_url ORDER BY scraped_at, row_id) AS url_winner
     FROM (SELECT *, {SCRAPE_MONTH_SQL} AS month FROM scraped_postings)),
 by_content AS (
-    SELECT *, first_value(row_id) OVER (PARTITION BY month, title, company, location ORDER BY scraped_at, row_id) AS kept
+    SELECT *,
+        first_value(row_id) OVER (PARTITION BY month, title, company, location ORDER BY scraped_at, row_id) AS kept
     FROM by_url WHERE row_id = url_winner)
 SELECT u.row_id, u.month, 'url' AS reason, u.url_winner AS displaced_by, c.kept AS kept_row_id,
     u.job_url IS NULL AS null_key

@@ -73,7 +73,8 @@ SEARCH_UNIQUE_YIELD_SQL = """
 SELECT search_location, search_query, count(*) AS results, count(DISTINCT job_url) AS urls,
     count(DISTINCT job_url) FILTER (finders = 1) AS exclusive_urls, exclusive_urls / nullif(urls, 0) AS exclusive_share
 FROM scraped_postings
-LEFT JOIN (SELECT job_url, count(DISTINCT [search_location, search_query]) AS finders FROM scraped_postings GROUP BY ALL)
+LEFT JOIN (
+    SELECT job_url, count(DISTINCT [search_location, search_query]) AS finders FROM scraped_postings GROUP BY ALL)
     USING (job_url)
 GROUP BY search_location, search_query
 """

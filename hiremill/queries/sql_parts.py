@@ -57,7 +57,8 @@ RESOLVED_SQL = """
         status
      FROM (
         SELECT location, address, attributes,
-            CASE WHEN failed IS NOT FALSE THEN 'error' WHEN address IS NULL THEN 'not_found' ELSE 'resolved' END AS status
+            CASE WHEN failed IS NOT FALSE THEN 'error' WHEN address IS NULL THEN 'not_found'
+                 ELSE 'resolved' END AS status
         FROM {rows} LEFT JOIN geocoder_answers USING (location)
         QUALIFY row_number() OVER (PARTITION BY location ORDER BY answer_id DESC) = 1))"""
 

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_MAX_BYTES = "spark.hiremill.broadcastMaxBytes"
 ROWS_PER_TASK = "spark.hiremill.rowsPerTask"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -28,3 +29,18 @@ def broadcast_max_bytes(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one key, file or graph a single task may get before the work is split."""
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """True if all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a step gets where adaptive execution cannot choose: the shuffle partitions.
+
+    On a single machine that has not set them, Spark's default of 200 gives way to the number of cores.
+    """
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -31,6 +31,12 @@ def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return filled.unionByName(listed.join(filled.select("path"), "path", "left_anti"))
 
 
+def read_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """The daily and month files of all nodes, each a folder of `root`, with paths that start at the node."""
+    files = read_files(spark, filesystem.glob(spark, f"{filesystem.literal(root)}/*/{{scraps,data_mensual}}/*/*"))
+    return files.withColumn("path", F.substring_index("path", "/", -4))
+
+
 def _daily_pattern(root: str, month: date | None = None) -> str:
     return f"{root}/scraps/{f'*-{month_name(month)}' if month else '*'}/*.csv"
 

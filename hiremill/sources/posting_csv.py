@@ -22,7 +22,8 @@ EXTRA_CELLS = "extra_cells"
 MAX_EXTRA_COLUMNS = 200
 
 _FILE_COLUMNS = ("status", "reason", "header")
-_TAKEN_NAMES = {*POSTING_SCHEMA.names, *LINEAGE, *_FILE_COLUMNS, EXTRA_CELLS, "record_no", "month", "is_final"}
+_FOLDER_COLUMNS = ("write_id", "scrape_date", "scrape_time", "month", "is_final")
+_TAKEN_NAMES = {*POSTING_SCHEMA.names, *LINEAGE, *_FILE_COLUMNS, *_FOLDER_COLUMNS, EXTRA_CELLS, "record_no"}
 
 
 def csv_only(files: DataFrame) -> DataFrame:

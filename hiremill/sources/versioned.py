@@ -12,7 +12,7 @@ A table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
@@ -59,16 +59,16 @@ class VersionedTable:
         commit = self.latest()
         return commit.notes if commit else {}
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes don't change what the returned DataFrame holds."""
+    def read(self, without: Collection[str] = ()) -> DataFrame:
+        """The rows as of now, `without` those of some folders. Later writes don't change the result."""
         commit = self.latest()
         if commit is None:
             raise FileNotFoundError(f"No finished table at {self.path}")
         schema = StructType.fromJson(commit.schema)
-        if not commit.folders:
+        folders = [filesystem.literal(f"{self.path}/{folder}") for folder in commit.folders if folder not in without]
+        if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         reader = self.spark.read.schema(StructType([*schema, StructField(_WRITE_ID, StringType())]))
-        folders = [filesystem.literal(f"{self.path}/{folder}") for folder in commit.folders]
         return reader.option("basePath", self.path).parquet(*folders).drop(_WRITE_ID)
 
     def replace(self, rows: DataFrame, **notes) -> None:
@@ -87,9 +87,10 @@ class VersionedTable:
     def retire(self, chosen: Callable[[dict[str, str]], bool]) -> list[str]:
         """Take the partitions whose values are `chosen` out of the table and return their folders."""
         previous = self.latest()
-        retired = {folder for folder in previous.folders if chosen(partition_values(folder))} if previous else ()
+        folders = previous.folders if previous else []
+        retired = {folder for folder in folders if chosen(partition_values(folder))}
         if retired:
-            kept = [folder for folder in previous.folders if folder not in retired]
+            kept = [folder for folder in folders if folder not in retired]
             self._commit(replace(previous, number=_next_number(previous), folders=kept))
         return sorted(retired)
 

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from hiremill.functions.values import is_real
 from hiremill.operators.dedupe import keep_first
 from hiremill.operators.joins import union_by_name
+from hiremill.plans.master import AppendReport, append
 from hiremill.plans.monthly import month_datasets, with_month
-from hiremill.schema import AD_KEY, SCRAPE_ORDER, URL_KEY, lineage_of
+from hiremill.schema import AD_KEY, SCRAPE_ORDER, SCRAPED_SCHEMA, URL_KEY, lineage_of
 from hiremill.sources.lake import Lake
 from hiremill.sources.posting_csv import CsvScan, daily_only, is_skipped, scan_csv
-from hiremill.sources.tables import small_table
 from hiremill.sources.versioned import VersionedTable
 from hiremill.streaming.journal import Journal
 from hiremill.streaming.stateful import first_arrivals, first_in_batch
@@ -99,7 +99,7 @@ class LiveMaster:
     def start(self, scraped: DataFrame, master: DataFrame | None = None, interval: str | None = None) -> StreamingQuery:
         """Add the arriving rows whose key is new. The first start takes `master` as the rows to begin with."""
         if not self._base.latest():
-            base = small_table(self.lake.spark, [], "row_id long, id string, job_url string") if master is None else master
+            base = self.lake.spark.range(0).toDF("row_id").to(SCRAPED_SCHEMA) if master is None else master
             self._base.replace(keep_first(base, AD_KEY, lineage_of(base)).withColumn("origin", F.lit("master")))
         added = first_arrivals(scraped, AD_KEY, ["row_id"], known=self._base.read())
         return self._journal.start(added.withColumn("origin", F.lit("scraped")), interval)
@@ -108,6 +108,10 @@ class LiveMaster:
         """The master as of the last committed batch, with the columns of both sides."""
         return union_by_name([self._base.read(), self._journal.read()])
 
+    def hand_over(self) -> AppendReport:
+        """Append the streamed rows to the lake's master, for the batch stages. Repeating it adds nothing."""
+        return append(self.lake.spark, [self._journal.read()], self.lake.master.path)
+
 
 @dataclass(frozen=True)
 class GeocodingQueue:

@@ -4,12 +4,14 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from hiremill.session import SHUFFLE_PARTITIONS, task_count
 from hiremill.sources import filesystem
 from hiremill.sources.lake import Lake
 from hiremill.sources.workspace import new_folder
@@ -39,7 +41,7 @@ def replay(rows: DataFrame, arrival: Column, batches: int = 3) -> Iterator[DataF
     folder = new_folder(spark, "landing")
     cuts = rows.agg(F.percentile_approx(arrival, [(n + 1) / batches for n in range(batches)])).first()[0] or [None]
     bounds = [None, *dict.fromkeys(cuts[:-1]), None]
-    for after, up_to in zip(bounds, bounds[1:], strict=False):
+    for after, up_to in pairwise(bounds):
         batch = rows if after is None else rows.where(arrival > after)
         batch = batch if up_to is None else batch.where(arrival <= up_to)
         batch.write.mode("append").parquet(folder)
@@ -83,9 +85,7 @@ class Journal:
             filesystem.create_text(self.spark, self._schema_file, rows.schema.json())
         writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        # Streams are not re-planned at run time, so Spark's 200 partitions would fit few clusters.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _defaults(self.spark, _STATE_DEFAULTS | partitions):
+        with _defaults(self.spark, _STATE_DEFAULTS | {SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
             return writer.partitionBy(*self.partition_by).start(f"{self.folder}/rows")
 
     def read(self) -> DataFrame:
