@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hiremill.functions.dates import month_label
 from hiremill.functions.places import in_a_province, province
 from hiremill.functions.values import stated_pay
-from hiremill.operators.joins import lookup
+from hiremill.operators.joins import lookup, union_by_name
 from hiremill.schema import lineage_of
 
 ALL = "(all)"
@@ -35,10 +35,15 @@ def distinct_ads_and_companies(scraped: DataFrame) -> DataFrame:
             for name, source in counted.items()
         ),
     )
-    totals = sketches.cube("month", "search_query").agg(
-        F.get(F.lit(["month_query", "month", "query", "total"]), F.grouping_id().cast("int")).alias("scope"),
-        F.sum("sightings").alias("sightings"),
+    merged = [
+        F.coalesce(F.sum("sightings"), F.lit(0)).alias("sightings"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+    ]
+    scope = F.get(F.lit(["month_query", "month", "query"]), F.grouping_id().cast("int"))
+    groups = sketches.groupingSets([["month", "search_query"], ["month"], ["search_query"]], "month", "search_query")
+    # The grand total is no grouping set, because those give no row for a table without rows.
+    totals = union_by_name(
+        [groups.agg(scope.alias("scope"), *merged), sketches.agg(F.lit("total").alias("scope"), *merged)]
     )
     labelled = totals.select("scope", month_label("month").alias("month"), "search_query", "sightings", *counted)
     return labelled.fillna(ALL, ["month", "search_query"])

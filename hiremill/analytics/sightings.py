@@ -1,8 +1,6 @@
 """What the raw scraped rows, repeats and all, say about ads, vacancies, boards and searches."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 from hiremill.functions.values import is_real
 from hiremill.operators.components import connected_components
 from hiremill.operators.cooccurrence import count_together, with_own_counts
-from hiremill.operators.joins import salted_join
+from hiremill.operators.joins import lookup, salted_join
 from hiremill.schema import SCRAPE_ORDER, URL_KEY, VACANCY_KEY
 from hiremill.sources.workspace import materialise
 
@@ -18,10 +16,6 @@ SEARCH_KEY = ("search_location", "search_query")
 MAX_PAUSE_DAYS = 7
 
 
-def _all_real(names: Sequence[str]) -> Column:
-    return reduce(and_, map(is_real, names))
-
-
 def ad_lifetimes(scraped: DataFrame) -> DataFrame:
     """Per address, when and how often it was seen, and its title then and now."""
     order = F.struct(*SCRAPE_ORDER)
@@ -72,19 +66,22 @@ def hiring_episodes(scraped: DataFrame, max_pause_days: int = MAX_PAUSE_DAYS) ->
 def vacancy_clusters(scraped: DataFrame) -> DataFrame:
     """Group the rows that any chain of shared addresses or shared title, company and location connects.
 
-    The graph's nodes are the keys, named by their SHA-256 digest, and a row is an edge between its two
-    keys. A key shared by a million rows is therefore one node and not a million times a million links.
+    The graph's nodes are the keys, named by 128 bits of their SHA-256 digest, and a row is an edge between
+    its two keys. A key shared by a million rows is thus one node and not a million times a million links.
     """
 
     def node(names: Sequence[str]) -> Column:
-        return F.unhex(F.sha2(F.to_json(F.struct(*names)), 256))
+        return F.unhex(F.left(F.sha2(F.to_json(F.struct(*names)), 256), F.lit(32)))
 
-    address, vacancy = (F.when(_all_real(key), node(key)) for key in (URL_KEY, VACANCY_KEY))
+    address, vacancy = (F.when(is_real(*key), node(key)) for key in (URL_KEY, VACANCY_KEY))
     keyed = scraped.select(*SCRAPE_ORDER, address.alias("a"), vacancy.alias("b"))
-    rows = materialise(keyed.withColumn("a", F.coalesce("a", "b", node(["row_id"]))))
-    labels = connected_components(rows.select("a", "b")).withColumnRenamed("node", "a")
-    cluster = F.coalesce("component", "a").alias("cluster")
-    labelled = materialise(salted_join(rows, labels, ["a"], ["row_id"]).select(*SCRAPE_ORDER, cluster))
+    rows = materialise(keyed.withColumn("b", F.coalesce("b", "a", node(["row_id"]))))
+    # Most addresses only ever show one vacancy. They connect nothing and stay out of the graph.
+    addresses = rows.dropna(subset=["a"]).groupBy("a").agg((F.min("b") != F.max("b")).alias("connects"))
+    edges = lookup(rows, materialise(addresses.where("connects")), ["a"], ["row_id"], "left_semi")
+    labels = connected_components(edges.select("a", "b")).withColumnRenamed("node", "b")
+    cluster = F.coalesce("component", "b").alias("cluster")
+    labelled = materialise(lookup(rows, labels, ["b"], ["row_id"]).select(*SCRAPE_ORDER, cluster))
     clusters = labelled.groupBy("cluster").agg(
         F.min("row_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
@@ -97,7 +94,7 @@ def vacancy_clusters(scraped: DataFrame) -> DataFrame:
 
 def board_overlap(scraped: DataFrame) -> DataFrame:
     """For each two boards, the vacancies seen on both, and their Jaccard similarity."""
-    named = scraped.where(_all_real([*VACANCY_KEY, "site"]))
+    named = scraped.where(is_real(*VACANCY_KEY, "site"))
     boards_per_vacancy = named.groupBy(*VACANCY_KEY).agg(F.collect_set("site").alias("sites"))
     pairs = with_own_counts(materialise(count_together(boards_per_vacancy, "sites")))
     return pairs.select(

@@ -4,7 +4,7 @@
     <node>/data_mensual/resultado_MM-YYYY/dataset_MM-YYYY_F.csv   a final month dataset
     <node>/logs/<script>/YYYY-MM-DD.log                           one day of a script's log
 
-Each function gives null for a path of another form, or one that names an impossible date or time.
+Dates and times are null for a path of another form, and for one that names an impossible date or time.
 """
 
 from pyspark.sql import Column
@@ -14,11 +14,7 @@ from hiremill.functions.dates import at_time, iso_date
 
 _DAILY_FILE = r"/scraps/(\d{2}-\d{2}-\d{4})/ofertas_it_((?:[01]\d|2[0-3])-[0-5]\d)\.csv\z"
 _IN_DAILY_FOLDER = r"\A[^/]+/scraps/(\d{2}-\d{2}-\d{4})/[^/]+\z"
-_LOG_FILE = r"/logs/([^/]+)/(\d{4}-\d{2}-\d{2})\.log\z"
-
-
-def _part(path: Column, pattern: str, group: int) -> Column:
-    return F.nullif(F.regexp_extract(path, pattern, group), F.lit(""))
+_LOG_FILE = r"/logs/([^/]++)/(?!0000)(\d{4}-\d{2}-\d{2})\.log\z"
 
 
 def _day_first_date(text: Column) -> Column:
@@ -32,13 +28,13 @@ def folder_of(path: Column) -> Column:
 
 def run_time(path: Column) -> Column:
     """When the run that wrote a daily file started."""
-    clock = F.translate(_part(path, _DAILY_FILE, 2), "-", ":")
-    return at_time(_day_first_date(_part(path, _DAILY_FILE, 1)), clock)
+    clock = F.translate(F.regexp_extract(path, _DAILY_FILE, 2), "-", ":")
+    return at_time(_day_first_date(F.regexp_extract(path, _DAILY_FILE, 1)), clock)
 
 
 def daily_folder_date(path: Column) -> Column:
     """The day of the daily folder in which a file of any kind lies. The path must start at the node."""
-    return _day_first_date(_part(path, _IN_DAILY_FOLDER, 1))
+    return _day_first_date(F.regexp_extract(path, _IN_DAILY_FOLDER, 1))
 
 
 def final_dataset_path(node: Column, month: Column) -> Column:
@@ -48,9 +44,9 @@ def final_dataset_path(node: Column, month: Column) -> Column:
 
 def log_script(path: Column) -> Column:
     """The script that wrote a log file."""
-    return _part(path, _LOG_FILE, 1)
+    return F.regexp_extract(path, _LOG_FILE, 1)
 
 
 def log_date(path: Column) -> Column:
     """The day that a log file covers."""
-    return iso_date(_part(path, _LOG_FILE, 2))
+    return F.regexp_extract(path, _LOG_FILE, 2).try_cast("date")

@@ -9,14 +9,19 @@ from hiremill.schema import JUNIOR_LEVEL
 PLACEHOLDERS = ("", "[]", "nan", "None", "Unknown", "N/A", "<NA>")
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, even if a CSV header put dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_quoted(name))
 
 
-def is_real(name: str) -> Column:
-    """A filter for rows whose text is neither null nor a placeholder."""
-    return ~column(name).isin(*PLACEHOLDERS)
+def is_real(*names: str) -> Column:
+    """A filter for rows in which none of these texts is null or a placeholder."""
+    # As SQL text this is one call into the JVM instead of dozens, which adds up over a wide table.
+    return F.expr(" AND ".join(f"{_quoted(name)} NOT IN {PLACEHOLDERS}" for name in names))
 
 
 def real_text(name: str) -> Column:

@@ -53,6 +53,12 @@ class LevelModel:
         predicted = scored.withColumn("predicted_level", F.get(F.lit(self.levels), F.col("prediction").cast("int")))
         return predicted.drop("features", "rawPrediction", "probability", "prediction")
 
+    def complete(self, postings: DataFrame) -> DataFrame:
+        """Put the predicted level into `job_level` wherever no known level is stated."""
+        predicted = self.predict(postings.where(stated_level().isNull())).drop("job_level")
+        stated = postings.where(stated_level().isNotNull())
+        return stated.unionByName(predicted.withColumnRenamed("predicted_level", "job_level"))
+
 
 def _chi_squared(labelled: DataFrame, sizes: dict[str, int]) -> DataFrame:
     """Per word, how far its spread over the levels is from that of all postings."""

@@ -65,22 +65,18 @@ def flag_bad_dates(postings: DataFrame) -> DataFrame:
 
 def profile_columns(postings: DataFrame, min_filled_percent: float = MIN_FILLED_PERCENT) -> DataFrame:
     """In one pass, each column's type, its stored and usable values, and whether cleaning keeps it."""
+    total = F.count("*")
     counts = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("total_rows"),
-            F.count(column(field.name)).alias("non_null"),
-            F.count(_usable(field)).alias("usable"),
-        )
-        for field in _data_fields(postings)
+        F.struct(F.lit(f.name), F.lit(f.dataType.simpleString()), total, F.count(column(f.name)), F.count(_usable(f)))
+        for f in _data_fields(postings)
     ]
+    profile = postings.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
     verdict = (
         F.when(F.col("usable") == 0, "empty")
         .when(F.col("usable") * 100 < F.col("total_rows") * min_filled_percent, "sparse")
         .otherwise("kept")
     )
-    return postings.agg(F.array(*counts).alias("columns")).select(F.inline("columns")).withColumn("verdict", verdict)
+    return profile.toDF("column_name", "data_type", "total_rows", "non_null", "usable").withColumn("verdict", verdict)
 
 
 def profile_values(postings: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremill.operators.joins import salted_join
+from hiremill.operators.joins import broadcast_if_small, join_on, salted_join
 from hiremill.operators.ranking import top_per_group
 from hiremill.schema import AD_KEY, SCRAPE_ORDER, URL_KEY, VACANCY_KEY
 from hiremill.sources.workspace import materialise
@@ -33,6 +33,20 @@ def dedupe_cascade(
     return keep_first(keep_first(rows, [*URL_KEY, *scope], order), [*VACANCY_KEY, *scope], order)
 
 
+def dedupe_table(rows: DataFrame, scope: Sequence[str] = (), order: Sequence[str] = SCRAPE_ORDER) -> DataFrame:
+    """`dedupe_cascade` for a wide stored table in which `order`, ending in `row_id`, identifies each row.
+
+    Both passes run on the key columns alone, and their winners are packed into one bit per row. If those
+    bits can be broadcast, descriptions go from the scan to the output unshuffled; otherwise they move once.
+    """
+    keys = rows.select(*dict.fromkeys([*order, *scope, *URL_KEY, *VACANCY_KEY]))
+    *source, row_id = order
+    word, bit = F.shiftright(row_id, 6).alias("_word"), F.expr(f"shiftleft(1L, int({row_id} & 63))")
+    masks = materialise(dedupe_cascade(keys, scope, order).groupBy(*source, word).agg(F.bit_or(bit).alias("_mask")))
+    marked = join_on(rows.select("*", word), broadcast_if_small(masks), ["_word", *source], "inner")
+    return marked.where(F.col("_mask").bitwiseAND(bit) != 0).drop("_word", "_mask")
+
+
 def cascade_stats(rows: DataFrame, scope: Sequence[str], order: Sequence[str] = SCRAPE_ORDER) -> DataFrame:
     """Per `scope`, how many rows go into `dedupe_cascade`, fall to each pass, and stay."""
     addresses = rows.groupBy(*URL_KEY, *scope).agg(

@@ -14,7 +14,8 @@ from hiremill.schema import lineage_of
 
 def locate(postings: DataFrame, cache: DataFrame, parts: Sequence[str] = ("country", "city")) -> DataFrame:
     """Add the cached `parts` of each posting's place; null where its location isn't cached."""
-    return lookup(postings.drop(*parts), cache.select("location", *parts), ["location"], lineage_of(postings))
+    spread_by = lineage_of(postings) or postings.columns
+    return lookup(postings.drop(*parts), cache.select("location", *parts), ["location"], spread_by)
 
 
 def cache_misses(postings: DataFrame, cache: DataFrame, *measures: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hiremill.functions.dates import clock_label
 from hiremill.operators import search
-from hiremill.operators.dedupe import cascade_stats, dedupe_cascade, keep_first
+from hiremill.operators.dedupe import dedupe_table, keep_first
 from hiremill.operators.joins import broadcast_if_small
 from hiremill.plans.reporting import publish
 from hiremill.sources.lake import Lake
@@ -33,12 +33,12 @@ def store_runs(lake: Lake, rows: DataFrame, **notes) -> None:
 
 def close_runs(lake: Lake, rows: DataFrame, **notes) -> DataFrame:
     """Remove the duplicates within each run and store it. Returns each run's rows before and after."""
-    store_runs(lake, dedupe_cascade(rows, scope=["scraped_at"]), **notes)
-    return publish(
-        cascade_stats(rows, scope=["scraped_at"]),
-        lake.report("runs"),
-        "Run of {scraped_at}: {rows_before} rows, {rows_after} after duplicate removal",
-    )
+    kept = dedupe_table(rows, scope=["scraped_at"])
+    store_runs(lake, kept, **notes)
+    before = rows.groupBy("scraped_at").agg(F.count("*").alias("rows_before"))
+    after = kept.groupBy("scraped_at").agg(F.count("*").alias("rows_after"))
+    line = "Run of {scraped_at}: {rows_before} rows, {rows_after} after duplicate removal"
+    return publish(before.join(after, "scraped_at"), lake.report("runs"), line)
 
 
 def scrape(

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.functions import dates
-from hiremill.operators.dedupe import dedupe_cascade
+from hiremill.operators.dedupe import dedupe_cascade, dedupe_table
 from hiremill.plans.reporting import publish, report_skipped_files
+from hiremill.schema import lineage_of
 from hiremill.sources.lake import Lake
 from hiremill.sources.posting_csv import daily_only, is_skipped, scan_csv_with_all_columns
 
@@ -32,11 +33,14 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", dates.month_label("scraped_at"))
 
 
-def month_datasets(rows: DataFrame, is_final: Column | bool = False) -> DataFrame:
-    """The rows of every month's dataset. Months don't affect each other."""
+def month_datasets(rows: DataFrame, is_final: Column | bool = False, has_copies: bool = False) -> DataFrame:
+    """The rows of every month's dataset. Months don't affect each other.
+
+    `has_copies` says that the very same row may occur twice, which rules out the cheaper method.
+    """
     scraped = with_month(rows.drop("scrape_date", "scrape_time"))
-    order = [name for name in ("scraped_at", "origin", "row_id") if name in rows.columns]
-    return dedupe_cascade(scraped, ["month"], order).withColumn("is_final", F.lit(is_final))
+    dedupe = dedupe_cascade if has_copies else dedupe_table
+    return dedupe(scraped, ["month"], lineage_of(rows)).withColumn("is_final", F.lit(is_final))
 
 
 def consolidate_month(lake: Lake, run_date: date, final: bool = False, rows: DataFrame | None = None) -> MonthReport:
@@ -55,10 +59,11 @@ def consolidate_month(lake: Lake, run_date: date, final: bool = False, rows: Dat
         log.warning("No daily rows for %s; nothing was written or retired", month)
         return MonthReport(month)
 
-    if final and lake.months.latest():
+    was_finalised = final and {"month": month, "is_final": "true"} in lake.months.partitions()
+    if was_finalised:
         finalised = lake.months.read().where((F.col("month") == month) & F.col("is_final"))
         daily = daily.unionByName(finalised.drop("month", "is_final"), allowMissingColumns=True)
-    lake.months.replace_partitions(month_datasets(daily, final))
+    lake.months.replace_partitions(month_datasets(daily, final, has_copies=was_finalised))
 
     retired = []
     if final and from_lake:

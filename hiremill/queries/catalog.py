@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from hiremill.queries import (
+    blind_spots,
     cleaning,
     collection,
     csv_files,
@@ -35,6 +36,7 @@ _MODULES = (
     demand,
     stacks,
     market,
+    blind_spots,
     logs,
     estimates,
     models,

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiremill.analytics.demand import term_counts
+from hiremill.functions.values import is_junior
 from hiremill.models.hidden_terms import hidden_technologies
-from hiremill.models.job_level import predict_levels
+from hiremill.models.job_level import LevelModel, predict_levels
 from hiremill.models.pay import estimate_pay
 from hiremill.models.profiles import cluster_postings
 from hiremill.queries.inputs import dictionary_of
@@ -16,6 +18,13 @@ def predict_job_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_levels(load(spark, data_dir, "master_postings"), load(spark, data_dir, "scraped_postings"))
 
 
+def junior_demand_with_predicted_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The technologies asked of juniors, counting also the postings whose missing level is predicted as junior."""
+    master = load(spark, data_dir, "master_postings")
+    juniors = LevelModel.fit(master).complete(master).where(is_junior())
+    return term_counts(dictionary_of(spark, data_dir).extract(juniors)).drop("junior_postings")
+
+
 def estimate_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pay estimate for every scraped row, learnt from the master's postings that state pay."""
     return estimate_pay(load(spark, data_dir, "master_postings"), load(spark, data_dir, "scraped_postings"))

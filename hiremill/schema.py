@@ -52,7 +52,7 @@ AD_KEY = ("id", "job_url")
 SCRAPE_ORDER = ("scraped_at", "row_id")
 
 # Where a master row came from. Sorting by these columns gives the master's row order.
-LINEAGE = ("batch_no", "origin", "scraped_at", "row_id")
+LINEAGE = ("batch_no", "scraped_at", "origin", "row_id")
 
 JUNIOR_LEVEL = "entry level"
 JOB_LEVELS = ("internship", JUNIOR_LEVEL, "associate", "mid-senior level", "director")

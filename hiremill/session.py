@@ -1,5 +1,8 @@
 """Session defaults, and the two settings that bound what one task may hold."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_MAX_BYTES = "spark.hiremill.broadcastMaxBytes"
@@ -11,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One job on wide rows generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -44,3 +49,16 @@ def task_count(spark: SparkSession) -> int:
     if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for one step, those of the tuning `settings` that the session leaves at Spark's default."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -1,7 +1,7 @@
 """Posting records from collector CSV files, each file read by its own header.
 
-The input is a table with one row (path, content) per file. Parsing is a single map-only pass,
-however many different headers there are.
+The input is a table with one row (path, content) per file. However many different headers there are,
+files are parsed where they are read; only the records of very large files are shuffled.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,9 @@ from pyspark.sql.types import StringType
 
 from hiremill.functions import csv_text
 from hiremill.functions.paths import run_time
+from hiremill.operators.joins import lookup
 from hiremill.schema import LINEAGE, POSTING_SCHEMA
+from hiremill.session import rows_per_task, task_count
 from hiremill.sources.workspace import materialise
 
 EXTRA_CELLS = "extra_cells"
@@ -21,6 +23,9 @@ EXTRA_CELLS = "extra_cells"
 # Unknown header names become columns up to this number; the cells of any others go to EXTRA_CELLS.
 MAX_EXTRA_COLUMNS = 200
 
+# Parsing this much CSV text costs about as much as a row does in other steps.
+_BYTES_PER_ROW_OF_WORK = 32
+
 _FILE_COLUMNS = ("status", "reason", "header")
 _FOLDER_COLUMNS = ("write_id", "scrape_date", "scrape_time", "month", "is_final")
 _TAKEN_NAMES = {*POSTING_SCHEMA.names, *LINEAGE, *_FILE_COLUMNS, *_FOLDER_COLUMNS, EXTRA_CELLS, "record_no"}
@@ -98,11 +103,13 @@ def scan_csv(files: DataFrame, extra_columns: Sequence[str] = (), keep_other_cel
     """
     file_columns = [name for name in files.columns if name not in ("content", "modified_at")]
     names = [*POSTING_SCHEMA.names, *extra_columns]
-    checked = _checked_files(files, file_columns).withColumn(
-        "places", F.transform(F.lit(names), lambda name: (F.array_position("header", name) - 1).cast("int"))
-    )
-    exploded = checked.select("*", F.posexplode_outer("records").alias("index", "cells"))
-    cells = exploded.withColumn("cells", F.transform("cells", lambda cell: csv_text.typed_cell(cell, StringType())))
+    is_large = F.octet_length("content") > rows_per_task(files.sparkSession) * _BYTES_PER_ROW_OF_WORK
+    if files.isStreaming or files.where(is_large).isEmpty():
+        parsed = _parse_in_place(_split_files(files, file_columns, names))
+    else:
+        small, large = (_split_files(files.where(size), file_columns, names) for size in (~is_large, is_large))
+        parsed = _parse_in_place(small).unionByName(_parse_spread_out(large))
+    cells = parsed.withColumn("cells", F.transform("cells", lambda cell: csv_text.typed_cell(cell, StringType())))
 
     def value(place: int, name: str) -> Column:
         cell = F.get("cells", F.get("places", place))
@@ -134,33 +141,48 @@ def scan_csv_with_all_columns(files: DataFrame) -> CsvScan:
     return scan_csv(files, list(usable.values()), keep_other_cells=len(usable) < len(commonest))
 
 
-def _checked_files(files: DataFrame, file_columns: Sequence[str]) -> DataFrame:
-    """One row per file with its verdict, its header and, if it is readable, its records as cell arrays."""
-    texts = files.select(*file_columns, csv_text.split_records(F.col("content")).alias("texts"))
-    tables = texts.select(
+def _split_files(files: DataFrame, file_columns: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Per file: its `header`, the `places` of `names` in it, and the `texts` of its records."""
+    split = files.select(*file_columns, csv_text.split_records(F.col("content")).alias("all"))
+    headed = split.select(
         *file_columns,
-        F.transform("texts", csv_text.split_cells).alias("table"),
-        csv_text.leaves_quote_open(F.try_element_at("texts", F.lit(-1))).alias("quote_open"),
+        csv_text.split_cells(F.get("all", 0)).alias("header"),
+        csv_text.leaves_quote_open(F.try_element_at("all", F.lit(-1))).alias("quote_open"),
+        F.slice("all", 2, F.size("all")).alias("texts"),
     )
-    header = F.get("table", 0)
+    places = F.transform(F.lit(names), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    return headed.withColumn("places", places)
+
+
+def _with_verdict(rows: DataFrame, widest: Column) -> DataFrame:
+    """Add a file's `reason` and `status`, given the cell count of its widest record, if it has any."""
+    no_header = F.col("header").isNull()
     reason = (
-        F.when(header.isNull(), "no header")
+        F.when(no_header, "no header")
         .when(F.col("quote_open"), "unclosed quote")
-        .when(F.exists("table", lambda cells: F.size(cells) > F.size(header)), "record wider than the header")
-    )
-    status = (
-        F.when(header.isNull(), "no_header")
-        .when(is_skipped(), "unreadable")
-        .when(F.size("table") == 1, "no_records")
-        .otherwise("ok")
-    )
-    return tables.withColumn("reason", reason).select(
-        *file_columns,
-        status.alias("status"),
-        "reason",
-        header.alias("header"),
-        F.when(~is_skipped(), F.slice("table", 2, F.size("table"))).alias("records"),
+        .when(widest > F.size("header"), "record wider than the header")
     )
+    status = F.when(no_header, "no_header").when(is_skipped(), "unreadable").when(widest.isNull(), "no_records")
+    return rows.withColumn("reason", reason).withColumn("status", status.otherwise("ok"))
+
+
+def _parse_in_place(files: DataFrame) -> DataFrame:
+    """The `index` and `cells` of each record, in the task that read its file."""
+    tables = files.withColumn("table", F.transform("texts", csv_text.split_cells))
+    judged = _with_verdict(tables, F.array_max(F.transform("table", lambda cells: F.size(cells))))
+    records = F.posexplode_outer(F.when(~is_skipped(), F.col("table"))).alias("index", "cells")
+    return judged.select("*", records).drop("texts", "table")
+
+
+def _parse_spread_out(files: DataFrame) -> DataFrame:
+    """The same for large files: their task only finds where records end, and all tasks share the rest."""
+    texts = files.select("*", F.posexplode_outer("texts").alias("index", "text")).drop("texts")
+    dealt = texts.repartition(task_count(files.sparkSession), "path", "index")
+    records = materialise(dealt.withColumn("cells", csv_text.split_cells(F.col("text"))).drop("text"))
+    widths = materialise(records.groupBy("path").agg(F.max(F.array_size("cells")).alias("widest")))
+    judged = _with_verdict(lookup(records, widths, ["path"], ["index"]), F.col("widest")).drop("widest")
+    kept = judged.where(~is_skipped() | (F.coalesce("index", F.lit(0)) == 0))
+    return kept.withColumns({name: F.when(~is_skipped(), F.col(name)) for name in ("index", "cells")})
 
 
 def _other_cells() -> Column:

@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hiremill.functions.values import column
+from hiremill.session import task_count, unless_set
 from hiremill.sources import filesystem
 
 _WRITE_ID = "write_id"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 @dataclass(frozen=True)
@@ -36,8 +39,7 @@ class Commit:
     notes: dict
 
 
-def partition_values(folder: str) -> dict[str, str]:
-    """The partition columns, as text, that a folder of a commit stands for."""
+def _partition_values(folder: str) -> dict[str, str]:
     return {name: unquote(value) for name, value in (part.split("=", 1) for part in folder.split("/")[1:])}
 
 
@@ -59,6 +61,11 @@ class VersionedTable:
         commit = self.latest()
         return commit.notes if commit else {}
 
+    def partitions(self) -> list[dict[str, str]]:
+        """The values, as text, of each partition that the table has."""
+        commit = self.latest()
+        return [_partition_values(folder) for folder in commit.folders] if commit else []
+
     def read(self, without: Collection[str] = ()) -> DataFrame:
         """The rows as of now, `without` those of some folders. Later writes don't change the result."""
         commit = self.latest()
@@ -69,7 +76,8 @@ class VersionedTable:
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         reader = self.spark.read.schema(StructType([*schema, StructField(_WRITE_ID, StringType())]))
-        return reader.option("basePath", self.path).parquet(*folders).drop(_WRITE_ID)
+        with unless_set(self.spark, {_LISTING_TASKS: str(task_count(self.spark))}):
+            return reader.option("basePath", self.path).parquet(*folders).drop(_WRITE_ID)
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make `rows` the whole table."""
@@ -88,7 +96,7 @@ class VersionedTable:
         """Take the partitions whose values are `chosen` out of the table and return their folders."""
         previous = self.latest()
         folders = previous.folders if previous else []
-        retired = {folder for folder in folders if chosen(partition_values(folder))}
+        retired = {folder for folder in folders if chosen(_partition_values(folder))}
         if retired:
             kept = [folder for folder in folders if folder not in retired]
             self._commit(replace(previous, number=_next_number(previous), folders=kept))
@@ -115,7 +123,9 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write_id = uuid.uuid4().hex
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{_WRITE_ID}={write_id}")
+        # Creating a file costs as much as filling it with megabytes, so even few rows need many writers.
+        with unless_set(self.spark, {_MIN_TASK_BYTES: "32k"} if self.partition_by else {}):
+            rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{_WRITE_ID}={write_id}")
         return self._folders(write_id)
 
     def _folders(self, write_id: str) -> list[str]:

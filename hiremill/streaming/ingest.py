@@ -77,7 +77,7 @@ class LiveMonths:
         merged = self.lake.months.notes().get("candidates_merged", {})
         touched = sorted(month for month, size in sizes.items() if merged.get(month) != size)
         if touched or not self.lake.months.latest():
-            datasets = month_datasets(candidates.where(F.col("month").isin(touched)))
+            datasets = month_datasets(candidates.where(F.col("month").isin(touched)), has_copies=True)
             self.lake.months.replace_partitions(datasets, candidates_merged=sizes)
         return touched
 

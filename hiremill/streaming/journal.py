@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hiremill.session import SHUFFLE_PARTITIONS, task_count
+from hiremill.session import SHUFFLE_PARTITIONS, task_count, unless_set
 from hiremill.sources import filesystem
 from hiremill.sources.lake import Lake
 from hiremill.sources.workspace import new_folder
@@ -48,19 +47,6 @@ def replay(rows: DataFrame, arrival: Column, batches: int = 3) -> Iterator[DataF
         yield watch(spark, folder, rows.schema)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query keeps those that it started with."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class Journal:
     """The output of one streaming query, kept together with its checkpoint in the lake."""
@@ -85,7 +71,8 @@ class Journal:
             filesystem.create_text(self.spark, self._schema_file, rows.schema.json())
         writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _defaults(self.spark, _STATE_DEFAULTS | {SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
+        # A query keeps the settings that it started with.
+        with unless_set(self.spark, _STATE_DEFAULTS | {SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
             return writer.partitionBy(*self.partition_by).start(f"{self.folder}/rows")
 
     def read(self) -> DataFrame:

@@ -7,14 +7,15 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hiremill.models.hidden_terms import hidden_technologies
-from hiremill.models.job_level import predict_levels
+from hiremill.models.job_level import LevelModel, predict_levels
 from hiremill.models.pay import estimate_pay
 from hiremill.models.profiles import cluster_postings
 from hiremill.operators.dictionary import TechDictionary
 from hiremill.queries import models
+from hiremill.queries.demand import TECHNOLOGY_COUNTS_SQL
 from hiremill.queries.inputs import dictionary_of
 from hiremill.sources.tables import load, small_table
-from tests.support import fixed_table, records, scraped, values_of
+from tests.support import fixed_table, records, run_sql, scraped, values_of
 
 
 def shuffled_inputs(spark, data_dir):
@@ -40,6 +41,20 @@ def test_levels_from_one_label_or_none(spark):
         assert values_of(predictions, "predicted_level", "unseen") == [(predicted, True)]
 
 
+def test_only_missing_levels_are_completed(spark):
+    known = [{"job_level": "entry level", "title": "Trainee"}, {"job_level": "director", "title": "Head"}] * 30
+    new = scraped(spark, {"title": "Trainee"}, {"title": "Head", "job_level": "N/A"}, {**known[1], "title": "Trainee"})
+    completed = LevelModel.fit(scraped(spark, *known)).complete(new)
+    assert values_of(completed, "row_id", "job_level") == [(1, "entry level"), (2, "director"), (3, "director")]
+
+
+def test_predicted_levels_add_to_junior_demand_within_overall_demand(spark, sample_dir):
+    completed = dict(values_of(models.junior_demand_with_predicted_levels(spark, sample_dir), "term", "postings"))
+    _, counts = run_sql(sample_dir, TECHNOLOGY_COUNTS_SQL)
+    assert all(stated <= completed.get(term, 0) <= overall for term, overall, stated, _ in counts)
+    assert sum(completed.values()) > sum(stated for _, _, stated, _ in counts)
+
+
 def test_pay_estimates_beat_the_median_and_reruns_agree(spark, sample_dir):
     rows = sorted(models.estimate_salary(spark, sample_dir).collect())
     amounts = [row["min_amount"] or 0 for row in records(sample_dir, "master_postings")]
