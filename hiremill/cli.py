@@ -26,7 +26,7 @@ from hiremill.streaming.journal import watch
 log = logging.getLogger(__name__)
 
 _TABLES = ("daily", "months", "master", "text", "geo_cache", "analysis", "demand", "log_records")
-_STREAMS = ("csv", "months", "master", "geocoding", "demand", "provinces", "errors")
+_STREAMS = ("csv", "master", "geocoding", "demand", "provinces", "errors")
 
 # Every option, by the name under which a command asks for it.
 _OPTIONS = {
@@ -190,36 +190,40 @@ def _tail(spark: SparkSession, args: Namespace) -> None:
         print(f"{row.path}: {row.line}")
 
 
-@_command("stream", "job", "--lake", "--source", "--interval", "--master", "--cache", "--tags", "--skip-words")
-def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Bring a streaming job up to date with the files that have landed, or keep it running."""
-    lake = Lake(spark, args.lake)
-    if args.job == "csv":
-        rows = files.watch_daily_files(spark, args.source)
-    else:
-        rows = watch(spark, args.source, SCHEMAS["log_lines"] if args.job == "errors" else SCRAPED_SCHEMA)
+def _streaming_job(lake: Lake, args: Namespace) -> tuple:
+    """The job that `args` names, followed by what it needs besides its stream."""
     match args.job:
-        case "months":
-            if args.interval:
-                raise ValueError("The job 'months' runs once per call and takes no --interval")
-            ingest.LiveMonths(lake).catch_up(rows)
-            return
         case "csv":
-            query = ingest.CsvIntake(lake).start(rows, args.interval)
+            return (ingest.CsvIntake(lake),)
         case "master":
-            base = find_dataset(spark, args.master or lake.master.path)
-            query = ingest.LiveMaster(lake).start(rows, base, args.interval)
+            return ingest.LiveMaster(lake), find_dataset(lake.spark, args.master or lake.master.path)
         case "geocoding":
-            query = ingest.GeocodingQueue(lake).start(rows, geo_cache.current_cache(lake, args.cache), args.interval)
+            return ingest.GeocodingQueue(lake), geo_cache.current_cache(lake, args.cache)
         case "demand":
-            dictionary = TechDictionary.build(*_word_tables(spark, args))
-            query = counters.LiveDemand(lake).start(rows, dictionary, args.interval)
+            return counters.LiveDemand(lake), TechDictionary.build(*_word_tables(lake.spark, args))
         case "provinces":
-            cache = geo_cache.current_cache(lake, args.cache)
-            query = counters.RollingProvinceCounts(lake).start(rows, cache, args.interval)
+            return counters.RollingProvinceCounts(lake), geo_cache.current_cache(lake, args.cache)
         case _:
-            query = counters.ErrorWindows(lake).start(rows, args.interval)
-    query.awaitTermination()
+            return (counters.ErrorWindows(lake),)
+
+
+@_command("stream", "job", "--lake", "--source", "--interval", "--master", "--cache", "--tags", "--skip-words")
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Bring a streaming job up to date with the files that have landed and show its head, or keep it running."""
+    if args.job == "csv":
+        rows = files.watch_daily_files(spark, args.source)
+    else:
+        rows = watch(spark, args.source, SCHEMAS["log_lines"] if args.job == "errors" else SCRAPED_SCHEMA)
+    job, *inputs = _streaming_job(Lake(spark, args.lake), args)
+    job.start(rows, *inputs, interval=args.interval).awaitTermination()
+    job.read().show()
+
+
+@_command("stream-months", "--lake", "--source")
+def _stream_months(spark: SparkSession, args: Namespace) -> None:
+    """Take in the scraped rows that have landed and rewrite the months that they touch."""
+    touched = ingest.LiveMonths(Lake(spark, args.lake)).catch_up(watch(spark, args.source, SCRAPED_SCHEMA))
+    log.info("Months rewritten: %s", ", ".join(touched) or "none")
 
 
 @_command("export", "table", "--lake", "--output")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, NumericType, StringType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, MapType, NumericType, StringType, StructField
 
 from hiremill.functions.dates import iso_date
 from hiremill.functions.values import column, is_real, real_amount, real_text
@@ -47,7 +47,7 @@ def _usable(field: StructField) -> Column:
         return real_text(field.name)
     if field.name in AMOUNT_COLUMNS:
         return real_amount(field.name)
-    if isinstance(field.dataType, ArrayType):
+    if isinstance(field.dataType, (ArrayType, MapType)):
         return F.when(F.size(value) > 0, value)
     return F.nanvl(value, F.lit(None)) if field.dataType == DoubleType() else value
 

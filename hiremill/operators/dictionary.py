@@ -21,16 +21,19 @@ NOISE_WORDS = """
     list move object performance rest security string testing validation variables version-control windows work
 """.split()
 
+# Everyday words that are also tags, and that Spark's short stop word lists lack.
+EVERYDAY_WORDS = {"es": ("final", "solo", "total"), "en": ("call", "get", "less", "name", "next", "show", "top")}
+
 # Terms up to this length are also everyday words or initials, so they only match in their own case.
 SHORT_TERM_LENGTH = 2
 
 
 def default_skip_words(spark: SparkSession) -> DataFrame:
-    """A `skip_words` table for those without their own: the noise words and Spark's stop word lists."""
+    """A `skip_words` table for those without their own: the noise words, and Spanish and English stop words."""
     words = {
         "noise": NOISE_WORDS,
-        "es": StopWordsRemover.loadDefaultStopWords("spanish"),
-        "en": StopWordsRemover.loadDefaultStopWords("english"),
+        "es": [*StopWordsRemover.loadDefaultStopWords("spanish"), *EVERYDAY_WORDS["es"]],
+        "en": [*StopWordsRemover.loadDefaultStopWords("english"), *EVERYDAY_WORDS["en"]],
     }
     return small_table(spark, [(word, kind) for kind in words for word in words[kind]], SCHEMAS["skip_words"])
 

@@ -68,7 +68,7 @@ def band_companies(
         _threshold(round(1 - top_quantile, 12), approximate).alias("low"),
     ).alias("thresholds")
     if by:
-        compared = counts.join(counts.groupBy(*by).agg(thresholds), list(by))
+        compared = lookup(counts, counts.groupBy(*by).agg(thresholds), by, ["company"], "inner")
     else:
         compared = counts.withColumn("thresholds", counts.agg(thresholds).scalar())
     band = (

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from hiremill.functions.values import column
-from hiremill.session import broadcast_max_bytes, rows_per_task
+from hiremill.session import broadcast_max_bytes, rows_per_task, task_count
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/1000 of the rows
 # and is joined unsplit.
 _MAX_HOT_KEYS = 1000
 
+# Slices reach tasks by hash, so they spread evenly only if each is a small part of a task's work.
+_SLICES_PER_TASK = 16
+
 
 def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
     """All rows, with the columns of all tables in order of first appearance; null where a table lacks one."""
@@ -47,6 +50,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task, and the number of `_slices` to cut each into."""
+    spark = rows.sparkSession
+    sizes = rows.groupBy(*key).agg((F.count("*") / rows_per_task(spark)).alias("_tasks"))
+    largest = sizes.where(F.col("_tasks") > 1).orderBy(F.desc("_tasks"), *key).limit(_MAX_HOT_KEYS)
+    slices = F.ceil(F.least("_tasks", F.lit(task_count(spark))) * _SLICES_PER_TASK)
+    return largest.select(*key, slices.alias("_slices"))
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -57,9 +69,7 @@ def salted_join(
     when `table` is an aggregate. The hash keeps a retried task's rows in the slices they had before.
     `how` is "left", "inner", "left_semi" or "left_anti".
     """
-    slice_rows = rows_per_task(rows.sparkSession)
-    sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-    hot = F.broadcast(sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices"), *key).limit(_MAX_HOT_KEYS))
+    hot = F.broadcast(_hot_keys(rows, key))
     slices = F.coalesce("_slices", F.lit(1))
     dealt = join_on(rows, hot, key).withColumn("_slice", F.pmod(F.xxhash64(*spread_by), slices))
     repeated = join_on(table, hot, key).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))

@@ -2,11 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from hiremill.operators.log_files import assemble_records
+from hiremill.operators.log_files import assemble_records, with_origin
 from hiremill.sources.lake import Lake
+from hiremill.sources.workspace import materialise
 
 
 def store_records(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Parse log lines into records and store them, replacing each script's day that `lines` covers."""
-    lake.log_records.replace_partitions(assemble_records(lines).hint("rebalance", "script", "log_date"))
-    return lake.log_records.read()
+    """Parse log lines into records and store them. A file that is read again replaces its earlier records."""
+    table, records = lake.log_records, assemble_records(lines)
+    if table.latest():
+        # A script's day is stored as a whole, so the other nodes' files of that day are carried over.
+        files = materialise(with_origin(lines.select("path").distinct()))
+        same_days = table.read().join(files, list(table.partition_by), "left_semi")
+        records = records.unionByName(same_days.join(files, "path", "left_anti"))
+    table.replace_partitions(records.hint("rebalance", *table.partition_by))
+    return table.read()

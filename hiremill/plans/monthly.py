@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from hiremill.functions import dates
 from hiremill.operators.dedupe import dedupe_cascade, dedupe_table
 from hiremill.plans.reporting import publish, report_skipped_files
-from hiremill.schema import lineage_of
+from hiremill.schema import SCRAPED_SCHEMA, lineage_of
 from hiremill.sources.lake import Lake
 from hiremill.sources.posting_csv import daily_only, is_skipped, scan_csv_with_all_columns
+from hiremill.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +75,8 @@ def consolidate_month(lake: Lake, run_date: date, final: bool = False, rows: Dat
 
 def stored_runs(lake: Lake, starts: Sequence[date]) -> DataFrame:
     """The lake's daily runs of the months that begin on `starts`. Other folders are not opened."""
+    if lake.daily.latest() is None:
+        return small_table(lake.spark, [], SCRAPED_SCHEMA.toDDL())
     return lake.daily.read().where(F.trunc("scrape_date", "month").isin(list(starts)))
 
 

@@ -30,7 +30,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     intake = CsvIntake(Lake.scratch(spark))
     for files in replay(load(spark, data_dir, "csv_files"), F.unix_date(F.to_date("modified_at"))):
         intake.start(files).awaitTermination()
-    return intake.daily_totals()
+    return intake.read()
 
 
 def stream_month_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

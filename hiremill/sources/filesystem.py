@@ -65,7 +65,7 @@ def _create(spark: SparkSession, path: str, fill) -> None:
     finally:
         stream.close()
     if store.exists(location) or not store.rename(draft, location):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} exists already and is not replaced")
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:

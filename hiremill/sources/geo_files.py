@@ -17,7 +17,13 @@ CACHE_COLUMNS = ("location", "country", "city")
 
 # How Spark, Parquet and Hadoop describe damaged files. Other failures, such as an outage, must not
 # pass for an empty cache.
-_SIGNS_OF_DAMAGE = ("CANNOT_READ_FILE_FOOTER", "not a Parquet file", "ChecksumException", "ParquetDecodingException")
+_SIGNS_OF_DAMAGE = (
+    "CANNOT_READ_FILE_FOOTER",
+    "UNABLE_TO_INFER_SCHEMA",
+    "not a Parquet file",
+    "ParquetDecodingException",
+    "ChecksumException",
+)
 
 
 def write_cache_json(cache: DataFrame, path: str) -> None:

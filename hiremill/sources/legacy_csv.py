@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import AtomicType, IntegerType, StringType
 
 from hiremill.functions.csv_text import typed_cell
 from hiremill.functions.list_text import from_list_text, to_list_text
@@ -38,13 +38,15 @@ def export_csv(rows: DataFrame, path: str) -> None:
     """Write postings of any stage as CSV to a new folder.
 
     `technologies` becomes list text, and `country` and `city` become one list-text cell `location`.
+    Any other nested column becomes JSON.
     """
     if "technologies" in rows.columns:
         rows = rows.withColumn("technologies", to_list_text(F.col("technologies")))
     if {"country", "city"} <= set(rows.columns):
         place = F.when(F.col("country").isNotNull(), F.array("country", "city"))
         rows = rows.withColumn("location", to_list_text(place)).drop("country", "city")
-    rows.write.options(**_DIALECT).csv(path)
+    nested = [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]
+    rows.withColumns({name: F.to_json(column(name)) for name in nested}).write.options(**_DIALECT).csv(path)
 
 
 def import_analysis_csv(spark: SparkSession, path: str, terms_column: str = "technologies") -> DataFrame:

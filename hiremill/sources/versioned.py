@@ -82,7 +82,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make `rows` the whole table."""
         previous = self.latest()
-        self._commit(Commit(_next_number(previous), self._write(rows), rows.schema.jsonValue(), notes))
+        self._commit(Commit(_next_number(previous), self._write(rows), rows.schema.toNullable().jsonValue(), notes))
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add `rows`, matching columns by name, without rewriting what is there."""
@@ -114,7 +114,7 @@ class VersionedTable:
             self.replace(rows, **notes)
             return
         stored = {field.name.lower(): field for field in StructType.fromJson(previous.schema)}
-        fields = [stored.setdefault(field.name.lower(), field) for field in rows.schema]
+        fields = [stored.setdefault(field.name.lower(), field) for field in rows.schema.toNullable()]
         written = self._write(rows.select(*(column(f.name).cast(f.dataType).alias(f.name) for f in fields)))
         replaced = {folder.partition("/")[2] for folder in written} if replace_partitions else ()
         kept = [folder for folder in previous.folders if folder.partition("/")[2] not in replaced]

@@ -14,6 +14,7 @@ from hiremill.plans.monthly import month_datasets, with_month
 from hiremill.schema import AD_KEY, SCRAPE_ORDER, SCRAPED_SCHEMA, URL_KEY, lineage_of
 from hiremill.sources.lake import Lake
 from hiremill.sources.posting_csv import CsvScan, daily_only, is_skipped, scan_csv
+from hiremill.sources.tables import small_table
 from hiremill.sources.versioned import VersionedTable
 from hiremill.streaming.journal import Journal
 from hiremill.streaming.stateful import first_arrivals, first_in_batch
@@ -34,11 +35,11 @@ class CsvIntake:
         scan = scan_csv(daily_only(files.select("path", "content")))
         return self._journal.start(scan.rows.withColumn("scrape_date", F.to_date("scraped_at")), interval)
 
-    def read(self) -> CsvScan:
+    def scan(self) -> CsvScan:
         """All that was ingested; ask it for its `records()` or its `skipped()` files."""
         return CsvScan(self._journal.read(), ["path", "scraped_at", "scrape_date"])
 
-    def daily_totals(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """Per scrape date, the files loaded and skipped, and the records and remote records stored."""
         opens_file = F.coalesce("record_no", F.lit(1)) == 1
         return (
@@ -99,7 +100,7 @@ class LiveMaster:
     def start(self, scraped: DataFrame, master: DataFrame | None = None, interval: str | None = None) -> StreamingQuery:
         """Add the arriving rows whose key is new. The first start takes `master` as the rows to begin with."""
         if not self._base.latest():
-            base = self.lake.spark.range(0).toDF("row_id").to(SCRAPED_SCHEMA) if master is None else master
+            base = small_table(self.lake.spark, [], SCRAPED_SCHEMA.toDDL()) if master is None else master
             self._base.replace(keep_first(base, AD_KEY, lineage_of(base)).withColumn("origin", F.lit("master")))
         added = first_arrivals(scraped, AD_KEY, ["row_id"], known=self._base.read())
         return self._journal.start(added.withColumn("origin", F.lit("scraped")), interval)

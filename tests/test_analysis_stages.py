@@ -16,7 +16,7 @@ MADRID = ("Madrid, ES", "España", "Madrid")
 
 @pytest.fixture
 def words(spark):
-    tags = fixed_table(spark, "tech_tags", ("python", 9), ("sql", 8), ("api", 7), ("para", 6), ("c#", 5))
+    tags = fixed_table(spark, "tech_tags", ("python", 9), ("sql", 8), ("api", 7), ("para", 6), ("c#", 5), ("next", 4))
     return tags, default_skip_words(spark)
 
 

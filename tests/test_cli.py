@@ -8,7 +8,7 @@ from hiremill.cli import main
 from hiremill.sources.legacy_csv import import_analysis_csv
 from hiremill.sources.tables import table_path
 from hiremill.streaming.ingest import CsvIntake
-from tests.support import values_of, write_files
+from tests.support import scraped, values_of, write_files
 
 
 @pytest.fixture
@@ -56,7 +56,7 @@ def test_collector_folders_on_disk(spark, lake, run, tmp_path, capsys):
     assert values_of(lake.months.read(), "month", "is_final", "job_url") == [("02-2026", True, "a")]
 
     run(f"stream csv --source {node}")
-    assert values_of(CsvIntake(lake).read().records(), "job_url") == ["a", "a", "b"]
+    assert values_of(CsvIntake(lake).scan().records(), "job_url") == ["a", "a", "b"]
 
     run(f"logs --root {node}")
     assert values_of(lake.log_records.read(), "script", "message") == [("scrape", "first\n  second")]
@@ -64,6 +64,14 @@ def test_collector_folders_on_disk(spark, lake, run, tmp_path, capsys):
     assert capsys.readouterr().out.endswith("2026-03-01.log:   second\n")
 
 
+def test_streaming_jobs_over_a_landing_folder(spark, lake, run, sample_dir, tmp_path, capsys):
+    scraped(spark, {"description": "Kafka"}).write.parquet(f"{tmp_path}/landing")
+    run(f"stream demand --source {tmp_path}/landing --tags {table_path(sample_dir, 'tech_tags')}")
+    assert "kafka" in capsys.readouterr().out
+    run(f"stream-months --source {tmp_path}/landing")
+    assert values_of(lake.months.read(), "month") == ["02-2026"]
+
+
 def test_a_query_by_name(spark, sample_dir, capsys):
     assert main(["query", "top_technologies", sample_dir], spark) == 0
     assert "python" in capsys.readouterr().out

@@ -82,6 +82,7 @@ def test_a_manual_month_run_keeps_the_runs_and_the_final_dataset(lake, turn_of_y
 
 
 def test_an_empty_month_writes_and_retires_nothing(lake, turn_of_year, caplog):
+    assert monthly.consolidate_month(lake, date(2025, 12, 1)) == monthly.MonthReport("12-2025")
     daily.store_runs(lake, turn_of_year)
     assert monthly.consolidate_month(lake, date(2025, 12, 1), final=True) == monthly.MonthReport("11-2025")
     assert "No daily rows for 11-2025" in caplog.text

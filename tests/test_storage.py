@@ -11,7 +11,7 @@ from hiremill.analytics.folders import retention
 from hiremill.operators.shapes import containing_shapes, named_shapes
 from hiremill.sources import files, posting_csv, workspace
 from hiremill.sources.geo_files import load_cache, read_geojson, write_cache_json
-from hiremill.sources.legacy_csv import import_analysis_csv
+from hiremill.sources.legacy_csv import export_csv, import_analysis_csv
 from hiremill.sources.tables import find_dataset, small_table
 from hiremill.sources.versioned import VersionedTable
 from tests.awkward_tables import GEO_CACHE
@@ -141,8 +141,8 @@ def test_the_cache_file_is_one_plain_json_object(spark, tmp_path, entries):
 
 def test_a_missing_or_corrupt_cache_is_empty(spark, tmp_path):
     broken = {"cut.json": '{"a": ["b", "c"], "d": ["e"', "list.json": "[1]", "none.json": ""}
-    write_files(tmp_path, broken | {"t/x.parquet": "no Parquet"})
-    for name in ("cut.json", "list.json", "none.json", "t", "absent.json", "absent"):
+    write_files(tmp_path, broken | {"t/x.parquet": "no Parquet", "none.parquet": ""})
+    for name in ("cut.json", "list.json", "none.json", "t", "none.parquet", "absent.json", "absent"):
         assert load_cache(spark, str(tmp_path / name)).count() == 0
 
 
@@ -156,6 +156,12 @@ def test_an_old_export_with_terms_in_its_description(spark, tmp_path):
     ]
 
 
+def test_an_export_keeps_spaces_and_nested_cells(spark, tmp_path):
+    rows = spark.range(1).selectExpr("id AS row_id", "' Firm, S.L. ' AS company", "map('Title', 'x') AS extra_cells")
+    export_csv(rows, str(tmp_path / "export"))
+    assert_same_rows(import_analysis_csv(spark, str(tmp_path / "export")), [(0, " Firm, S.L. ", '{"Title":"x"}')])
+
+
 def test_a_geojson_file_with_a_plain_polygon(spark, tmp_path):
     geometry = {"type": "Polygon", "coordinates": [[[0, 0], [4, 0], [0, 4], [0, 0]]]}
     collection = {"features": [{"properties": {}}, {"properties": {"name": "Ávila"}, "geometry": geometry}]}

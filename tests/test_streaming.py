@@ -133,8 +133,8 @@ def test_csv_files_on_disk_are_ingested_once_each(spark, lake, tmp_path):
         write_files(root, {f"scraps/{day}-02-2026/ofertas_it_05-00.csv": content})
         intake.start(watch_daily_files(spark, str(root))).awaitTermination()
 
-    assert values_of(intake.read().records(), "scrape_date", "id", "extra_cells") == [
+    assert values_of(intake.scan().records(), "scrape_date", "id", "extra_cells") == [
         (date(2026, 2, 1), "1", {"currency": "EUR"}),
         (date(2026, 2, 3), "4", {}),
     ]
-    assert values_of(intake.read().skipped(), "reason") == ["record wider than the header"]
+    assert values_of(intake.scan().skipped(), "reason") == ["record wider than the header"]
