@@ -34,14 +34,14 @@ def dedupe_cascade(
 
 
 def dedupe_table(rows: DataFrame, scope: Sequence[str] = (), order: Sequence[str] = SCRAPE_ORDER) -> DataFrame:
-    """`dedupe_cascade` for a wide stored table in which `order`, ending in `row_id`, identifies each row.
+    """`dedupe_cascade` for a wide stored table in which `order`, which includes `row_id`, identifies a row.
 
     Both passes run on the key columns alone, and their winners are packed into one bit per row. If those
     bits can be broadcast, descriptions go from the scan to the output unshuffled; otherwise they move once.
     """
     keys = rows.select(*dict.fromkeys([*order, *scope, *URL_KEY, *VACANCY_KEY]))
-    *source, row_id = order
-    word, bit = F.shiftright(row_id, 6).alias("_word"), F.expr(f"shiftleft(1L, int({row_id} & 63))")
+    source = [name for name in order if name != "row_id"]
+    word, bit = F.shiftright("row_id", 6).alias("_word"), F.expr("shiftleft(1L, int(row_id & 63))")
     masks = materialise(dedupe_cascade(keys, scope, order).groupBy(*source, word).agg(F.bit_or(bit).alias("_mask")))
     marked = join_on(rows.select("*", word), broadcast_if_small(masks), ["_word", *source], "inner")
     return marked.where(F.col("_mask").bitwiseAND(bit) != 0).drop("_word", "_mask")

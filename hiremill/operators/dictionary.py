@@ -16,10 +16,35 @@ DEFAULT_SIZE = 200
 EXCEPTIONS = ("go", "r")
 
 # Popular tags that are too generic to say anything about a job.
-NOISE_WORDS = """
-    android api array automation clean code deployment documentation facebook function ios join json linux
-    list move object performance rest security string testing validation variables version-control windows work
-""".split()
+NOISE_WORDS = (
+    "android",
+    "api",
+    "array",
+    "automation",
+    "clean",
+    "code",
+    "deployment",
+    "documentation",
+    "facebook",
+    "function",
+    "ios",
+    "join",
+    "json",
+    "linux",
+    "list",
+    "move",
+    "object",
+    "performance",
+    "rest",
+    "security",
+    "string",
+    "testing",
+    "validation",
+    "variables",
+    "version-control",
+    "windows",
+    "work",
+)
 
 # Everyday words that are also tags, and that Spark's short stop word lists lack.
 EVERYDAY_WORDS = {"es": ("final", "solo", "total"), "en": ("call", "get", "less", "name", "next", "show", "top")}

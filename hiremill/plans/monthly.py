@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.functions import dates
-from hiremill.operators.dedupe import dedupe_cascade, dedupe_table
+from hiremill.operators.dedupe import dedupe_table
+from hiremill.operators.joins import union_by_name
 from hiremill.plans.reporting import publish, report_skipped_files
 from hiremill.schema import SCRAPED_SCHEMA, lineage_of
 from hiremill.sources.lake import Lake
@@ -18,6 +19,8 @@ from hiremill.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+DELIVERY = "_delivery"
+
 
 @dataclass(frozen=True)
 class MonthReport:
@@ -34,14 +37,14 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", dates.month_label("scraped_at"))
 
 
-def month_datasets(rows: DataFrame, is_final: Column | bool = False, has_copies: bool = False) -> DataFrame:
+def month_datasets(rows: DataFrame, is_final: Column | bool = False) -> DataFrame:
     """The rows of every month's dataset. Months don't affect each other.
 
-    `has_copies` says that the very same row may occur twice, which rules out the cheaper method.
+    Where the very same row may have been delivered twice, a column DELIVERY must tell the copies apart.
     """
     scraped = with_month(rows.drop("scrape_date", "scrape_time"))
-    dedupe = dedupe_cascade if has_copies else dedupe_table
-    return dedupe(scraped, ["month"], lineage_of(rows)).withColumn("is_final", F.lit(is_final))
+    order = lineage_of(rows) + ([DELIVERY] if DELIVERY in rows.columns else [])
+    return dedupe_table(scraped, ["month"], order).drop(DELIVERY).withColumn("is_final", F.lit(is_final))
 
 
 def consolidate_month(lake: Lake, run_date: date, final: bool = False, rows: DataFrame | None = None) -> MonthReport:
@@ -60,11 +63,11 @@ def consolidate_month(lake: Lake, run_date: date, final: bool = False, rows: Dat
         log.warning("No daily rows for %s; nothing was written or retired", month)
         return MonthReport(month)
 
-    was_finalised = final and {"month": month, "is_final": "true"} in lake.months.partitions()
-    if was_finalised:
+    if final and lake.months.latest():
         finalised = lake.months.read().where((F.col("month") == month) & F.col("is_final"))
-        daily = daily.unionByName(finalised.drop("month", "is_final"), allowMissingColumns=True)
-    lake.months.replace_partitions(month_datasets(daily, final, has_copies=was_finalised))
+        deliveries = (daily, finalised.drop(*lake.months.partition_by))
+        daily = union_by_name([part.withColumn(DELIVERY, F.lit(no)) for no, part in enumerate(deliveries)])
+    lake.months.replace_partitions(month_datasets(daily, final))
 
     retired = []
     if final and from_lake:

@@ -61,11 +61,6 @@ class VersionedTable:
         commit = self.latest()
         return commit.notes if commit else {}
 
-    def partitions(self) -> list[dict[str, str]]:
-        """The values, as text, of each partition that the table has."""
-        commit = self.latest()
-        return [_partition_values(folder) for folder in commit.folders] if commit else []
-
     def read(self, without: Collection[str] = ()) -> DataFrame:
         """The rows as of now, `without` those of some folders. Later writes don't change the result."""
         commit = self.latest()

@@ -10,7 +10,7 @@ from hiremill.functions.values import is_real
 from hiremill.operators.dedupe import keep_first
 from hiremill.operators.joins import union_by_name
 from hiremill.plans.master import AppendReport, append
-from hiremill.plans.monthly import month_datasets, with_month
+from hiremill.plans.monthly import DELIVERY, month_datasets, with_month
 from hiremill.schema import AD_KEY, SCRAPE_ORDER, SCRAPED_SCHEMA, URL_KEY, lineage_of
 from hiremill.sources.lake import Lake
 from hiremill.sources.posting_csv import CsvScan, daily_only, is_skipped, scan_csv
@@ -71,14 +71,15 @@ class LiveMonths:
 
     def catch_up(self, scraped: DataFrame) -> list[str]:
         """Take in what has landed as one batch and rewrite the months that it touches, which are returned."""
-        self._journal.start(first_in_batch(with_month(scraped), [*URL_KEY, "month"], SCRAPE_ORDER)).awaitTermination()
+        arrivals = first_in_batch(with_month(scraped), [*URL_KEY, "month"], SCRAPE_ORDER)
+        self._journal.start(arrivals.withColumn(DELIVERY, F.current_timestamp())).awaitTermination()
         candidates = self._journal.read()
         # The journal only grows, so its size per month also reveals a merge that a stop cut off.
         sizes = dict(candidates.groupBy("month").count().collect())
         merged = self.lake.months.notes().get("candidates_merged", {})
         touched = sorted(month for month, size in sizes.items() if merged.get(month) != size)
         if touched or not self.lake.months.latest():
-            datasets = month_datasets(candidates.where(F.col("month").isin(touched)), has_copies=True)
+            datasets = month_datasets(candidates.where(F.col("month").isin(touched)))
             self.lake.months.replace_partitions(datasets, candidates_merged=sizes)
         return touched
 

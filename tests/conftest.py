@@ -14,7 +14,8 @@ from tests.support import settings
 def spark() -> Iterator[SparkSession]:
     session = (
         session_builder("hiremill-tests")
-        .master("local[*]")
+        # Tasks get a second attempt, as they do on a cluster.
+        .master("local[*, 2]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")

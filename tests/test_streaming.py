@@ -71,6 +71,9 @@ def test_a_late_row_displaces_a_stored_one_and_brings_another_back(spark, lake,
     assert january_folder in lake.months.latest().folders
     assert months.catch_up(stream) == []
 
+    months.catch_up(land(scraped(spark, *rows)))
+    assert values_of(lake.months.read(), "row_id") == [2, 3, 4]
+
 
 def test_a_location_is_queued_once_by_a_query_that_keeps_running(spark, lake, land):
     queue, cache = GeocodingQueue(lake), fixed_table(spark, "geo_cache", ("Madrid", "España", "Madrid"))
