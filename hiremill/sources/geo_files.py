@@ -67,14 +67,14 @@ def load_cache(spark: SparkSession, path: str) -> DataFrame:
     """
     try:
         cache = read_cache_json(spark, path) if path.endswith(".json") else find_dataset(spark, path)
-        if cache is not None:
-            return materialise(cache.select(*CACHE_COLUMNS))
-        log.info("No location cache at %s yet", path)
+        entries = empty_cache(spark) if cache is None else materialise(cache.select(*CACHE_COLUMNS))
     except (PySparkException, Py4JJavaError) as error:
         if not any(sign in str(error) for sign in _SIGNS_OF_DAMAGE):
             raise
-        log.warning("The location cache at %s is corrupt and counts as empty", path)
-    return empty_cache(spark)
+        entries = empty_cache(spark)
+    if entries.isEmpty():
+        log.warning("The location cache at %s is missing, corrupt or empty; no location counts as cached", path)
+    return entries
 
 
 def read_geojson(spark: SparkSession, path: str) -> DataFrame:

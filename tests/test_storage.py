@@ -37,9 +37,9 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(table, rows):
 
 
 def test_only_the_written_partitions_are_replaced(table, rows):
-    table.replace_partitions(rows(("a/b=c", 1), ("007", 2)))
+    table.replace_partitions(rows(("a/b=c", 1), ("007", 2), ("ñ{1,2}%20", 4)))
     table.replace_partitions(rows(("a/b=c", 3)))
-    assert values_of(table.read(), "part", "value") == [("007", 2), ("a/b=c", 3)]
+    assert values_of(table.read(), "part", "value") == [("007", 2), ("a/b=c", 3), ("ñ{1,2}%20", 4)]
 
 
 def test_an_append_may_add_and_lack_columns(spark, table, rows):
@@ -139,11 +139,12 @@ def test_the_cache_file_is_one_plain_json_object(spark, tmp_path, entries):
         write_cache_json(cache, str(path))
 
 
-def test_a_missing_or_corrupt_cache_is_empty(spark, tmp_path):
+def test_a_missing_or_corrupt_cache_is_empty(spark, tmp_path, caplog):
     broken = {"cut.json": '{"a": ["b", "c"], "d": ["e"', "list.json": "[1]", "none.json": ""}
     write_files(tmp_path, broken | {"t/x.parquet": "no Parquet", "none.parquet": ""})
     for name in ("cut.json", "list.json", "none.json", "t", "none.parquet", "absent.json", "absent"):
         assert load_cache(spark, str(tmp_path / name)).count() == 0
+        assert f"{name} is missing, corrupt or empty" in caplog.text
 
 
 def test_an_old_export_with_terms_in_its_description(spark, tmp_path):
