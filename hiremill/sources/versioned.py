@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from hiremill.functions.values import column
 from hiremill.session import task_count, unless_set
 from hiremill.sources import filesystem
+from hiremill.sources.workspace import PARQUET_OPTIONS
 
 _WRITE_ID = "write_id"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -120,7 +121,8 @@ class VersionedTable:
         write_id = uuid.uuid4().hex
         # Creating a file costs as much as filling it with megabytes, so even few rows need many writers.
         with unless_set(self.spark, {_MIN_TASK_BYTES: "32k"} if self.partition_by else {}):
-            rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{_WRITE_ID}={write_id}")
+            writer = rows.write.options(**PARQUET_OPTIONS).partitionBy(*self.partition_by)
+            writer.parquet(f"{self.path}/{_WRITE_ID}={write_id}")
         return self._folders(write_id)
 
     def _folders(self, write_id: str) -> list[str]:

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hiremill.session import is_local
 from hiremill.sources import filesystem
 
+# Near-copies compress so well that a row group of the usual byte size can hold millions of them, and a
+# row group is the least that a reading task takes.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "65536"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without one."""
@@ -33,5 +37,5 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(filesystem.literal(folder))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from hiremill.session import SHUFFLE_PARTITIONS, task_count, unless_set
 from hiremill.sources import filesystem
 from hiremill.sources.lake import Lake
-from hiremill.sources.workspace import new_folder
+from hiremill.sources.workspace import PARQUET_OPTIONS, new_folder
 
 # Key state is never dropped, so it belongs on disk and not on the executors' heap.
 _STATE_DEFAULTS = {
@@ -74,7 +74,7 @@ class Journal:
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         # A query keeps the settings that it started with.
         with unless_set(self.spark, _STATE_DEFAULTS | {SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
-            return writer.partitionBy(*self.partition_by).start(f"{self.folder}/rows")
+            return writer.options(**PARQUET_OPTIONS).partitionBy(*self.partition_by).start(f"{self.folder}/rows")
 
     def read(self) -> DataFrame:
         """The rows of all committed batches."""

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from hiremill.analytics.folders import retention
@@ -68,6 +69,12 @@ def test_retiring_deletes_nothing_and_keeps_the_schema(table, rows):
     assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True]
 
 
+def test_many_equal_rows_are_stored_in_groups_that_several_tasks_can_read(spark, lake):
+    lake.master.replace(spark.range(0, 300_000, 1, 1).selectExpr("'the same ad' AS description"))
+    (file,) = Path(lake.master.path).rglob("*.parquet")
+    assert pq.ParquetFile(file).num_row_groups == 5
+
+
 def test_scratch_tables_go_to_the_configured_folder():
     session = mock.Mock(**{"conf.get.return_value": "s3a://bucket/scratch/"})
     assert workspace.new_folder(session, "step").startswith("s3a://bucket/scratch/hiremill-")
