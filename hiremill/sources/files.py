@@ -5,6 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from hiremill.functions.dates import month_name
 from hiremill.sources import filesystem
@@ -49,9 +51,17 @@ def read_daily_files(spark: SparkSession, root: str, month: date | None = None)
     return read_files(spark, filesystem.glob(spark, _daily_pattern(root, month)))
 
 
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader for which no file is too late. Spark's own ignores files a week older than the newest."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def watch_daily_files(spark: SparkSession, root: str) -> DataFrame:
-    """`read_daily_files` as a stream. Files must be moved into their folder once they are complete."""
-    return _as_text(spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(_daily_pattern(root)))
+    """`read_daily_files` as a stream. Files must be moved into their folder once they are complete.
+
+    A file of no bytes never shows up here, so unlike in a batch run it is not listed as skipped.
+    """
+    return _as_text(file_stream(spark, _BINARY_FILE_SCHEMA).format("binaryFile").load(_daily_pattern(root)))
 
 
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:

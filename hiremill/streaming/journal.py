@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from hiremill.session import SHUFFLE_PARTITIONS, task_count, unless_set
 from hiremill.sources import filesystem
+from hiremill.sources.files import file_stream
 from hiremill.sources.lake import Lake
 from hiremill.sources.workspace import PARQUET_OPTIONS, new_folder
 
@@ -27,7 +28,7 @@ _STATE_DEFAULTS = {
 
 def watch(spark: SparkSession, folder: str, schema: StructType | str, max_bytes: int | None = None) -> DataFrame:
     """The Parquet files that land in `folder`, oldest first, in batches of at most about `max_bytes`."""
-    reader = spark.readStream.schema(schema)
+    reader = file_stream(spark, schema)
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(folder)
 
 

@@ -1,5 +1,6 @@
 """The streaming jobs between batches: late rows, files delivered twice, and batches cut off by a stop."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -141,3 +142,17 @@ def test_csv_files_on_disk_are_ingested_once_each(spark, lake, tmp_path):
         (date(2026, 2, 3), "4", {}),
     ]
     assert values_of(intake.scan().skipped(), "reason") == ["record wider than the header"]
+
+
+def test_a_file_that_lands_with_an_old_modification_time_is_not_passed_over(spark, lake, land, tmp_path):
+    intake, queue, cache = CsvIntake(lake), GeocodingQueue(lake), fixed_table(spark, "geo_cache")
+    for day, modified in ((1, datetime(2026, 2, 1)), (2, datetime(2020, 1, 1))):
+        earlier = set(tmp_path.rglob("*"))
+        write_files(tmp_path, {f"scraps/0{day}-02-2026/ofertas_it_05-00.csv": f"id\n{day}\n"})
+        rows = land(scraped(spark, {"location": str(day)}))
+        for path in set(tmp_path.rglob("*")) - earlier:
+            os.utime(path, (modified.timestamp(),) * 2)
+        intake.start(watch_daily_files(spark, str(tmp_path))).awaitTermination()
+        queue.start(rows, cache).awaitTermination()
+
+    assert values_of(intake.scan().records(), "id") == values_of(queue.read(), "location") == ["1", "2"]
