@@ -25,7 +25,10 @@ _TYPES = {field.name: field.dataType for field in SCRAPED_SCHEMA} | {
 
 
 def read_csv_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """Stream a CSV dataset of any size into typed rows. Without a `row_id`, records get one in file order."""
+    """Stream a CSV dataset of any size into typed rows. Without a `row_id`, records get one in file order.
+
+    In a file whose records end with CRLF, Spark's reader also turns a CRLF inside a cell into LF.
+    """
     cells = spark.read.options(**_DIALECT, multiLine=True).csv(filesystem.literal(path))
     rows = cells.select(
         *(typed_cell(column(name), _TYPES.get(name, StringType())).alias(name) for name in cells.columns)

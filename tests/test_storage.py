@@ -164,6 +164,11 @@ def test_an_old_export_with_terms_in_its_description(spark, tmp_path):
     ]
 
 
+def test_a_csv_dataset_saved_on_windows_is_read_with_plain_line_feeds(spark, tmp_path):
+    (path,) = write_files(tmp_path, {"old.csv": '\ufeffid,description\r\n1,"a\r\nb\nc\\"\r\n\r\n#2,NA\r\n'})
+    assert values_of(find_dataset(spark, path), "id", "description") == [("#2", None), ("1", "a\nb\nc\\")]
+
+
 def test_an_export_keeps_spaces_and_nested_cells(spark, tmp_path):
     rows = spark.range(1).selectExpr("id AS row_id", "' Firm, S.L. ' AS company", "map('Title', 'x') AS extra_cells")
     export_csv(rows, str(tmp_path / "export"))
