@@ -79,7 +79,7 @@ def vacancy_clusters(scraped: DataFrame) -> DataFrame:
     # Most addresses only ever show one vacancy. They connect nothing and stay out of the graph.
     addresses = rows.dropna(subset=["a"]).groupBy("a").agg((F.min("b") != F.max("b")).alias("connects"))
     edges = lookup(rows, materialise(addresses.where("connects")), ["a"], ["row_id"], "left_semi")
-    labels = connected_components(edges.select("a", "b")).withColumnRenamed("node", "b")
+    labels = connected_components(edges.select("a", "b")).rows.withColumnRenamed("node", "b")
     cluster = F.coalesce("component", "b").alias("cluster")
     labelled = materialise(lookup(rows, labels, ["b"], ["row_id"]).select(*SCRAPE_ORDER, cluster))
     clusters = labelled.groupBy("cluster").agg(

@@ -1,69 +1,73 @@
-"""Connected components, by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components, by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020)."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremill.operators.joins import salted_join
-from hiremill.session import rows_per_task
-from hiremill.sources.workspace import materialise
+from hiremill.operators.joins import Measured, measured
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> Measured:
     """Label the nodes of undirected edges (a, b) with a node of their component: (node, component).
 
     Nodes that are linked only to themselves are left out.
 
-    In each step every node merges into the neighbour with the lowest hash. That shrinks chains and
-    hubs alike by a constant factor, so the steps grow with the logarithm of the size and not with the
-    length of a chain. What remains once it fits a single task is finished there.
+    In each step every node merges into the neighbour with the lowest hash, until no edge remains. That
+    shrinks chains and hubs alike by a constant factor, so the steps grow with the logarithm of the size
+    and not with the length of a chain.
     """
-    edges = _simplified(edges)
-    merges: list[DataFrame] = []
-    while edges.count() > rows_per_task(edges.sparkSession):
-        merges.append(_merge_targets(edges, seed=len(merges)))
-        edges = _simplified(_redirected(_redirected(edges, merges[-1], "a"), merges[-1], "b"))
-
-    label_schema = edges.toDF("node", "component").schema
-    labels = materialise(edges.coalesce(1).mapInArrow(_label_small_graph, label_schema))
+    stars = _as_stars(edges)
+    merges: list[Measured] = []
+    while stars.count:
+        merges.append(_merge_targets(stars.rows))
+        stars = _as_stars(_redirected(_redirected(stars.rows, merges[-1], "a"), merges[-1], "b"))
+
+    labels = merges.pop() if merges else Measured(stars.rows.toDF("node", "component"), 0, 0)
     for merge in reversed(merges):
-        traced = salted_join(merge, labels.withColumnRenamed("node", "target"), ["target"], ["node"])
+        traced = labels.look_up(merge.rows.toDF("merged", "node"), ["node"], ["merged"])
         # A target without a label swallowed its whole component.
-        labels = materialise(traced.select("node", F.coalesce("component", "target").alias("component")))
+        labels = measured(traced.select("merged", F.coalesce("component", "node")).toDF("node", "component"))
     return labels
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return materialise(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+def _priority(end: str) -> Column:
+    return F.struct(F.xxhash64(end).alias("hash"), F.col(end).alias("node"))
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame) -> Measured:
     """For each node, the one with the lowest hash among itself and its neighbours."""
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return materialise(offers.groupBy("node").agg(F.min("offer")["node"].alias("target")))
-
-
-def _redirected(edges: DataFrame, merge: DataFrame, end: str) -> DataFrame:
-    moved = salted_join(edges, merge.withColumnRenamed("node", end), [end], ["a", "b"], "inner")
-    return moved.withColumn(end, F.col("target")).drop("target").distinct()
-
-
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    nodes = pa.chunked_array(edges["a"].chunks + edges["b"].chunks).unique().sort()
-    a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in "ab")
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+    best = F.least(_priority("a"), _priority("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), best.alias("offer"))
+    return measured(offers.groupBy("node").agg(F.min("offer")["node"].alias("component")))
+
+
+def _redirected(edges: DataFrame, merge: Measured, end: str) -> DataFrame:
+    other_end = "b" if end == "a" else "a"
+    moved = merge.look_up(edges.withColumnRenamed(end, "node"), ["node"], [other_end], "inner")
+    return moved.select(F.col("component").alias(end), other_end)
+
+
+def _as_stars(edges: DataFrame) -> Measured:
+    """The same connections in fewer and flatter edges. Like a partial sum, this needs no shuffle."""
+    proper = edges.where(F.col("a") != F.col("b")).select("a", "b")
+    hashed = proper.select("*", F.xxhash64("a").alias("a_hash"), F.xxhash64("b").alias("b_hash"))
+    return measured(hashed.mapInArrow(_flatten_batches, proper.schema))
+
+
+def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node straight to the lowest hash that it reaches within its batch of edges."""
+    for edges in batches:
+        hashes = np.concatenate([edges["a_hash"].to_numpy(), edges["b_hash"].to_numpy()])
+        nodes = pa.concat_arrays([edges["a"], edges["b"]]).take(hashes.argsort()).unique()
+        a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in "ab")
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        leaves = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.record_batch({"a": nodes.take(root[leaves]), "b": nodes.take(leaves)})

@@ -1,18 +1,16 @@
 """Combining tables: a union by name, and many-to-one joins that cope with hot keys and match null to null."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from hiremill.functions.values import column
 from hiremill.session import broadcast_max_bytes, rows_per_task, task_count
-
-# Bounds the broadcast list of hot keys. A key that misses the list holds under 1/1000 of the rows
-# and is joined unsplit.
-_MAX_HOT_KEYS = 1000
+from hiremill.sources.workspace import materialise
 
 # Slices reach tasks by hash, so they spread evenly only if each is a small part of a task's work.
 _SLICES_PER_TASK = 16
@@ -36,6 +34,8 @@ def _bytes_of(field: StructField) -> Column:
         return F.coalesce(F.octet_length(value), F.lit(0)) + 16
     if isinstance(field.dataType, AtomicType):
         return F.lit(8)
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return F.coalesce(F.array_size(value), F.lit(0)).cast("long") * 8 + 16
     return F.coalesce(F.octet_length(F.to_json(value)), F.lit(0)) + 16
 
 
@@ -51,12 +51,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, and the number of `_slices` to cut each into."""
+    """The keys with too many rows for one task, and the number of `_slices` to cut each into.
+
+    A hot key holds more than one slice's share of all rows, so there are fewer of them than slices.
+    """
     spark = rows.sparkSession
     sizes = rows.groupBy(*key).agg((F.count("*") / rows_per_task(spark)).alias("_tasks"))
-    largest = sizes.where(F.col("_tasks") > 1).orderBy(F.desc("_tasks"), *key).limit(_MAX_HOT_KEYS)
+    one_slice = sizes.agg(F.sum("_tasks")).scalar() / (task_count(spark) * _SLICES_PER_TASK)
     slices = F.ceil(F.least("_tasks", F.lit(task_count(spark))) * _SLICES_PER_TASK)
-    return largest.select(*key, slices.alias("_slices"))
+    return sizes.where(F.col("_tasks") > F.greatest(F.lit(1), one_slice)).select(*key, slices.alias("_slices"))
 
 
 def salted_join(
@@ -83,3 +86,26 @@ def lookup(
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), key, how)
     return salted_join(rows, table, key, spread_by, how)
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A table in the shared folder, with the size that was taken while it was written."""
+
+    rows: DataFrame
+    count: int
+    size: int
+
+    def look_up(self, rows: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "left") -> DataFrame:
+        """Join `rows` to this table as `lookup` does, but without another pass to measure it."""
+        if self.size <= broadcast_max_bytes(rows.sparkSession):
+            return join_on(rows, F.broadcast(self.rows), key, how)
+        return salted_join(rows, self.rows, key, spread_by, how)
+
+
+def measured(rows: DataFrame) -> Measured:
+    """Compute `rows` once into the shared folder, counting rows and bytes on the way."""
+    totals = Observation()
+    row_bytes = sum((_bytes_of(field) for field in rows.schema), F.lit(0).cast("long"))
+    stored = materialise(rows.observe(totals, F.count("*").alias("count"), F.sum(row_bytes).alias("size")))
+    return Measured(stored, totals.get["count"], totals.get["size"] or 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hiremill.operators.components import connected_components
 from hiremill.operators.cooccurrence import count_together
 from hiremill.operators.dedupe import available_key, cascade_stats, dedupe_cascade, explain_drops
-from hiremill.operators.joins import fits_broadcast, lookup, salted_join, union_by_name
+from hiremill.operators.joins import fits_broadcast, lookup, measured, salted_join, union_by_name
 from hiremill.operators.quantiles import exact_quantiles
 from hiremill.operators.ranking import number_rows
 from hiremill.session import BROADCAST_MAX_BYTES, ROWS_PER_TASK
@@ -75,6 +75,14 @@ def test_broadcast_is_decided_by_bytes_and_not_by_rows(spark):
         assert not fits_broadcast(spark.range(1).select(F.sequence(F.lit(1), F.lit(1000)).alias("list")))
 
 
+def test_a_table_is_measured_while_it_is_stored(spark):
+    table = measured(spark.range(10).select("id", F.lit("four").alias("text"), F.array("id", "id").alias("pair")))
+    assert (table.count, table.size) == (10, 10 * (8 + 20 + 32))
+    with settings(spark, {BROADCAST_MAX_BYTES: "0"}):
+        assert values_of(table.look_up(spark.range(9, 11), ["id"], ["id"]), "id", "text") == [(9, "four"), (10, None)]
+    assert measured(table.rows.where("id < 0")).count == measured(table.rows.limit(0)).size == 0
+
+
 def test_rows_are_numbered_across_ranges(spark):
     rng = random.Random(1)
     moments = [None, datetime(2026, 3, 29, 2, 30, 0, 1), datetime(2026, 3, 29, 2, 30, 0, 2)]
@@ -101,15 +109,15 @@ def test_quantiles_equal_those_of_numpy(spark):
     assert_same_rows(result, [*expected, ("nulls", 1, 0, *[None] * 5)])
 
 
-@pytest.mark.parametrize("edges_per_task", [300, 100_000])
-def test_components_of_a_long_chain_a_hub_and_pairs(spark, edges_per_task):
+@pytest.mark.parametrize("edges_per_batch", [60, 10_000])
+def test_components_of_a_long_chain_a_hub_and_pairs(spark, edges_per_batch):
     chain = list(range(600))
     random.Random(3).shuffle(chain)
     hub = [(1000, no) for no in range(1001, 1300)]
     edges = [*pairwise(chain), *hub, *((no, no + 1) for no in range(2000, 2100, 2))]
-    with settings(spark, {ROWS_PER_TASK: str(edges_per_task)}):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_batch)}):
         labels = connected_components(small_table(spark, [*edges, *edges[:9], (5000, 5000)], "a long, b long"))
-    found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    found = labels.rows.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert values_of(found, "nodes") == sorted(map(sorted, brute_force.components(edges)))
 
 
