@@ -23,7 +23,9 @@ def keyed(docs: DataFrame) -> DataFrame:
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns again, with the `results` in place of their namesakes or after them."""
     own = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
-    return rows.select(*(own | {name: value.alias(name) for name, value in results.items()}).values())
+    # In a single step, a caller's column could stand in for a working one inside a result's lambda.
+    computed = rows.select("row", *(value.alias(f"result_{name}") for name, value in results.items()))
+    return computed.select(*(own | {name: F.col(f"result_{name}").alias(name) for name in results}).values())
 
 
 def tie_breakers(rows: DataFrame) -> list[Column]:
