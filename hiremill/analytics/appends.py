@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremill.functions.dates import month_label
-from hiremill.operators.dedupe import available_key, keep_first
+from hiremill.operators.dedupe import RowSet, available_key, keep_first
 from hiremill.operators.joins import join_on, salted_join, union_by_name
 from hiremill.schema import AD_KEY, lineage_of
+from hiremill.sources.workspace import materialise
 
 EDITABLE_COLUMNS = ("title", "company", "location", "date_posted", "job_level", "description")
 
@@ -27,11 +28,20 @@ def monthly_additions(master: DataFrame, scraped: DataFrame) -> DataFrame:
     return totals.dropna(subset=["month"]).withColumn("month", month_label("month"))
 
 
+def _with_winner(scraped: DataFrame, master: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The scraped rows whose key the master has, with the named columns of its first such row as `master`."""
+    winners = keep_first(master.dropna(how="all", subset=list(AD_KEY)), AD_KEY, lineage_of(master))
+    return salted_join(scraped, winners.select(*AD_KEY, F.struct(*names).alias("master")), AD_KEY, ["row_id"], "inner")
+
+
 def lost_edits(master: DataFrame, scraped: DataFrame, names: Sequence[str] = EDITABLE_COLUMNS) -> DataFrame:
-    """One row for each cell in which a scraped row differs from the master row that wins over it."""
+    """One row for each cell in which a scraped row differs from the master row that wins over it.
 
-    def keyed(rows: DataFrame) -> DataFrame:
-        return rows.dropna(how="all", subset=list(AD_KEY))
+    Rows are first paired on their keys and a hash of their cells. Only the pairs that differ are fetched whole.
+    """
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        return rows.select(*AD_KEY, *lineage_of(rows), F.xxhash64(*map(F.xxhash64, names)).alias("cells"))
 
     def comparison(name: str) -> Column:
         return F.struct(
@@ -41,9 +51,13 @@ def lost_edits(master: DataFrame, scraped: DataFrame, names: Sequence[str] = EDI
             F.col(name).cast("string").alias("scraped_value"),
         )
 
-    winners = keep_first(keyed(master), AD_KEY, lineage_of(master))
-    partners = winners.select(*AD_KEY, F.struct("row_id", *names).alias("master"))
-    paired = salted_join(keyed(scraped), partners, AD_KEY, ["row_id"], "inner")
+    pairs = _with_winner(hashed(scraped), hashed(master), [*lineage_of(master), "cells"])
+    edited = materialise(pairs.where("cells != master.cells").select(*lineage_of(scraped), "master"))
+    paired = _with_winner(
+        RowSet.of(edited, lineage_of(scraped)).keep(scraped),
+        RowSet.of(edited.select("master.*"), lineage_of(master)).keep(master),
+        ["row_id", *names],
+    )
     cells = paired.select("row_id", F.inline(F.array(*map(comparison, names))))
     return cells.where(~F.col("master_value").eqNullSafe(F.col("scraped_value")))
 

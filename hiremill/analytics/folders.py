@@ -27,15 +27,24 @@ def waiting_files(files: DataFrame) -> DataFrame:
     )
 
 
-def retention(files: DataFrame) -> DataFrame:
-    """Per daily folder, whether it may be retired: only if its own node has a final dataset of its month."""
+def daily_folders(files: DataFrame) -> DataFrame:
+    """Each daily `folder` with its `month` and the `file_count` of its files of any name."""
     path = F.col("path")
-    folders = (
+    return (
         files.select(paths.folder_of(path).alias("folder"), month_label(paths.daily_folder_date(path)).alias("month"))
         .dropna()
         .groupBy("folder", "month")
         .agg(F.count("*").alias("file_count"))
     )
+
+
+def retention(files: DataFrame) -> DataFrame:
+    """Per daily folder, whether it may be retired: only if its own node has a final dataset of its month.
+
+    Paths must start at the node.
+    """
+    path = F.col("path")
+    folders = daily_folders(files.where(path.rlike(r"\A[^/]+/scraps/[^/]+/[^/]+\z")))
     node = F.substring_index("folder", "/", 1)
     finals = files.where(path.endswith("_F.csv") & (F.col("content") != "")).select(path.alias("final_path"))
     covered = folders.withColumn("wanted_path", paths.final_dataset_path(node, F.col("month"))).join(

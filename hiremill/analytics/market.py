@@ -1,4 +1,4 @@
-"""Pay, remote work and hiring activity. Amounts are taken as given, whatever their pay period."""
+"""Pay, remote work and hiring activity. Amounts are taken as given unless `with_yearly_pay` converts them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,31 @@ from hiremill.operators.quantiles import exact_quantiles
 
 NOT_HIRING = -1
 
+# Pay periods in ascending order: the least amount that is taken for one, and how many of them make a year.
+PAY_PERIODS = {"hourly": (0, 1750), "monthly": (200, 12), "yearly": (8000, 1)}
+
+
+def with_yearly_pay(postings: DataFrame) -> DataFrame:
+    """Add `pay_period`, `swapped`, `yearly_min` and `yearly_max`. Boards don't say which period an amount is for.
+
+    The smaller stated amount decides the period of both. Bounds in the wrong order are exchanged, a missing
+    one stays null, and no outlier is touched.
+    """
+    low, high = stated_pay("min_amount"), stated_pay("max_amount")
+    swapped = F.coalesce(low > high, F.lit(False))
+    period, per_year = F.lit(None), F.lit(None)
+    for name, (least_amount, count) in PAY_PERIODS.items():
+        reached = F.least(low, high) >= least_amount
+        period, per_year = F.when(reached, name).otherwise(period), F.when(reached, count).otherwise(per_year)
+    return postings.withColumns(
+        {
+            "pay_period": period,
+            "swapped": swapped,
+            "yearly_min": F.when(swapped, high).otherwise(low) * per_year,
+            "yearly_max": F.when(swapped, low).otherwise(high) * per_year,
+        }
+    )
+
 
 def pay_by_role_and_level(postings: DataFrame) -> DataFrame:
     """Per searched role and job level, how often pay is disclosed, and its exact quartiles."""

@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremill.operators.cooccurrence import count_together, with_own_counts
@@ -79,3 +79,34 @@ def centrality(postings: DataFrame, damping: float = 0.85) -> DataFrame:
     scores = np.linalg.solve(np.eye(len(terms)) - damping * weights / weights.sum(axis=0), np.ones(len(terms)))
     ranked = zip(terms.tolist(), (weights > 0).sum(axis=0).tolist(), (scores / scores.sum()).tolist(), strict=True)
     return small_table(postings.sparkSession, list(ranked), "term string, neighbours long, score double")
+
+
+def stack_coverage(postings: DataFrame) -> DataFrame:
+    """How many postings with terms are partly and fully met by learning the terms in order of demand.
+
+    A posting is begun at the ranking of its commonest term and complete at that of its rarest, so two
+    running sums over the dictionary answer for every size of stack at once.
+    """
+    stacks = materialise(postings.dropna(subset=["technologies"]).groupBy("technologies").count())
+    counts = stacks.select(F.explode("technologies").alias("term"), "count").groupBy("term").sum("count").collect()
+    in_order = [term for term, _ in sorted(counts, key=lambda row: (-row[1], row[0]))]
+    rankings = F.transform("technologies", lambda term: F.array_position(F.lit(in_order).cast("array<string>"), term))
+    mentions = stacks.withColumn("rankings", rankings).withColumn("ranking", F.explode("rankings"))
+
+    def so_far(own_ranking: Column) -> Column:
+        here = F.when(F.col("ranking") == own_ranking, F.col("count")).otherwise(0)
+        return F.sum(F.sum(here)).over(Window.orderBy("ranking"))
+
+    steps = mentions.groupBy("ranking").agg(
+        F.sum("count").alias("postings"),
+        so_far(F.array_min("rankings")).alias("begun"),
+        so_far(F.array_max("rankings")).alias("fully_met"),
+    )
+    return steps.select(
+        F.get(F.lit(in_order).cast("array<string>"), F.col("ranking").cast("int") - 1).alias("term"),
+        F.col("ranking").cast("int"),
+        "postings",
+        (F.col("begun") - F.col("fully_met")).alias("partly_met"),
+        "fully_met",
+        (F.col("fully_met") / F.max("fully_met").over(Window.partitionBy())).alias("coverage"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiremill.functions.dates import previous_month
 from hiremill.operators import log_files, search
-from hiremill.operators.dictionary import DEFAULT_SIZE, TechDictionary, default_skip_words
+from hiremill.operators.dictionary import COMMON_PHRASES, DEFAULT_SIZE, TechDictionary, default_skip_words
 from hiremill.plans import cleaning, daily, demand_report, flows, geo_cache, logs, master, monthly, text
 from hiremill.queries.catalog import all_queries
 from hiremill.schema import SCRAPED_SCHEMA
@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 _TABLES = ("daily", "months", "master", "text", "geo_cache", "analysis", "demand", "log_records")
 _STREAMS = ("csv", "master", "geocoding", "demand", "provinces", "errors")
+_LIVE_TABLES = {"months": ingest.LiveMonths, "master": ingest.LiveMaster}
+_STREAM_OPTIONS = ("--lake", "--source", "--max-batch-bytes")
 
 # Every option, by the name under which a command asks for it.
 _OPTIONS = {
@@ -51,18 +53,22 @@ _OPTIONS = {
     "--skip-words": dict(help="words that are no technologies; default: the built-in lists"),
     "--dictionary-size": dict(type=int, default=DEFAULT_SIZE, help="how many of the most popular tags to take"),
     "--any-case": dict(action="store_true", help="let 'Go' and 'C#' match too"),
-    "--postings": dict(help="default: the lake's text stage"),
+    "--phrases": dict(nargs="*", metavar="TERM", help="also match terms of several tokens: the tags, CI/CD and these"),
+    "--postings": dict(help="default: what the stage before left in the lake; a .csv file holds list text"),
     "--answers": dict(required=True, help="the geocoder's replies"),
     "--cache": dict(help="a location cache, as a table or .json file, to use besides the lake's"),
     "--retry-errors": dict(action="store_true", help="also look up again what failed before"),
     "--country-only": dict(action="store_true", help="keep no city"),
     "--redo": dict(choices=("text", "cache", "clean"), help="run this stage and the later ones again"),
-    "--root": dict(required=True, help="the folder, or glob of folders, that holds logs/"),
+    "--root": dict(required=True, help="the folder, or glob of folders, with log files at any depth"),
+    "--script": dict(default=log_files.SCRAPE_SCRIPT, help="the name of the scraper's log folder"),
     "--lines": dict(type=int, default=20, help="how many rows or lines to show"),
     "job": dict(choices=_STREAMS),
     "--source": dict(required=True, help="folder in which Parquet files land; for csv, the one that holds scraps/"),
     "--interval": dict(help="keep running with this trigger interval, such as '5 minutes'"),
+    "--max-batch-bytes": dict(type=int, help="take in about this many bytes of files at a time"),
     "table": dict(choices=_TABLES),
+    "live_table": dict(choices=list(_LIVE_TABLES)),
     "name": dict(choices=sorted(all_queries()), metavar="name", help="see the command 'queries'"),
     "data_dir": dict(help="folder with one <table>.parquet per input table"),
 }
@@ -104,11 +110,17 @@ def _close_runs(spark: SparkSession, args: Namespace) -> None:
 
 @_command("join", "--lake", "--run-date", "--auto", "--csv-root")
 def _join(spark: SparkSession, args: Namespace) -> None:
-    """Merge the current month's runs into a provisional dataset, or with --auto finalise the last month."""
+    """Merge the current month's runs into a provisional dataset, or with --auto finalise the last month.
+
+    With both --auto and --csv-root, the daily folders that are no longer needed are listed afterwards.
+    """
     lake, run_date = Lake(spark, args.lake), args.run_date or date.today()
-    if args.csv_root:
-        month = previous_month(run_date) if args.auto else run_date
-        monthly.consolidate_files(lake, files.read_daily_files(spark, args.csv_root, month), final=args.auto)
+    if args.csv_root and args.auto:
+        daily_files = files.read_daily_files(spark, args.csv_root, previous_month(run_date))
+        for row in monthly.finalise_files(lake, daily_files, run_date).where("retired").orderBy("folder").toLocalIterator():
+            print(row.folder)
+    elif args.csv_root:
+        monthly.consolidate_files(lake, files.read_daily_files(spark, args.csv_root, run_date))
     else:
         monthly.consolidate_month(lake, run_date, final=args.auto)
 
@@ -124,17 +136,22 @@ def _append(spark: SparkSession, args: Namespace) -> None:
     """Append CSV files or datasets to the master."""
     lake, remove_duplicates = Lake(spark, args.lake), not args.keep_duplicates
     if args.datasets:
-        batches = [open_dataset(spark, path).drop(*lake.months.partition_by) for path in args.datasets]
+        folders, batches = lake.months.partition_by, [open_dataset(spark, path) for path in args.datasets]
+        batches = [rows.drop(*folders) if set(folders) <= set(rows.columns) else rows for rows in batches]
         master.append(spark, batches, args.master or lake.master.path, args.output, remove_duplicates)
     else:
         master.append_csv_files(lake, args.files, args.folder, args.master, args.output, remove_duplicates)
 
 
-@_command("extract", "--lake", "--tags", "--skip-words", "--master", "--dictionary-size", "--any-case")
+@_command("extract", "--lake", "--tags", "--skip-words", "--master", "--dictionary-size", "--any-case", "--phrases")
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Replace the master's descriptions by the technologies they mention."""
     lake = Lake(spark, args.lake)
-    text.extract(lake, *_word_tables(spark, args), args.master, args.dictionary_size, not args.any_case)
+    dictionary = TechDictionary.build(*_word_tables(spark, args), args.dictionary_size, not args.any_case)
+    if args.phrases is None:
+        text.update_stage(lake, dictionary, args.master)
+    else:
+        text.extract_phrases(lake, dictionary, args.master, [*COMMON_PHRASES, *args.phrases])
 
 
 @_command("geocode", "--lake", "--answers", "--postings", "--cache", "--retry-errors")
@@ -145,12 +162,17 @@ def _geocode(spark: SparkSession, args: Namespace) -> None:
     geo_cache.refresh(lake, postings, open_dataset(spark, args.answers), args.cache, args.retry_errors)
 
 
-@_command("clean", "--lake", "--postings", "--cache", "--country-only")
+@_command("clean", "--lake", "--postings", "--cache", "--country-only", "--output")
 def _clean(spark: SparkSession, args: Namespace) -> None:
-    """Clean and encode postings into the analysis dataset."""
+    """Clean and encode postings into the analysis dataset, and with --output export that as CSV too."""
     lake = Lake(spark, args.lake)
-    postings = open_dataset(spark, args.postings or lake.text.path)
-    cleaning.clean(lake, postings, geo_cache.current_cache(lake, args.cache), args.country_only)
+    source, cache = args.postings or lake.text.path, geo_cache.current_cache(lake, args.cache)
+    if source.endswith(".csv"):
+        cleaning.clean_csv(lake, source, cache, args.output, args.country_only)
+        return
+    cleaning.clean(lake, open_dataset(spark, source), cache, args.country_only)
+    if args.output:
+        export_csv(lake.analysis.read(), args.output)
 
 
 @_command("analyse", "--lake", "--run-id", "--tags", "--skip-words", "--answers", "--master", "--cache", "--redo")
@@ -160,11 +182,16 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
     flows.build_analysis(Lake(spark, args.lake), args.run_id, *inputs, args.master, args.cache, redo=args.redo)
 
 
-@_command("report", "--lake", "--lines")
+@_command("report", "--lake", "--postings", "--lines")
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Store the demand report of the analysis dataset and show the head of each section."""
     lake = Lake(spark, args.lake)
-    for name, section in demand_report.report(lake, lake.analysis.read()).items():
+    source = args.postings or lake.analysis.path
+    if source.endswith(".csv"):
+        sections = demand_report.report_from_csv(lake, source)
+    else:
+        sections = demand_report.report(lake, open_dataset(spark, source))
+    for name, section in sections.items():
         section.withColumnRenamed("label", name).show(args.lines, truncate=False)
 
 
@@ -190,6 +217,14 @@ def _tail(spark: SparkSession, args: Namespace) -> None:
         print(f"{row.path}: {row.line}")
 
 
+@_command("log-status", "--root", "--script", "--lines")
+def _log_status(spark: SparkSession, args: Namespace) -> None:
+    """Show each folder of a log tree with its scrape runs and the last lines of its newest file."""
+    for row in logs.supervise(spark, args.root, args.script, args.lines).orderBy("folder").toLocalIterator():
+        print(f"{row.folder}: {row.file_count} files, {row.unfinished_runs} of {row.scrape_runs} runs unfinished")
+        print(f"{row.newest_path}, modified {row.modified_at}:\n{row.last_lines}\n")
+
+
 def _streaming_job(lake: Lake, args: Namespace) -> tuple:
     """The job that `args` names, followed by what it needs besides its stream."""
     match args.job:
@@ -207,25 +242,33 @@ def _streaming_job(lake: Lake, args: Namespace) -> tuple:
             return (counters.ErrorWindows(lake),)
 
 
-@_command("stream", "job", "--lake", "--source", "--interval", "--master", "--cache", "--tags", "--skip-words")
+@_command("stream", "job", *_STREAM_OPTIONS, "--interval", "--master", "--cache", "--tags", "--skip-words")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a streaming job up to date with the files that have landed and show its head, or keep it running."""
     if args.job == "csv":
-        rows = files.watch_daily_files(spark, args.source)
+        rows = files.watch_daily_files(spark, args.source, args.max_batch_bytes)
     else:
-        rows = watch(spark, args.source, SCHEMAS["log_lines"] if args.job == "errors" else SCRAPED_SCHEMA)
+        schema = SCHEMAS["log_lines"] if args.job == "errors" else SCRAPED_SCHEMA
+        rows = watch(spark, args.source, schema, args.max_batch_bytes)
     job, *inputs = _streaming_job(Lake(spark, args.lake), args)
     job.start(rows, *inputs, interval=args.interval).awaitTermination()
     job.read().show()
 
 
-@_command("stream-months", "--lake", "--source")
+@_command("stream-months", *_STREAM_OPTIONS)
 def _stream_months(spark: SparkSession, args: Namespace) -> None:
-    """Take in the scraped rows that have landed and rewrite the months that they touch."""
-    touched = ingest.LiveMonths(Lake(spark, args.lake)).catch_up(watch(spark, args.source, SCRAPED_SCHEMA))
+    """Take in the scraped rows that have landed and rewrite the live months that they touch."""
+    scraped = watch(spark, args.source, SCRAPED_SCHEMA, args.max_batch_bytes)
+    touched = ingest.LiveMonths(Lake(spark, args.lake)).catch_up(scraped)
     log.info("Months rewritten: %s", ", ".join(touched) or "none")
 
 
+@_command("hand-over", "live_table", "--lake")
+def _hand_over(spark: SparkSession, args: Namespace) -> None:
+    """Append the rows of the live months or the live master to the lake's master, for the batch stages."""
+    _LIVE_TABLES[args.live_table](Lake(spark, args.lake)).hand_over()
+
+
 @_command("export", "table", "--lake", "--output")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write a table as CSV to a new folder, or the location cache to a new .json file."""

@@ -24,11 +24,6 @@ def split_records(content: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(content, F.lit(f"{_LEAD_IN}({_RECORD})"), 1), "")
 
 
-def first_record(content: Column) -> Column:
-    """The first of `split_records` without reading on; empty if there is none."""
-    return F.regexp_extract(content, f"{_LEAD_IN}({_RECORD})", 1)
-
-
 def first_line(content: Column) -> Column:
     """The first line that isn't blank, whatever quotes it leaves open; empty if there is none."""
     return F.regexp_extract(content, _LEAD_IN + r"((?:[^\r\n]++|\r(?!\n))*+)", 1)
@@ -39,6 +34,16 @@ def leaves_quote_open(record: Column) -> Column:
     return record.rlike(rf'\A(?:{_CELL},)*+"{_IN_QUOTES}\z')
 
 
+def is_wider(record: Column, cells: Column) -> Column:
+    """True if the record has more than this many cells. None of them is built to find out."""
+    return F.regexp_instr(record, F.concat(F.lit(rf"\A(?:{_CELL},){{"), cells.cast("string"), F.lit("}+"))) > 0
+
+
+def refusal(no_header: Column, quote_open: Column, too_wide: Column) -> Column:
+    """Why a file with these faults cannot be read; null if it has none."""
+    return F.when(no_header, "no header").when(quote_open, "unclosed quote").when(too_wide, "record wider than the header")
+
+
 def _unquoted(cell: Column) -> Column:
     """A cell's text. Whatever follows its closing quote is kept as it stands, which is rare and slower."""
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
-_EPOCH = date(1970, 1, 1)
 
 
 def iso_date(text: Column) -> Column:
@@ -48,16 +47,6 @@ def wall_clock(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def to_micros(moment: Column) -> Column:
-    """Wall-clock microseconds since 1970."""
-    return ((moment - wall_clock(_EPOCH)).cast("decimal(18, 6)") * 1_000_000).cast("long")
-
-
-def from_micros(micros: Column) -> Column:
-    """The inverse of `to_micros`."""
-    return wall_clock(_EPOCH) + F.make_dt_interval(secs=micros.cast("decimal(19, 0)") / 1_000_000)
-
-
 def month_start(day: date) -> date:
     """The first day of the month of `day`."""
     return date(day.year, day.month, 1)

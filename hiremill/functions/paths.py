@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hiremill.functions.dates import at_time, iso_date
 
 _DAILY_FILE = r"/scraps/(\d{2}-\d{2}-\d{4})/ofertas_it_((?:[01]\d|2[0-3])-[0-5]\d)\.csv\z"
-_IN_DAILY_FOLDER = r"\A[^/]+/scraps/(\d{2}-\d{2}-\d{4})/[^/]+\z"
+_IN_DAILY_FOLDER = r"/scraps/(\d{2}-\d{2}-\d{4})/[^/]+\z"
 _LOG_FILE = r"/logs/([^/]++)/(?!0000)(\d{4}-\d{2}-\d{2})\.log\z"
 
 
@@ -26,6 +26,12 @@ def folder_of(path: Column) -> Column:
     return F.when(path.contains("/"), F.regexp_replace(path, r"/[^/]*+\z", ""))
 
 
+def folders_above(path: Column) -> Column:
+    """Every non-empty start of the path that ends just before a slash."""
+    slashes = F.filter(F.sequence(F.lit(0), F.size(F.split(path, "/")) - 1), lambda count: count > 0)
+    return F.array_remove(F.transform(slashes, lambda n: F.call_function("substring_index", path, F.lit("/"), n)), "")
+
+
 def run_time(path: Column) -> Column:
     """When the run that wrote a daily file started."""
     clock = F.translate(F.regexp_extract(path, _DAILY_FILE, 2), "-", ":")
@@ -33,7 +39,7 @@ def run_time(path: Column) -> Column:
 
 
 def daily_folder_date(path: Column) -> Column:
-    """The day of the daily folder in which a file of any kind lies. The path must start at the node."""
+    """The day of the daily folder in which a file of any kind lies."""
     return _day_first_date(F.regexp_extract(path, _IN_DAILY_FOLDER, 1))
 
 

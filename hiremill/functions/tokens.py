@@ -7,7 +7,8 @@ This is the hottest loop of the library. It runs as Arrow kernels over whole bat
 times as fast as Spark's regular-expression functions, and it never turns tokens into Spark rows.
 """
 
-from collections.abc import Collection
+import re
+from collections.abc import Callable, Collection, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +20,28 @@ SEPARATORS = ',;:/()*"'
 SENTENCE_MARKS = ".!?"
 
 _TO_SPACES = bytes.maketrans(SEPARATORS.encode(), b" " * len(SEPARATORS))
+_BREAK = rf"[ \t\n\v\f\r{SEPARATORS}]"
 
+# Within a phrase these count as the same character.
+_JOINERS = " /-"
 
-def _tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All tokens of a batch in one array, and the number of the text that each came from."""
+
+def split_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All tokens of a batch in one array, still with their sentence marks, and the number of each one's text."""
     validity, offsets, data = texts.buffers()
     # The separators are ASCII, so replacing bytes cannot damage a longer UTF-8 character.
     spaced = pa.py_buffer(data.to_pybytes().translate(_TO_SPACES))
     texts = pa.Array.from_buffers(texts.type, len(texts), [validity, offsets, spaced], offset=texts.offset)
     pieces = pc.ascii_split_whitespace(texts)
-    return pc.ascii_rtrim(pieces.flatten(), SENTENCE_MARKS), pc.list_parent_indices(pieces).to_numpy()
+    return pieces.flatten(), pc.list_parent_indices(pieces).to_numpy()
 
 
-def _sets_per_text(text_count: int, text_nos: np.ndarray, word_nos: np.ndarray, words: pa.Array) -> pa.Array:
+def _tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    pieces, text_nos = split_texts(texts)
+    return pc.ascii_rtrim(pieces, SENTENCE_MARKS), text_nos
+
+
+def sets_per_text(text_count: int, text_nos: np.ndarray, word_nos: np.ndarray, words: pa.Array) -> pa.Array:
     """Gather (text, word) hits into one list of distinct words per text, null for a text without any."""
     width = max(len(words), 1)
     hits = np.sort(text_nos * width + word_nos)
@@ -40,30 +50,71 @@ def _sets_per_text(text_count: int, text_nos: np.ndarray, word_nos: np.ndarray,
     return pa.ListArray.from_arrays(offsets, words.take(word_nos), mask=pa.array(np.diff(offsets) == 0))
 
 
-def _apply(kernel, text: Column) -> Column:
+def scan_text(kernel: Callable[[pa.Array], pa.Array], text: Column, result_type: str = "array<string>") -> Column:
+    """Run an Arrow function over a text column inside the scan."""
     # Without the mark Catalyst copies the call into later filters and reads every text twice.
-    return F.arrow_udf(kernel, "array<string>").asNondeterministic()(F.make_valid_utf8(text))
-
-
-def mentioned_terms(text: Column, terms: Collection[str], exact_case: Collection[str] = ()) -> Column:
+    return F.arrow_udf(kernel, result_type).asNondeterministic()(F.make_valid_utf8(text))
+
+
+def is_phrase(term: str) -> bool:
+    """True if a term has parts that a text may write as several tokens."""
+    return re.search(f"{_BREAK}|-", term) is not None
+
+
+def _phrase_pattern(phrase: str) -> str | None:
+    """A pattern for lower-case text from a token's start to a token's end; None if none can equal the phrase."""
+    # At either end a joiner can only be a hyphen, since the others are part of no token.
+    first, last = ("-" if end in _JOINERS else end for end in (phrase[0], phrase[-1]))
+    if re.search(_BREAK, first + last) or last in SENTENCE_MARKS:
+        return None
+    inner = "".join(f"[{_JOINERS}]" if character in _JOINERS else re.escape(character) for character in phrase[1:-1])
+    return rf"(?:\A|{_BREAK}){re.escape(first)}{inner}{re.escape(last)}[{SENTENCE_MARKS}]*(?:{_BREAK}|\z)"
+
+
+def _phrase_hits(
+    texts: pa.Array, words: pa.Array, text_nos: np.ndarray, phrases: Mapping[int, str]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts that hold each numbered phrase. Only those with a token that could begin it are searched."""
+    heads = {no: re.split(f"{_BREAK}|-", phrase)[0].rstrip(SENTENCE_MARKS) for no, phrase in phrases.items()}
+    known_heads, distinct = sorted(set(heads.values())), words.dictionary_encode()
+    beginnings = pc.list_element(pc.split_pattern(distinct.dictionary, "-", max_splits=1), 0)
+    head_nos = pc.index_in(pc.ascii_rtrim(beginnings, SENTENCE_MARKS), pa.array(known_heads, texts.type))
+    head_nos = head_nos.fill_null(-1).to_numpy()[distinct.indices.to_numpy()]
+    head_nos, text_nos, lowered = head_nos[head_nos >= 0], text_nos[head_nos >= 0], pc.utf8_lower(texts)
+    for no, phrase in phrases.items():
+        if pattern := _phrase_pattern(phrase):
+            candidates = np.unique(text_nos[head_nos == known_heads.index(heads[no])])
+            found = candidates[pc.match_substring_regex(lowered.take(candidates), pattern).to_numpy(False)]
+            yield found, np.full(len(found), no)
+
+
+def mentioned_terms(
+    text: Column, terms: Collection[str], exact_case: Collection[str] = (), phrases: Collection[str] = ()
+) -> Column:
     """The lower-case `terms` that occur in `text` as whole tokens, in code point order; null if none do.
 
-    Case is ignored except for the terms listed in `exact_case`.
+    Case is ignored except for the terms listed in `exact_case`. Those listed in `phrases` may also span
+    several tokens, with one space, slash or hyphen wherever the term has any of the three.
     """
     ordered = sorted(terms)
     any_case = np.array([term not in exact_case for term in ordered], dtype=bool)
+    numbered_phrases = {no: term for no, term in enumerate(ordered) if term in phrases}
 
     def match_terms(texts: pa.Array) -> pa.Array:
         vocabulary = pa.array(ordered, texts.type)
         tokens, text_nos = _tokenise(texts)
-        found = pc.index_in(pc.utf8_lower(tokens), vocabulary)
+        words = pc.utf8_lower(tokens)
+        found = pc.index_in(words, vocabulary)
         places = pc.indices_nonzero(found.is_valid()).to_numpy()
         term_nos = found.take(places).to_numpy()
         same_case = pc.equal(tokens.take(places), vocabulary.take(term_nos)).to_numpy(zero_copy_only=False)
         accepted = any_case[term_nos] | same_case
-        return _sets_per_text(len(texts), text_nos[places[accepted]], term_nos[accepted], vocabulary)
+        hits = [(text_nos[places[accepted]], term_nos[accepted])]
+        if numbered_phrases:
+            hits += _phrase_hits(texts, words, text_nos, numbered_phrases)
+        return sets_per_text(len(texts), *np.hstack(hits), vocabulary)
 
-    return _apply(match_terms, text)
+    return scan_text(match_terms, text)
 
 
 def distinct_words(text: Column) -> Column:
@@ -73,6 +124,6 @@ def distinct_words(text: Column) -> Column:
         tokens, text_nos = _tokenise(texts)
         filled = pc.binary_length(tokens).to_numpy() > 0
         words = pc.utf8_lower(tokens.filter(filled)).dictionary_encode()
-        return _sets_per_text(len(texts), text_nos[filled], words.indices.to_numpy(), words.dictionary)
+        return sets_per_text(len(texts), text_nos[filled], words.indices.to_numpy(), words.dictionary)
 
-    return _apply(list_words, text)
+    return scan_text(list_words, text)

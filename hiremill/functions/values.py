@@ -1,5 +1,8 @@
 """Telling real values from the placeholders that boards and old exports leave in their place."""
 
+import zlib
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +21,12 @@ def column(name: str) -> Column:
     return F.col(_quoted(name))
 
 
+def row_hash(names: Collection[str]) -> Column:
+    """A hash of the named columns that depends neither on their order nor on those that are null."""
+    salted = (f"nvl2({_quoted(name)}, {zlib.crc32(name.encode())}L, NULL), {_quoted(name)}" for name in sorted(names))
+    return F.expr(f"xxhash64({', '.join(salted)})")
+
+
 def is_real(*names: str) -> Column:
     """A filter for rows in which none of these texts is null or a placeholder."""
     # As SQL text this is one call into the JVM instead of dozens, which adds up over a wide table.

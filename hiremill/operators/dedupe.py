@@ -1,11 +1,12 @@
 """Keep-first duplicate removal. Keys compare exactly, null equals null, and the order is always stated."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremill.operators.joins import broadcast_if_small, join_on, salted_join
+from hiremill.operators.joins import Measured, join_on, measured, salted_join
 from hiremill.operators.ranking import top_per_group
 from hiremill.schema import AD_KEY, SCRAPE_ORDER, URL_KEY, VACANCY_KEY
 from hiremill.sources.workspace import materialise
@@ -33,18 +34,70 @@ def dedupe_cascade(
     return keep_first(keep_first(rows, [*URL_KEY, *scope], order), [*VACANCY_KEY, *scope], order)
 
 
-def dedupe_table(rows: DataFrame, scope: Sequence[str] = (), order: Sequence[str] = SCRAPE_ORDER) -> DataFrame:
-    """`dedupe_cascade` for a wide stored table in which `order`, which includes `row_id`, identifies a row.
+def _word() -> Column:
+    return F.shiftright("row_id", 6).alias("_word")
 
-    Both passes run on the key columns alone, and their winners are packed into one bit per row. If those
-    bits can be broadcast, descriptions go from the scan to the output unshuffled; otherwise they move once.
+
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, int(row_id & 63))")
+
+
+def _source_of(order: Sequence[str]) -> list[str]:
+    return [name for name in order if name != "row_id"]
+
+
+@dataclass(frozen=True)
+class RowSet:
+    """Rows that were chosen on a few narrow columns, as one bit per row of the wide table.
+
+    If those bits can be broadcast, descriptions go from the scan to the output unshuffled; otherwise they move once.
+    """
+
+    masks: Measured
+    source: Sequence[str]
+
+    @classmethod
+    def of(cls, chosen: DataFrame, order: Sequence[str]) -> "RowSet":
+        """The `order` columns, which include `row_id`, must identify a row."""
+        source = _source_of(order)
+        return cls(measured(chosen.groupBy(*source, _word()).agg(F.bit_or(_bit()).alias("_mask"))), source)
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that says whether a row is in the set."""
+        masked = join_on(rows.select("*", _word()), self.masks.for_join, ["_word", *self.source])
+        return masked.withColumn(name, F.coalesce("_mask", F.lit(0)).bitwiseAND(_bit()) != 0).drop("_word", "_mask")
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that are in the set."""
+        return self.mark(rows, "_chosen").where("_chosen").drop("_chosen")
+
+    def partial_counts(self, name: str) -> DataFrame:
+        """Numbers that add up to the size of the set, each beside the `source` columns of its rows."""
+        return self.masks.rows.select(*self.source, F.bit_count("_mask").alias(name))
+
+
+def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], known: DataFrame | None = None) -> DataFrame:
+    """`keep_first` for a wide stored table, leaving out the keys of the table `known`.
+
+    The winners are chosen on the key columns alone. Only if `order`, which includes `row_id`, fails to
+    tell some rows apart do whole rows have to be compared.
     """
+    words = rows.groupBy(*_source_of(order), _word())
+    told_apart = words.agg(F.count("*").eqNullSafe(F.bit_count(F.bit_or(_bit()))).alias("distinct"))
+    identified = told_apart.agg(F.count_if(~F.col("distinct"))).first()[0] == 0
+    winners = keep_first(rows.select(*dict.fromkeys([*key, *order])) if identified else rows, key, order)
+    if known is not None:
+        # Sifting the known keys by a small batch's own spares a large table its shuffle.
+        offered = measured(winners)
+        taken = join_on(known.select(*key), offered.for_join.select(*key), key, "left_semi")
+        winners = join_on(offered.rows, taken, key, "left_anti")
+    return RowSet.of(winners, order).keep(rows) if identified else winners
+
+
+def cascade_winners(rows: DataFrame, scope: Sequence[str] = (), order: Sequence[str] = SCRAPE_ORDER) -> RowSet:
+    """What `dedupe_cascade` keeps of a wide stored table, worked out on the key columns alone."""
     keys = rows.select(*dict.fromkeys([*order, *scope, *URL_KEY, *VACANCY_KEY]))
-    source = [name for name in order if name != "row_id"]
-    word, bit = F.shiftright("row_id", 6).alias("_word"), F.expr("shiftleft(1L, int(row_id & 63))")
-    masks = materialise(dedupe_cascade(keys, scope, order).groupBy(*source, word).agg(F.bit_or(bit).alias("_mask")))
-    marked = join_on(rows.select("*", word), broadcast_if_small(masks), ["_word", *source], "inner")
-    return marked.where(F.col("_mask").bitwiseAND(bit) != 0).drop("_word", "_mask")
+    return RowSet.of(dedupe_cascade(keys, scope, order), order)
 
 
 def cascade_stats(rows: DataFrame, scope: Sequence[str], order: Sequence[str] = SCRAPE_ORDER) -> DataFrame:

@@ -1,12 +1,13 @@
 """The technology dictionary, and finding its terms in descriptions."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremill.functions.tokens import mentioned_terms
+from hiremill.functions.tokens import is_phrase, mentioned_terms
 from hiremill.schema import require_columns
 from hiremill.sources.tables import SCHEMAS, small_table
 
@@ -15,6 +16,9 @@ DEFAULT_SIZE = 200
 # Languages that are always terms, although they look like stop words.
 EXCEPTIONS = ("go", "r")
 
+# Much-asked skills that the forum has no tag for. They join the dictionary when phrases are matched.
+COMMON_PHRASES = ("ci/cd",)
+
 # Popular tags that are too generic to say anything about a job.
 NOISE_WORDS = (
     "android",
@@ -93,6 +97,7 @@ class TechDictionary:
 
     terms: frozenset[str]
     exact_case: frozenset[str] = frozenset()
+    phrases: frozenset[str] = frozenset()
 
     @classmethod
     def build(
@@ -103,9 +108,17 @@ class TechDictionary:
         exact = (row.term for row in active if exact_short_terms and row.match_mode == "exact")
         return cls(frozenset(row.term for row in active), frozenset(exact))
 
+    def with_phrases(self, extra_terms: Collection[str] = COMMON_PHRASES) -> "TechDictionary":
+        """Add terms of any number of tokens, and let tags such as `sql-server` match 'SQL Server' too."""
+        added = {term.lower() for term in extra_terms if term} - self.terms
+        terms = self.terms | added
+        exact_case = self.exact_case | {term for term in added if len(term) <= SHORT_TERM_LENGTH}
+        phrases = frozenset(term for term in terms if len(term) > SHORT_TERM_LENGTH and is_phrase(term))
+        return TechDictionary(terms, exact_case, phrases)
+
     def mentions(self, text: Column) -> Column:
         """The distinct terms in `text`, sorted; null if there are none."""
-        return mentioned_terms(text, self.terms, self.exact_case)
+        return mentioned_terms(text, self.terms, self.exact_case, self.phrases)
 
     def extract(self, postings: DataFrame) -> DataFrame:
         """Replace `description` by the array `technologies`. Nothing is shuffled.

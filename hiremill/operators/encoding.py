@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.functions.values import is_real, real_text
-from hiremill.operators.joins import lookup
+from hiremill.operators.joins import lookup, measured
 from hiremill.operators.ranking import number_rows
 from hiremill.schema import lineage_of
 from hiremill.sources.workspace import materialise
@@ -20,13 +20,21 @@ TOP_QUANTILE = 0.975
 _SKETCH_ACCURACY = 10_000
 
 
+def tally_values(postings: DataFrame, names: Sequence[str]) -> dict[str, DataFrame]:
+    """In one pass, for each named text column its real values and null, with their `postings` and `first_row`."""
+    cells = F.stack(F.lit(len(names)), *(part for name in names for part in (F.lit(name), real_text(name))))
+    values = postings.select(cells.alias("name", "value"), F.struct(*lineage_of(postings)).alias("row"))
+    tallies = materialise(values.groupBy("name", "value").agg(F.count("*").alias("postings"), F.min("row").alias("first_row")))
+    return {name: tallies.where(F.col("name") == name).drop("name").withColumnRenamed("value", name) for name in names}
+
+
 def site_code_book(postings: DataFrame) -> DataFrame:
     """Number the sites from 0 in order of first appearance. A missing site gets -1."""
-    sites = materialise(
-        postings.groupBy(real_text("site").alias("site")).agg(
-            F.min(F.struct(*lineage_of(postings))).alias("first_row"), F.count("*").alias("postings")
-        )
-    )
+    return number_sites(tally_values(postings, ["site"])["site"])
+
+
+def number_sites(sites: DataFrame) -> DataFrame:
+    """`site_code_book` from the `tally_values` of the sites."""
     is_missing = F.col("site").isNull()
     return number_rows(sites, [is_missing, "first_row"], "place").select(
         F.when(is_missing, NO_SITE).otherwise(F.col("place") - 1).cast("int").alias("site_code"),
@@ -62,7 +70,13 @@ def band_companies(
     The thresholds `high` and `low` are the `top_quantile` of the companies' counts and its mirror image.
     A company that meets both is a top hirer.
     """
-    counts = materialise(count_by_company(postings, by))
+    return band_counts(materialise(count_by_company(postings, by)), by, top_quantile, approximate)
+
+
+def band_counts(
+    counts: DataFrame, by: Sequence[str] = (), top_quantile: float = TOP_QUANTILE, approximate: bool = False
+) -> DataFrame:
+    """`band_companies` from the stored `postings` of each named company."""
     thresholds = F.struct(
         _threshold(top_quantile, approximate).alias("high"),
         _threshold(round(1 - top_quantile, 12), approximate).alias("low"),
@@ -82,5 +96,5 @@ def band_companies(
 def encode_companies(postings: DataFrame, bands: DataFrame) -> DataFrame:
     """Replace the cleaned `company` by its `company_band`. A missing company is in the middle."""
     outer_bands = bands.where(F.col("band") != MIDDLE_BAND).select("company", F.col("band").alias("company_band"))
-    banded = lookup(postings, outer_bands, ["company"], lineage_of(postings))
+    banded = measured(outer_bands).look_up(postings, ["company"], lineage_of(postings))
     return banded.withColumn("company_band", F.coalesce("company_band", F.lit(MIDDLE_BAND))).drop("company")

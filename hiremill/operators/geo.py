@@ -21,7 +21,12 @@ def locate(postings: DataFrame, cache: DataFrame, parts: Sequence[str] = ("count
 def cache_misses(postings: DataFrame, cache: DataFrame, *measures: Column) -> DataFrame:
     """The real location texts that the cache lacks, with their `postings` and any further `measures`."""
     locations = postings.where(is_real("location")).groupBy("location").agg(F.count("*").alias("postings"), *measures)
-    # An anti join would be moved below the aggregation, where a hot location is still one row per posting.
+    return uncached(locations, cache)
+
+
+def uncached(locations: DataFrame, cache: DataFrame) -> DataFrame:
+    """Of rows that each stand for one location, those that the cache lacks."""
+    # An anti join would be moved below the step that made them, where a hot location is still one row per posting.
     compared = locations.join(cache.select("location", F.lit(True).alias("_cached")), "location", "left")
     return compared.where(F.col("_cached").isNull()).drop("_cached")
 

@@ -96,10 +96,20 @@ class Measured:
     count: int
     size: int
 
+    @property
+    def is_small(self) -> bool:
+        """True if every executor can hold the table."""
+        return self.size <= broadcast_max_bytes(self.rows.sparkSession)
+
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast only if their size allows it."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
     def look_up(self, rows: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join `rows` to this table as `lookup` does, but without another pass to measure it."""
-        if self.size <= broadcast_max_bytes(rows.sparkSession):
-            return join_on(rows, F.broadcast(self.rows), key, how)
+        if self.is_small:
+            return join_on(rows, self.for_join, key, how)
         return salted_join(rows, self.rows, key, spread_by, how)
 
 

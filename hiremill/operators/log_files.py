@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremill.functions import log_text
-from hiremill.functions.paths import folder_of, log_date, log_script
+from hiremill.functions.paths import folder_of, folders_above, log_date, log_script
 from hiremill.operators.dedupe import keep_first
-from hiremill.operators.joins import lookup
+from hiremill.operators.joins import lookup, measured
 from hiremill.operators.ranking import top_per_group
 from hiremill.session import rows_per_task
 from hiremill.sources.workspace import materialise
 
+SCRAPE_SCRIPT = "scrape"
+
 # How the scrape script's last message begins, and the silence after which a run counts as broken off.
 RUN_FINISHED = "Proceso finalizado"
 MAX_SILENCE = timedelta(minutes=15)
@@ -78,7 +80,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_runs(lines: DataFrame, script: str = "scrape", max_silence: timedelta = MAX_SILENCE) -> DataFrame:
+def split_runs(lines: DataFrame, script: str = SCRAPE_SCRIPT, max_silence: timedelta = MAX_SILENCE) -> DataFrame:
     """The runs in a script's logs. A run ends with its closing message or with a long silence."""
     starts = record_starts(lines.where(F.col("path").contains(f"/logs/{script}/"))).where(F.col("script") == script)
     records = _with_block(starts).select(
@@ -137,3 +139,36 @@ def whole_texts(lines: DataFrame, files: DataFrame) -> DataFrame:
     pieces = blocks.agg(F.count("*").alias("lines"), _joined("line_id", "line").alias("piece"))
     texts = pieces.groupBy("path").agg(F.sum("lines").alias("line_count"), _joined("block", "piece").alias("content"))
     return texts.join(files, "path").select(*files.columns, "line_count", "content")
+
+
+def tree_status(lines: DataFrame, script: str = SCRAPE_SCRIPT, count: int = 20) -> DataFrame:
+    """For every folder at any depth: its log files, the newest with its last `count` lines, and `script`'s runs.
+
+    Lines are reduced to one row per file before the files fan out to the folders above them.
+    """
+    logs = lines.where(F.col("path").endswith(".log"))
+    unfinished = F.count_if(~F.col("finished")).alias("unfinished")
+    runs = split_runs(logs, script).groupBy("path").agg(F.count("*").alias("runs"), unfinished)
+    files = logs.groupBy("path").agg(F.max("modified_at").alias("modified_at")).join(runs, "path", "left").fillna(0)
+    folders = measured(
+        files.withColumn("folder", F.explode(folders_above(F.col("path"))))
+        .groupBy("folder")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.max(F.struct("modified_at", "path"))["path"].alias("path"),
+            F.max("modified_at").alias("modified_at"),
+            F.sum("runs").alias("scrape_runs"),
+            F.sum("unfinished").alias("unfinished_runs"),
+        )
+    )
+    newest = folders.look_up(logs.select("path", "line_id", "line"), ["path"], ["line_id"], "left_semi")
+    ends = tail(newest, count).groupBy("path").agg(_joined("line_id", "line").alias("last_lines"))
+    return folders.rows.join(ends, "path", "left").select(
+        "folder",
+        "file_count",
+        F.col("path").alias("newest_path"),
+        "modified_at",
+        "last_lines",
+        "scrape_runs",
+        "unfinished_runs",
+    )

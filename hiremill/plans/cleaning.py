@@ -9,6 +9,7 @@ from hiremill.operators import cleaning, encoding, geo
 from hiremill.plans.reporting import publish
 from hiremill.schema import require_columns
 from hiremill.sources.lake import Lake
+from hiremill.sources.legacy_csv import export_csv, import_text_stage_csv
 
 log = logging.getLogger(__name__)
 
@@ -43,15 +44,28 @@ def clean(
     log.info("Pruned as empty: %s; pruned as sparse: %s", ", ".join(empty) or "none", ", ".join(sparse) or "none")
 
     rows = cleaning.normalise(selected.drop(*empty, *sparse))
+    tallies = encoding.tally_values(selected, ["company", "location", *(["site"] if "site" in rows.columns else [])])
     if "site" in rows.columns:
-        code_book = publish(encoding.site_code_book(selected), lake.report("site_codes"), "Site {site_code} is {site}")
-        rows = encoding.encode_sites(rows, code_book)
+        rows = encoding.encode_sites(rows, publish(encoding.number_sites(tallies["site"]), lake.report("site_codes")))
     if "company" in rows.columns:
-        rows = encoding.encode_companies(rows, encoding.band_companies(selected))
+        rows = encoding.encode_companies(rows, encoding.band_counts(tallies["company"].dropna(subset=["company"])))
     if "location" in rows.columns:
         rows = geo.locate(rows, cache, ["country"] if country_only else ["country", "city"]).drop("location")
     lake.analysis.replace(rows, **notes)
 
-    line = "{location!r} is not in the location cache ({postings} postings)"
-    uncached = publish(geo.cache_misses(selected, cache), lake.report("uncached_locations"), line, warn=True)
-    return CleaningReport(empty, sparse, uncached)
+    misses = geo.uncached(tallies["location"].select("location", "postings").dropna(), cache)
+    warning = "{location!r} is not in the location cache ({postings} postings)"
+    return CleaningReport(empty, sparse, publish(misses, lake.report("uncached_locations"), warning))
+
+
+def clean_csv(
+    lake: Lake, path: str, cache: DataFrame, output: str | None = None, country_only: bool = False
+) -> CleaningReport:
+    """`clean` a text stage kept as CSV, whose `description` is list text such as ['aws', 'sql'].
+
+    With `output`, the result is also written to that new folder in the same form, `location` being a pair.
+    """
+    report = clean(lake, import_text_stage_csv(lake.spark, path), cache, country_only)
+    if output:
+        export_csv(lake.analysis.read(), output, terms_column="description")
+    return report

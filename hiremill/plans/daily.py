@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from hiremill.functions.dates import clock_label
 from hiremill.operators import search
-from hiremill.operators.dedupe import dedupe_table, keep_first
-from hiremill.operators.joins import broadcast_if_small
+from hiremill.operators.dedupe import cascade_winners, keep_first
+from hiremill.operators.joins import measured, union_by_name
 from hiremill.plans.reporting import publish
 from hiremill.sources.lake import Lake
 from hiremill.sources.workspace import materialise
@@ -33,12 +33,11 @@ def store_runs(lake: Lake, rows: DataFrame, **notes) -> None:
 
 def close_runs(lake: Lake, rows: DataFrame, **notes) -> DataFrame:
     """Remove the duplicates within each run and store it. Returns each run's rows before and after."""
-    kept = dedupe_table(rows, scope=["scraped_at"])
-    store_runs(lake, kept, **notes)
-    before = rows.groupBy("scraped_at").agg(F.count("*").alias("rows_before"))
-    after = kept.groupBy("scraped_at").agg(F.count("*").alias("rows_after"))
-    line = "Run of {scraped_at}: {rows_before} rows, {rows_after} after duplicate removal"
-    return publish(before.join(after, "scraped_at"), lake.report("runs"), line)
+    kept = cascade_winners(rows, scope=["scraped_at"])
+    store_runs(lake, kept.keep(rows), **notes)
+    tallies = union_by_name([rows.select("scraped_at", F.lit(1).alias("before")), kept.partial_counts("after")])
+    runs = tallies.groupBy("scraped_at").agg(F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after"))
+    return publish(runs, lake.report("runs"))
 
 
 def scrape(
@@ -60,11 +59,11 @@ def scrape(
         search.count_results(runs, matches, plan, results_per_site).join(plan.drop("sites"), "search_no"),
         lake.report("searches"),
         "Run of {run_at}: {returned} results for {term} in {place}",
-        warn=F.col("returned") == 0,
+        where=F.col("returned") == 0,
     )
 
     # The searches ran on a few narrow columns. Only now are the returned listings fetched in full.
-    results = materialise(search.returned_results(matches, plan, results_per_site))
-    fetched = seen.join(broadcast_if_small(results), "listing_id").withColumnRenamed("run_at", "scraped_at")
+    results = measured(search.returned_results(matches, plan, results_per_site))
+    fetched = seen.join(results.for_join, "listing_id").withColumnRenamed("run_at", "scraped_at")
     rows = materialise(keep_first(fetched, ["listing_id", "search_no"], ["row_id"]))
     return ScrapeReport(searches, close_runs(lake, rows))

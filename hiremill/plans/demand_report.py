@@ -1,5 +1,7 @@
 """The report stage: what is asked for, at which level and where."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +10,20 @@ from hiremill.functions.values import is_real
 from hiremill.operators.joins import union_by_name
 from hiremill.operators.ranking import value_counts
 from hiremill.sources.lake import Lake
+from hiremill.sources.legacy_csv import import_analysis_csv
+
+log = logging.getLogger(__name__)
 
-SECTIONS = ("level", "technology", "junior_technology", "remote", "province")
+# The sections, and the columns that each reads. Cleaning may have pruned any, which leaves the section empty.
+SECTIONS = {
+    "level": ["job_level"],
+    "technology": ["technologies"],
+    "junior_technology": ["technologies", "job_level"],
+    "remote": ["is_remote", "country"],
+    "province": ["country", "city"],
+}
 TOP_TECHNOLOGIES = 10
 
-# What the sections read. Cleaning may have pruned any of it, which leaves that section empty.
 _INPUTS = {"job_level": "string", "is_remote": "boolean", "technologies": "array<string>"}
 _PLACE_INPUTS = {"country": "string", "city": "string"}
 
@@ -29,6 +40,9 @@ def report(lake: Lake, postings: DataFrame, cache: DataFrame | None = None) -> d
     inputs = _INPUTS if cache is not None else _INPUTS | _PLACE_INPUTS
     pruned = {name: F.lit(None).cast(kind) for name, kind in inputs.items() if name not in postings.columns}
     postings = postings.withColumns(pruned)
+    for section, needed in SECTIONS.items():
+        if absent := [name for name in needed if name in pruned]:
+            log.warning("The section %s is empty, because the postings have no column %s", section, " or ".join(absent))
 
     levels = value_counts(postings.where(is_real("job_level")), "job_level")
     technologies = demand.top_by_segment(postings, TOP_TECHNOLOGIES)
@@ -45,3 +59,8 @@ def report(lake: Lake, postings: DataFrame, cache: DataFrame | None = None) -> d
     )
     stored = lake.demand.read()
     return {name: stored.where(F.col("section") == name).drop("section").orderBy(*largest_first) for name in SECTIONS}
+
+
+def report_from_csv(lake: Lake, path: str) -> dict[str, DataFrame]:
+    """The `report` of an analysis dataset kept as CSV with list text. It needs no master, dictionary or cache."""
+    return report(lake, import_analysis_csv(lake.spark, path))

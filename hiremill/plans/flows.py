@@ -99,23 +99,23 @@ def scrapes_to_demand(
 ) -> FlowReport:
     """From raw scraped rows to the most demanded technologies: 'daily', 'months', 'master' and 'text'.
 
-    Only the months in which `scraped` has rows are merged again, as provisional datasets, and appended.
+    Only the months in which `scraped` has rows are merged again and appended; none becomes final.
     `first_master` names the dataset to start from as long as the lake has no master of its own.
     """
     starts = monthly.months_of(scraped)
+    months = [month_name(start) for start in starts]
 
     def open_runs() -> DataFrame:
         return monthly.stored_runs(lake, starts)
 
     def open_months() -> DataFrame:
-        is_open = F.col("month").isin([month_name(start) for start in starts]) & ~F.col("is_final")
-        return lake.months.read().where(is_open).drop(*lake.months.partition_by)
+        return lake.months.read().where(F.col("month").isin(months)).drop(*lake.months.partition_by)
 
     def close_runs(**notes) -> None:
         daily.close_runs(lake, scraped, **notes)
 
     def merge_months(**notes) -> None:
-        lake.months.replace_partitions(monthly.month_datasets(open_runs()), **notes)
+        monthly.store_months(lake, open_runs(), months, **notes)
 
     def grow_master(**notes) -> None:
         start = first_master if first_master and not lake.master.latest() else lake.master.path

@@ -52,5 +52,5 @@ def _store(lake: Lake, kept: DataFrame, looked_up: DataFrame, notes: dict) -> Da
     lake.geo_cache.replace(kept.withColumn("status", F.lit("cached")).unionByName(looked_up), **notes)
     stored = lake.geo_cache.read()
     failed = stored.where(F.col("status") == "error").select("location")
-    publish(failed, lake.report("failed_lookups"), "The lookup of {location!r} failed", warn=True)
+    publish(failed, lake.report("failed_lookups"), "The lookup of {location!r} failed")
     return stored

@@ -1,10 +1,11 @@
 """The collectors' logs as a table that can be searched by script and day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from hiremill.operators.log_files import assemble_records, with_origin
+from hiremill.operators.joins import measured
+from hiremill.operators.log_files import SCRAPE_SCRIPT, assemble_records, tree_status, with_origin
+from hiremill.sources.files import read_log_lines
 from hiremill.sources.lake import Lake
-from hiremill.sources.workspace import materialise
 
 
 def store_records(lake: Lake, lines: DataFrame) -> DataFrame:
@@ -12,8 +13,13 @@ def store_records(lake: Lake, lines: DataFrame) -> DataFrame:
     table, records = lake.log_records, assemble_records(lines)
     if table.latest():
         # A script's day is stored as a whole, so the other nodes' files of that day are carried over.
-        files = materialise(with_origin(lines.select("path").distinct()))
-        same_days = table.read().join(files, list(table.partition_by), "left_semi")
-        records = records.unionByName(same_days.join(files, "path", "left_anti"))
+        files = measured(with_origin(lines.select("path").distinct()))
+        same_days = files.look_up(table.read(), table.partition_by, ["path", "line_id"], "left_semi")
+        records = records.unionByName(files.look_up(same_days, ["path"], ["line_id"], "left_anti"))
     table.replace_partitions(records.hint("rebalance", *table.partition_by))
     return table.read()
+
+
+def supervise(spark: SparkSession, folder: str, script: str = SCRAPE_SCRIPT, count: int = 20) -> DataFrame:
+    """The `tree_status` of the log files at any depth below a real folder. A missing one gives a warning and no rows."""
+    return tree_status(read_log_lines(spark, folder), script, count)

@@ -5,18 +5,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hiremill.operators.dedupe import available_key, keep_first
-from hiremill.operators.joins import join_on, union_by_name
+from hiremill.operators.dedupe import available_key, first_rows
+from hiremill.operators.joins import union_by_name
 from hiremill.operators.ranking import number_rows
 from hiremill.plans.reporting import publish
 from hiremill.schema import POSTING_SCHEMA, lineage_of, require_columns
 from hiremill.sources import filesystem
 from hiremill.sources.files import read_files
 from hiremill.sources.lake import Lake
-from hiremill.sources.posting_csv import CsvScan, is_skipped, scan_csv_with_all_columns
+from hiremill.sources.posting_csv import CsvScan, is_skipped, scan_csv
 from hiremill.sources.tables import find_dataset, holds_plain_data, small_table
 from hiremill.sources.versioned import VersionedTable
 
@@ -40,7 +40,7 @@ class AppendReport:
         return self.master_rows + self.rows_read - self.total_rows
 
 
-def _as_batch(rows: DataFrame, origin: str, batches_before: int = 0) -> DataFrame:
+def as_batch(rows: DataFrame, origin: str, batches_before: int = 0) -> DataFrame:
     """Give rows the lineage that fixes their place in the master. Lineage that they bring is kept."""
     require_columns(rows, "row_id", purpose="An append")
     batch_no = F.col("batch_no") if "batch_no" in rows.columns else F.lit(0)
@@ -48,10 +48,6 @@ def _as_batch(rows: DataFrame, origin: str, batches_before: int = 0) -> DataFram
     return rows.withColumns({"batch_no": batch_no + batches_before, "origin": F.coalesce(own_origin, F.lit(origin))})
 
 
-def _unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return keep_first(rows, key, lineage_of(rows)) if key else rows
-
-
 def append(
     spark: SparkSession,
     batches: Sequence[DataFrame],
@@ -65,8 +61,9 @@ def append(
     The master is replaced unless `output_path` is given; a missing one counts as empty. A master in
     plain Parquet or CSV is only ever read, so it needs an `output_path`.
 
-    A master written here is known to have no repeated key. Appending to it in place reads only its key
-    columns and writes only the new rows, so the cost follows the batch and not the master.
+    Duplicates are found on the key columns alone. A master written here is known to have no repeated key, so
+    appending to it in place writes only the new rows. Its keys are scanned, and shuffled only if those of the
+    batch are too many to broadcast.
     """
     target = VersionedTable(spark, output_path or master_path)
     if holds_plain_data(spark, target.path):
@@ -76,7 +73,7 @@ def append(
     if master is None:
         log.warning("No master at %s; starting a new one", master_path)
     else:
-        old = [_as_batch(master, "master")]
+        old = [as_batch(master, "master")]
         master_rows, first_new_batch = old[0].agg(F.count("*"), F.coalesce(F.max("batch_no"), F.lit(0)) + 1).first()
 
     new = _numbered_batches(batches, first_new_batch)
@@ -84,14 +81,15 @@ def append(
     key = available_key(everything.columns) if remove_duplicates else ()
     in_place = bool(old) and target.path == master_path
     if in_place and (not key or target.notes().get("unique_on") == list(key)):
-        offered = _unique(union_by_name([old[0].limit(0), *new]), key)
-        unknown = join_on(offered, master.select(*key), key, "left_anti") if key else offered
-        target.append(unknown, unique_on=key, **notes)
+        rows, known, store, rows_left_alone = union_by_name([old[0].limit(0), *new]), master, target.append, master_rows
     else:
-        target.replace(_unique(everything, key), unique_on=key, **notes)
+        rows, known, store, rows_left_alone = everything, None, target.replace, 0
+    unique = first_rows(rows, key, lineage_of(rows), known) if key else rows
+    written, added = Observation(), F.count_if(F.col("batch_no") >= first_new_batch).alias("added")
+    store(unique.observe(written, added, F.count("*").alias("rows")), unique_on=key, **notes)
 
-    added, total = target.read().agg(F.count_if(F.col("batch_no") >= first_new_batch), F.count("*")).first()
-    report = AppendReport(master is not None, key, master_rows, union_by_name(new).count(), added, total)
+    rows_read, total = union_by_name(new).count(), rows_left_alone + written.get["rows"]
+    report = AppendReport(master is not None, key, master_rows, rows_read, written.get["added"], total)
     log.info(
         "Read %d rows, removed %d duplicates, added %d; the master now has %d rows",
         report.rows_read,
@@ -104,18 +102,18 @@ def append(
 
 def concatenate(master: DataFrame, scraped: DataFrame, output: VersionedTable) -> None:
     """Store the master followed by `scraped` in `output`, removing nothing and numbering the rows as `row_no`."""
-    rows = union_by_name(_numbered_batches([_as_batch(master, "master"), scraped], first_number=0))
+    rows = union_by_name(_numbered_batches([as_batch(master, "master"), scraped], first_number=0))
     output.replace(number_rows(rows, lineage_of(rows), "row_no"))
 
 
 def _numbered_batches(batches: Sequence[DataFrame], first_number: int) -> list[DataFrame]:
     if not batches:
         raise ValueError("Nothing to append")
-    numbered = [_as_batch(batches[0], "scraped", first_number)]
+    numbered = [as_batch(batches[0], "scraped", first_number)]
     for earlier, rows in pairwise(batches):
         own_numbers = earlier.agg(F.max("batch_no")).first()[0] if "batch_no" in earlier.columns else 0
         first_number += (own_numbers or 0) + 1
-        numbered.append(_as_batch(rows, "scraped", first_number))
+        numbered.append(as_batch(rows, "scraped", first_number))
     return numbered
 
 
@@ -130,15 +128,15 @@ def append_csv_contents(
 
     The lake gets the report `appended_files`, with a warning for each file that was skipped.
     """
-    scan = scan_csv_with_all_columns(files).stored()
+    scan = scan_csv(files).stored()
     audit = scan.audit().withColumn(
         "outcome",
         F.when(is_skipped(), F.concat(F.lit("skipped, "), "reason")).otherwise(
             F.format_string("%d rows read, %d repeated in the file", "records", F.col("records") - F.col("rows_to_add"))
         ),
     )
-    publish(audit, lake.report("appended_files"), "{path}: {outcome}", warn=is_skipped())
-    records = scan.records().drop(*_absent_columns(scan)).withColumnsRenamed({"path": "origin", "record_no": "row_id"})
+    publish(audit, lake.report("appended_files"), "{path}: {outcome}", where=is_skipped())
+    records = scan.postings().drop(*_absent_columns(scan))
     return append(lake.spark, [records], master_path or lake.master.path, output_path, remove_duplicates)
 
 
@@ -165,13 +163,16 @@ def append_csv_files(
     if folder is not None:
         if not filesystem.is_folder(spark, folder):
             raise FileNotFoundError(f"No such folder: {folder}")
-        files = paths = filesystem.glob(spark, f"{filesystem.literal(folder)}/*.csv")
-    else:
+        pattern = f"{filesystem.literal(folder)}/*.csv"
+        if not filesystem.matches_anything(spark, pattern):
+            raise ValueError(f"No CSV files to append in {folder}")
+        contents = read_files(spark, [pattern])
+    elif files:
         paths = list(dict.fromkeys(filesystem.qualified(spark, path) for path in files if _is_there(spark, path)))
-    if not files:
+        places = small_table(spark, list(enumerate(paths)), "batch_no int, path string")
+        contents = read_files(spark, [filesystem.literal(path) for path in paths]).join(places, "path")
+    else:
         raise ValueError("No CSV files to append")
-    places = small_table(spark, list(enumerate(paths)), "batch_no int, path string")
-    contents = read_files(spark, paths).join(places, "path")
     return append_csv_contents(lake, contents, master_path, output_path, remove_duplicates)
 
 

@@ -1,20 +1,26 @@
-"""Month datasets: the daily rows of a calendar month, merged and free of duplicates."""
+"""Month datasets: the daily rows of a calendar month, merged and free of duplicates.
+
+A month has one dataset at a time. A provisional one is replaced by the next write. A final one may be all
+that is left of its daily rows, so later rows are merged into it and it never becomes provisional again.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremill.analytics.folders import daily_folders
 from hiremill.functions import dates
-from hiremill.operators.dedupe import dedupe_table
+from hiremill.functions.paths import folder_of
+from hiremill.operators.dedupe import cascade_winners
 from hiremill.operators.joins import union_by_name
 from hiremill.plans.reporting import publish, report_skipped_files
 from hiremill.schema import SCRAPED_SCHEMA, lineage_of
 from hiremill.sources.lake import Lake
-from hiremill.sources.posting_csv import daily_only, is_skipped, scan_csv_with_all_columns
+from hiremill.sources.posting_csv import CsvScan, daily_only, is_skipped, scan_csv
 from hiremill.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -44,7 +50,30 @@ def month_datasets(rows: DataFrame, is_final: Column | bool = False) -> DataFram
     """
     scraped = with_month(rows.drop("scrape_date", "scrape_time"))
     order = lineage_of(rows) + ([DELIVERY] if DELIVERY in rows.columns else [])
-    return dedupe_table(scraped, ["month"], order).drop(DELIVERY).withColumn("is_final", F.lit(is_final))
+    kept = cascade_winners(scraped, ["month"], order).keep(scraped)
+    return kept.drop(DELIVERY).withColumn("is_final", F.lit(is_final))
+
+
+def finalised_months(lake: Lake) -> set[str]:
+    """The months whose stored dataset is final."""
+    return {values["month"] for values in lake.months.partitions() if values["is_final"] == "true"}
+
+
+def store_months(lake: Lake, rows: DataFrame, months: Collection[str], final: Collection[str] = (), **notes) -> None:
+    """Store the datasets of `months`, in which all `rows` lie. Those named in `final` become final."""
+    closed = sorted(finalised_months(lake).intersection(months))
+    if closed:
+        stored = lake.months.read().where(F.col("month").isin(closed) & F.col("is_final"))
+        deliveries = (rows, stored.drop(*lake.months.partition_by))
+        rows = union_by_name([part.withColumn(DELIVERY, F.lit(no)) for no, part in enumerate(deliveries)])
+    lake.months.replace_partitions(month_datasets(rows, F.col("month").isin([*final, *closed])), **notes)
+
+
+def _still_open(lake: Lake, months: Collection[str]) -> list[str]:
+    closed = finalised_months(lake)
+    for month in sorted(closed.intersection(months)):
+        log.warning("%s is final already; only an automatic run adds to it", month)
+    return [month for month in months if month not in closed]
 
 
 def consolidate_month(lake: Lake, run_date: date, final: bool = False, rows: DataFrame | None = None) -> MonthReport:
@@ -56,6 +85,8 @@ def consolidate_month(lake: Lake, run_date: date, final: bool = False, rows: Dat
     """
     start = dates.previous_month(run_date) if final else dates.month_start(run_date)
     month = dates.month_name(start)
+    if not final and not _still_open(lake, [month]):
+        return MonthReport(month)
     from_lake = rows is None
     daily = stored_runs(lake, [start]) if from_lake else rows.where(dates.in_months(F.col("scraped_at"), start, start))
     days_read, rows_read = daily.agg(F.count_distinct(F.to_date("scraped_at")), F.count("*")).first()
@@ -63,12 +94,7 @@ def consolidate_month(lake: Lake, run_date: date, final: bool = False, rows: Dat
         log.warning("No daily rows for %s; nothing was written or retired", month)
         return MonthReport(month)
 
-    if final and lake.months.latest():
-        finalised = lake.months.read().where((F.col("month") == month) & F.col("is_final"))
-        deliveries = (daily, finalised.drop(*lake.months.partition_by))
-        daily = union_by_name([part.withColumn(DELIVERY, F.lit(no)) for no, part in enumerate(deliveries)])
-    lake.months.replace_partitions(month_datasets(daily, final))
-
+    store_months(lake, daily, [month], final=[month] if final else [])
     retired = []
     if final and from_lake:
         retired = lake.daily.retire(lambda run: dates.month_start(date.fromisoformat(run["scrape_date"])) == start)
@@ -89,7 +115,7 @@ def months_of(rows: DataFrame) -> list[date]:
 
 
 def backfill(lake: Lake, rows: DataFrame, run_id: str, months_per_step: int = 12) -> list[str]:
-    """Rebuild the dataset of every month in `rows`; all but the latest are final. Returns those written.
+    """Build the dataset of every month in `rows`; all but the latest become final. Returns those written.
 
     Months are committed in steps. Calling again with the same `run_id` does only the unfinished ones.
     """
@@ -100,9 +126,10 @@ def backfill(lake: Lake, rows: DataFrame, run_id: str, months_per_step: int = 12
     for offset in range(0, len(waiting), months_per_step):
         step = waiting[offset : offset + months_per_step]
         step_rows = rows.where(dates.in_months(F.col("scraped_at"), step[0], step[-1]))
-        datasets = month_datasets(step_rows, is_final=F.col("month") != dates.month_name(starts[-1]))
-        finished = [*finished, *map(dates.month_name, step)]
-        lake.months.replace_partitions(datasets, backfill=run_id, finished=finished)
+        names = [dates.month_name(start) for start in step]
+        finished = [*finished, *names]
+        final = set(names) - {dates.month_name(starts[-1])}
+        store_months(lake, step_rows, names, final, backfill=run_id, finished=finished)
         log.info("Backfill %s: %d of %d months done", run_id, len(finished), len(starts))
     return [dates.month_name(start) for start in waiting]
 
@@ -110,12 +137,15 @@ def backfill(lake: Lake, rows: DataFrame, run_id: str, months_per_step: int = 12
 def consolidate_files(lake: Lake, files: DataFrame, final: bool = False) -> DataFrame:
     """Build the month datasets straight from daily CSV files. Returns the files and days read per month.
 
-    A row's `origin` is its file and its `row_id` its place there. Broken files are reported and skipped.
+    A row's `origin` is its file and its `row_id` its place there. Broken files are reported and skipped,
+    and a month without a readable file is not written.
     """
-    scan = scan_csv_with_all_columns(daily_only(files)).stored()
+    return _consolidate_scan(lake, scan_csv(daily_only(files)).stored(), final)[0]
+
+
+def _consolidate_scan(lake: Lake, scan: CsvScan, final: bool) -> tuple[DataFrame, list[str]]:
+    """The report `month_files`, and the months that were written."""
     report_skipped_files(lake, scan)
-    records = scan.records().withColumnsRenamed({"path": "origin", "record_no": "row_id"})
-    lake.months.replace_partitions(month_datasets(records, final))
     summary = (
         with_month(scan.files())
         .groupBy("month")
@@ -125,5 +155,36 @@ def consolidate_files(lake: Lake, files: DataFrame, final: bool = False) -> Data
             F.count_distinct(F.when(~is_skipped(), F.to_date("scraped_at"))).alias("days_read"),
         )
     )
-    line = "Month {month}: read {files_read} files of {days_read} days, skipped {files_skipped}"
-    return publish(summary, lake.report("month_files"), line)
+    summary = publish(summary, lake.report("month_files"))
+    months = []
+    for row in summary.collect():
+        log.info("Month %s: read %d files and skipped %d, of %d days", *row)
+        months += [row.month] if row.files_read else []
+    if not months:
+        log.warning("No readable daily file; nothing was written or retired")
+    months = months if final else _still_open(lake, months)
+    if months:
+        postings = scan.postings(reserved=[*lake.daily.partition_by, *lake.months.partition_by])
+        store_months(lake, postings.where(dates.month_label("scraped_at").isin(months)), months, months if final else [])
+    return summary, months
+
+
+def finalise_files(lake: Lake, files: DataFrame, run_date: date) -> DataFrame:
+    """Close the month before that of `run_date` from the `files` of the collectors' daily folders.
+
+    Only once the final dataset is committed is the report `daily_folders` stored and returned. It counts
+    each folder's files, the files and records read and the records kept, and marks the month's folders as
+    `retired`. Nothing is deleted. A month without a readable file is neither written nor retired.
+    """
+    start = dates.previous_month(run_date)
+    scan = scan_csv(daily_only(files).where(dates.in_months(F.col("scraped_at"), start, start))).stored()
+    _, written = _consolidate_scan(lake, scan, final=True)
+
+    read = scan.rows.where(~is_skipped()).groupBy("path").agg(F.count("record_no").alias("read"))
+    stored = lake.months.read().where(F.col("month").isin(written)) if written else scan.postings()
+    kept = stored.groupBy(F.col("origin").alias("path")).agg(F.count("*").alias("kept"))
+    counts = {"files_read": F.count("*"), "records_read": F.sum("read"), "records_kept": F.sum("kept")}
+    by_folder = read.join(kept, "path", "left").groupBy(folder_of(F.col("path")).alias("folder"))
+    tallies = by_folder.agg(*(count.alias(name) for name, count in counts.items()))
+    folders = daily_folders(files).join(tallies, "folder", "left").fillna(0, list(counts))
+    return publish(folders.withColumn("retired", F.col("month").isin(written)), lake.report("daily_folders"))

@@ -1,8 +1,8 @@
-"""Job reports: stored in full as a table, and echoed to the log for whoever watches the run."""
+"""Job reports: stored in full as a table, with their warnings echoed to the log for whoever watches the run."""
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hiremill.sources.lake import Lake
@@ -11,25 +11,22 @@ from hiremill.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-MAX_LOGGED_LINES = 1000
 
+def publish(report: DataFrame, table: VersionedTable, warning: str = "", where: Column | bool = True) -> DataFrame:
+    """Store `report` and log its size. Each row `where` a condition holds is logged through the format `warning`.
 
-def publish(report: DataFrame, table: VersionedTable, line: str, warn: Column | bool = False) -> DataFrame:
-    """Store `report` and log its rows through the format string `line`, as warnings where `warn` holds.
-
-    Warnings come first. A report too long for a log ends with a pointer to the stored table.
+    The warnings are fetched one partition at a time, so there may be any number of them.
     """
-    table.replace(report)
+    warns, totals = F.lit(where if warning else False), Observation()
+    table.replace(report.observe(totals, F.count("*").alias("rows"), F.count_if(warns).alias("warnings")))
     stored = table.read()
-    level = F.when(F.lit(warn), logging.WARNING).otherwise(logging.INFO)
-    head = stored.withColumn("_level", level).orderBy(F.desc("_level"), *stored.columns).take(MAX_LOGGED_LINES + 1)
-    for row in head[:MAX_LOGGED_LINES]:
-        log.log(row["_level"], "%s", line.format_map(row.asDict()))
-    if len(head) > MAX_LOGGED_LINES:
-        log.log(head[-1]["_level"], "The report goes on in %s", table.path)
+    if totals.get["warnings"]:
+        for row in stored.where(warns).sortWithinPartitions(*stored.columns).toLocalIterator():
+            log.warning("%s", warning.format_map(row.asDict()))
+    log.info("Reported %d rows with %d warnings in %s", totals.get["rows"], totals.get["warnings"], table.path)
     return stored
 
 
 def report_skipped_files(lake: Lake, scan: CsvScan) -> DataFrame:
     """Store the report `skipped_files` and warn about each file in it."""
-    return publish(scan.skipped(), lake.report("skipped_files"), "Skipped {path}: {reason}", warn=True)
+    return publish(scan.skipped(), lake.report("skipped_files"), "Skipped {path}: {reason}")

@@ -1,24 +1,35 @@
 """The text stage: descriptions are read once, so that later jobs work on short lists of terms."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from hiremill.operators.dictionary import DEFAULT_SIZE, TechDictionary
+from hiremill.analytics.demand import term_counts
+from hiremill.functions.values import column, row_hash
+from hiremill.operators.dictionary import COMMON_PHRASES, DEFAULT_SIZE, TechDictionary
+from hiremill.operators.joins import join_on, measured, union_by_name
+from hiremill.plans.master import as_batch
+from hiremill.plans.reporting import publish
 from hiremill.sources.lake import Lake
 from hiremill.sources.tables import open_dataset
-from hiremill.sources.versioned import VersionedTable
+from hiremill.sources.versioned import ROW_DIGEST, VersionedTable
 
 log = logging.getLogger(__name__)
 
+_ROW_KEY = ["row_id", ROW_DIGEST]
+
 
 @dataclass(frozen=True)
 class TextReport:
-    """The size of the dictionary that was used, and the number of descriptions that were read."""
+    """The size of the dictionary, and the rows that were extracted, taken over from the stored stage or left it."""
 
     active_terms: int
     rows_processed: int
+    rows_reused: int = 0
+    rows_removed: int = 0
 
 
 def extract(
@@ -30,25 +41,66 @@ def extract(
     exact_short_terms: bool = True,
     rebuild: bool = False,
     **notes,
+) -> TextReport:
+    """`update_stage` with the dictionary of these tags and skip words."""
+    dictionary = TechDictionary.build(tags, skip_words, dictionary_size, exact_short_terms)
+    return update_stage(lake, dictionary, master_path, rebuild, **notes)
+
+
+def extract_phrases(
+    lake: Lake, dictionary: TechDictionary, master_path: str | None = None, extra_terms: Collection[str] = COMMON_PHRASES
+) -> DataFrame:
+    """`update_stage` with terms of several tokens too. Returns the report `term_counts`, overall and for juniors."""
+    update_stage(lake, dictionary.with_phrases(extra_terms), master_path)
+    return publish(term_counts(lake.text.read()), lake.report("term_counts"))
+
+
+def update_stage(
+    lake: Lake, dictionary: TechDictionary, master_path: str | None = None, rebuild: bool = False, **notes
 ) -> TextReport:
     """Store the master, by default the lake's, with `description` replaced by `technologies`.
 
-    If the dictionary is the same as last time and the master has only been appended to since, just the
-    new rows are read, unless `rebuild` is set.
+    Terms are extracted only from the rows that the stored stage lacks, unless there is no stage, the
+    dictionary has changed or `rebuild` is set. If the master has only been appended to, nothing but its
+    new files is read. If it was rewritten, its rows are compared with the stage's by a hash of their values.
     """
     master = VersionedTable(lake.spark, master_path or lake.master.path)
-    dictionary = TechDictionary.build(tags, skip_words, dictionary_size, exact_short_terms)
     commit, earlier = master.latest(), lake.text.notes()
-    folders = commit.folders if commit else []
-    terms = [sorted(dictionary.terms), sorted(dictionary.exact_case)]
+    folders, done = commit.folders if commit else [], set(earlier.get("master_folders", ()))
+    terms = [sorted(dictionary.terms), sorted(dictionary.exact_case), sorted(dictionary.phrases)]
 
-    done = set(earlier.get("master_folders", ()))
-    if done and done <= set(folders) and earlier["terms"] == terms and not rebuild:
-        rows, store = master.read(without=done), lake.text.append
+    carried, rows_reused, rows_removed, store = [], 0, 0, lake.text.replace
+    if rebuild or earlier.get("terms") != terms:
+        lacking = _with_digest(open_dataset(lake.spark, master.path))
+    elif done and done <= set(folders):
+        lacking, rows_reused, store = _with_digest(master.read(without=done)), lake.text.read().count(), lake.text.append
     else:
-        rows, store = open_dataset(lake.spark, master.path), lake.text.replace
-    store(dictionary.extract(rows), master_folders=folders, terms=terms, **notes)
+        rows, stage = _with_digest(open_dataset(lake.spark, master.path)), lake.text.read(with_digest=True)
+        lacking, still_valid = _compare(rows, stage)
+        carried, rows_reused = [still_valid], still_valid.count()
+        rows_removed = stage.count() - rows_reused
 
-    report = TextReport(len(dictionary.terms), rows.count())
-    log.info("Matched %d active terms against %d postings", report.active_terms, report.rows_processed)
+    extracted = Observation()
+    rows = union_by_name([dictionary.extract(lacking), *carried]).observe(extracted, F.count("*").alias("rows"))
+    store(rows, master_folders=folders, terms=terms, **notes)
+    rows_processed = extracted.get["rows"] - (rows_reused if carried else 0)
+    report = TextReport(len(dictionary.terms), rows_processed, rows_reused, rows_removed)
+    log.info("Matched %d active terms against %d postings; reused %d and removed %d", *vars(report).values())
     return report
+
+
+def _with_digest(master: DataFrame) -> DataFrame:
+    """A row keeps its digest through appends, which only give it its lineage and further null columns."""
+    placed = as_batch(master, "master")
+    return placed.select(*map(column, master.columns), row_hash(placed.columns).alias(ROW_DIGEST))
+
+
+def _compare(master: DataFrame, stage: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The master's rows that the stage lacks, and the stage's rows that the master still has."""
+    sides = (rows.select(*_ROW_KEY, F.lit(sign).alias("sign")) for rows, sign in ((master, 1), (stage, -1)))
+    balances = union_by_name(list(sides)).groupBy(*_ROW_KEY).agg(F.sum("sign").alias("balance"))
+    changed = measured(balances.where("balance != 0").drop("balance")).for_join
+    unplaced = {"batch_no", "origin"} - set(master.columns)
+    gone = set(stage.columns) - {*master.columns, "technologies"}
+    still_valid = as_batch(join_on(stage, changed, _ROW_KEY, "left_anti"), "master").drop(*unplaced, *gone)
+    return join_on(master, changed, _ROW_KEY, "left_semi"), still_valid

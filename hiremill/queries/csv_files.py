@@ -1,23 +1,27 @@
 """The CSV files shipped from the collector machines."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.analytics import folders
+from hiremill.functions.paths import daily_folder_date
 from hiremill.plans import master, monthly
 from hiremill.plans.reporting import report_skipped_files
 from hiremill.schema import AD_KEY, VACANCY_KEY
 from hiremill.sources.lake import Lake
-from hiremill.sources.posting_csv import csv_only, daily_only, scan_csv, scan_csv_with_all_columns
+from hiremill.sources.posting_csv import csv_only, daily_only, scan_csv
 from hiremill.sources.tables import load, table_path
 
 
 def read_posting_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all readable daily files as one typed table; skipped files are reported."""
-    scan = scan_csv_with_all_columns(daily_only(load(spark, data_dir, "csv_files"))).stored()
+    scan = scan_csv(daily_only(load(spark, data_dir, "csv_files"))).stored()
     report_skipped_files(Lake.scratch(spark), scan)
     details = ("date_posted", "job_level", "min_amount", "max_amount", "is_remote", "description")
-    return scan.records().select("path", "record_no", "scraped_at", "id", "site", "job_url", *VACANCY_KEY, *details)
+    records = scan.with_all_columns(scan.records())
+    return records.select("path", "record_no", "scraped_at", "id", "site", "job_url", *VACANCY_KEY, *details)
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +43,13 @@ def consolidate_csv_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def finalise_csv_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the month before that of the latest daily folder, and account for every daily folder."""
+    files = load(spark, data_dir, "csv_files")
+    latest_day = files.agg(F.max(daily_folder_date(F.col("path")))).first()[0] or date.today()
+    return monthly.finalise_files(Lake.scratch(spark), files, latest_day)
+
+
 def append_csv_files_to_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every readable CSV file to the master and store the new master."""
     lake = Lake.scratch(spark)

@@ -1,12 +1,12 @@
 """Technologies in the descriptions, and the demand for them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.analytics import demand
 from hiremill.functions.values import is_real
 from hiremill.operators.dictionary import judge_candidates
-from hiremill.plans import text
+from hiremill.plans import master, text
 from hiremill.plans.demand_report import TOP_TECHNOLOGIES, report
 from hiremill.queries.inputs import dictionary_of, master_with_terms
 from hiremill.queries.sql_parts import (
@@ -53,16 +53,17 @@ FROM judged
 """
 
 
+def _listed_terms() -> list[Column]:
+    count = F.coalesce(F.array_size("technologies"), F.lit(0))
+    return [F.array_join("technologies", ",").alias("technologies"), count.alias("term_count")]
+
+
 def extract_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the text stage on the master and store it: the technologies that each description mentions."""
     lake = Lake.scratch(spark)
     tags, skip_words = load(spark, data_dir, "tech_tags"), load(spark, data_dir, "skip_words")
     text.extract(lake, tags, skip_words, table_path(data_dir, "master_postings"))
-    return lake.text.read().select(
-        "row_id",
-        F.array_join("technologies", ",").alias("technologies"),
-        F.coalesce(F.array_size("technologies"), F.lit(0)).alias("term_count"),
-    )
+    return lake.text.read().select("row_id", *_listed_terms())
 
 
 EXTRACT_TECHNOLOGIES_SQL = f"""
@@ -73,6 +74,57 @@ GROUP BY row_id
 """
 
 
+def incremental_text_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the master's text stage, append the scraped rows, and extract terms from the new rows only."""
+    lake, dictionary = Lake.scratch(spark), dictionary_of(spark, data_dir)
+    first_master = table_path(data_dir, "master_postings")
+    text.update_stage(lake, dictionary, first_master)
+    master.append(spark, [load(spark, data_dir, "scraped_postings")], first_master, lake.master.path)
+    text.update_stage(lake, dictionary)
+    return lake.text.read().select("origin", "row_id", "id", "job_url", "job_level", *_listed_terms())
+
+
+INCREMENTAL_TEXT_STAGE_SQL = f"""
+WITH {TERMS_SQL},
+grown AS (
+    SELECT * FROM (
+        SELECT 'master' AS origin, * FROM master_postings
+        UNION ALL BY NAME SELECT 'scraped' AS origin, * FROM scraped_postings)
+    QUALIFY row_number() OVER (PARTITION BY id, job_url ORDER BY origin, scraped_at, row_id) = 1),
+texts AS (SELECT origin || row_id AS row_id, description FROM grown)
+SELECT origin, grown.row_id, id, job_url, job_level,
+    string_agg(term, ',' ORDER BY term) AS technologies, count(term)::INT AS term_count
+FROM grown LEFT JOIN {MENTIONS_IN_SQL.format(rows="texts")} AS mentions ON mentions.row_id = origin || grown.row_id
+GROUP BY ALL
+"""
+
+
+def extract_technology_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run and store a text stage that also finds terms of several tokens, such as CI/CD or SQL Server."""
+    lake = Lake.scratch(spark)
+    text.extract_phrases(lake, dictionary_of(spark, data_dir), table_path(data_dir, "master_postings"))
+    return lake.text.read().select("row_id", *_listed_terms())
+
+
+EXTRACT_TECHNOLOGY_PHRASES_SQL = rf"""
+WITH {MASTER_MENTIONS_SQL},
+phrases AS (
+    SELECT term, translate(term, '/-', '  ') AS spaced FROM (FROM terms UNION SELECT 'ci/cd')
+    WHERE length(term) > 2 AND contains(spaced, ' ')),
+texts AS MATERIALIZED (
+    SELECT row_id, lower(description) AS text, translate(lower(description), '/-', '  ') AS spaced FROM master_postings),
+candidates AS MATERIALIZED (
+    SELECT row_id, text, term, replace(regexp_escape(phrases.spaced), '\ ', '[ /-]') AS pattern
+    FROM texts JOIN phrases ON contains(texts.spaced, phrases.spaced)),
+found AS (
+    FROM mentions UNION SELECT row_id, term FROM candidates
+    WHERE regexp_matches(text, '(^|[\s\v,;:/()*"])' || pattern || '[.!?]*([\s\v,;:/()*"]|$)'))
+SELECT row_id, string_agg(term, ',' ORDER BY term) AS technologies, count(term)::INT AS term_count
+FROM master_postings LEFT JOIN found USING (row_id)
+GROUP BY row_id
+"""
+
+
 def top_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten technologies that most postings of the master ask for."""
     return demand.top_terms(master_with_terms(spark, data_dir), TOP_TECHNOLOGIES)

@@ -116,3 +116,26 @@ SELECT path, run::INT AS run_no, arg_min(logged_at, line_id) AS started_at, arg_
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY path ORDER BY line_id) AS run FROM marked)
 GROUP BY path, run
 """
+
+
+def log_tree_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every log folder at any depth, its newest file with the last lines, and its unfinished scrape runs."""
+    return log_files.tree_status(load(spark, data_dir, "log_lines"))
+
+
+LOG_TREE_STATUS_SQL = f"""
+WITH files AS (
+    SELECT path, max(modified_at) AS modified_at,
+        array_to_string(list(line ORDER BY line_id)[greatest(count(*) - 19, 1):], chr(10)) AS last_lines
+    FROM log_lines WHERE path LIKE '%.log' GROUP BY path),
+runs AS (
+    SELECT path, count(*) AS runs, count(*) FILTER (NOT finished) AS unfinished
+    FROM ({SCRAPE_RUNS_FROM_LOGS_SQL}) GROUP BY path),
+placed AS (
+    SELECT *, unnest([path[:place - 1] FOR place IN range(2, length(path) + 1) IF path[place] = '/']) AS folder
+    FROM files LEFT JOIN runs USING (path))
+SELECT folder, count(*) OVER own AS file_count, path AS newest_path, modified_at, last_lines,
+    coalesce(sum(runs) OVER own, 0)::BIGINT AS scrape_runs, coalesce(sum(unfinished) OVER own, 0)::BIGINT AS unfinished_runs
+FROM placed WINDOW own AS (PARTITION BY folder)
+QUALIFY row_number() OVER (PARTITION BY folder ORDER BY modified_at DESC, path DESC) = 1
+"""

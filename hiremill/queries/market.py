@@ -78,3 +78,22 @@ FULL JOIN (SELECT (month_start + INTERVAL 1 MONTH)::DATE AS month_start, company
 WHERE month_start > (SELECT min(month_start) FROM bands) AND month_start <= (SELECT max(month_start) FROM bands)
 GROUP BY ALL
 """
+
+
+def yearly_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting's pay as yearly figures, with hourly and monthly amounts recognised and swapped bounds repaired."""
+    converted = market.with_yearly_pay(load(spark, data_dir, "master_postings"))
+    return converted.select("row_id", "pay_period", "swapped", "yearly_min", "yearly_max")
+
+
+YEARLY_PAY_SQL = f"""
+SELECT row_id, pay_period, swapped, if(swapped, high, low) * factor AS yearly_min,
+    if(swapped, low, high) * factor AS yearly_max
+FROM (
+    SELECT row_id, if({HAS_PAY_SQL}, min_amount, NULL) AS low,
+        if(isfinite(max_amount) AND max_amount > 0, max_amount, NULL) AS high, coalesce(low > high, false) AS swapped,
+        CASE WHEN least(low, high) < 200 THEN 'hourly' WHEN least(low, high) < 8000 THEN 'monthly'
+             WHEN least(low, high) >= 8000 THEN 'yearly' END AS pay_period,
+        CASE pay_period WHEN 'hourly' THEN 1750 WHEN 'monthly' THEN 12 ELSE 1 END AS factor
+    FROM master_postings)
+"""

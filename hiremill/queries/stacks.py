@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hiremill.analytics import stacks
-from hiremill.queries.inputs import master_with_terms
+from hiremill.functions.values import is_junior
+from hiremill.queries.inputs import dictionary_of, master_with_terms
 from hiremill.queries.sql_parts import MASTER_MENTIONS_SQL
+from hiremill.sources.tables import load
 
 
 def technology_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +48,23 @@ GROUP BY stack, term_count, everyone
 def technology_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Technologies ranked by how central they are among those asked for together."""
     return stacks.centrality(master_with_terms(spark, data_dir))
+
+
+def junior_stack_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of junior postings that are fully met by learning technologies in order of demand."""
+    juniors = load(spark, data_dir, "master_postings").where(is_junior())
+    return stacks.stack_coverage(dictionary_of(spark, data_dir).extract(juniors))
+
+
+JUNIOR_STACK_COVERAGE_SQL = f"""
+WITH {MASTER_MENTIONS_SQL},
+asked AS (SELECT row_id, term FROM mentions JOIN master_postings USING (row_id) WHERE job_level = 'entry level'),
+ranked AS (
+    SELECT term, (row_number() OVER (ORDER BY count(*) DESC, term))::INT AS ranking, count(*) AS postings
+    FROM asked GROUP BY term),
+needs AS (SELECT min(ranking) AS commonest, max(ranking) AS rarest FROM asked JOIN ranked USING (term) GROUP BY row_id)
+SELECT term, ranking, postings, count(*) FILTER (commonest <= ranking AND ranking < rarest) AS partly_met,
+    count(*) FILTER (rarest <= ranking) AS fully_met, fully_met / count(*) AS coverage
+FROM ranked, needs
+GROUP BY term, ranking, postings
+"""

@@ -1,5 +1,6 @@
 """Collector files on a file system, as the same tables that hold files shipped from other machines."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,6 +13,8 @@ from hiremill.functions.dates import month_name
 from hiremill.sources import filesystem
 from hiremill.sources.tables import SCHEMAS, small_table
 
+log = logging.getLogger(__name__)
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -23,55 +26,60 @@ def _as_text(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row (path, modified_at, content) for each existing file, given by its qualified path."""
-    listed = small_table(spark, [(path, None, "") for path in paths], SCHEMAS["csv_files"])
-    if not paths:
-        return listed
-    filled = _as_text(spark.read.format("binaryFile").load([filesystem.literal(path) for path in paths]))
+def read_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """One row (path, modified_at, content) for each file that matches one of the glob `patterns`."""
+    patterns = [pattern for pattern in patterns if filesystem.matches_anything(spark, pattern)]
     # Spark's scan passes over files of no bytes, but they have to show up in the audit.
-    return filled.unionByName(listed.join(filled.select("path"), "path", "left_anti"))
+    empty = [(path, None, "") for pattern in patterns for path in filesystem.empty_files(spark, pattern)]
+    unscanned = small_table(spark, empty, SCHEMAS["csv_files"])
+    return _as_text(spark.read.format("binaryFile").load(patterns)).unionByName(unscanned) if patterns else unscanned
 
 
 def read_nodes(spark: SparkSession, root: str) -> DataFrame:
     """The daily and month files of all nodes, each a folder of `root`, with paths that start at the node."""
-    files = read_files(spark, filesystem.glob(spark, f"{filesystem.literal(root)}/*/{{scraps,data_mensual}}/*/*"))
+    files = read_files(spark, [f"{filesystem.literal(root)}/*/{{scraps,data_mensual}}/*/*"])
     return files.withColumn("path", F.substring_index("path", "/", -4))
 
 
-def _daily_pattern(root: str, month: date | None = None) -> str:
-    return f"{root}/scraps/{f'*-{month_name(month)}' if month else '*'}/*.csv"
-
-
 def read_daily_files(spark: SparkSession, root: str, month: date | None = None) -> DataFrame:
-    """The CSV files in the daily folders under `root`, which may be a glob over several nodes.
+    """The files in the daily folders under `root`, which may be a glob over several nodes.
 
     With `month`, the folders of other months are not even listed.
     """
-    return read_files(spark, filesystem.glob(spark, _daily_pattern(root, month)))
+    return read_files(spark, [f"{root}/scraps/{f'*-{month_name(month)}' if month else '*'}/*"])
 
 
-def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-    """A reader for which no file is too late. Spark's own ignores files a week older than the newest."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+def file_stream(spark: SparkSession, schema: StructType | str, max_bytes: int | None = None) -> DataStreamReader:
+    """A reader of batches of at most about `max_bytes`, for which no file is too late.
+
+    Spark's own ignores files a week older than the newest.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
 
 
-def watch_daily_files(spark: SparkSession, root: str) -> DataFrame:
+def watch_daily_files(spark: SparkSession, root: str, max_bytes: int | None = None) -> DataFrame:
     """`read_daily_files` as a stream. Files must be moved into their folder once they are complete.
 
     A file of no bytes never shows up here, so unlike in a batch run it is not listed as skipped.
     """
-    return _as_text(file_stream(spark, _BINARY_FILE_SCHEMA).format("binaryFile").load(_daily_pattern(root)))
+    reader = file_stream(spark, _BINARY_FILE_SCHEMA, max_bytes).format("binaryFile")
+    return _as_text(reader.load(f"{root}/scraps/*/*.csv"))
+
 
+def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row (line_id, path, modified_at, line) per line of the `.log` files at any depth below `folder`.
 
-def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    """One row (line_id, path, modified_at, line) per line of the log files under `root`/logs.
+    The folder may be a glob. If it is missing there is a warning, and no rows.
 
     Large files are read in splits. A split has no more lines than bytes, so its byte offset plus a
     line's place within it orders the whole file without ever bringing the file together.
     """
-    lines = spark.read.text(f"{root}/logs/*/*.log").select(
-        F.col("_metadata.file_path").alias("path"),
+    if not filesystem.matches_anything(spark, folder):
+        log.warning("No log folder at %s", folder)
+        return small_table(spark, [], SCHEMAS["log_lines"])
+    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.log").select(
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("arrival"),

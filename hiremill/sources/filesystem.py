@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# How Hadoop describes a file without bytes.
+_EMPTY_FILE_STATUS = r"\{path=([^\x00]*?); isDirectory=false; length=0;"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -45,6 +48,23 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """True if a file or folder matches a glob pattern."""
+    store, location = _resolve(spark, pattern)
+    return bool(store.globStatus(location))
+
+
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files of no bytes that match a glob pattern. The listing is sifted in the JVM, and only these leave it."""
+    store, location = _resolve(spark, pattern)
+    found, jvm = store.globStatus(location), spark._jvm
+    if not found:
+        return []
+    listing = jvm.scala.Predef.genericWrapArray(found).addString(jvm.scala.collection.mutable.StringBuilder(), "\0")
+    matcher = jvm.java.util.regex.Pattern.compile(_EMPTY_FILE_STATUS).matcher(listing)
+    return [matcher.group(1) for _ in iter(matcher.find, False)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     store, location = _resolve(spark, path)

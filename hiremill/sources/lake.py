@@ -30,8 +30,8 @@ class Lake:
 
     @property
     def months(self) -> VersionedTable:
-        """The month datasets. A month can have a provisional and a final one."""
-        return self._table("months", "month", "is_final")
+        """One dataset per month. A final one takes the place of the provisional one in the same commit."""
+        return VersionedTable(self.spark, f"{self.root}/months", ("month", "is_final"), variants=["is_final"])
 
     @property
     def master(self) -> VersionedTable:

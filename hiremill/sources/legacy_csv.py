@@ -1,14 +1,17 @@
 """Whole datasets as CSV with one header, for exchange with tools that don't read Parquet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, IntegerType, StringType
 
-from hiremill.functions.csv_text import typed_cell
+from hiremill.functions.csv_text import refusal, typed_cell
 from hiremill.functions.list_text import from_list_text, to_list_text
 from hiremill.functions.values import column
+from hiremill.operators.joins import Measured, measured
 from hiremill.schema import SCRAPED_SCHEMA
-from hiremill.sources import filesystem
+from hiremill.sources.csv_records import read_records
+from hiremill.sources.posting_csv import column_names
+from hiremill.sources.workspace import materialise
 
 _DIALECT = {
     "header": True,
@@ -25,26 +28,56 @@ _TYPES = {field.name: field.dataType for field in SCRAPED_SCHEMA} | {
 
 
 def read_csv_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """Stream a CSV dataset of any size into typed rows. Without a `row_id`, records get one in file order.
+    """A CSV file of any size, or a folder of them, as typed rows. Each file is read by its own header.
 
-    In a file whose records end with CRLF, Spark's reader also turns a CRLF inside a cell into LF.
+    Without a `row_id`, records get one from 0, in order of path and record. A dataset is wanted whole, so a
+    missing header, an unclosed quote or a record wider than its header is a ValueError that names the file.
     """
-    cells = spark.read.options(**_DIALECT, multiLine=True).csv(filesystem.literal(path))
-    rows = cells.select(
-        *(typed_cell(column(name), _TYPES.get(name, StringType())).alias(name) for name in cells.columns)
+    records = materialise(read_records(spark, path))
+    files = _files_of(records)
+    layouts = files.rows.groupBy("header", "reason").agg(F.min("path").alias("path")).collect()
+    if not layouts:
+        raise ValueError(f"Cannot read {path}: no header")
+    layouts.sort(key=lambda layout: layout.path)
+    if broken := next((layout for layout in layouts if layout.reason), None):
+        raise ValueError(f"Cannot read {broken.path}: {broken.reason}")
+
+    headers = list(dict.fromkeys(name for layout in layouts for name in layout.header if name))
+    known = [name for name in headers if name in _TYPES]
+    renamed = column_names([name for name in headers if name not in known], [*known, "row_id"])
+    places = F.transform(F.lit(headers), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    placed = measured(files.rows.select("path", "rows_before", places.alias("places")))
+    rows = placed.look_up(records.where("record_no > 0"), ["path"], ["record_no"], "inner")
+    values = [
+        typed_cell(F.get("cells", F.get("places", place)), _TYPES.get(name, StringType())).alias(renamed.get(name, name))
+        for place, name in enumerate(headers)
+    ]
+    row_id = (F.col("rows_before") + F.col("record_no") - 1).alias("row_id")
+    return rows.select(*values) if "row_id" in headers else rows.select(row_id, *values)
+
+
+def _files_of(records: DataFrame) -> Measured:
+    """Per file: its `header`, the `rows_before` it in the dataset, and the `reason` if it cannot be read."""
+    files = records.groupBy("path").agg(
+        F.max(F.when(F.col("record_no") == 0, F.col("cells"))).alias("header"),
+        F.bool_or("quote_open").alias("quote_open"),
+        F.max(F.size("cells")).alias("widest"),
+        F.max("record_no").alias("rows"),
     )
-    # A file with multi-line cells is never split, so these numbers rise with the records.
-    return rows if "row_id" in rows.columns else rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    reason = refusal(F.col("header").isNull(), F.col("quote_open"), F.col("widest") > F.size("header"))
+    rows_before = F.sum("rows").over(Window.orderBy("path")) - F.col("rows")
+    return measured(files.select("path", "header", rows_before.alias("rows_before"), reason.alias("reason")))
 
 
-def export_csv(rows: DataFrame, path: str) -> None:
+def export_csv(rows: DataFrame, path: str, terms_column: str = "technologies") -> None:
     """Write postings of any stage as CSV to a new folder.
 
-    `technologies` becomes list text, and `country` and `city` become one list-text cell `location`.
-    Any other nested column becomes JSON.
+    `technologies` becomes list text under the name `terms_column`, and `country` and `city` become one
+    list-text cell `location`. Any other nested column becomes JSON.
     """
     if "technologies" in rows.columns:
         rows = rows.withColumn("technologies", to_list_text(F.col("technologies")))
+        rows = rows.withColumnRenamed("technologies", terms_column)
     if {"country", "city"} <= set(rows.columns):
         place = F.when(F.col("country").isNotNull(), F.array("country", "city"))
         rows = rows.withColumn("location", to_list_text(place)).drop("country", "city")
@@ -52,15 +85,26 @@ def export_csv(rows: DataFrame, path: str) -> None:
     rows.withColumns({name: F.to_json(column(name)) for name in nested}).write.options(**_DIALECT).csv(path)
 
 
-def import_analysis_csv(spark: SparkSession, path: str, terms_column: str = "technologies") -> DataFrame:
+def _with_terms(cells: DataFrame) -> DataFrame:
+    """Parse the list text of `technologies`, or of `description` as older files call it, and keep it as `terms_text`."""
+    name = "technologies" if "technologies" in cells.columns else "description"
+    if name not in cells.columns:
+        return cells
+    parsed = cells.withColumns({"terms_text": F.col(name), name: from_list_text(F.col(name))})
+    return parsed.withColumnRenamed(name, "technologies")
+
+
+def import_text_stage_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read an exported text stage, parsing its list text into `technologies`. A cell that holds no list gives null."""
+    return _with_terms(read_csv_dataset(spark, path)).drop("terms_text")
+
+
+def import_analysis_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read exported analysis data, parsing its list text into `technologies`, `country` and `city`.
 
     The cells themselves stay as `terms_text` and `place_text`; one that holds no list parses to null.
-    Older exports keep the terms in `description`; name it as `terms_column`.
     """
-    cells = read_csv_dataset(spark, path).withColumnsRenamed({terms_column: "terms_text", "location": "place_text"})
-    if "terms_text" in cells.columns:
-        cells = cells.withColumn("technologies", from_list_text(F.col("terms_text")))
+    cells = _with_terms(read_csv_dataset(spark, path)).withColumnRenamed("location", "place_text")
     if "place_text" in cells.columns:
         cells = cells.withColumn("_place", from_list_text(F.col("place_text")))
         cells = cells.withColumns({"country": F.get("_place", 0), "city": F.get("_place", 1)}).drop("_place")

@@ -1,34 +1,44 @@
 """Posting records from collector CSV files, each file read by its own header.
 
-The input is a table with one row (path, content) per file. However many different headers there are,
-files are parsed where they are read; only the records of very large files are shuffled.
+The input is a table, or a stream, with one row (path, content) per file. The task that reads a file only
+finds where its records end and whether it is broken. The records are then dealt out in bundles, so
+that all tasks share the far costlier work on the cells of even one huge file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from hiremill.functions import csv_text
 from hiremill.functions.paths import run_time
-from hiremill.operators.joins import lookup
 from hiremill.schema import LINEAGE, POSTING_SCHEMA
-from hiremill.session import rows_per_task, task_count
+from hiremill.session import task_count
+from hiremill.sources.versioned import WRITE_ID
 from hiremill.sources.workspace import materialise
 
 EXTRA_CELLS = "extra_cells"
 
-# Unknown header names become columns up to this number; the cells of any others go to EXTRA_CELLS.
-MAX_EXTRA_COLUMNS = 200
+_FILE_COLUMNS = ("status", "reason", "header")
+_BUNDLE_RECORDS = 256
 
-# Parsing this much CSV text costs about as much as a row does in other steps.
-_BYTES_PER_ROW_OF_WORK = 32
 
-_FILE_COLUMNS = ("status", "reason", "header")
-_FOLDER_COLUMNS = ("write_id", "scrape_date", "scrape_time", "month", "is_final")
-_TAKEN_NAMES = {*POSTING_SCHEMA.names, *LINEAGE, *_FILE_COLUMNS, *_FOLDER_COLUMNS, EXTRA_CELLS, "record_no"}
+def column_names(header_names: Sequence[str], taken: Collection[str]) -> dict[str, str]:
+    """A column name for each header name: its own, or with `csv_` in front if that cannot be.
+
+    Spark ignores case in names, so `Title` cannot stand next to `title`, and a leading underscore is
+    reserved for the jobs' working columns.
+    """
+    used, names = {name.lower() for name in (*taken, WRITE_ID)}, {}
+    for header_name in header_names:
+        name = header_name
+        while name.lower() in used or name.startswith("_"):
+            name = f"csv_{name}"
+        used.add(name.lower())
+        names[header_name] = name
+    return names
 
 
 def csv_only(files: DataFrame) -> DataFrame:
@@ -61,6 +71,20 @@ class CsvScan:
         """The records of the readable files, numbered from 1 within each."""
         return self.rows.where(F.col("record_no").isNotNull()).drop(*_FILE_COLUMNS)
 
+    def with_all_columns(self, records: DataFrame, reserved: Collection[str] = ()) -> DataFrame:
+        """Turn the `extra_cells` of records into a column for every further name in a readable file's header."""
+        names = self.files().where(~is_skipped()).select("path", F.posexplode("header").alias("place", "name"))
+        extra = names.where(~F.col("name").isin("", *POSTING_SCHEMA.names)).groupBy("name")
+        first_seen = sorted(extra.agg(F.min(F.struct("path", "place"))).collect(), key=lambda row: row[1])
+        own = [name for name in records.columns if name != EXTRA_CELLS]
+        columns = column_names([row.name for row in first_seen], [*own, *POSTING_SCHEMA.names, *reserved])
+        return records.select(*own, *(F.col(EXTRA_CELLS)[header].alias(name) for header, name in columns.items()))
+
+    def postings(self, reserved: Collection[str] = ()) -> DataFrame:
+        """The records with all columns, as rows whose `origin` is their file and whose `row_id` is their place."""
+        records = self.records().withColumnsRenamed({"path": "origin", "record_no": "row_id"})
+        return self.with_all_columns(records, [*LINEAGE, *reserved])
+
     def files(self) -> DataFrame:
         """One row per file with its `status`, its `header` and, if it was skipped, the `reason`."""
         return self.rows.where(F.coalesce("record_no", F.lit(1)) == 1).select(*self.file_columns, *_FILE_COLUMNS)
@@ -95,54 +119,38 @@ class CsvScan:
         )
 
 
-def scan_csv(files: DataFrame, extra_columns: Sequence[str] = (), keep_other_cells: bool = True) -> CsvScan:
-    """Parse files against the posting schema plus `extra_columns`. Works on streams as well.
+def scan_csv(files: DataFrame) -> CsvScan:
+    """Parse files against the posting schema, in one lazy plan that serves tables and streams alike.
 
     A file without a header, with an unclosed quote or with a record wider than its header is skipped
     as a whole. Cells under any other header name are kept in the map `extra_cells`.
     """
     file_columns = [name for name in files.columns if name not in ("content", "modified_at")]
-    names = [*POSTING_SCHEMA.names, *extra_columns]
-    is_large = F.octet_length("content") > rows_per_task(files.sparkSession) * _BYTES_PER_ROW_OF_WORK
-    if files.isStreaming or files.where(is_large).isEmpty():
-        parsed = _parse_in_place(_split_files(files, file_columns, names))
-    else:
-        small, large = (_split_files(files.where(size), file_columns, names) for size in (~is_large, is_large))
-        parsed = _parse_in_place(small).unionByName(_parse_spread_out(large))
-    cells = parsed.withColumn("cells", F.transform("cells", lambda cell: csv_text.typed_cell(cell, StringType())))
-
-    def value(place: int, name: str) -> Column:
+    bundles = _bundles(files, file_columns).repartition(task_count(files.sparkSession), "path", "bundle_no")
+    places = F.transform(F.lit(POSTING_SCHEMA.names), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    records = bundles.withColumn("places", places).select("*", F.posexplode_outer("bundle").alias("index", "text"))
+    record_no = F.col("bundle_no").cast("long") * _BUNDLE_RECORDS + F.col("index") + 1
+    cells = F.transform(csv_text.split_cells(F.col("text")), lambda cell: csv_text.typed_cell(cell, StringType()))
+
+    def value(place: int, field: StructField) -> Column:
         cell = F.get("cells", F.get("places", place))
-        is_text = name in extra_columns or POSTING_SCHEMA[name].dataType == StringType()
-        return (cell if is_text else csv_text.typed_cell(cell, POSTING_SCHEMA[name].dataType)).alias(name)
+        return (cell if field.dataType == StringType() else csv_text.typed_cell(cell, field.dataType)).alias(field.name)
 
-    rows = cells.select(
+    parsed = records.withColumns({"cells": cells, "record_no": record_no}).withColumn(EXTRA_CELLS, _other_cells())
+    rows = parsed.select(
         *file_columns,
         "status",
         "reason",
-        F.when(F.coalesce("index", F.lit(0)) == 0, F.col("header")).alias("header"),
-        (F.col("index") + 1).cast("long").alias("record_no"),
-        *(value(place, name) for place, name in enumerate(names)),
-        *([_other_cells().alias(EXTRA_CELLS)] if keep_other_cells else []),
+        F.when(F.coalesce("record_no", F.lit(1)) == 1, F.col("header")).alias("header"),
+        "record_no",
+        *(value(place, field) for place, field in enumerate(POSTING_SCHEMA)),
+        EXTRA_CELLS,
     )
     return CsvScan(rows, file_columns)
 
 
-def scan_csv_with_all_columns(files: DataFrame) -> CsvScan:
-    """`scan_csv` after a look at the headers, so that every extra name becomes a column of its own."""
-    names = files.select(F.explode(csv_text.split_cells(csv_text.first_record(F.col("content")))).alias("name"))
-    unknown = names.where(~F.col("name").isin("", *POSTING_SCHEMA.names)).groupBy("name").count()
-    commonest = [row.name for row in unknown.orderBy(F.desc("count"), "name").take(MAX_EXTRA_COLUMNS + 1)]
-    # Spark ignores case in column names, so `Title` cannot be a column next to `title`.
-    usable: dict[str, str] = {}
-    for name in commonest[:MAX_EXTRA_COLUMNS]:
-        if name.lower() not in {*_TAKEN_NAMES, *files.columns} and not name.startswith("_"):
-            usable.setdefault(name.lower(), name)
-    return scan_csv(files, list(usable.values()), keep_other_cells=len(usable) < len(commonest))
-
-
-def _split_files(files: DataFrame, file_columns: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Per file: its `header`, the `places` of `names` in it, and the `texts` of its records."""
+def _bundles(files: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+    """Each file's `header`, `status` and `reason` beside every `bundle` of its records, or beside null."""
     split = files.select(*file_columns, csv_text.split_records(F.col("content")).alias("all"))
     headed = split.select(
         *file_columns,
@@ -150,39 +158,15 @@ def _split_files(files: DataFrame, file_columns: Sequence[str], names: Sequence[
         csv_text.leaves_quote_open(F.try_element_at("all", F.lit(-1))).alias("quote_open"),
         F.slice("all", 2, F.size("all")).alias("texts"),
     )
-    places = F.transform(F.lit(names), lambda name: (F.array_position("header", name) - 1).cast("int"))
-    return headed.withColumn("places", places)
-
-
-def _with_verdict(rows: DataFrame, widest: Column) -> DataFrame:
-    """Add a file's `reason` and `status`, given the cell count of its widest record, if it has any."""
     no_header = F.col("header").isNull()
-    reason = (
-        F.when(no_header, "no header")
-        .when(F.col("quote_open"), "unclosed quote")
-        .when(widest > F.size("header"), "record wider than the header")
+    too_wide = F.exists("texts", lambda text: csv_text.is_wider(text, F.size("header")))
+    status = F.when(no_header, "no_header").when(is_skipped(), "unreadable").when(F.size("texts") == 0, "no_records")
+    judged = headed.withColumn("reason", csv_text.refusal(no_header, F.col("quote_open"), too_wide))
+    starts = F.when(F.col("status") == "ok", F.sequence(F.lit(1), F.size("texts"), F.lit(_BUNDLE_RECORDS)))
+    bundles = F.transform(starts, lambda start: F.slice("texts", start, _BUNDLE_RECORDS))
+    return judged.withColumn("status", status.otherwise("ok")).select(
+        *file_columns, *_FILE_COLUMNS, F.posexplode_outer(bundles).alias("bundle_no", "bundle")
     )
-    status = F.when(no_header, "no_header").when(is_skipped(), "unreadable").when(widest.isNull(), "no_records")
-    return rows.withColumn("reason", reason).withColumn("status", status.otherwise("ok"))
-
-
-def _parse_in_place(files: DataFrame) -> DataFrame:
-    """The `index` and `cells` of each record, in the task that read its file."""
-    tables = files.withColumn("table", F.transform("texts", csv_text.split_cells))
-    judged = _with_verdict(tables, F.array_max(F.transform("table", lambda cells: F.size(cells))))
-    records = F.posexplode_outer(F.when(~is_skipped(), F.col("table"))).alias("index", "cells")
-    return judged.select("*", records).drop("texts", "table")
-
-
-def _parse_spread_out(files: DataFrame) -> DataFrame:
-    """The same for large files: their task only finds where records end, and all tasks share the rest."""
-    texts = files.select("*", F.posexplode_outer("texts").alias("index", "text")).drop("texts")
-    dealt = texts.repartition(task_count(files.sparkSession), "path", "index")
-    records = materialise(dealt.withColumn("cells", csv_text.split_cells(F.col("text"))).drop("text"))
-    widths = materialise(records.groupBy("path").agg(F.max(F.array_size("cells")).alias("widest")))
-    judged = _with_verdict(lookup(records, widths, ["path"], ["index"]), F.col("widest")).drop("widest")
-    kept = judged.where(~is_skipped() | (F.coalesce("index", F.lit(0)) == 0))
-    return kept.withColumns({name: F.when(~is_skipped(), F.col(name)) for name in ("index", "cells")})
 
 
 def _other_cells() -> Column:

@@ -25,7 +25,11 @@ from hiremill.session import task_count, unless_set
 from hiremill.sources import filesystem
 from hiremill.sources.workspace import PARQUET_OPTIONS
 
-_WRITE_ID = "write_id"
+WRITE_ID = "write_id"
+
+# A column by which a job recognises the rows that it stored. Readers get it only if they ask.
+ROW_DIGEST = "_row_digest"
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
@@ -46,11 +50,15 @@ def _partition_values(folder: str) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A folder of Parquet writes, of which readers see those that the latest commit names."""
+    """A folder of Parquet writes, of which readers see those that the latest commit names.
+
+    The `variants` among the partition columns only subdivide a partition: it is replaced with all of them.
+    """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
+    variants: Collection[str] = ()
 
     def latest(self) -> Commit | None:
         """The current state, or None if no write has ever finished."""
@@ -62,18 +70,23 @@ class VersionedTable:
         commit = self.latest()
         return commit.notes if commit else {}
 
-    def read(self, without: Collection[str] = ()) -> DataFrame:
+    def partitions(self) -> list[dict[str, str]]:
+        """The values, as text, of the partition columns of each folder in the table."""
+        commit = self.latest()
+        return [_partition_values(folder) for folder in commit.folders] if commit else []
+
+    def read(self, without: Collection[str] = (), with_digest: bool = False) -> DataFrame:
         """The rows as of now, `without` those of some folders. Later writes don't change the result."""
         commit = self.latest()
         if commit is None:
             raise FileNotFoundError(f"No finished table at {self.path}")
-        schema = StructType.fromJson(commit.schema)
+        schema = [field for field in StructType.fromJson(commit.schema) if with_digest or field.name != ROW_DIGEST]
         folders = [filesystem.literal(f"{self.path}/{folder}") for folder in commit.folders if folder not in without]
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        reader = self.spark.read.schema(StructType([*schema, StructField(_WRITE_ID, StringType())]))
+        reader = self.spark.read.schema(StructType([*schema, StructField(WRITE_ID, StringType())]))
         with unless_set(self.spark, {_LISTING_TASKS: str(task_count(self.spark))}):
-            return reader.option("basePath", self.path).parquet(*folders).drop(_WRITE_ID)
+            return reader.option("basePath", self.path).parquet(*folders).drop(WRITE_ID)
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make `rows` the whole table."""
@@ -85,8 +98,8 @@ class VersionedTable:
         self._extend(rows, notes, replace_partitions=False)
 
     def replace_partitions(self, rows: DataFrame, **notes) -> None:
-        """Replace the partitions that occur in `rows` and leave all others as they are."""
-        self._extend(rows, notes, replace_partitions=True)
+        """Replace the partitions that occur in `rows`. All others stay, and so do the notes of other writers."""
+        self._extend(rows, self.notes() | notes, replace_partitions=True)
 
     def retire(self, chosen: Callable[[dict[str, str]], bool]) -> list[str]:
         """Take the partitions whose values are `chosen` out of the table and return their folders."""
@@ -112,21 +125,24 @@ class VersionedTable:
         stored = {field.name.lower(): field for field in StructType.fromJson(previous.schema)}
         fields = [stored.setdefault(field.name.lower(), field) for field in rows.schema.toNullable()]
         written = self._write(rows.select(*(column(f.name).cast(f.dataType).alias(f.name) for f in fields)))
-        replaced = {folder.partition("/")[2] for folder in written} if replace_partitions else ()
-        kept = [folder for folder in previous.folders if folder.partition("/")[2] not in replaced]
+        replaced = {self._partition_of(folder) for folder in written} if replace_partitions else ()
+        kept = [folder for folder in previous.folders if self._partition_of(folder) not in replaced]
         schema = StructType(list(stored.values())).jsonValue()
         self._commit(Commit(_next_number(previous), kept + written, schema, notes))
 
+    def _partition_of(self, folder: str) -> tuple[str, ...]:
+        return tuple(value for name, value in _partition_values(folder).items() if name not in self.variants)
+
     def _write(self, rows: DataFrame) -> list[str]:
         write_id = uuid.uuid4().hex
         # Creating a file costs as much as filling it with megabytes, so even few rows need many writers.
         with unless_set(self.spark, {_MIN_TASK_BYTES: "32k"} if self.partition_by else {}):
             writer = rows.write.options(**PARQUET_OPTIONS).partitionBy(*self.partition_by)
-            writer.parquet(f"{self.path}/{_WRITE_ID}={write_id}")
+            writer.parquet(f"{self.path}/{WRITE_ID}={write_id}")
         return self._folders(write_id)
 
     def _folders(self, write_id: str) -> list[str]:
-        levels = [f"{_WRITE_ID}={write_id}", *(f"{name}=*" for name in self.partition_by)]
+        levels = [f"{WRITE_ID}={write_id}", *(f"{name}=*" for name in self.partition_by)]
         found = filesystem.glob(self.spark, "/".join([filesystem.literal(self.path), *levels]))
         return ["/".join(path.split("/")[-len(levels) :]) for path in found]
 

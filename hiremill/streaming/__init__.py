@@ -1,6 +1,6 @@
 """Jobs that keep a stored result up to date while files land.
 
-Each job is one Structured Streaming query from a file source to an append-only Parquet sink. Source
-offsets, state and output files are committed together, so after a stop no input is lost or doubled.
+Each job is one Structured Streaming query from a file source to appended Parquet files or to running totals.
+Source offsets, state and output files are committed together, so after a stop no input is lost or doubled.
 No job uses a watermark: keys are unique for ever, and a row that is weeks late still counts.
 """

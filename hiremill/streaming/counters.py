@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hiremill.functions.dates import from_micros, to_micros
 from hiremill.functions.places import in_a_province, province
 from hiremill.functions.values import is_junior
 from hiremill.operators.dictionary import TechDictionary
 from hiremill.operators.log_files import record_starts
-from hiremill.schema import AD_KEY
+from hiremill.schema import AD_KEY, SCRAPE_ORDER
 from hiremill.sources.lake import Lake
-from hiremill.streaming.journal import Journal
-from hiremill.streaming.stateful import combine_in_task, current_totals, first_arrivals, running_totals
+from hiremill.streaming.journal import Totals
+from hiremill.streaming.stateful import RANK_PER_BATCH, first_arrivals, join_static
 
 
 @dataclass(frozen=True)
@@ -24,30 +23,20 @@ class LiveDemand:
     lake: Lake
 
     @property
-    def _journal(self) -> Journal:
-        return Journal(self.lake, "technology_demand")
+    def _totals(self) -> Totals:
+        values = "postings bigint, junior_postings bigint, first_seen timestamp_ntz"
+        return Totals(self.lake, "technology_totals", "term string", values, settings=RANK_PER_BATCH)
 
     def start(self, scraped: DataFrame, dictionary: TechDictionary, interval: str | None = None) -> StreamingQuery:
         """Terms are extracted before duplicates are removed, so no description is ever shuffled."""
-        rows = scraped.select(*AD_KEY, "row_id", "scraped_at", is_junior().alias("is_junior"), "description")
-        mentions = first_arrivals(dictionary.extract(rows), AD_KEY, ["row_id"]).select(
-            F.explode("technologies").alias("subject"),
-            F.lit(0).alias("slot"),
-            F.lit(1).alias("postings"),
-            F.col("is_junior").alias("junior_postings"),
-            to_micros(F.col("scraped_at")).alias("first_seen"),
-        )
-        totals = running_totals(mentions, {"postings": "sum", "junior_postings": "sum", "first_seen": "min"})
-        return self._journal.start(totals, interval)
+        rows = scraped.select(*AD_KEY, *SCRAPE_ORDER, is_junior().alias("is_junior"), "description")
+        ads = first_arrivals(dictionary.extract(rows), AD_KEY, ["row_id"])
+        terms = ads.withColumn("term", F.explode("technologies")).groupBy("term")
+        return self._totals.start(terms.agg(F.count("*"), F.count_if("is_junior"), F.min("scraped_at")), interval)
 
     def read(self) -> DataFrame:
         """The counts as of the last committed batch."""
-        return current_totals(self._journal.read()).select(
-            F.col("subject").alias("term"),
-            "postings",
-            "junior_postings",
-            from_micros(F.col("first_seen")).alias("first_seen"),
-        )
+        return self._totals.read()
 
 
 @dataclass(frozen=True)
@@ -58,31 +47,21 @@ class RollingProvinceCounts:
     days: int = 7
 
     @property
-    def _journal(self) -> Journal:
-        return Journal(self.lake, f"province_counts_{self.days}d")
+    def _totals(self) -> Totals:
+        keys, values = "window_start date, province string", "sightings bigint, remote_sightings bigint"
+        return Totals(self.lake, f"province_totals_{self.days}d", keys, values)
 
     def start(self, scraped: DataFrame, cache: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Rows are counted per location and day before they meet the cache and fan out to their windows."""
-        measures = {"sightings": "sum", "remote_sightings": "sum"}
-        rows = scraped.select(
-            "location",
-            F.unix_date(F.to_date("scraped_at")).alias("day"),
-            F.lit(1).alias("sightings"),
-            F.coalesce("is_remote", F.lit(False)).alias("remote_sightings"),
-        )
-        provinces = cache.where(in_a_province()).select("location", province().alias("subject"))
-        days = combine_in_task(rows, ["location", "day"], measures).join(provinces, "location")
-        windows = days.withColumn("slot", F.explode(F.sequence(F.col("day") - self.days + 1, "day")))
-        return self._journal.start(running_totals(windows, measures, slots_per_state=366), interval)
+        """Count each arriving row that the `cache` places in a province."""
+        provinces = cache.where(in_a_province()).select("location", province().alias("province"))
+        placed = join_static(scraped.select(*SCRAPE_ORDER, "location", "is_remote"), provinces, "location")
+        windows = placed.withColumn("window", F.window("scraped_at", f"{self.days} days", "1 day"))
+        counts = windows.groupBy(F.to_date("window.start"), "province").agg(F.count("*"), F.count_if("is_remote"))
+        return self._totals.start(counts, interval)
 
     def read(self) -> DataFrame:
         """All windows with rows, unfinished ones included, as of the last committed batch."""
-        return current_totals(self._journal.read()).select(
-            F.date_from_unix_date(F.col("slot").cast("int")).alias("window_start"),
-            F.col("subject").alias("province"),
-            "sightings",
-            "remote_sightings",
-        )
+        return self._totals.read()
 
 
 @dataclass(frozen=True)
@@ -93,34 +72,18 @@ class ErrorWindows:
     minutes: int = 5
 
     @property
-    def _journal(self) -> Journal:
-        return Journal(self.lake, f"error_windows_{self.minutes}min")
-
-    @property
-    def _width(self) -> int:
-        return self.minutes * 60 * 1_000_000
+    def _totals(self) -> Totals:
+        keys = "script string, window_start timestamp_ntz"
+        values = "errors bigint, records bigint, last_error_at timestamp_ntz"
+        return Totals(self.lake, f"error_totals_{self.minutes}min", keys, values)
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Quiet windows are counted too, since a late error makes their other records matter."""
-        moment, is_error = to_micros(F.col("logged_at")), F.col("level") == "ERROR"
-        records = record_starts(lines).select(
-            F.col("script").alias("subject"),
-            F.floor(moment / self._width).alias("slot"),
-            is_error.alias("errors"),
-            F.lit(1).alias("records"),
-            F.when(is_error, F.pmod(moment, F.lit(self._width))).otherwise(0).alias("last_error_offset"),
-        )
-        measures = {"errors": "sum", "records": "sum", "last_error_offset": "max"}
-        return self._journal.start(running_totals(records, measures, slots_per_state=2016), interval)
+        records = record_starts(lines).withColumn("window", F.window("logged_at", f"{self.minutes} minutes"))
+        error_at = F.when(F.col("level") == "ERROR", F.col("logged_at"))
+        counts = records.groupBy("script", "window.start").agg(F.count(error_at), F.count("*"), F.max(error_at))
+        return self._totals.start(counts, interval)
 
     def read(self) -> DataFrame:
         """The windows with at least one error, as of the last committed batch."""
-        start = F.col("slot") * self._width
-        windows = current_totals(self._journal.read()).where(F.col("errors") > 0)
-        return windows.select(
-            F.col("subject").alias("script"),
-            from_micros(start).alias("window_start"),
-            "errors",
-            "records",
-            from_micros(start + F.col("last_error_offset")).alias("last_error_at"),
-        )
+        return self._totals.read().where(F.col("errors") > 0)

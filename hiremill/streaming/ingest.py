@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hiremill.functions.values import is_real
-from hiremill.operators.dedupe import keep_first
-from hiremill.operators.joins import union_by_name
+from hiremill.operators.dedupe import RowSet, first_rows, keep_first
+from hiremill.operators.geo import uncached
+from hiremill.operators.joins import broadcast_if_small, union_by_name
 from hiremill.plans.master import AppendReport, append
-from hiremill.plans.monthly import DELIVERY, month_datasets, with_month
-from hiremill.schema import AD_KEY, SCRAPE_ORDER, SCRAPED_SCHEMA, URL_KEY, lineage_of
+from hiremill.plans.monthly import with_month
+from hiremill.schema import AD_KEY, SCRAPE_ORDER, SCRAPED_SCHEMA, URL_KEY, VACANCY_KEY, lineage_of
+from hiremill.sources import filesystem
 from hiremill.sources.lake import Lake
 from hiremill.sources.posting_csv import CsvScan, daily_only, is_skipped, scan_csv
 from hiremill.sources.tables import small_table
 from hiremill.sources.versioned import VersionedTable
-from hiremill.streaming.journal import Journal
-from hiremill.streaming.stateful import first_arrivals, first_in_batch
+from hiremill.streaming.journal import Journal, watch
+from hiremill.streaming.stateful import RANK_PER_BATCH, first_arrivals
 
 
 @dataclass(frozen=True)
@@ -56,33 +58,49 @@ class CsvIntake:
 
 @dataclass(frozen=True)
 class LiveMonths:
-    """Keeps the lake's provisional month datasets equal to a batch run over all rows so far.
+    """Month datasets that equal a batch run over all streamed rows, kept beside those of the batch jobs.
 
     A late row can displace a kept one and so bring back a row that was dropped for its content. Only a
-    row that loses its address is out for good, so the journal keeps each batch's first row per address,
-    and the months that grew are merged again from it.
+    row that loses its address is out for good, so each month stores its first row per address, marked as
+    kept or not. A delivery is merged with those rows of the months that it touches, and with nothing else.
     """
 
     lake: Lake
 
     @property
     def _journal(self) -> Journal:
-        return Journal(self.lake, "month_candidates", ["month"])
+        return Journal(self.lake, "months", ["delivery", "month"])
+
+    @property
+    def table(self) -> VersionedTable:
+        """The first row per address of each month."""
+        return VersionedTable(self.lake.spark, f"{self._journal.folder}/merged", ("month", "kept"), variants=["kept"])
 
     def catch_up(self, scraped: DataFrame) -> list[str]:
-        """Take in what has landed as one batch and rewrite the months that it touches, which are returned."""
-        arrivals = first_in_batch(with_month(scraped), [*URL_KEY, "month"], SCRAPE_ORDER)
-        self._journal.start(arrivals.withColumn(DELIVERY, F.current_timestamp())).awaitTermination()
-        candidates = self._journal.read()
-        # The journal only grows, so its size per month also reveals a merge that a stop cut off.
-        sizes = dict(candidates.groupBy("month").count().collect())
-        merged = self.lake.months.notes().get("candidates_merged", {})
-        touched = sorted(month for month, size in sizes.items() if merged.get(month) != size)
-        if touched or not self.lake.months.latest():
-            datasets = month_datasets(candidates.where(F.col("month").isin(touched)))
-            self.lake.months.replace_partitions(datasets, candidates_merged=sizes)
+        """Take in what has landed as one delivery and rewrite the months that it touches, which are returned."""
+        # A delivery's number is used up only with its merge, so a call after a stop goes on with it.
+        delivery = self.table.notes().get("delivery", 0) + 1
+        self._journal.start(with_month(scraped).withColumn("delivery", F.lit(delivery))).awaitTermination()
+        rows = self._journal.read().where(F.col("delivery") == delivery)
+        touched = sorted(month for (month,) in rows.select("month").distinct().collect())
+        if self.table.latest():
+            if not touched:
+                return []
+            rows = rows.unionByName(self.table.read().where(F.col("month").isin(touched)).drop("kept"))
+        order = [*SCRAPE_ORDER, "delivery"]
+        addresses = first_rows(rows, [*URL_KEY, "month"], order)
+        vacancies = RowSet.of(keep_first(addresses, [*VACANCY_KEY, "month"], order), order)
+        self.table.replace_partitions(vacancies.mark(addresses, "kept"), delivery=delivery)
         return touched
 
+    def read(self) -> DataFrame:
+        """The rows of all month datasets as of the last merged delivery."""
+        return self.table.read().where("kept").drop("kept", "delivery")
+
+    def hand_over(self) -> AppendReport:
+        """Append the month datasets to the lake's master, for the batch stages. Repeating it adds nothing."""
+        return append(self.lake.spark, [self.read().drop("month")], self.lake.master.path)
+
 
 @dataclass(frozen=True)
 class LiveMaster:
@@ -92,18 +110,25 @@ class LiveMaster:
 
     @property
     def _journal(self) -> Journal:
-        return Journal(self.lake, "master")
+        return Journal(self.lake, "master", settings=RANK_PER_BATCH)
 
     @property
     def _base(self) -> VersionedTable:
         return VersionedTable(self.lake.spark, f"{self._journal.folder}/base")
 
     def start(self, scraped: DataFrame, master: DataFrame | None = None, interval: str | None = None) -> StreamingQuery:
-        """Add the arriving rows whose key is new. The first start takes `master` as the rows to begin with."""
+        """Add the arriving rows whose key is new. The first start takes `master` as the rows to begin with.
+
+        Their keys enter the state with the first batch, so no later batch reads or shuffles the master.
+        """
+        spark = self.lake.spark
         if not self._base.latest():
-            base = small_table(self.lake.spark, [], SCRAPED_SCHEMA.toDDL()) if master is None else master
-            self._base.replace(keep_first(base, AD_KEY, lineage_of(base)).withColumn("origin", F.lit("master")))
-        added = first_arrivals(scraped, AD_KEY, ["row_id"], known=self._base.read())
+            base = small_table(spark, [], SCRAPED_SCHEMA.toDDL()) if master is None else master
+            self._base.replace(first_rows(base, AD_KEY, lineage_of(base)).withColumn("origin", F.lit("master")))
+        [folder] = self._base.latest().folders
+        known = watch(spark, filesystem.literal(f"{self._base.path}/{folder}"), scraped.select(*AD_KEY).schema)
+        both = union_by_name([scraped.withColumn("_new", F.lit(True)), known.withColumn("_new", F.lit(False))])
+        added = first_arrivals(both, AD_KEY, ["_new", "row_id"]).where("_new").drop("_new")
         return self._journal.start(added.withColumn("origin", F.lit("scraped")), interval)
 
     def read(self) -> DataFrame:
@@ -123,12 +148,12 @@ class GeocodingQueue:
 
     @property
     def _journal(self) -> Journal:
-        return Journal(self.lake, "geocoding_queue")
+        return Journal(self.lake, "geocoding_queue", settings=RANK_PER_BATCH)
 
     def start(self, scraped: DataFrame, cache: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Append each batch's new locations to the queue."""
         located = scraped.where(is_real("location")).select("location", "row_id", "scraped_at")
-        queued = first_arrivals(located, ["location"], ["row_id"], known=cache)
+        queued = uncached(first_arrivals(located, ["location"], ["row_id"]), broadcast_if_small(cache))
         return self._journal.start(queued.withColumnRenamed("row_id", "first_row_id"), interval)
 
     def read(self) -> DataFrame:

@@ -1,19 +1,20 @@
-"""Both ends of a streaming job: the folder in which input lands, and the journal to which it appends."""
+"""Both ends of a streaming job: the folder in which input lands, and the journal or totals that it keeps."""
 
 import json
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hiremill.session import SHUFFLE_PARTITIONS, task_count, unless_set
 from hiremill.sources import filesystem
 from hiremill.sources.files import file_stream
 from hiremill.sources.lake import Lake
+from hiremill.sources.tables import small_table
 from hiremill.sources.workspace import PARQUET_OPTIONS, new_folder
 
 # Key state is never dropped, so it belongs on disk and not on the executors' heap.
@@ -28,8 +29,7 @@ _STATE_DEFAULTS = {
 
 def watch(spark: SparkSession, folder: str, schema: StructType | str, max_bytes: int | None = None) -> DataFrame:
     """The Parquet files that land in `folder`, oldest first, in batches of at most about `max_bytes`."""
-    reader = file_stream(spark, schema)
-    return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(folder)
+    return file_stream(spark, schema, max_bytes).parquet(folder)
 
 
 def replay(rows: DataFrame, arrival: Column, batches: int = 3) -> Iterator[DataFrame]:
@@ -50,12 +50,12 @@ def replay(rows: DataFrame, arrival: Column, batches: int = 3) -> Iterator[DataF
 
 
 @dataclass(frozen=True)
-class Journal:
-    """The output of one streaming query, kept together with its checkpoint in the lake."""
+class _Job:
+    """One streaming query, with its checkpoint in the lake and the `settings` that it needs."""
 
     lake: Lake
     name: str
-    partition_by: Sequence[str] = ()
+    settings: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
     @property
     def spark(self) -> SparkSession:
@@ -64,18 +64,53 @@ class Journal:
 
     @property
     def folder(self) -> str:
-        """Holds `rows`, `checkpoint` and `schema.json`."""
+        """Holds the `checkpoint` and whatever else the job stores."""
         return f"{self.lake.root}/streams/{self.name}"
 
+    def _start(self, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        # A query keeps the settings that it started with.
+        with unless_set(self.spark, {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(task_count(self.spark)), **self.settings}):
+            return writer.start()
+
+
+@dataclass(frozen=True)
+class Totals(_Job):
+    """A streaming aggregation whose stored result is its own state, which every batch commits.
+
+    `keys` and `values` name and type the grouping columns and the counts, sums, minima or maxima, in order.
+    """
+
+    keys: str
+    values: str
+
+    def start(self, totals: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Update `totals` from where the last run stopped: every `interval`, or else until no input is left."""
+        return self._start(totals.writeStream.outputMode("update").format("noop"), interval)
+
+    def read(self) -> DataFrame:
+        """The totals as of the last committed batch."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if not filesystem.matches_anything(self.spark, f"{filesystem.literal(checkpoint)}/commits/[0-9]*"):
+            return small_table(self.spark, [], f"{self.keys}, {self.values}")
+        state = self.spark.read.format("statestore").load(checkpoint)
+        named = {"key": F.col("key").cast(f"struct<{self.keys}>"), "value": F.col("value").cast(f"struct<{self.values}>")}
+        return state.withColumns(named).select("key.*", "value.*")
+
+
+@dataclass(frozen=True)
+class Journal(_Job):
+    """A streaming query that appends Parquet files."""
+
+    partition_by: Sequence[str] = ()
+
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Append `rows` from where the last run stopped: every `interval`, or else until none are left."""
         if not filesystem.exists(self.spark, self._schema_file):
             filesystem.create_text(self.spark, self._schema_file, rows.schema.json())
-        writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{self.folder}/checkpoint")
-        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        # A query keeps the settings that it started with.
-        with unless_set(self.spark, _STATE_DEFAULTS | {SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
-            return writer.options(**PARQUET_OPTIONS).partitionBy(*self.partition_by).start(f"{self.folder}/rows")
+        writer = rows.writeStream.format("parquet").options(**PARQUET_OPTIONS, path=f"{self.folder}/rows")
+        return self._start(writer.partitionBy(*self.partition_by), interval)
 
     def read(self) -> DataFrame:
         """The rows of all committed batches."""

@@ -1,114 +1,34 @@
-"""The two stateful steps that the streaming jobs are built from.
+"""Duplicate removal and lookups on streams, in which a hot key never reaches one task whole."""
 
-Spark's stateful operators send every row of a key to that key's task. Both steps therefore reduce the
-rows inside each input task first, and a hot key reaches its state as one row per task.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Iterator, Mapping, Sequence
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from hiremill.operators.joins import join_on
-
-_MERGES = {"sum": sum, "min": min, "max": max}
-
-
-def _first_in_task(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each task's first row per key. Only the key and order columns leave the JVM."""
 
-    def mark_first(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        parts = [pa.RecordBatch.from_struct_array(batch) for batch in batches]
-        if not parts:
-            return
-        table = pa.Table.from_batches(parts)
-        in_order = pc.sort_indices(table, [(name, "ascending") for name in order]).to_numpy()
-        ranked = table.append_column("_rank", pa.array(np.argsort(in_order)))
-        lowest = ranked.group_by(list(key), use_threads=False).aggregate([("_rank", "min")])["_rank_min"]
-        is_first = np.zeros(len(table), dtype=bool)
-        is_first[in_order[lowest.to_numpy()]] = True
-        yield from map(pa.array, np.split(is_first, np.cumsum([len(part) for part in parts[:-1]], dtype=int)))
+from hiremill.operators.dedupe import keep_first
+from hiremill.operators.joins import fits_broadcast
 
-    return rows.where(F.arrow_udf(mark_first, "boolean").asNondeterministic()(F.struct(*key, *order)))
+# Spark refuses to rank the rows of a stream because the ranks start afresh in every micro-batch. That is
+# just what `first_arrivals` asks for, so the queries that use it start with this setting.
+RANK_PER_BATCH = {"spark.sql.streaming.unsupportedOperationCheck": "false"}
 
+_SLICES = 16
 
-def first_in_batch(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row per key of each micro-batch. Streams allow neither sorting nor ranking windows."""
-    return _first_in_task(_first_in_task(rows, key, order).repartition(*key), key, order)
 
-
-def first_arrivals(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], known: DataFrame | None = None
-) -> DataFrame:
+def first_arrivals(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Let each key pass once, ever: its first row by `order` in the first batch that has it.
 
-    Keys in the static table `known` don't pass at all and take no state. On its own, `dropDuplicates`
-    would keep whichever of a batch's rows the shuffle happened to deliver first.
+    On its own, `dropDuplicates` would shuffle every row of a key and keep whichever came first. Ranking
+    leaves one row per key and task, and shares its one shuffle with the state, which holds 16 bytes per key.
     """
-    candidates = first_in_batch(rows, key, order)
-    if known is not None:
-        candidates = join_on(candidates, known.select(*key), key, "left_anti")
-    return candidates.dropDuplicates(list(key))
-
-
-def combine_in_task(rows: DataFrame, key: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
-    """Merge each task's rows per key, without state. `measures` maps long columns to sum, min or max."""
-
-    def merged(table: pa.Table) -> pa.Table:
-        totals = table.group_by(list(key), use_threads=False).aggregate(list(measures.items()))
-        return totals.select([*key, *(f"{name}_{how}" for name, how in measures.items())]).rename_columns(
-            [*key, *measures]
-        )
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [merged(pa.Table.from_batches([batch])) for batch in batches]
-        if parts:
-            yield from merged(pa.concat_tables(parts)).to_batches()
-
-    narrow = rows.select(*key, *(F.col(name).cast("long") for name in measures))
-    return narrow.mapInArrow(combine, narrow.schema.toNullable())
-
-
-def running_totals(rows: DataFrame, measures: Mapping[str, str], slots_per_state: int = 1) -> DataFrame:
-    """Keep `measures` per `subject` (text) and `slot` (a whole number), emitting the totals that change.
-
-    An append-only sink cannot update a row, so each emitted row has a `revision` and `current_totals`
-    picks the highest. Neighbouring slots of a subject share one state entry of at most `slots_per_state`
-    totals, which keeps both the number of entries and their size small. Measures must not be null.
-    """
-    names = ["slot", *measures]
-    merges = [_MERGES[how] for how in measures.values()]
-
-    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        revision, stored = state.get if state.exists else (0, [])
-        totals = {slot: values for slot, *values in stored}
-        changed = {}
-        for part in parts:
-            for slot, *values in zip(*(part[name].tolist() for name in names), strict=True):
-                if slot in totals:
-                    values = [merge(pair) for merge, *pair in zip(merges, totals[slot], values, strict=True)]
-                totals[slot] = changed[slot] = values
-        state.update((revision + 1, [[slot, *values] for slot, values in totals.items()]))
-        updates = [(key[0], slot, *values, revision + 1) for slot, values in changed.items()]
-        yield pd.DataFrame(updates, columns=["subject", *names, "revision"])
-
-    combined = combine_in_task(rows, ["subject", "slot"], measures)
-    entries = combined.withColumn("entry", F.floor(F.col("slot") / slots_per_state)).groupBy("subject", "entry")
-    return entries.applyInPandasWithState(
-        update,
-        outputStructType=", ".join(["subject string", *(f"{name} long" for name in names), "revision long"]),
-        stateStructType="revision long, totals array<array<long>>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    digest = F.unhex(F.left(F.sha2(F.to_json(F.struct(*key)), 256), F.lit(32)))
+    return keep_first(rows.withColumn("_key", digest), ["_key"], order).dropDuplicates(["_key"]).drop("_key")
 
 
-def current_totals(updates: DataFrame) -> DataFrame:
-    """The latest row per subject and slot among the stored output of `running_totals`."""
-    measures = [name for name in updates.columns if name not in ("subject", "slot", "revision")]
-    return updates.groupBy("subject", "slot").agg(*(F.max_by(name, "revision").alias(name) for name in measures))
+def join_static(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join to a stored table. A stream's hot keys aren't known ahead, so beyond a broadcast all are split."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key)
+    dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), F.lit(_SLICES)))
+    repeated = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))))
+    return dealt.join(repeated, [key, "_slice"]).drop("_slice")

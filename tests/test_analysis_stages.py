@@ -4,12 +4,14 @@ from datetime import date
 
 import pytest
 
+from hiremill.analytics.market import with_yearly_pay
+from hiremill.analytics.stacks import stack_coverage
 from hiremill.operators.cleaning import normalise, profile_columns
 from hiremill.operators.dictionary import TechDictionary, default_skip_words
 from hiremill.operators.encoding import band_companies, site_code_book
 from hiremill.plans import cleaning, demand_report, flows, geo_cache, master, text
 from hiremill.sources.tables import small_table
-from tests.support import fixed_table, scraped, stopped_before_commit, values_of
+from tests.support import assert_same_rows, fixed_table, scraped, stopped_before_commit, values_of
 
 MADRID = ("Madrid, ES", "España", "Madrid")
 
@@ -64,6 +66,51 @@ def test_the_text_stage_reads_only_new_rows_until_the_dictionary_changes(lake, w
     assert values_of(lake.text.read(), "row_id", "technologies") == [(1, ["python"]), (2, None), (3, None)]
 
 
+def test_the_text_stage_reuses_its_rows_when_the_master_is_rewritten(spark, lake, words, tmp_path):
+    ad = {"id": "1", "job_url": "a"}
+    for name, description in (("first", "Python"), ("edited", "SQL")):
+        rows = scraped(spark, {**ad, "description": "sql"}, ad, {"description": description}).drop("scraped_at")
+        rows.write.parquet(f"{tmp_path}/{name}")
+        report = text.extract(lake, *words, f"{tmp_path}/{name}")
+    assert report == text.TextReport(5, rows_processed=1, rows_reused=2, rows_removed=1)
+
+    arrivals = scraped(spark, {**ad, "description": "Python"}, {"row_id": 9, "description": "go"})
+    master.append(spark, [arrivals], f"{tmp_path}/edited", lake.master.path)
+    with stopped_before_commit(lake.text):
+        text.extract(lake, *words)
+    assert lake.text.read().count() == 3
+    assert text.extract(lake, *words) == text.TextReport(5, rows_processed=1, rows_reused=2, rows_removed=1)
+    updated = lake.text.read()
+    assert text.extract(lake, *words, rebuild=True).rows_processed == 3
+    assert updated.dtypes == lake.text.read().dtypes
+    assert_same_rows(updated, lake.text.read().collect())
+
+
+def test_phrases_reach_the_demand_counts(lake, words):
+    grow_master(lake, {"description": "CI/CD y SQL", "job_level": "entry level"}, {"description": "Power BI, ci-cd"})
+    text.extract(lake, *words)
+    counts = text.extract_phrases(lake, TechDictionary.build(*words), extra_terms=["CI/CD", "Power BI"])
+    assert values_of(counts, "term", "postings", "junior_postings") == [("ci/cd", 2, 1), ("power bi", 1, 0), ("sql", 1, 1)]
+
+
+def test_yearly_pay_by_hand(spark):
+    amounts = [(3000.0, 2500.0), (199.0, 9000.0), (-0.0, 8000.0), (200.0, float("inf")), (float("nan"), None)]
+    converted = with_yearly_pay(scraped(spark, *({"min_amount": low, "max_amount": high} for low, high in amounts)))
+    assert values_of(converted, "row_id", "pay_period", "swapped", "yearly_min", "yearly_max") == [
+        (1, "monthly", True, 30_000, 36_000),
+        (2, "hourly", False, 348_250, 15_750_000),
+        (3, "yearly", False, None, 8000),
+        (4, "monthly", False, 2400, None),
+        (5, None, False, None, None),
+    ]
+
+
+def test_stack_coverage_by_hand(spark):
+    stacks = [["sql"], ["python", "sql"], ["python", "sql"], ["go"], None]
+    covered = stack_coverage(small_table(spark, [(stack,) for stack in stacks], "technologies array<string>"))
+    assert_same_rows(covered, [("sql", 1, 3, 2, 1, 0.25), ("python", 2, 2, 0, 3, 0.75), ("go", 3, 1, 0, 4, 1.0)])
+
+
 def test_the_cache_keeps_its_entries_and_retries_errors_only_on_request(spark, lake, answers, caplog):
     postings = scraped(spark, {"location": "Madrid, ES"}, {"location": "Atlantis"}, {"location": "N/A"})
     geo_cache.refresh(lake, postings.limit(1), answers.where("answer_id = 1"))

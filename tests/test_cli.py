@@ -1,5 +1,6 @@
 """The command line, used the way a scheduler would."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from hiremill.cli import main
 from hiremill.sources.legacy_csv import import_analysis_csv
 from hiremill.sources.tables import table_path
-from hiremill.streaming.ingest import CsvIntake
+from hiremill.streaming.ingest import CsvIntake, LiveMonths
 from tests.support import scraped, values_of, write_files
 
 
@@ -54,6 +55,7 @@ def test_collector_folders_on_disk(spark, lake, run, tmp_path, capsys):
     )
     run(f"join --auto --run-date 2026-03-01 --csv-root {node}")
     assert values_of(lake.months.read(), "month", "is_final", "job_url") == [("02-2026", True, "a")]
+    assert capsys.readouterr().out == f"file:{node}/scraps/28-02-2026\n"
 
     run(f"stream csv --source {node}")
     assert values_of(CsvIntake(lake).scan().records(), "job_url") == ["a", "a", "b"]
@@ -64,12 +66,54 @@ def test_collector_folders_on_disk(spark, lake, run, tmp_path, capsys):
     assert capsys.readouterr().out.endswith("2026-03-01.log:   second\n")
 
 
+def test_a_log_tree_on_disk_with_the_scrapers_own_name(spark, tmp_path, capsys, caplog):
+    # The log lines are made up for the test.
+    write_files(tmp_path, {"a b/deep/logs/Collector/2026-03-01.log": "05:00:00 - INFO - uno\n05:00:01 - INFO - dos\n"})
+    assert main(["log-status", "--root", str(tmp_path), "--script", "Collector", "--lines", "1"], spark) == 0
+    shown = capsys.readouterr().out
+    assert f"file:{tmp_path}/a b: 1 files, 1 of 1 runs unfinished" in shown
+    assert "INFO - dos" in shown and "INFO - uno" not in shown
+    assert main(["log-status", "--root", f"{tmp_path}/absent"], spark) == 0
+    assert capsys.readouterr().out == "" and "No log folder" in caplog.text
+
+
+def test_from_an_old_text_stage_file_to_the_report(lake, run, tmp_path, caplog):
+    header = "description,location,job_level,is_remote,company,job_type,job_function,company_industry,date_posted"
+    records = """"['aws', 'sql']",Horta,entry level,True\nno list,Horta,director,False\n['sql'],Lugo,NA,True\n"""
+    old, cache, bare = write_files(
+        tmp_path,
+        {
+            "old.csv": f"{header},min_amount,max_amount\n{records}",
+            "cache.json": json.dumps({"Horta": ["España", ' L\'"Horta\\\r\n']}),
+            "bare.csv": "job_level\ndirector\n",
+        },
+    )
+    run(f"clean --postings {old} --cache {cache} --output {tmp_path}/cleaned.csv")
+    run(f"report --postings {tmp_path}/cleaned.csv")
+    assert values_of(lake.demand.read(), "section", "label", "postings") == [
+        ("junior_technology", "aws", 1),
+        ("junior_technology", "sql", 1),
+        ("level", "director", 1),
+        ("level", "entry level", 1),
+        ("province", 'L\'"Horta\\\r\n', 2),
+        ("remote", 'España| L\'"Horta\\\r\n', 1),
+        ("technology", "aws", 1),
+        ("technology", "sql", 2),
+    ]
+    assert "is empty, because" not in caplog.text
+    run(f"report --postings {bare}")
+    assert caplog.text.count("is empty, because") == 4
+
+
 def test_streaming_jobs_over_a_landing_folder(spark, lake, run, sample_dir, tmp_path, capsys):
-    scraped(spark, {"description": "Kafka"}).write.parquet(f"{tmp_path}/landing")
+    scraped(spark, {"description": "Kafka"}, {}).write.parquet(f"{tmp_path}/landing")
     run(f"stream demand --source {tmp_path}/landing --tags {table_path(sample_dir, 'tech_tags')}")
     assert "kafka" in capsys.readouterr().out
-    run(f"stream-months --source {tmp_path}/landing")
-    assert values_of(lake.months.read(), "month") == ["02-2026"]
+    run(f"stream-months --source {tmp_path}/landing --max-batch-bytes 1")
+    assert values_of(LiveMonths(lake).read(), "month") == ["02-2026"] * 2
+    assert len(list(Path(lake.root).glob("streams/months/checkpoint/commits/[0-9]"))) == 2
+    run("hand-over months")
+    assert values_of(lake.master.read(), "row_id") == [1, 2]
 
 
 def test_a_query_by_name(spark, sample_dir, capsys):

@@ -5,8 +5,9 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from hiremill.cli import main
 from hiremill.operators.search import search_grid
-from hiremill.plans import daily, monthly, reporting
+from hiremill.plans import daily, monthly
 from tests.support import fixed_table, scraped, stopped_before_commit, values_of
 
 RUN = datetime(2026, 3, 20, 5)
@@ -71,16 +72,29 @@ def test_storing_a_run_again_leaves_the_other_run_of_its_day(spark, lake):
     assert values_of(lake.daily.read(), "row_id") == [1, 3]
 
 
-def test_a_manual_month_run_keeps_the_runs_and_the_final_dataset(lake, turn_of_year):
+def test_a_manual_month_run_keeps_the_runs_and_the_final_dataset(lake, turn_of_year, caplog):
     daily.store_runs(lake, turn_of_year)
-    monthly.consolidate_month(lake, date(2026, 1, 1), final=True, rows=turn_of_year.where("row_id = 1"))
     for _ in range(2):
         report = monthly.consolidate_month(lake, date(2025, 12, 31))
     assert report == monthly.MonthReport("12-2025", days_read=2, rows_read=3)
-    assert stored_months(lake) == [("12-2025", False, 2), ("12-2025", False, 3), ("12-2025", True, 1)]
+    assert stored_months(lake) == [("12-2025", False, 2), ("12-2025", False, 3)]
+
+    monthly.consolidate_month(lake, date(2026, 1, 1), final=True, rows=turn_of_year.where("row_id = 1"))
+    monthly.consolidate_month(lake, date(2025, 12, 31))
+    assert stored_months(lake) == [("12-2025", True, 1)]
+    assert "12-2025 is final already" in caplog.text
     assert lake.daily.read().count() == 4
 
 
+def test_only_final_rows_reach_the_master_when_a_run_lands_between_the_two_joins(spark, lake, turn_of_year):
+    daily.store_runs(lake, turn_of_year.where("row_id IN (1, 3)"))
+    monthly.consolidate_month(lake, date(2025, 12, 31))
+    daily.store_runs(lake, turn_of_year.where("row_id = 2"))
+    monthly.consolidate_month(lake, date(2026, 1, 1), final=True)
+    assert main(["append", "--lake", lake.root, "--datasets", lake.months.path], spark) == 0
+    assert values_of(lake.master.read(), "row_id") == [2, 3]
+
+
 def test_an_empty_month_writes_and_retires_nothing(lake, turn_of_year, caplog):
     assert monthly.consolidate_month(lake, date(2025, 12, 1)) == monthly.MonthReport("12-2025")
     daily.store_runs(lake, turn_of_year)
@@ -122,6 +136,31 @@ def test_a_stopped_backfill_does_only_the_unfinished_months(lake, turn_of_year):
     assert stored_months(lake) == [("01-2026", False, 4), ("12-2025", True, 2), ("12-2025", True, 3)]
 
 
+def test_a_longer_backfill_leaves_each_row_once(lake, turn_of_year):
+    monthly.backfill(lake, turn_of_year.where("row_id < 4"), "to December")
+    monthly.backfill(lake, turn_of_year, "to January")
+    assert stored_months(lake) == [("01-2026", False, 4), ("12-2025", True, 2), ("12-2025", True, 3)]
+
+
+def test_finalising_folders_retires_them_after_the_write_and_keeps_what_was_final(spark, lake):
+    def node(name: str, content: str):
+        files = {"01-02-2026/ofertas_it_05-00.csv": content, "01-02-2026/notes.bak": "", "01-03-2026/x.csv": ""}
+        return fixed_table(spark, "csv_files", *((f"{name}/scraps/{file}", None, text) for file, text in files.items()))
+
+    first, second = node("a", "job_url,title\n1,x\n2,y\n2,z"), node("b", "title,job_url,month\nw,3,own")
+    with stopped_before_commit(lake.months):
+        monthly.finalise_files(lake, first, date(2026, 3, 1))
+    assert lake.report("daily_folders").latest() is None
+
+    for files in (first, second, first):
+        folders = monthly.finalise_files(lake, files, date(2026, 3, 1))
+    assert values_of(lake.months.read().where("is_final"), "job_url", "csv_month") == [("1", None), ("2", None), ("3", "own")]
+    assert values_of(folders, *folders.columns) == [
+        ("a/scraps/01-02-2026", "02-2026", 2, 1, 3, 2, True),
+        ("a/scraps/01-03-2026", "03-2026", 1, 0, 0, 0, False),
+    ]
+
+
 def test_months_from_files_skip_broken_files_and_leftovers(spark, lake, caplog):
     def day(number: int, content: str) -> tuple:
         return f"n/scraps/0{number}-02-2026/ofertas_it_05-00.csv", None, content
@@ -137,8 +176,11 @@ def test_months_from_files_skip_broken_files_and_leftovers(spark, lake, caplog):
     assert "02-02-2026/ofertas_it_05-00.csv: unclosed quote" in caplog.text
 
 
-def test_a_long_report_is_stored_whole_and_logged_in_part(spark, lake, caplog, monkeypatch):
-    monkeypatch.setattr(reporting, "MAX_LOGGED_LINES", 2)
-    reporting.publish(spark.range(9), lake.report("long"), "row {id}", warn=F.col("id") > 4)
-    assert lake.report("long").read().count() == 9
-    assert caplog.messages == ["row 5", "row 6", f"The report goes on in {lake.report('long').path}"]
+def test_every_broken_file_is_logged_and_a_month_of_them_is_not_retired(spark, lake, caplog):
+    # The empty files are made up for the test.
+    files = fixed_table(spark, "csv_files", *((f"n{no}/scraps/01-02-2026/ofertas_it_05-00.csv", None, "") for no in range(1500)))
+    folders = monthly.finalise_files(lake, files, date(2026, 3, 1))
+    assert len({message for message in caplog.messages if message.endswith("no header")}) == 1500
+    assert "No readable daily file" in caplog.text
+    assert lake.months.latest() is None
+    assert set(values_of(folders, "files_read", "retired")) == {(0, False)}

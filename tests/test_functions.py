@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hiremill.functions import csv_text, dates, paths
 from hiremill.functions.list_text import from_list_text, to_list_text
 from hiremill.functions.tokens import distinct_words, mentioned_terms
+from hiremill.operators.dictionary import TechDictionary
 from hiremill.sources.tables import small_table
 from tests import brute_force
 from tests.support import settings
@@ -34,9 +35,25 @@ def test_month_arithmetic_crosses_years():
     assert dates.month_name(date(2026, 3, 9)) == "03-2026"
 
 
-def test_microseconds_ignore_the_session_zone(apply):
-    moments = [datetime(2026, 3, 29, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(9999, 1, 1)]
-    assert apply(lambda value: dates.from_micros(dates.to_micros(value)), moments, "timestamp_ntz") == moments
+def test_phrases_run_from_a_tokens_start_to_a_tokens_end(apply):
+    extra_terms = ["CI/CD", "Power BI", "a.b, c", "-x-", "no end."]
+    dictionary = TechDictionary(frozenset({"sql", "sql-server", "go"}), frozenset({"go"})).with_phrases(extra_terms)
+    expected = {
+        "Git/CI/CD.": ["ci/cd"],
+        "ci-cd y power/BI!?": ["ci/cd", "power bi"],
+        "CI, CD; CI / CD; CI/CD-based; my-ci/cd; ci\ncd; ci. cd; Go": None,
+        "(SQL Server)": ["sql", "sql-server"],
+        "A.B, C": ["a.b, c"],
+        "/x/ no end.": None,
+        " -X- ": ["-x-"],
+        None: None,
+    }
+    assert apply(dictionary.mentions, list(expected)) == list(expected.values())
+
+
+def test_the_folders_above_a_path(apply):
+    found = apply(paths.folders_above, ["a/logs/x.log", "/a//x.log", "x.log"])
+    assert found == [["a", "a/logs"], ["/a", "/a/"], []]
 
 
 def test_run_time_needs_a_real_day_and_time(apply):

@@ -100,6 +100,22 @@ def test_listed_files_go_in_the_order_given_and_bad_ones_are_skipped(lake, tmp_p
     assert "2 rows read, 1 repeated in the file" in values_of(lake.report("appended_files").read(), "outcome")
 
 
+def test_every_column_of_a_readable_file_reaches_the_master_and_none_of_a_skipped_one(lake, tmp_path):
+    names = ["id", "status", "reason", "month", "path", *(f"extra{no}" for no in range(250))]
+    header = ",".join([*names, "origin"])
+    # The unclosed quote is made up for the test.
+    write_files(tmp_path / "in", {"bad.csv": 'junk\n"', "good.csv": f"{header}\n{header}"})
+    master.append_csv_files(lake, folder=str(tmp_path / "in"))
+    stored = lake.master.read().drop("batch_no", "origin", "row_id").first().asDict()
+    assert stored == dict(zip(names, names, strict=True)) | {"csv_origin": "origin"}
+
+
+def test_rows_that_share_their_number_are_still_told_apart(spark, lake, started):
+    twice = {"row_id": 7, "title": "twice"}
+    master.append(spark, [scraped(spark, twice, twice, {**AD, "row_id": 7})], lake.master.path)
+    assert titles_in_order(lake.master) == ["old", "bare", "twice"]
+
+
 def test_a_folder_goes_by_name_and_files_without_any_key_keep_every_row(lake, tmp_path):
     write_files(tmp_path / "in", {"b.csv": "title\nb\nb\n", "a.csv": "title\na\n", "c.txt": "title\nc\n"})
     master.append_csv_files(lake, folder=str(tmp_path / "in"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hiremill.functions.dates import in_months
 from hiremill.operators import geo, search
-from hiremill.operators.dedupe import dedupe_cascade
+from hiremill.operators.dedupe import dedupe_cascade, first_rows
 from hiremill.operators.joins import salted_join
 from hiremill.operators.ranking import number_rows
 from hiremill.queries import collection, csv_files, demand, geography, sightings
@@ -77,6 +77,11 @@ def test_both_dedupe_passes_cut_groups_before_their_shuffle(spark, sample_dir, p
     assert plan.count("Exchange") == len(re.findall(r"WindowGroupLimit.*Partial", plan)) == 2
 
 
+def test_an_append_takes_descriptions_from_scan_to_output_unshuffled(spark, sample_dir, plan_of):
+    scraped, master = (load(spark, sample_dir, name) for name in ("scraped_postings", "master_postings"))
+    assert not re.search(r"\bExchange", plan_of(first_rows(scraped, ["id", "job_url"], ["row_id"], known=master)))
+
+
 def test_time_ranges_reach_the_parquet_scan(spark, sample_dir, plan_of):
     february, run = date(2026, 2, 1), datetime(2026, 3, 25, 5)
     month = load(spark, sample_dir, "scraped_postings").where(in_months(F.col("scraped_at"), february, february))

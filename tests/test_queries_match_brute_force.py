@@ -4,6 +4,7 @@ import csv
 import math
 import re
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 from hiremill.queries import csv_files, demand, geography, sightings, stacks, streams
 from tests import brute_force
@@ -44,6 +45,29 @@ def test_months_from_files(spark, data_dir):
     assert_has_records(csv_files.consolidate_csv_months(spark, data_dir), kept)
 
 
+def test_the_month_before_the_latest_folder_is_closed(spark, data_dir):
+    days, tallies = {}, defaultdict(Counter)
+    for file in records(data_dir, "csv_files"):
+        folder, _, name = file["path"].rpartition("/")
+        if name and (day := brute_force.run_time(f"{folder}/ofertas_it_00-00.csv")):
+            is_read = bool(brute_force.run_time(file["path"]) and brute_force.parse_csv(file["content"])[1])
+            days[folder] = day
+            tallies[folder].update(files=1, files_read=is_read)
+    rows = daily_records(data_dir)
+    kept = brute_force.keep_first(brute_force.keep_first(rows, "month", "job_url"), "month", "title", "company", "location")
+    for name, own in (("read", rows), ("kept", kept)):
+        for row in own:
+            tallies[row["path"].rpartition("/")[0]][name] += 1
+    closed = f"{max(days.values()).replace(day=1) - timedelta(days=1):%m-%Y}"
+    is_written = any(tallies[folder]["files_read"] for folder, day in days.items() if f"{day:%m-%Y}" == closed)
+    expected = []
+    for folder, day in days.items():
+        month, counts = f"{day:%m-%Y}", tallies[folder]
+        read = [counts[name] * (month == closed) for name in ("files_read", "read", "kept")]
+        expected.append((folder, month, counts["files"], *read, is_written and month == closed))
+    assert_same_rows(csv_files.finalise_csv_month(spark, data_dir), expected)
+
+
 def test_files_appended_to_the_master(spark, data_dir):
     master = sorted(records(data_dir, "master_postings"), key=lambda row: row["row_id"])
     rows = [row | {"origin": "master", "row_no": row["row_id"]} for row in master]

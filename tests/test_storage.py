@@ -1,12 +1,14 @@
 """Versioned tables, scratch space and the file formats. All broken files here are made up for the tests."""
 
 import json
+import random
 from datetime import date
 from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hiremill.analytics.folders import retention
 from hiremill.operators.shapes import containing_shapes, named_shapes
@@ -15,6 +17,7 @@ from hiremill.sources.geo_files import load_cache, read_geojson, write_cache_jso
 from hiremill.sources.legacy_csv import export_csv, import_analysis_csv
 from hiremill.sources.tables import find_dataset, small_table
 from hiremill.sources.versioned import VersionedTable
+from tests import brute_force
 from tests.awkward_tables import GEO_CACHE
 from tests.support import assert_same_rows, fixed_table, settings, stopped_before_commit, values_of, write_files
 
@@ -99,20 +102,20 @@ def test_daily_folders_are_read_by_month_and_each_file_by_its_own_header(spark,
         },
     )
     january = files.read_daily_files(spark, f"{tmp_path}/*", date(2026, 1, 15))
-    scan = posting_csv.scan_csv_with_all_columns(posting_csv.daily_only(january)).stored()
+    scan = posting_csv.scan_csv(posting_csv.daily_only(january)).stored()
 
-    assert values_of(scan.records(), "id", "title", "`pay.unit`", "extra_cells") == [
-        ("1", "two\r\nlines", "EUR", {}),
-        ("2", "lower", None, {"Title": "upper"}),
+    assert values_of(scan.postings(), "id", "title", "`pay.unit`", "csv_Title") == [
+        ("1", "two\r\nlines", "EUR", None),
+        ("2", "lower", None, "upper"),
     ]
     assert values_of(scan.skipped(), "reason") == ["no header", "record wider than the header", "unclosed quote"]
 
 
-def test_cells_beyond_the_column_limit_are_kept_in_a_map(spark, monkeypatch):
-    monkeypatch.setattr(posting_csv, "MAX_EXTRA_COLUMNS", 1)
-    contents = fixed_table(spark, "csv_files", ("f.csv", None, "a,b,c\n1,2,3"))
-    record = posting_csv.scan_csv_with_all_columns(contents).records().first()
-    assert (record.a, record.extra_cells) == ("1", {"b": "2", "c": "3"})
+def test_the_records_of_one_large_file_are_parsed_by_many_tasks(spark):
+    contents = fixed_table(spark, "csv_files", ("f.csv", None, "id\n" + "".join(f"{no}\n" for no in range(1, 9001))))
+    parsed = posting_csv.scan_csv(contents).records().select("record_no", "id", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in parsed) == [(no, str(no)) for no in range(1, 9001)]
+    assert len({row[2] for row in parsed}) > 4
 
 
 def test_retention_of_folders_on_disk(spark, tmp_path):
@@ -157,16 +160,45 @@ def test_a_missing_or_corrupt_cache_is_empty(spark, tmp_path, caplog):
 def test_an_old_export_with_terms_in_its_description(spark, tmp_path):
     content = """description,location,is_remote\n"['aws', 'sql']","['España', ""L'Horta""]",True\nno list,Remote,\n"""
     (path,) = write_files(tmp_path, {"old.csv": content})
-    imported = import_analysis_csv(spark, path, terms_column="description")
+    imported = import_analysis_csv(spark, path)
     assert values_of(imported, "row_id", "technologies", "city", "is_remote") == [
         (0, ["aws", "sql"], "L'Horta", True),
         (1, None, None, None),
     ]
 
 
-def test_a_csv_dataset_saved_on_windows_is_read_with_plain_line_feeds(spark, tmp_path):
+def test_a_csv_dataset_saved_on_windows_keeps_the_line_breaks_in_its_cells(spark, tmp_path):
     (path,) = write_files(tmp_path, {"old.csv": '\ufeffid,description\r\n1,"a\r\nb\nc\\"\r\n\r\n#2,NA\r\n'})
-    assert values_of(find_dataset(spark, path), "id", "description") == [("#2", None), ("1", "a\nb\nc\\")]
+    assert values_of(find_dataset(spark, path), "id", "description") == [("#2", None), ("1", "a\r\nb\nc\\")]
+
+
+def test_a_folder_of_csv_files_is_aligned_by_name_and_ordered_by_path(spark, tmp_path):
+    write_files(tmp_path / "all.csv", {"b.csv": "title,id,status\n" + "long title,3,open\n", "a.csv": "id,title\n1,x\n2"})
+    found = values_of(find_dataset(spark, f"{tmp_path}/all.csv"), "row_id", "id", "title", "status")
+    assert found == [(0, "1", "x", None), (1, "2", None, None), (2, "3", "long title", "open")]
+
+
+@pytest.mark.parametrize(
+    ("content", "reason"),
+    [('id,title\n1,"open\n2,b\n\n', "unclosed quote"), ("id\n1\n2,b\n", "wider than the header"), ("", "no header")],
+)
+def test_a_broken_csv_dataset_is_refused_with_its_reason(spark, tmp_path, content, reason):
+    (path,) = write_files(tmp_path, {"broken.csv": content})
+    with pytest.raises(ValueError, match=f"broken.csv: .*{reason}"):
+        find_dataset(spark, path)
+
+
+def test_a_csv_dataset_read_in_many_splits_equals_a_plain_reading(spark, tmp_path):
+    rng = random.Random(1)
+    cells = ["", "plain", '5" disk', '"a,b"', '"\n\n"', '"x\r\n""y"",\n""\nz"', '"\n,"', '"' + "line\n" * 60 + '"']
+    records = (f"{no},{rng.choice(cells)},{rng.choice(cells)}" + rng.choice(["\n", "\r\n", "\n\n"]) for no in range(120))
+    content = "id,title,company\n" + "".join(records)
+    (path,) = write_files(tmp_path, {"large.csv": content})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "120"}):
+        found = values_of(find_dataset(spark, path), "row_id", "id", "title", "company")
+    expected = brute_force.parse_csv(content)[2]
+    assert found == [(no, row["id"], row.get("title"), row.get("company")) for no, row in enumerate(expected)]
+    assert len(found) == 120
 
 
 def test_an_export_keeps_spaces_and_nested_cells(spark, tmp_path):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from hiremill.operators.dictionary import TechDictionary
+from hiremill.plans import monthly
 from hiremill.schema import SCRAPED_SCHEMA
 from hiremill.sources.files import watch_daily_files
 from hiremill.streaming.counters import ErrorWindows, LiveDemand, RollingProvinceCounts
@@ -60,20 +61,47 @@ def test_a_late_row_displaces_a_stored_one_and_brings_another_back(spark, lake,
     tenth, january = datetime(2026, 2, 10), datetime(2026, 1, 5)
     rows = [{"scraped_at": tenth, "job_url": url, "title": "same"} for url in "ab"] + [{"scraped_at": january}]
     assert months.catch_up(land(scraped(spark, *rows))) == ["01-2026", "02-2026"]
-    assert values_of(lake.months.read(), "row_id") == [1, 3]
-    (january_folder,) = [folder for folder in lake.months.latest().folders if "01-2026" in folder]
+    assert values_of(months.read(), "row_id") == [1, 3]
+    (january_folder,) = [folder for folder in months.table.latest().folders if "01-2026" in folder]
 
     stream = land(scraped(spark, {"row_id": 4, "job_url": "a", "title": "earlier"}))
-    with stopped_before_commit(lake.months):
+    with stopped_before_commit(months.table):
         months.catch_up(stream)
 
     assert months.catch_up(stream) == ["02-2026"]
-    assert values_of(lake.months.read(), "row_id") == [2, 3, 4]
-    assert january_folder in lake.months.latest().folders
+    assert values_of(months.read(), "row_id") == [2, 3, 4]
+    merged = months.table.latest()
+    assert january_folder in merged.folders
     assert months.catch_up(stream) == []
+    assert months.table.latest() == merged
 
     months.catch_up(land(scraped(spark, *rows)))
-    assert values_of(lake.months.read(), "row_id") == [2, 3, 4]
+    assert values_of(months.read(), "row_id") == [2, 3, 4]
+
+
+def test_streamed_and_batch_months_keep_their_rows_and_untouched_months_are_not_read(spark, lake, land):
+    months = LiveMonths(lake)
+    months.catch_up(land(scraped(spark, {"row_id": 3}, {"row_id": 4, "scraped_at": datetime(2026, 1, 5)})))
+    monthly.consolidate_month(lake, date(2026, 2, 1), rows=scraped(spark, {}, {}))
+    assert months.hand_over().rows_added == 2
+    for file in Path(lake.root).glob("streams/months/**/month=01-2026/**/*.parquet"):
+        file.write_text("deliberately corrupted for the test")
+
+    assert months.catch_up(land(scraped(spark, {"row_id": 5}))) == ["02-2026"]
+    assert values_of(months.read().where("month = '02-2026'"), "row_id") == [3, 5]
+    assert values_of(lake.months.read(), "row_id") == [1, 2]
+
+
+def test_arriving_rows_pass_one_shuffle_and_the_master_is_read_only_once(spark, lake, land, tiny_limits, capsys):
+    live, base = LiveMaster(lake), scraped(spark, *[{}] * 50)
+    for row_id in (50, 51):
+        query = live.start(land(scraped(spark, {"row_id": row_id})), base)
+        query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Partial" in plan and "Python" not in plan
+    assert query.lastProgress["numInputRows"] == 1
+    assert live.read().count() == 51
 
 
 def test_a_location_is_queued_once_by_a_query_that_keeps_running(spark, lake, land):
@@ -130,6 +158,15 @@ def test_a_late_error_brings_up_a_window_with_its_earlier_records(spark, lake, l
     assert [tuple(row) for row in windows.read().collect()] == [("bot", five, 1, 2, five)]
 
 
+def test_error_windows_keep_a_time_that_the_session_zone_skips(spark, lake, land):
+    windows = ErrorWindows(lake)
+    assert windows.read().count() == 0
+    lines = fixed_table(spark, "log_lines", (0, "n/logs/bot/2026-03-29.log", None, "02:31:07 - ERROR - a"))
+    windows.start(land(lines)).awaitTermination()
+    times = values_of(windows.read(), "window_start", "last_error_at")
+    assert times == [(datetime(2026, 3, 29, 2, 30), datetime(2026, 3, 29, 2, 31, 7))]
+
+
 def test_csv_files_on_disk_are_ingested_once_each(spark, lake, tmp_path):
     intake, root = CsvIntake(lake), tmp_path / "node"
     # The over-wide record is made up for the test.
