@@ -1,44 +1,81 @@
 """Technologies that a posting asks for although the dictionary finds no token for them."""
 
+import re
+from collections.abc import Iterator, Mapping
+from itertools import chain, islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.analytics.stacks import term_pairs
-from hiremill.functions.tokens import distinct_words
+from hiremill.functions.tokens import SENTENCE_MARKS, scan_text, sets_per_text, split_texts
 from hiremill.operators.dedupe import keep_first
 from hiremill.operators.dictionary import EXCEPTIONS, SHORT_TERM_LENGTH, TechDictionary
-from hiremill.operators.joins import lookup
+from hiremill.operators.joins import lookup, union_by_name
 from hiremill.sources.workspace import materialise
 
+# Bounds the spellings that travel with the tasks. More of them take further scans.
+_SPELLINGS_PER_SCAN = 200_000
+
+# How many tokens away another technology may stand to vouch for a short term, as in 'Go and Kubernetes'.
+_NEIGHBOURHOOD = 2
+
 
-def _without_punctuation(word: Column) -> Column:
+def _spelling(word: str) -> str:
     """'node.js', 'node-js' and 'nodejs' become equal. The first character stays, to keep '.net' from 'net'."""
-    rest = F.substr(word, F.lit(2))
-    for mark in ".-_":
-        rest = F.replace(rest, F.lit(mark))
-    return F.concat(F.left(word, F.lit(1)), rest)
+    return word[:1] + re.sub("[._-]", "", word[1:])
 
 
-def _readings(word: Column) -> Column:
-    """A word as written, without a hyphenated ending ('python-based') and without a version ('python3.12')."""
-    before_hyphen = F.when(word.contains("-"), F.regexp_replace(word, r"-[^-]*+\z", ""))
-    stem = F.rtrim(word, F.lit("0123456789."))
-    unversioned = F.when(F.right(word, F.lit(1)).between("0", "9"), F.when(F.length(stem) > SHORT_TERM_LENGTH, stem))
-    return F.array(word, before_hyphen, unversioned)
+def _term_of(word: str, terms: Mapping[str, str]) -> str | None:
+    """The term that a word spells, perhaps before an ending ('python-based') or a version ('python3.12').
+
+    A short term has to be the whole word: 'c-level' and 'go-live' name none.
+    """
+    for reading in (word, word.rpartition("-")[0], word.rstrip("0123456789.")):
+        term = terms.get(_spelling(reading))
+        if term and (len(term) > SHORT_TERM_LENGTH or term == word):
+            return term
+    return None
 
 
-def _named(texts: DataFrame, tags: DataFrame, skip_words: DataFrame, dictionary: TechDictionary) -> DataFrame:
+def _spellings(tags: DataFrame, skip_words: DataFrame, dictionary: TechDictionary) -> Iterator[dict[str, str]]:
+    """The terms by their spelling, in portions. Dictionary terms are in each, and win over less popular tags."""
     skipped = skip_words.where(~F.col("word").isin(*EXCEPTIONS)).select(F.col("word").alias("term"))
     terms = tags.select(F.lower("name").alias("term"), "popularity").join(skipped, "term", "left_anti")
-    spellings = keep_first(
-        terms.withColumn("spelling", _without_punctuation(F.col("term"))), ["spelling"], [F.desc("popularity"), "term"]
-    )
-    words = texts.select("row_id", "technologies", F.explode("words").alias("cue"))
-    readings = words.withColumn("reading", F.explode(_readings(F.col("cue")))).dropna(subset=["reading"])
-    spelt = readings.withColumn("spelling", _without_punctuation(F.col("reading")))
-    matched = lookup(spelt, materialise(spellings), ["spelling"], ["row_id"], "inner")
-    evidence = F.when(F.col("term").isin(sorted(dictionary.terms)), "variant").otherwise("unlisted_tag")
-    return matched.select("row_id", "technologies", "term", evidence.alias("evidence"), "cue")
+    waiting = (row.term for row in terms.orderBy("popularity", F.desc("term")).toLocalIterator())
+    portions = iter(lambda: list(islice(waiting, _SPELLINGS_PER_SCAN)), [])
+    for portion in chain([next(portions, [])], portions):
+        yield {_spelling(term): term for term in [*portion, *sorted(dictionary.terms)]}
+
+
+def _named(text: Column, terms: Mapping[str, str]) -> Column:
+    """The distinct (term, cue) that a text's words spell. Each different word of a batch is looked up once."""
+
+    def find_spellings(texts: pa.Array) -> pa.Array:
+        pieces, text_nos = split_texts(texts)
+        tokens = pc.ascii_rtrim(pieces, SENTENCE_MARKS)
+        words = pc.utf8_lower(tokens).dictionary_encode()
+        word_nos, spelt = words.indices.to_numpy(), [_term_of(word, terms) for word in words.dictionary.to_pylist()]
+        named = np.array([term is not None for term in spelt], bool)[word_nos]
+        everyday = np.array([len(term or "") <= SHORT_TERM_LENGTH and (term or "").isalpha() for term in spelt], bool)
+
+        # Both numbers only rise, so their sum is constant exactly within one sentence of one text.
+        ends_sentence = pc.binary_length(pieces).to_numpy() > pc.binary_length(tokens).to_numpy()
+        sentences = np.cumsum(ends_sentence) - ends_sentence + text_nos
+        certain = named & ~everyday[word_nos]
+        vouched = certain.copy()
+        for step in range(1, _NEIGHBOURHOOD + 1):
+            together = sentences[step:] == sentences[:-step]
+            vouched[step:] |= together & certain[:-step]
+            vouched[:-step] |= together & certain[step:]
+
+        clues = pa.StructArray.from_arrays([pa.array(spelt, texts.type), words.dictionary], ["term", "cue"])
+        return sets_per_text(len(texts), text_nos[named & vouched], word_nos[named & vouched], clues)
+
+    return scan_text(find_spellings, text, "array<struct<term: string, cue: string>>")
 
 
 def _implied(texts: DataFrame, min_confidence: float, min_lift: float, min_postings: int) -> DataFrame:
@@ -68,16 +105,25 @@ def hidden_technologies(
     - 'variant': it is a dictionary term in another form, such as 'C#', 'NodeJS' or 'Python-based';
     - 'unlisted_tag': it is a tag too rare for the dictionary;
     - 'implied': of the postings that mention the cue, the share `confidence` also mention the term.
+
+    'Go', 'R' and 'C' are everyday words too, so they count only next to another technology in their sentence.
     """
-    texts = materialise(
-        postings.select(
-            "row_id",
-            F.coalesce(dictionary.mentions(F.col("description")), F.array()).alias("technologies"),
-            distinct_words(F.col("description")).alias("words"),
+
+    def is_missed(term: Column) -> Column:
+        return ~F.array_contains("technologies", term)
+
+    description = F.col("description")
+    extracted = postings.withColumn("technologies", F.coalesce(dictionary.mentions(description), F.array()))
+    scans = [
+        materialise(
+            extracted.withColumn("clues", _named(description, terms)).select(
+                "row_id", "technologies", F.filter("clues", lambda clue: is_missed(clue["term"])).alias("clues")
+            )
         )
-    )
-    clues = _named(texts, tags, skip_words, dictionary).unionByName(
-        _implied(texts, min_confidence, min_lift, min_postings), allowMissingColumns=True
-    )
-    missed = clues.where(~F.array_contains("technologies", F.col("term"))).drop("technologies")
-    return keep_first(missed, ["row_id", "term"], [F.desc_nulls_first("confidence"), "cue"])
+        for terms in _spellings(tags, skip_words, dictionary)
+    ]
+    evidence = F.when(F.col("term").isin(sorted(dictionary.terms)), "variant").otherwise("unlisted_tag")
+    named = union_by_name(scans).select("row_id", F.inline("clues")).select("row_id", "term", evidence.alias("evidence"), "cue")
+    implied = _implied(scans[0], min_confidence, min_lift, min_postings).where(is_missed(F.col("term")))
+    clues = union_by_name([named, implied.drop("technologies")])
+    return keep_first(clues, ["row_id", "term"], [F.desc_nulls_first("confidence"), "cue"])
