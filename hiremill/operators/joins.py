@@ -15,6 +15,9 @@ from hiremill.sources.workspace import materialise
 # Slices reach tasks by hash, so they spread evenly only if each is a small part of a task's work.
 _SLICES_PER_TASK = 16
 
+# What a row takes in a broadcast hash table besides its values. For narrow rows that is most of it.
+_HASH_ENTRY_BYTES = 80
+
 
 def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
     """All rows, with the columns of all tables in order of first appearance; null where a table lacks one."""
@@ -39,10 +42,14 @@ def _bytes_of(field: StructField) -> Column:
     return F.coalesce(F.octet_length(F.to_json(value)), F.lit(0)) + 16
 
 
+def _size_of(table: DataFrame) -> Column:
+    """The aggregate for the bytes that a table takes once it is broadcast."""
+    return F.sum(sum((_bytes_of(field) for field in table.schema), F.lit(_HASH_ENTRY_BYTES).cast("long")))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure `table` and say whether every executor can hold it."""
-    sizes = table.agg(*(F.sum(_bytes_of(field)) for field in table.schema)).first()
-    return sum(size or 0 for size in sizes) <= broadcast_max_bytes(table.sparkSession)
+    return (table.agg(_size_of(table)).first()[0] or 0) <= broadcast_max_bytes(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -116,6 +123,5 @@ class Measured:
 def measured(rows: DataFrame) -> Measured:
     """Compute `rows` once into the shared folder, counting rows and bytes on the way."""
     totals = Observation()
-    row_bytes = sum((_bytes_of(field) for field in rows.schema), F.lit(0).cast("long"))
-    stored = materialise(rows.observe(totals, F.count("*").alias("count"), F.sum(row_bytes).alias("size")))
+    stored = materialise(rows.observe(totals, F.count("*").alias("count"), _size_of(rows).alias("size")))
     return Measured(stored, totals.get["count"], totals.get["size"] or 0)

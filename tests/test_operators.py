@@ -68,16 +68,17 @@ def test_salted_join_gives_what_a_broadcast_join_gives(spark, how):
         assert_same_rows(salted_join(rows, table, ["key"], ["row_id"], how), expected)
 
 
-def test_broadcast_is_decided_by_bytes_and_not_by_rows(spark):
+def test_broadcast_is_decided_by_the_bytes_of_the_hash_table(spark):
     with settings(spark, {BROADCAST_MAX_BYTES: "1000"}):
-        assert fits_broadcast(spark.range(100))
+        assert fits_broadcast(spark.range(10))
+        assert not fits_broadcast(spark.range(100))
         assert not fits_broadcast(spark.range(1).select(F.repeat(F.lit("x"), 1000).alias("text")))
         assert not fits_broadcast(spark.range(1).select(F.sequence(F.lit(1), F.lit(1000)).alias("list")))
 
 
 def test_a_table_is_measured_while_it_is_stored(spark):
     table = measured(spark.range(10).select("id", F.lit("four").alias("text"), F.array("id", "id").alias("pair")))
-    assert (table.count, table.size) == (10, 10 * (8 + 20 + 32))
+    assert (table.count, table.size) == (10, 10 * (80 + 8 + 20 + 32))
     with settings(spark, {BROADCAST_MAX_BYTES: "0"}):
         assert values_of(table.look_up(spark.range(9, 11), ["id"], ["id"]), "id", "text") == [(9, "four"), (10, None)]
     assert measured(table.rows.where("id < 0")).count == measured(table.rows.limit(0)).size == 0
