@@ -1,30 +1,23 @@
 """Grouping near-duplicate documents through MinHash buckets and star-shaped candidate edges.
 
-Documents with equal shingle sets become one node. Nodes that share a bucket are compared with a hub of that
-bucket and not with each other, so a group of n near copies takes about n comparisons. Every link is
-confirmed on the full sets.
-
-A hub can miss a link between two other members. Buckets whose members still lie in several components
-therefore get new hubs, until each member is connected, has been a hub, or provably has no partner.
-The groups are then exactly those that comparing all pairs of every bucket would give.
+Documents with equal shingle sets become one node. Nodes that share a bucket are joined to a hub of that
+bucket and not to each other, so a node has at most one candidate edge per band however large its group is.
+Every link is confirmed on the full sets, and no link within a bucket is lost (see `star_links`).
 """
 
-import logging
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.llm.columns import DOCUMENT_KEY, keyed, tie_breakers, unpacked
 from hiremill.llm.minhash import MinHash
+from hiremill.llm.star_links import confirmed_links
 from hiremill.operators.components import connected_components
-from hiremill.operators.joins import Measured, measured
+from hiremill.operators.joins import measured
 from hiremill.operators.ranking import top_per_group
 from hiremill.sources.workspace import materialise
 
 SIMILARITY_PERCENT = 75
 
-logger = logging.getLogger(__name__)
-
 
 def near_duplicate_groups(
     docs: DataFrame, percent: int = SIMILARITY_PERCENT, minhash: MinHash = MinHash()
@@ -61,8 +54,9 @@ def _groups(rows: DataFrame, percent: int, minhash: MinHash) -> DataFrame:
     )
     nodes = materialise(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    labels = _components(nodes, rows, percent, minhash)
-    grouped = labels.look_up(nodes, ["node"], ["node"]).where("copies > 1 OR component IS NOT NULL")
+    stars, candidates = _stars(nodes)
+    labels = connected_components(confirmed_links(stars, _shingle_sets(candidates, rows, minhash), percent))
+    grouped = nodes.join(labels.for_join, "node", "left").where("copies > 1 OR component IS NOT NULL")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     leaders = measured(grouped.groupBy("component").agg(F.min("first").alias("leader")))
     led = measured(leaders.look_up(grouped, ["component"], ["node"]).select("digest", "leader"))
@@ -75,99 +69,24 @@ def _groups(rows: DataFrame, percent: int, minhash: MinHash) -> DataFrame:
     )
 
 
-def _components(nodes: DataFrame, rows: DataFrame, percent: int, minhash: MinHash) -> Measured:
-    """The (node, component) of every node that has a link."""
+def _stars(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored (hub, hub_reach, node, size) of all shared buckets, and the nodes that are in any.
+
+    A bucket's hub is its member with the greatest reach, the summed size of its buckets. That is the most
+    typical text of a group: the original, where copies have each been edited in their own way.
+    """
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    crowds = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    crowds = measured(crowds.where("hub < last").drop("last"))
+    crowds = measured(members.groupBy("bucket").count().where("count > 1"))
     members = materialise(crowds.look_up(members, ["bucket"], ["node"], "inner"))
-    first_hubs = measured(members.groupBy("node").agg(F.min("hub").alias("hub")))
-    sets = _shingle_sets(first_hubs.look_up(nodes, ["node"], ["node"], "left_semi"), rows, minhash)
-
-    # One edge per node settles most groups, and spares the later stars their comparisons.
-    labels = connected_components(_links(first_hubs.rows.where("hub < node"), sets, percent).rows)
-    hubs_per_bucket = 2
-    while (members := _unsettled(members, labels, sets, percent)) is not None:
-        hubs = _hubs(members, hubs_per_bucket)
-        edges = measured(_star_edges(members, hubs, percent))
-        links = _links(edges.rows, sets, percent) if edges.count else edges
-        logger.info("%d further hubs gave %d candidate edges and %d links", hubs.count, edges.count, links.count)
-        if links.count:
-            labels = connected_components(labels.rows.toDF("a", "b").union(links.rows))
-        members = hubs.look_up(members.withColumn("hub", F.col("node")), ["bucket", "hub"], ["node"], "left_anti")
-        hubs_per_bucket *= 4
-    return labels
+    reaches = measured(members.groupBy("node").agg(F.sum("count").alias("hub_reach"))).for_join
+    leader = F.max(F.struct("hub_reach", F.col("node").alias("hub"))).alias("leader")
+    hubs = measured(members.join(reaches, "node").groupBy("bucket").agg(leader).select("bucket", "leader.*"))
+    stars = hubs.look_up(members, ["bucket"], ["node"], "inner").select("hub", "hub_reach", "node", "size")
+    return materialise(stars.distinct()), nodes.join(reaches, "node", "left_semi")
 
 
 def _shingle_sets(candidates: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFrame:
     """The stored (node, shingles) of the candidates. Texts that share no bucket are never stored."""
     wanted = measured(candidates.select("node", *(f"first.{name}" for name in DOCUMENT_KEY)))
-    texts = wanted.look_up(rows, DOCUMENT_KEY, DOCUMENT_KEY, "inner").select("node", "row.text").dropDuplicates(["node"])
-    return materialise(texts.select("node", minhash.shingle_set("text").alias("shingles")))
-
-
-def _enough(common: Column, size: Column, other_size: Column, percent: int) -> Column:
-    """Whether sets of these sizes are similar if they have `common` shingles in common."""
-    return 100 * common >= percent * (size + other_size - common)
-
-
-def _links(edges: DataFrame, sets: DataFrame, percent: int) -> Measured:
-    """The edges (hub, node) whose full sets are similar, as (a, b).
-
-    Both sides of each join are plain tables, so adaptive execution splits the edges of a busy hub.
-    """
-    both = edges.join(sets.toDF("hub", "hub_shingles"), "hub").join(sets, "node")
-    common = F.size(F.array_intersect("shingles", "hub_shingles"))
-    sizes = (F.size("shingles") + F.size("hub_shingles")).cast("long")
-    similar = (100 + percent) * common.cast("long") >= percent * sizes
-    return measured(both.where(similar).select(F.col("hub").alias("a"), F.col("node").alias("b")))
-
-
-def _unsettled(members: DataFrame, labels: Measured, sets: DataFrame, percent: int) -> DataFrame | None:
-    """The members that could still link two components of their bucket. None if there are none.
-
-    A node can have no more in common with a partner than its `shared` shingles: those that occur in
-    another component at all. This rules out the many documents that meet only through a common passage.
-    """
-    labelled = labels.look_up(members.select("bucket", "node", "size"), ["node"], ["bucket"])
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("nodes"), F.min("size").alias("size"))
-    buckets = parts.groupBy("bucket").agg(
-        F.count("*").alias("parts"), F.min("size").alias("least_size"), F.max_by("component", "nodes").alias("largest")
-    )
-    mixed = measured(buckets.where("parts > 1").drop("parts"))
-    if not mixed.count:
-        return None
-    labelled = mixed.look_up(labelled, ["bucket"], ["node"], "inner")
-
-    open_nodes = measured(labelled.select("node", "component").distinct())
-    shingles = open_nodes.look_up(sets, ["node"], ["node"], "inner")
-    shingles = shingles.select("node", "component", F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
-    crossing = measured(spread.where("crosses").select("shingle"))
-    crossed = crossing.look_up(shingles, ["shingle"], ["node"], "left_semi")
-    shared = measured(crossed.groupBy("node").agg(F.count("*").alias("shared")))
-
-    best_partner_size = F.greatest("least_size", "shared")
-    possible = _enough(F.col("shared"), F.col("size"), best_partner_size, percent)
-    remaining = measured(shared.look_up(labelled, ["node"], ["bucket"], "inner").where(possible))
-    return remaining.rows if remaining.count else None
-
-
-def _hubs(members: DataFrame, count: int) -> Measured:
-    """Per bucket, the most typical member of its largest component and the `count` most typical others.
-
-    The first draws in what lies close to that component. The others settle the few outsiders of a large
-    group, whose own members then never have to be hubs.
-    """
-    sided = members.withColumn("outsider", F.col("component") != F.col("largest"))
-    ranked = top_per_group(sided, ["bucket", "outsider"], [F.col("size") / F.col("shared"), "node"], count)
-    own = (F.col(name).alias(f"hub_{name}") for name in ("size", "shared", "component"))
-    return measured(ranked.where("outsider OR ranking = 1").select("bucket", F.col("node").alias("hub"), *own))
-
-
-def _star_edges(members: DataFrame, hubs: Measured, percent: int) -> DataFrame:
-    """The distinct (hub, node) from each hub to the members of other components that could be similar."""
-    possible = _enough(F.least("shared", "hub_shared"), F.col("size"), F.col("hub_size"), percent)
-    stars = hubs.look_up(members, ["bucket"], ["node"], "inner")
-    return stars.where(possible & (F.col("component") != F.col("hub_component"))).select("hub", "node").distinct()
+    texts = wanted.look_up(rows, DOCUMENT_KEY, DOCUMENT_KEY, "inner").select("node", "row.text")
+    return materialise(texts.dropDuplicates(["node"]).select("node", minhash.shingle_set("text").alias("shingles")))

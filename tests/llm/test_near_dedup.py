@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from hiremill.llm import queries
+from hiremill.llm import queries, star_links
 from hiremill.llm.minhash import MinHash
 from hiremill.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tests import brute_force
@@ -36,7 +36,9 @@ def edited(rng, text, edits):
     return [words(rng, 1)[0] if place in places else word for place, word in enumerate(text)]
 
 
-def test_chains_borderline_pairs_and_links_that_bypass_the_hub_match_brute_force(spark):
+@pytest.mark.parametrize("slice_weight", [3000, star_links.SLICE_WEIGHT])
+def test_chains_borderline_pairs_and_links_that_bypass_the_hub_match_brute_force(spark, monkeypatch, slice_weight):
+    monkeypatch.setattr(star_links, "SLICE_WEIGHT", slice_weight)
     rng = random.Random(1)
     strip, base, short = words(rng, 400), words(rng, 120), words(rng, 9)
     chain = [strip[start : start + 104] for start in range(0, 290, 10)]
@@ -47,14 +49,15 @@ def test_chains_borderline_pairs_and_links_that_bypass_the_hub_match_brute_force
     assert_same_rows(near_duplicate_groups(documents(spark, rows)), exact_groups(rows))
 
 
-def test_hot_groups_and_a_common_passage_take_few_edges(spark, tiny_limits, caplog):
+def test_hot_groups_and_a_common_passage_are_never_paired(spark, tiny_limits, monkeypatch, caplog):
+    monkeypatch.setattr(star_links, "SLICE_WEIGHT", 3000)
     rng = random.Random(2)
     base, passage = words(rng, 200), words(rng, 100)
     with_passage = [passage + words(rng, rng.randint(18, 40)) for _ in range(300)]
     rows = numbered(rng, [*[words(rng, 50)] * 300, *(edited(rng, base, 1) for _ in range(300)), *with_passage])
-    with caplog.at_level("INFO", "hiremill.llm.near_dedup"):
+    with caplog.at_level("INFO", star_links.__name__):
         result = near_duplicate_groups(documents(spark, rows))
-    assert sum(record.args[1] for record in caplog.records) < len(rows)
+    assert [record.args[0] < 30 for record in caplog.records if record.name == star_links.__name__] == [True]
     assert sorted(Counter(values_of(result, "component_id")).values()) == [1] * 300 + [300] * 2
 
 
