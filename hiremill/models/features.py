@@ -1,46 +1,42 @@
-"""Postings as 0/1 vectors over a bounded vocabulary."""
+"""Postings as vectors, and the rows on which a model may be judged."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremill.functions.tokens import SEPARATORS, distinct_words, mentioned_terms
+from hiremill.functions.tokens import distinct_words
 from hiremill.operators.joins import salted_join
 
-MAX_WORDS = 300
-MIN_POSTINGS_PER_WORD = 3
+# A word of the title, or a category, says as much as this many words of the description.
+_HEADLINE_WEIGHT = 3
 
-
-def posting_text(categories: Sequence[str] = ()) -> Column:
-    """Title and description as one text, led by a single token `column=value` for each category."""
-    breaks = f" {SEPARATORS}"
-    tags = (F.concat(F.lit(f"{name}="), F.translate(name, breaks, "_" * len(breaks))) for name in categories)
-    return F.concat_ws(" ", *tags, "title", "description")
-
-
-def words_of(text: Column) -> Column:
-    """A row per distinct `word` of the text."""
-    return F.explode(distinct_words(text)).alias("word")
-
-
-def best_words(scored: DataFrame, min_score: float) -> list[str]:
-    """The vocabulary: from rows (word, postings, score), at most MAX_WORDS with the highest scores."""
-    telling = scored.where((F.col("postings") >= MIN_POSTINGS_PER_WORD) & (F.col("score") >= min_score))
-    return [row.word for row in telling.orderBy(F.desc(F.round("score", 6)), "word").take(MAX_WORDS)]
+_EXAMPLES_PER_TASK = 50_000
 
 
 def with_features(rows: DataFrame, words: Column, vocabulary: Sequence[str]) -> DataFrame:
-    """Add the vector `features` for an array of distinct words."""
+    """Add the 0/1 vector `features` for an array of distinct words of a known vocabulary."""
     # A vector needs one dimension at least; no token is a space, so that one stays 0.
     encoder = CountVectorizerModel.from_vocabulary(list(vocabulary) or [" "], inputCol="_words", outputCol="features")
     return encoder.transform(rows.withColumn("_words", F.coalesce(words, F.array()))).drop("_words")
 
 
-def with_text_features(rows: DataFrame, text: Column, vocabulary: Sequence[str]) -> DataFrame:
-    """`with_features` for the vocabulary's words in a text."""
-    return with_features(rows, mentioned_terms(text, vocabulary), vocabulary)
+def with_text_features(postings: DataFrame, size: int, categories: Sequence[str] = ()) -> DataFrame:
+    """Add the vector `features`, into which every word of title and description and each category is hashed."""
+    words = {f"_{name}": F.coalesce(distinct_words(F.col(name)), F.array()) for name in ("title", "description")}
+    labels = F.array_compact(F.array(*(F.concat(F.lit(f"{name} "), name) for name in categories)))
+    headline = F.concat(F.transform("_title", lambda word: F.concat(F.lit("title "), word)), labels)
+    repeated = F.flatten(F.array_repeat(headline, _HEADLINE_WEIGHT))
+    weighted = postings.withColumns(words).withColumn("_words", F.concat("_description", repeated))
+    encoder = HashingTF(numFeatures=size, inputCol="_words", outputCol="features")
+    return encoder.transform(weighted).drop("_title", "_description", "_words")
+
+
+def pinned(examples: DataFrame, count: int, *order: Column | str) -> DataFrame:
+    """Lay out `count` examples by their values alone, so that an iterative fit doesn't depend on the cluster."""
+    return examples.repartition(math.ceil(count / _EXAMPLES_PER_TASK), *order).sortWithinPartitions(*order)
 
 
 def mark_unseen(rows: DataFrame, training: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ def hidden_technologies(
         for terms in _spellings(tags, skip_words, dictionary)
     ]
     evidence = F.when(F.col("term").isin(sorted(dictionary.terms)), "variant").otherwise("unlisted_tag")
-    named = union_by_name(scans).select("row_id", F.inline("clues")).select("row_id", "term", evidence.alias("evidence"), "cue")
+    named = union_by_name(scans).select("row_id", F.inline("clues")).withColumn("evidence", evidence)
     implied = _implied(scans[0], min_confidence, min_lift, min_postings).where(is_missed(F.col("term")))
-    clues = union_by_name([named, implied.drop("technologies")])
+    clues = union_by_name([named, implied]).select("row_id", "term", "evidence", "cue", "confidence")
     return keep_first(clues, ["row_id", "term"], [F.desc_nulls_first("confidence"), "cue"])

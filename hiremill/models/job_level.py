@@ -13,8 +13,10 @@ from hiremill.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
-# The chi-squared value that chance exceeds once in a thousand words, at four degrees of freedom.
-_SIGNIFICANT = 18.47
+_FEATURES = 1 << 18
+
+# Most features never occur, and the smoothing adds up over all of them, so it must be slight.
+_SMOOTHING = 0.01
 
 
 def stated_level() -> Column:
@@ -24,32 +26,28 @@ def stated_level() -> Column:
 
 @dataclass(frozen=True)
 class LevelModel:
-    """Naive Bayes over the words that tell levels apart. It is built from counts, so refitting agrees."""
+    """Naive Bayes over all words of title and description. It is built from counts, so refitting agrees."""
 
     levels: list[str]
-    vocabulary: list[str]
     classifier: NaiveBayesModel | None
 
     @classmethod
     def fit(cls, postings: DataFrame) -> "LevelModel":
-        """Learn from the postings that state a level, in two passes over their text."""
+        """Learn from the postings that state a level, in one pass over their text."""
         labelled = postings.where(stated_level().isNotNull())
-        sizes = dict(labelled.groupBy("job_level").count().collect())
-        if not sizes:
-            return cls([], [], None)
-        levels = sorted(sizes)
-        vocabulary = features.best_words(_chi_squared(labelled, sizes), _SIGNIFICANT)
-        examples = features.with_text_features(labelled, features.posting_text(), vocabulary).select(
+        levels = sorted(level for (level,) in labelled.select("job_level").distinct().collect())
+        if not levels:
+            return cls([], None)
+        examples = features.with_text_features(labelled, _FEATURES).select(
             "features", (F.array_position(F.lit(levels), F.col("job_level")) - 1).alias("label")
         )
-        return cls(levels, vocabulary, NaiveBayes(modelType="bernoulli", smoothing=0.1).fit(examples))
+        return cls(levels, NaiveBayes(smoothing=_SMOOTHING).fit(examples))
 
     def predict(self, postings: DataFrame) -> DataFrame:
         """Add `predicted_level`; null only if there was nothing to learn from."""
         if self.classifier is None:
             return postings.withColumn("predicted_level", F.lit(None).cast("string"))
-        encoded = features.with_text_features(postings, features.posting_text(), self.vocabulary)
-        scored = self.classifier.transform(encoded)
+        scored = self.classifier.transform(features.with_text_features(postings, _FEATURES))
         predicted = scored.withColumn("predicted_level", F.get(F.lit(self.levels), F.col("prediction").cast("int")))
         return predicted.drop("features", "rawPrediction", "probability", "prediction")
 
@@ -60,14 +58,6 @@ class LevelModel:
         return stated.unionByName(predicted.withColumnRenamed("predicted_level", "job_level"))
 
 
-def _chi_squared(labelled: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """Per word, how far its spread over the levels is from that of all postings."""
-    expected = {level: F.count("*") * (size / sum(sizes.values())) for level, size in sorted(sizes.items())}
-    score = sum((F.count_if(F.col("job_level") == level) - count) ** 2 / count for level, count in expected.items())
-    words = labelled.select(features.words_of(features.posting_text()), "job_level")
-    return words.groupBy("word").agg(F.count("*").alias("postings"), score.alias("score"))
-
-
 def judge(predictions: DataFrame) -> Row:
     """On unseen labelled rows: their number, the `accuracy`, and the `baseline` of the commonest level."""
     tested = predictions.where("unseen").dropna(subset=["actual_level"])

@@ -1,7 +1,6 @@
 """Pay for the postings that don't disclose it."""
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -17,55 +16,53 @@ log = logging.getLogger(__name__)
 
 CATEGORIES = ("job_level", "job_type", "search_query", "search_location")
 
-# Amounts further than this factor from the median are monthly or hourly figures among yearly ones.
-_PLAUSIBLE = math.log(4)
-# The squared z-score that chance exceeds once in a hundred words.
-_SIGNIFICANT = 6.63
-# Targets are multiples of 1/1024, whose sums are exact in any order. So refitting gives the same model.
-_TARGET_STEPS = 1024
-_RIDGE = 0.005
+_FEATURES = 1 << 16
+
+# The ridge penalty on the summed loss, so that more examples earn more freedom.
+_PENALTY = 18
+
+# Huber's loss is squared up to this error in log pay and linear beyond. It is fitted by reweighting.
+_HUBER_LIMIT = 0.2
+_REWEIGHTINGS = 3
+_STEPS_PER_FIT = 20
 
 
 @dataclass(frozen=True)
 class PayModel:
-    """Ridge regression in which each telling word or category raises or lowers the median by a factor."""
+    """A regression on log pay in which every word and category raises or lowers the median by a factor.
+
+    Some amounts are monthly or hourly figures among yearly ones. Huber's loss keeps them from pulling far.
+    """
 
     median: float | None
-    vocabulary: list[str]
     regression: LinearRegressionModel | None
 
     @classmethod
     def fit(cls, postings: DataFrame) -> "PayModel":
-        """Learn from the postings that state pay. The normal equations need no iterations over the data."""
+        """Learn from every posting that states pay."""
         paid = postings.where(stated_pay().isNotNull())
         middle = exact_quantiles(paid, [], stated_pay(), {"median": 0.5}).first()
         if middle is None:
-            return cls(None, [], None)
-        target = F.round((F.log("min_amount") - math.log(middle.median)) * _TARGET_STEPS) / _TARGET_STEPS
-        usual = paid.withColumn("label", target).where(F.abs("label") <= _PLAUSIBLE)
-        vocabulary = features.best_words(_squared_z_scores(usual), _SIGNIFICANT)
-        if not vocabulary:
-            return cls(middle.median, [], None)
-        examples = features.with_text_features(usual, features.posting_text(CATEGORIES), vocabulary)
-        regression = LinearRegression(solver="normal", regParam=_RIDGE)
-        return cls(middle.median, vocabulary, regression.fit(materialise(examples.select("features", "label"))))
+            return cls(None, None)
+        label = (F.log("min_amount") - F.log(F.lit(middle.median))).alias("label")
+        examples = materialise(features.with_text_features(paid, _FEATURES, CATEGORIES).select("features", label))
+        examples = features.pinned(examples, middle.value_count, F.hash("features"), "label")
+        ridge = LinearRegression(
+            regParam=_PENALTY / middle.value_count, standardization=False, weightCol="weight", maxIter=_STEPS_PER_FIT
+        )
+        weight = _HUBER_LIMIT / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_HUBER_LIMIT))
+        predicted = examples.withColumn("prediction", F.lit(0.0))
+        for _ in range(_REWEIGHTINGS):
+            regression = ridge.fit(predicted.select("features", "label", weight.alias("weight")))
+            predicted = regression.transform(examples)
+        return cls(middle.median, regression)
 
     def predict(self, postings: DataFrame) -> DataFrame:
         """Add `estimated_pay`; null only if there was nothing to learn from."""
         if self.regression is None:
-            return postings.withColumn("estimated_pay", F.lit(self.median).cast("double"))
-        encoded = features.with_text_features(postings, features.posting_text(CATEGORIES), self.vocabulary)
-        factor = F.exp(F.greatest(F.least("prediction", F.lit(_PLAUSIBLE)), F.lit(-_PLAUSIBLE)))
-        estimated = self.regression.transform(encoded).withColumn("estimated_pay", factor * self.median)
-        return estimated.drop("features", "prediction")
-
-
-def _squared_z_scores(examples: DataFrame) -> DataFrame:
-    """Per word, how far the mean target of its postings is from that of all."""
-    mean, variance = examples.agg(F.avg("label"), F.var_pop("label")).first()
-    score = F.try_divide(F.count("*") * (F.avg("label") - mean) ** 2, F.lit(variance))
-    words = examples.select(features.words_of(features.posting_text(CATEGORIES)), "label")
-    return words.groupBy("word").agg(F.count("*").alias("postings"), score.alias("score"))
+            return postings.withColumn("estimated_pay", F.lit(None).cast("double"))
+        scored = self.regression.transform(features.with_text_features(postings, _FEATURES, CATEGORIES))
+        return scored.withColumn("estimated_pay", F.exp("prediction") * self.median).drop("features", "prediction")
 
 
 def judge(estimates: DataFrame, median: float | None) -> Row:

@@ -1,17 +1,13 @@
 """Job profiles: groups of postings that ask for similar technologies."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremill.models.features import with_features
+from hiremill.models.features import pinned, with_features
 from hiremill.operators.dictionary import TechDictionary
 from hiremill.sources.workspace import materialise
 
-_STACKS_PER_TASK = 50_000
-
 
 def cluster_postings(postings: DataFrame, dictionary: TechDictionary, profiles: int = 10, seed: int = 1) -> DataFrame:
     """(row_id, technologies, cluster_no) for the postings that mention a term, by k-means on 0/1 vectors.
@@ -21,13 +17,11 @@ def cluster_postings(postings: DataFrame, dictionary: TechDictionary, profiles:
     """
     mentioning = materialise(postings.select("row_id", "technologies").where(F.size("technologies") > 0))
     stacks = materialise(mentioning.groupBy("technologies").agg(F.count("*").alias("postings")))
-    tasks = math.ceil(stacks.count() / _STACKS_PER_TASK)
-    if tasks == 0:
+    count = stacks.count()
+    if count == 0:
         return mentioning.withColumn("cluster_no", F.lit(0))
     vocabulary = sorted(dictionary.terms)
-    # The first centres are drawn per partition, so the layout must follow from the data alone, not the cluster.
-    pinned = stacks.repartition(tasks, "technologies").sortWithinPartitions("technologies")
     model = KMeans(k=profiles, seed=seed, weightCol="postings", predictionCol="cluster_no", tol=0.01).fit(
-        with_features(pinned, F.col("technologies"), vocabulary)
+        with_features(pinned(stacks, count, "technologies"), F.col("technologies"), vocabulary)
     )
     return model.transform(with_features(mentioning, F.col("technologies"), vocabulary)).drop("features")

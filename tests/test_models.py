@@ -122,6 +122,16 @@ def test_hidden_technologies_by_each_kind_of_evidence(spark):
     ]
 
 
+def test_short_terms_count_only_beside_another_technology(spark):
+    tags = fixed_table(spark, "tech_tags", ("kubernetes", 9), ("c", 8))
+    skip_words = fixed_table(spark, "skip_words")
+    texts = ["Report to C-level. Support the go-live. Go ahead and apply.", "Go and Kubernetes", "Go ahead"]
+    texts.append("Learn Kubernetes. Go on, C-level Kubernetes")
+    postings = scraped(spark, *({"description": text} for text in texts))
+    found = hidden_technologies(postings.repartition(1), tags, skip_words, TechDictionary.build(tags, skip_words))
+    assert values_of(found, "row_id", "term") == [(2, "go")]
+
+
 def test_a_term_struck_from_descriptions_is_implied_where_it_stood(spark, sample_dir):
     master, dictionary = load(spark, sample_dir, "master_postings"), dictionary_of(spark, sample_dir)
     held_out = F.col("row_id") % 10 == 0
