@@ -117,7 +117,8 @@ def _join(spark: SparkSession, args: Namespace) -> None:
     lake, run_date = Lake(spark, args.lake), args.run_date or date.today()
     if args.csv_root and args.auto:
         daily_files = files.read_daily_files(spark, args.csv_root, previous_month(run_date))
-        for row in monthly.finalise_files(lake, daily_files, run_date).where("retired").orderBy("folder").toLocalIterator():
+        folders = monthly.finalise_files(lake, daily_files, run_date)
+        for row in folders.where("retired").orderBy("folder").toLocalIterator():
             print(row.folder)
     elif args.csv_root:
         monthly.consolidate_files(lake, files.read_daily_files(spark, args.csv_root, run_date))

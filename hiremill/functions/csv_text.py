@@ -41,7 +41,11 @@ def is_wider(record: Column, cells: Column) -> Column:
 
 def refusal(no_header: Column, quote_open: Column, too_wide: Column) -> Column:
     """Why a file with these faults cannot be read; null if it has none."""
-    return F.when(no_header, "no header").when(quote_open, "unclosed quote").when(too_wide, "record wider than the header")
+    return (
+        F.when(no_header, "no header")
+        .when(quote_open, "unclosed quote")
+        .when(too_wide, "record wider than the header")
+    )
 
 
 def _unquoted(cell: Column) -> Column:

@@ -24,7 +24,8 @@ def tally_values(postings: DataFrame, names: Sequence[str]) -> dict[str, DataFra
     """In one pass, for each named text column its real values and null, with their `postings` and `first_row`."""
     cells = F.stack(F.lit(len(names)), *(part for name in names for part in (F.lit(name), real_text(name))))
     values = postings.select(cells.alias("name", "value"), F.struct(*lineage_of(postings)).alias("row"))
-    tallies = materialise(values.groupBy("name", "value").agg(F.count("*").alias("postings"), F.min("row").alias("first_row")))
+    measures = F.count("*").alias("postings"), F.min("row").alias("first_row")
+    tallies = materialise(values.groupBy("name", "value").agg(*measures))
     return {name: tallies.where(F.col("name") == name).drop("name").withColumnRenamed("value", name) for name in names}
 
 

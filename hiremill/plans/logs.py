@@ -21,5 +21,5 @@ def store_records(lake: Lake, lines: DataFrame) -> DataFrame:
 
 
 def supervise(spark: SparkSession, folder: str, script: str = SCRAPE_SCRIPT, count: int = 20) -> DataFrame:
-    """The `tree_status` of the log files at any depth below a real folder. A missing one gives a warning and no rows."""
+    """The `tree_status` of the log files below a real folder. A missing folder gives a warning and no rows."""
     return tree_status(read_log_lines(spark, folder), script, count)

@@ -165,7 +165,8 @@ def _consolidate_scan(lake: Lake, scan: CsvScan, final: bool) -> tuple[DataFrame
     months = months if final else _still_open(lake, months)
     if months:
         postings = scan.postings(reserved=[*lake.daily.partition_by, *lake.months.partition_by])
-        store_months(lake, postings.where(dates.month_label("scraped_at").isin(months)), months, months if final else [])
+        rows = postings.where(dates.month_label("scraped_at").isin(months))
+        store_months(lake, rows, months, final=months if final else [])
     return summary, months
 
 

@@ -48,7 +48,10 @@ def extract(
 
 
 def extract_phrases(
-    lake: Lake, dictionary: TechDictionary, master_path: str | None = None, extra_terms: Collection[str] = COMMON_PHRASES
+    lake: Lake,
+    dictionary: TechDictionary,
+    master_path: str | None = None,
+    extra_terms: Collection[str] = COMMON_PHRASES,
 ) -> DataFrame:
     """`update_stage` with terms of several tokens too. Returns the report `term_counts`, overall and for juniors."""
     update_stage(lake, dictionary.with_phrases(extra_terms), master_path)
@@ -73,7 +76,8 @@ def update_stage(
     if rebuild or earlier.get("terms") != terms:
         lacking = _with_digest(open_dataset(lake.spark, master.path))
     elif done and done <= set(folders):
-        lacking, rows_reused, store = _with_digest(master.read(without=done)), lake.text.read().count(), lake.text.append
+        lacking = _with_digest(master.read(without=done))
+        rows_reused, store = lake.text.read().count(), lake.text.append
     else:
         rows, stage = _with_digest(open_dataset(lake.spark, master.path)), lake.text.read(with_digest=True)
         lacking, still_valid = _compare(rows, stage)

@@ -112,7 +112,8 @@ phrases AS (
     SELECT term, translate(term, '/-', '  ') AS spaced FROM (FROM terms UNION SELECT 'ci/cd')
     WHERE length(term) > 2 AND contains(spaced, ' ')),
 texts AS MATERIALIZED (
-    SELECT row_id, lower(description) AS text, translate(lower(description), '/-', '  ') AS spaced FROM master_postings),
+    SELECT row_id, lower(description) AS text, translate(lower(description), '/-', '  ') AS spaced
+    FROM master_postings),
 candidates AS MATERIALIZED (
     SELECT row_id, text, term, replace(regexp_escape(phrases.spaced), '\ ', '[ /-]') AS pattern
     FROM texts JOIN phrases ON contains(texts.spaced, phrases.spaced)),

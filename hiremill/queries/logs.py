@@ -135,7 +135,8 @@ placed AS (
     SELECT *, unnest([path[:place - 1] FOR place IN range(2, length(path) + 1) IF path[place] = '/']) AS folder
     FROM files LEFT JOIN runs USING (path))
 SELECT folder, count(*) OVER own AS file_count, path AS newest_path, modified_at, last_lines,
-    coalesce(sum(runs) OVER own, 0)::BIGINT AS scrape_runs, coalesce(sum(unfinished) OVER own, 0)::BIGINT AS unfinished_runs
+    coalesce(sum(runs) OVER own, 0)::BIGINT AS scrape_runs,
+    coalesce(sum(unfinished) OVER own, 0)::BIGINT AS unfinished_runs
 FROM placed WINDOW own AS (PARTITION BY folder)
 QUALIFY row_number() OVER (PARTITION BY folder ORDER BY modified_at DESC, path DESC) = 1
 """

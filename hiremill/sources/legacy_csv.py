@@ -48,10 +48,8 @@ def read_csv_dataset(spark: SparkSession, path: str) -> DataFrame:
     places = F.transform(F.lit(headers), lambda name: (F.array_position("header", name) - 1).cast("int"))
     placed = measured(files.rows.select("path", "rows_before", places.alias("places")))
     rows = placed.look_up(records.where("record_no > 0"), ["path"], ["record_no"], "inner")
-    values = [
-        typed_cell(F.get("cells", F.get("places", place)), _TYPES.get(name, StringType())).alias(renamed.get(name, name))
-        for place, name in enumerate(headers)
-    ]
+    cells = {name: F.get("cells", F.get("places", place)) for place, name in enumerate(headers)}
+    values = [typed_cell(cells[name], _TYPES.get(name, StringType())).alias(renamed.get(name, name)) for name in cells]
     row_id = (F.col("rows_before") + F.col("record_no") - 1).alias("row_id")
     return rows.select(*values) if "row_id" in headers else rows.select(row_id, *values)
 
@@ -86,7 +84,7 @@ def export_csv(rows: DataFrame, path: str, terms_column: str = "technologies") -
 
 
 def _with_terms(cells: DataFrame) -> DataFrame:
-    """Parse the list text of `technologies`, or of `description` as older files call it, and keep it as `terms_text`."""
+    """Parse the list text of `technologies`, which older files call `description`, and keep it as `terms_text`."""
     name = "technologies" if "technologies" in cells.columns else "description"
     if name not in cells.columns:
         return cells

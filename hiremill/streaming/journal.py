@@ -71,7 +71,8 @@ class _Job:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         # A query keeps the settings that it started with.
-        with unless_set(self.spark, {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(task_count(self.spark)), **self.settings}):
+        settings = {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(task_count(self.spark)), **self.settings}
+        with unless_set(self.spark, settings):
             return writer.start()
 
 
@@ -95,8 +96,8 @@ class Totals(_Job):
         if not filesystem.matches_anything(self.spark, f"{filesystem.literal(checkpoint)}/commits/[0-9]*"):
             return small_table(self.spark, [], f"{self.keys}, {self.values}")
         state = self.spark.read.format("statestore").load(checkpoint)
-        named = {"key": F.col("key").cast(f"struct<{self.keys}>"), "value": F.col("value").cast(f"struct<{self.values}>")}
-        return state.withColumns(named).select("key.*", "value.*")
+        named = state.select(F.col("key").cast(f"struct<{self.keys}>"), F.col("value").cast(f"struct<{self.values}>"))
+        return named.select("key.*", "value.*")
 
 
 @dataclass(frozen=True)

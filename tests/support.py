@@ -10,6 +10,7 @@ from unittest import mock
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from hiremill.schema import SCRAPED_SCHEMA
@@ -104,6 +105,17 @@ def stopped_before_commit(table: VersionedTable, after_commits: int = 0) -> Iter
         yield
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows from tasks whose first attempt dies after its work, as when an executor is lost."""
+
+    def deliver_then_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost")
+
+    return rows.mapInArrow(deliver_then_die, rows.schema)
+
+
 def write_files(root: Path, contents: dict[str, str]) -> list[str]:
     for name, content in contents.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)

@@ -90,7 +90,7 @@ def test_phrases_reach_the_demand_counts(lake, words):
     grow_master(lake, {"description": "CI/CD y SQL", "job_level": "entry level"}, {"description": "Power BI, ci-cd"})
     text.extract(lake, *words)
     counts = text.extract_phrases(lake, TechDictionary.build(*words), extra_terms=["CI/CD", "Power BI"])
-    assert values_of(counts, "term", "postings", "junior_postings") == [("ci/cd", 2, 1), ("power bi", 1, 0), ("sql", 1, 1)]
+    assert_same_rows(counts.drop("share"), [("ci/cd", 2, 1), ("power bi", 1, 0), ("sql", 1, 1)])
 
 
 def test_yearly_pay_by_hand(spark):

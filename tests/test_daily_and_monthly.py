@@ -154,7 +154,8 @@ def test_finalising_folders_retires_them_after_the_write_and_keeps_what_was_fina
 
     for files in (first, second, first):
         folders = monthly.finalise_files(lake, files, date(2026, 3, 1))
-    assert values_of(lake.months.read().where("is_final"), "job_url", "csv_month") == [("1", None), ("2", None), ("3", "own")]
+    final = lake.months.read().where("is_final")
+    assert values_of(final, "job_url", "csv_month") == [("1", None), ("2", None), ("3", "own")]
     assert values_of(folders, *folders.columns) == [
         ("a/scraps/01-02-2026", "02-2026", 2, 1, 3, 2, True),
         ("a/scraps/01-03-2026", "03-2026", 1, 0, 0, 0, False),
@@ -178,7 +179,8 @@ def test_months_from_files_skip_broken_files_and_leftovers(spark, lake, caplog):
 
 def test_every_broken_file_is_logged_and_a_month_of_them_is_not_retired(spark, lake, caplog):
     # The empty files are made up for the test.
-    files = fixed_table(spark, "csv_files", *((f"n{no}/scraps/01-02-2026/ofertas_it_05-00.csv", None, "") for no in range(1500)))
+    paths = (f"n{no}/scraps/01-02-2026/ofertas_it_05-00.csv" for no in range(1500))
+    files = fixed_table(spark, "csv_files", *((path, None, "") for path in paths))
     folders = monthly.finalise_files(lake, files, date(2026, 3, 1))
     assert len({message for message in caplog.messages if message.endswith("no header")}) == 1500
     assert "No readable daily file" in caplog.text

@@ -1,6 +1,5 @@
 """Tasks that die after doing their work, as they do when an executor is lost, leave no trace in the results."""
 
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from hiremill.operators.dictionary import TechDictionary
@@ -11,16 +10,7 @@ from hiremill.sources.workspace import materialise
 from hiremill.streaming.counters import LiveDemand
 from hiremill.streaming.ingest import CsvIntake
 from hiremill.streaming.journal import watch
-from tests.support import scraped, values_of, write_files
-
-
-def failing_once(rows: DataFrame) -> DataFrame:
-    def deliver_then_die(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("task lost")
-
-    return rows.mapInArrow(deliver_then_die, rows.schema)
+from tests.support import failing_once, scraped, values_of, write_files
 
 
 def sightings(spark) -> DataFrame:

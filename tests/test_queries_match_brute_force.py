@@ -54,7 +54,8 @@ def test_the_month_before_the_latest_folder_is_closed(spark, data_dir):
             days[folder] = day
             tallies[folder].update(files=1, files_read=is_read)
     rows = daily_records(data_dir)
-    kept = brute_force.keep_first(brute_force.keep_first(rows, "month", "job_url"), "month", "title", "company", "location")
+    by_address = brute_force.keep_first(rows, "month", "job_url")
+    kept = brute_force.keep_first(by_address, "month", "title", "company", "location")
     for name, own in (("read", rows), ("kept", kept)):
         for row in own:
             tallies[row["path"].rpartition("/")[0]][name] += 1

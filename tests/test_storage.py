@@ -173,7 +173,7 @@ def test_a_csv_dataset_saved_on_windows_keeps_the_line_breaks_in_its_cells(spark
 
 
 def test_a_folder_of_csv_files_is_aligned_by_name_and_ordered_by_path(spark, tmp_path):
-    write_files(tmp_path / "all.csv", {"b.csv": "title,id,status\n" + "long title,3,open\n", "a.csv": "id,title\n1,x\n2"})
+    write_files(tmp_path / "all.csv", {"b.csv": "title,id,status\nlong title,3,open\n", "a.csv": "id,title\n1,x\n2"})
     found = values_of(find_dataset(spark, f"{tmp_path}/all.csv"), "row_id", "id", "title", "status")
     assert found == [(0, "1", "x", None), (1, "2", None, None), (2, "3", "long title", "open")]
 
@@ -191,7 +191,8 @@ def test_a_broken_csv_dataset_is_refused_with_its_reason(spark, tmp_path, conten
 def test_a_csv_dataset_read_in_many_splits_equals_a_plain_reading(spark, tmp_path):
     rng = random.Random(1)
     cells = ["", "plain", '5" disk', '"a,b"', '"\n\n"', '"x\r\n""y"",\n""\nz"', '"\n,"', '"' + "line\n" * 60 + '"']
-    records = (f"{no},{rng.choice(cells)},{rng.choice(cells)}" + rng.choice(["\n", "\r\n", "\n\n"]) for no in range(120))
+    ends = ["\n", "\r\n", "\n\n"]
+    records = (f"{no},{rng.choice(cells)},{rng.choice(cells)}{rng.choice(ends)}" for no in range(120))
     content = "id,title,company\n" + "".join(records)
     (path,) = write_files(tmp_path, {"large.csv": content})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "120"}):
