@@ -80,7 +80,10 @@ class _BlockReader(HTMLParser):
     def finish(self) -> list[Block]:
         self.close()
         self._end_block()
-        return [block if around in self._wrappers else block._replace(region=FURNITURE) for block, around in self._blocks]
+        return [
+            block if furniture in self._wrappers else block._replace(region=FURNITURE)
+            for block, furniture in self._blocks
+        ]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:

@@ -75,9 +75,9 @@ def test_a_long_conversation_comes_in_segments_that_add_up_to_the_whole(spark):
 
 def test_odd_rows(spark):
     long = "word " * 100_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     turns = with_clashing_columns(plain_turns(spark, [*rows, (None, 0, "assistant", long)]))
     unnamed, first = read_back(chat.format_conversations(turns.withColumn("segment", F.lit("own"))))
-    assert [tuple(turn) for turn in first.turns] == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
+    assert list(map(tuple, first.turns)) == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
     assert unnamed.learnt == [long]
     assert chat.format_conversations(plain_turns(spark, [])).collect() == []

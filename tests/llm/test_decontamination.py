@@ -40,9 +40,11 @@ def overlap(text, items):
 def test_hits_equal_brute_force_in_one_pass_or_several(spark, index_text_bytes):
     rng = random.Random(1)
     long, other, unnamed = (prose(rng, 30) for _ in range(3))
-    items = [(2, long), (2, long), (10, f"{long} {other}"), (None, unnamed), (4, "Ñu-2 ok"), (5, "solo"), (6, None), (7, "?!")]
+    items = [(2, long), (2, long), (10, f"{long} {other}"), (None, unnamed)]
+    items += [(4, "Ñu-2 ok"), (5, "solo"), (6, None), (7, "?!")]
     halves = " ".join(long.split()[:5]), " ".join(long.split()[5:14])
-    texts = [f"{prose(rng, 9)} {long.replace(' ', ' -- ').replace('b', 'B')} end", *halves, other, unnamed + " solo " * 3]
+    disguised = long.replace(" ", " -- ").replace("b", "B")
+    texts = [f"{prose(rng, 9)} {disguised} end", *halves, other, unnamed + " solo " * 3]
     rows = [*enumerate([*texts, "Ñu 2, OK; ñu 2 ok", "solo", "solo", "solos"]), *odd_rows()]
     found = find_contamination(documents(spark, rows), benchmark_of(spark, items), index_text_bytes=index_text_bytes)
     expected = [(row[0], *overlap(row[1], items)) for row in rows]

@@ -51,7 +51,8 @@ def test_repeats_alone_reveal_unmarked_boilerplate_also_on_a_split_host(spark, g
     rng = random.Random(1)
     articles = [[prose(rng, rng.randint(20, 60)) for _ in range(3)] for _ in range(120)]
     articles[1] = articles[0]
-    rows = [(no, f"https://{'Hot' if no < 110 else 'cold'}.example/{no}", plain_page(articles[no], no)) for no in range(120)]
+    hosts = ["Hot.example"] * 110 + ["cold.example"] * 10
+    rows = [(no, f"https://{host}/{no}", plain_page(articles[no], no)) for no, host in enumerate(hosts)]
     result = extract_main_text(pages_of(spark, rows), group_pages=group_pages)
     expected = [(no, "\n".join(lines), 0) for no, lines in enumerate(articles)]
     assert_same_rows(result.select("page_id", "text", "marked_chars"), expected)
@@ -85,7 +86,7 @@ def test_odd_rows(spark):
     assert extract_main_text(pages_of(spark, [])).collect() == []
 
 
-@given(st.lists(st.sampled_from([*"<>/&#;![-=\"' x", "p", "td", "li", "h1", "main", "script", "<p>", "</div>", "&#99999999999;"])))
+@given(st.lists(st.sampled_from([*"<>/&#;![-=\"' x", *"p td li h1 main script <p> </div> &#99999999999;".split()])))
 def test_broken_markup_never_fails(pieces):
     [text] = texts_of("".join(pieces))
     assert all(line == " ".join(line.split()) for line in text.split("\n"))
@@ -93,7 +94,8 @@ def test_broken_markup_never_fails(pieces):
 
 def test_sample_pages_give_their_articles(spark, sample_dir):
     def article(page):
-        blocks = re.split("</?(?:p|h1|br)>", page.partition("<article>")[2].partition("</article>")[0].replace("<b>", ""))
+        inside = page.partition("<article>")[2].partition("</article>")[0]
+        blocks = re.split("</?(?:p|h1|br)>", inside.replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     expected = [(row["page_id"], article(row["html"])) for row in records(sample_dir, "pages")]

@@ -25,7 +25,8 @@ def without_repeats(rows, min_lines=3, min_words=50):
 
 def test_later_copies_of_long_runs_go_and_short_repeats_stay(spark):
     passage = prose(random.Random(1), 50)
-    texts = [f"a\nb\nc\nd\n{passage}\nz", "x\n b\r\n\nc\nd\ny", "a\nb\nq", f"own\n{passage}\nz\nend", "k\nl\nm\nk\nl\nm"]
+    texts = [f"a\nb\nc\nd\n{passage}\nz", "x\n b\r\n\nc\nd\ny", "a\nb\nq", f"own\n{passage}\nz\nend"]
+    texts.append("k\nl\nm\nk\nl\nm")
     result = drop_repeated_lines(documents(spark, [*enumerate(texts), (5, texts[0])]))
     expected = [texts[0], "x\n\ny", texts[2], "own\nend", "k\nl\nm", ""]
     assert values_of(result, "doc_id", "text") == list(enumerate(expected))

@@ -15,7 +15,8 @@ def stages(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in records(sample_dir, "documents")}
     good = [texts[row["doc_id"]] for row in records(sample_dir, "labels") if row["quality"]]
     rng = random.Random(1)
-    first, second = (" ".join(rng.sample(text.split(" "), 300)) for text in [text for text in good if len(text) > 4000][:2])
+    long = [text for text in good if len(text) > 4000]
+    first, second = (" ".join(rng.sample(text.split(" "), 300)) for text in long[:2])
     passage = records(sample_dir, "benchmark")[0]["text"]
     # An original, its exact and near copy, a leak, and a text that is deliberately corrupted for the test.
     planted = [first, first, first + " more", f"{second} {passage}", second.replace(" ", "### ")]

@@ -100,4 +100,5 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     scored = queries.document_quality(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     labels = {row["doc_id"]: row["quality"] for row in records(sample_dir, "labels")}
-    assert np.mean([row.predicted == labels[row.doc_id] for row in scored if row.held_out and row.doc_id in labels]) > 0.95
+    tested = [row for row in scored if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) > 0.95

@@ -8,7 +8,7 @@ from hiremill.llm import queries
 from hiremill.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 from hiremill.session import SHUFFLE_PARTITIONS
 from tests.llm.corpus import assert_clashing_columns_intact, documents, odd_rows, plan_of, with_clashing_columns
-from tests.support import assert_same_rows, records, settings, values_of
+from tests.support import assert_same_rows, failing_once, records, settings, values_of
 
 
 def assert_equal_gapless_shards(places, shards):
@@ -39,6 +39,11 @@ def test_the_order_is_random_and_depends_on_the_seed_but_not_on_partitioning(spa
     assert plan_of(shuffle_into_shards(docs)).count("Exchange") == 1
 
 
+def test_tasks_lost_in_either_pass_change_no_slot(spark):
+    docs = documents(spark, [(no, f"text {no}") for no in range(300)])
+    assert_same_rows(failing_once(shuffle_into_shards(failing_once(docs))), shuffle_into_shards(docs).collect())
+
+
 def test_tiny_buckets_and_masses_of_one_row_lose_nothing(spark):
     rows = [(no, "x" * 50) for no in range(900)] + [(7, "again")] * 450
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):

@@ -49,7 +49,8 @@ def test_many_rules_match_brute_force_in_one_pass_or_two(spark, rules_per_pass):
     rng = random.Random(1)
 
     def address():
-        return ".".join(rng.choices("abc", k=rng.randint(1, 4))), ("/" + "".join(rng.choices("xy/", k=3)))[: rng.randrange(5)]
+        path = "/" + "".join(rng.choices("xy/", k=3))
+        return ".".join(rng.choices("abc", k=rng.randint(1, 4))), path[: rng.randrange(5)]
 
     rules = {address(): rng.choice(["allow", "block"]) for _ in range(70)}
     addresses = [address() for _ in range(400)]
@@ -60,13 +61,14 @@ def test_many_rules_match_brute_force_in_one_pass_or_two(spark, rules_per_pass):
         expected.append((no, best and "".join(best), rules.get(best, "allow")))
     pages = pages_of(spark, [f"http://{host}{path}" for host, path in addresses])
     table = rules_of(spark, [(verdict, *rule) for rule, verdict in rules.items()])
-    assert_same_rows(judge_urls(pages, table, rules_per_pass=rules_per_pass).select("page_id", "rule", "verdict"), expected)
+    judged = judge_urls(pages, table, rules_per_pass=rules_per_pass)
+    assert_same_rows(judged.select("page_id", "rule", "verdict"), expected)
 
 
 def test_odd_rules_and_rows(spark):
     rules = [("block", "A.org", None), ("allow", "b.org", "/"), ("block", "b.org", "/"), ("block", None, "/")]
     rules += [(None, "c.org", "/"), ("block", "c.or", "g/"), ("block", "", "")]
-    urls = ["http://a.org", "http://b.org/", "http://c.org/", "http://c.org/", "http://c.org/" + "x/" * 50_000, None, ""]
+    urls = ["http://a.org", "http://b.org/", *["http://c.org/"] * 2, "http://c.org/" + "x/" * 50_000, None, ""]
     pages = with_clashing_columns(pages_of(spark, urls)).withColumn("verdict", F.lit("own"))
     kept = drop_blocked_urls(pages, rules_of(spark, rules))
     assert kept.columns == pages.columns
