@@ -1,12 +1,16 @@
 """Cutting a page into blocks of visible text, with what the markup says about each."""
 
 import re
+import zlib
 from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Where a block stands. Of the first three, a page's body is in the highest that has any text.
-UNMARKED, MAIN, ARTICLE, FURNITURE = range(4)
+# What a block is: running text, a top heading, mostly link text, or marked as no part of the content.
+TEXT, HEADLINE, LINK, FURNITURE = range(4)
+
+# Containers nested deeper than this count as part of their ancestor, which keeps paths short.
+_PATH_CHARS = 512
 
 # HTML elements that start a new line, that have no end tag, and whose content is not running text.
 _BLOCK_TAGS = frozenset(
@@ -36,25 +40,27 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Block(NamedTuple):
-    """`markup` lists the tags since the block before. Blocks of one `container` are siblings."""
+    """`markup` lists the tags since the block before, and `path` the containers around it.
+
+    Each step of a path reads `tag.class#number/`, so containers of one kind differ only after the `#`.
+    """
 
     markup: str
     text: str
-    region: int
-    container: int
-    is_link: bool
+    path: str
+    role: int
 
 
-BLOCK_SCHEMA = "struct<markup: string, text: string, region: byte, container: int, is_link: boolean>"
+BLOCK_SCHEMA = "struct<markup: string, text: string, path: string, role: byte>"
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits. Enclosing elements are named by their number in the page."""
+    """An open element, with what it inherits. `furniture` is the number of the nearest element marked as such."""
 
     tag: str = ""
     block_tag: str = ""
-    region: int = UNMARKED
-    container: int = 0
+    path: str = "/"
+    in_content: bool = False
     furniture: int = 0
     hidden: bool = False
     linked: bool = False
@@ -75,15 +81,18 @@ class _BlockReader(HTMLParser):
         self._pieces: list[str] = []
         self._linked_chars = 0
         self._blocks: list[tuple[Block, int]] = []
-        self._wrappers = {0}
+        self._wrappers, self._around_headline = {0}, set()
 
     def finish(self) -> list[Block]:
+        """The blocks. What holds both a headline and most of the text is layout, even if named "has-sidebar"."""
         self.close()
         self._end_block()
-        return [
-            block if furniture in self._wrappers else block._replace(region=FURNITURE)
-            for block, furniture in self._blocks
-        ]
+        sizes: Counter[int] = Counter()
+        for block, furniture in self._blocks:
+            sizes[furniture] += len(block.text) * (block.role == TEXT)
+        unmarked = sum(sizes[number] for number in self._wrappers)
+        wrappers = self._wrappers | {number for number in self._around_headline if sizes[number] > unmarked}
+        return [block if furniture in wrappers else block._replace(role=FURNITURE) for block, furniture in self._blocks]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
@@ -112,25 +121,24 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        _, block_tag, region, container, furniture, hidden, linked = self._open[-1]
+        _, block_tag, path, in_content, furniture, hidden, linked = self._open[-1]
         hidden = hidden or tag in _HIDDEN_TAGS or "hidden" in attributes
         if tag not in _BLOCK_TAGS:
-            return _Element(tag, block_tag, region, container, furniture, hidden, linked or "href" in attributes)
+            return _Element(tag, block_tag, path, in_content, furniture, hidden, linked or "href" in attributes)
 
         self._elements += 1
-        if tag == "main" or attributes.get("role") == "main":
-            region = max(region, MAIN)
-            self._wrappers.update(outer.furniture for outer in self._open)
-        elif tag == "h1":
-            # What encloses a headline's whole article is layout, even if it is a form or named "has-sidebar".
-            around = (outer for outer in self._open if outer.tag == "form" or outer.region < region)
-            self._wrappers.update(outer.furniture for outer in around)
-            furniture = 0 if region else furniture
+        is_main = tag == "main" or attributes.get("role") == "main"
+        if is_main or (tag == "h1" and in_content):
+            # Whatever encloses the content as a whole is layout, and a headline counts even in its own header.
+            self._wrappers.update(outer.furniture for outer in self._open if not outer.in_content)
+            furniture = 0
         elif tag in _FURNITURE_TAGS or (attributes and tag not in ("html", "body") and _named_furniture(attributes)):
             furniture = self._elements
-        region = ARTICLE if tag == "article" else region
-        container = self._elements if tag in _CONTAINER_TAGS else container
-        return _Element(tag, tag, region, container, furniture, hidden, linked)
+        if tag == "h1":
+            self._around_headline.update(outer.furniture for outer in self._open)
+        if tag in _CONTAINER_TAGS and len(path) < _PATH_CHARS:
+            path += f"{tag}.{zlib.crc32((attributes.get('class') or '').encode()) % 4096:x}#{self._elements}/"
+        return _Element(tag, tag, path, in_content or is_main or tag == "article", furniture, hidden, linked)
 
     def _close(self, tag: str) -> None:
         while True:
@@ -145,8 +153,8 @@ class _BlockReader(HTMLParser):
         element, text = self._open[-1], " ".join("".join(self._pieces).split())
         if text:
             is_link = 2 * self._linked_chars > len(text)
-            block = Block(" ".join(self._markup), text, element.region, element.container, is_link)
-            self._blocks.append((block, element.furniture))
+            role = HEADLINE if element.block_tag == "h1" else LINK if is_link else TEXT
+            self._blocks.append((Block(" ".join(self._markup), text, element.path, role), element.furniture))
             self._markup = []
         self._pieces, self._linked_chars = [], 0
 

@@ -1,16 +1,19 @@
 """Extracting the main text of web pages by removing what their host repeats.
 
 The pages of a host become streams of tag and word tokens. A suffix array over these streams finds the long
-substrings that distinct pages share, the blocks that they cover are removed, and the unique runs remain.
+substrings that distinct pages share. The blocks that they cover are boilerplate, and the article is the
+run of unique blocks around the container that has most of them.
 
-Repeats alone would err in two ways, which the markup corrects. An article that was published twice is still
-an article, so inside a page's body only what nearly the whole host repeats is removed. And comments, rotating
-adverts and the menus of a lone page repeat nowhere, so unique blocks that are marked as such go too.
+Repeats alone would err in two ways. An article that was published twice is still an article, so within it
+only what nearly the whole host repeats is removed. And comments, rotating adverts and the menus of a lone
+page repeat nowhere, so blocks that the markup calls by such names go too.
 """
 
 import math
+import re
 from collections import Counter
 from collections.abc import Sequence
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from hiremill.llm.columns import packed, unpacked
-from hiremill.llm.html_blocks import BLOCK_SCHEMA, FURNITURE, UNMARKED, Block, blocks_of
+from hiremill.llm.html_blocks import BLOCK_SCHEMA, FURNITURE, HEADLINE, LINK, TEXT, Block, blocks_of
 from hiremill.llm.suffix_array import streams_sharing
 from hiremill.llm.url_filter import host_of
 from hiremill.llm.words import bounds_of
@@ -39,12 +42,15 @@ _COVERED_SHARE = 0.8
 _TEMPLATE_SHARE = 0.8
 _TEMPLATE_PAGES = 5
 
+# Blocks shorter than this, such as an author or a date, may stand between a headline and its text.
+_BYLINE_CHARS = 80
+
 
 def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, group_pages: int = GROUP_PAGES) -> DataFrame:
     """All rows, with `html` replaced by `text`: the blocks of the article in page order, one per line.
 
     `repeated_chars` counts the text removed as covered by repeats of `min_tokens` or more, and
-    `marked_chars` the unique text removed for its markup.
+    `marked_chars` the unique text removed for its markup or for lying outside the article.
 
     A host with more than `group_pages` pages is dealt at random into groups of about that size, each with
     its own suffix array, so no host is too large. Every page is in a group, and every group sees the host's
@@ -104,32 +110,58 @@ def _pages_of(blocks: pa.ChunkedArray) -> list[tuple[Block, ...]]:
     return [tuple(next(every_block) for _ in range(size)) for size in pc.list_value_length(blocks).to_pylist()]
 
 
-def _body(blocks: Sequence[Block], repeated: Sequence[bool], region: int) -> set[int]:
-    """The numbers of the blocks in the marked article, or else in the container with the most unique text."""
-    candidates = [number for number, block in enumerate(blocks) if block.region == region]
-    prose = [number for number in candidates if not blocks[number].is_link]
-    if region != UNMARKED or not prose:
-        return set(candidates if region != UNMARKED else ())
-    sizes: Counter[int] = Counter()
+def _main_container(blocks: Sequence[Block], repeated: Sequence[bool], prose: Sequence[int]) -> str:
+    """The path with the most text. Being unique, in an <article> and under the headline each count fourfold."""
+    sizes: Counter[str] = Counter()
+    headed, follows_headline = set(), False
     for number in prose:
-        # Repeated text still counts a little, so that a second copy of an article has a body too.
-        sizes[blocks[number].container] += len(blocks[number].text) * (1 if repeated[number] else 4)
-    [(container, _)] = sizes.most_common(1)
-    own = [number for number in prose if blocks[number].container == container]
-    return {number for number in candidates if own[0] <= number <= own[-1]}
+        block = blocks[number]
+        sizes[block.path] += len(block.text) * (1 if repeated[number] else 4)
+        if follows_headline or block.role == HEADLINE:
+            headed.add(block.path)
+        follows_headline = block.role == HEADLINE or (follows_headline and len(block.text) < _BYLINE_CHARS)
+    return max(sizes, key=lambda path: sizes[path] * 4 ** ((path in headed) + ("/article." in path)))
+
+
+def _article(blocks: Sequence[Block], repeated: Sequence[bool], template: Sequence[bool]) -> list[int]:
+    """The numbers of the article's blocks."""
+    prose = [number for number, block in enumerate(blocks) if block.role in (TEXT, HEADLINE)]
+    if not prose:
+        return []
+    main = _main_container(blocks, repeated, prose)
+    direct = [number for number in prose if blocks[number].path == main]
+    # If even this is mostly template, then one article fills the host, and it stays whole.
+    fills_host = sum(len(blocks[number].text) * (1 if template[number] else -1) for number in direct) >= 0
+    marked_article = re.match(r".*/article\.[^/]*/", main)
+    core = marked_article[0] if marked_article else main
+
+    def is_content(number: int) -> bool:
+        block = blocks[number]
+        if block.role == FURNITURE:
+            return False
+        if block.path.startswith(core):
+            # An article within an article is a comment.
+            return (fills_host or not template[number]) and "article." not in block.path[len(core) :]
+        return block.role != LINK and not repeated[number]
+
+    # Sections are containers of one kind side by side. Further <article> elements are teasers.
+    sections = direct
+    if not (marked_article and core == main):
+        sections = [number for number in prose if blocks[number].path.rpartition("#")[0] == main.rpartition("#")[0]]
+    own = list(filter(is_content, sections))
+    start = max((number for number in prose if number <= own[0] and blocks[number].role == HEADLINE), default=own[0])
+    start, end = start if is_content(start) else own[0], own[-1]
+    scope = core if marked_article else commonprefix([blocks[start].path, main]).rpartition("/")[0] + "/"
+    while start and blocks[start - 1].path.startswith(core):
+        start -= 1
+    while end + 1 < len(blocks) and blocks[end + 1].path.startswith(scope) and is_content(end + 1):
+        end += 1
+    return list(filter(is_content, range(start, end + 1)))
 
 
 def _main_text(blocks: Sequence[Block], repeated: Sequence[bool], template: Sequence[bool]) -> tuple[str, int, int]:
-    region = max((block.region for block in blocks if block.region != FURNITURE), default=UNMARKED)
-    body = _body(blocks, repeated, region)
-    # A body that is mostly template is one article that fills the host, and stays whole.
-    has_own_text = sum(len(blocks[number].text) * (-1 if template[number] else 1) for number in body) > 0
-    kept, repeated_chars, marked_chars = [], 0, 0
-    for number, block in enumerate(blocks):
-        if (template[number] and has_own_text) if number in body else repeated[number]:
-            repeated_chars += len(block.text)
-        elif number in body or (block.region == region and not block.is_link):
-            kept.append(block.text)
-        else:
-            marked_chars += len(block.text)
-    return "\n".join(kept), repeated_chars, marked_chars
+    kept = _article(blocks, repeated, template)
+    removed: Counter[bool] = Counter()
+    for number in set(range(len(blocks))).difference(kept):
+        removed[repeated[number]] += len(blocks[number].text)
+    return "\n".join(blocks[number].text for number in kept), removed[True], removed[False]

@@ -69,6 +69,36 @@ def test_a_lone_page_loses_what_its_markup_marks():
     assert texts_of(page) == ["Fish & chips\nOne two 3\nfour\nSee this\na\nb"]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="a"><h1>{title}</h1>{first}{second}</div>{comments}',
+        '<main><div class="a"><h1>{title}</h1>{first}{second}<h3>Readers say</h3>{comments}</div></main>',
+        '<div><h1>{title}</h1><div class="b">{first}</div>{offer}<div class="b">{second}</div></div>{comments}',
+        '<div class="a"><h1>{title}</h1><div class="b">{first}</div><div class="c">{second}</div></div>{comments}',
+        '<div class="with-sidebar"><div class="a"><h1>{title}</h1>{first}{second}</div></div>',
+        "<article><h1>{title}</h1><section>{first}</section>{offer}<section>{second}</section></article>{comments}",
+        "<article><h1>{title}</h1>{first}{second}<article>{teaser}</article></article><article>{teaser}</article>",
+        '<table><tr><td class="a">{teaser}<td class="b"><h1>{title}</h1>{first}{second}</table>{comments}',
+    ],
+)
+def test_unique_comments_and_teasers_outside_the_articles_run_are_left_out(layout):
+    rng, pages, expected = random.Random(4), [], []
+    for _ in range(8):
+        title, *lines = (prose(rng, count) for count in (5, 40, 30, 30, 20))
+        body = layout.format(
+            title=title,
+            first=f"<p>{lines[0]}<p>{lines[1]}",
+            second=f"<p>{lines[2]}<ul><li>{lines[3]}</ul>",
+            offer='<div class="x">Try the Daily Example free for one month</div>',
+            comments='<div class="y">' + "".join(f'<div class="z"><p>{prose(rng, 60)}</div>' for _ in range(4)),
+            teaser=prose(rng, 25),
+        )
+        pages.append(f'<body><div class="m"><a href="/">{prose(rng, 3)}</a></div>{body}</body>')
+        expected.append("\n".join([title, *lines]))
+    assert texts_of(*pages) == expected
+
+
 def test_an_article_that_fills_its_host_stays_whole():
     text = prose(random.Random(2), 80)
     assert texts_of(*(f"<div>visit {no}</div><article>{text}</article>" for no in range(9))) == [text] * 9
