@@ -117,7 +117,8 @@ def format_conversations(
 
     Null roles, texts and part lists are empty, null parts are skipped, and a null conv_id is one more
     conversation. Every row is a turn: those that share a number are ordered by their formatted text, and
-    those without one close segment 0. Other columns are ignored.
+    those without one close segment 0. Texts of any length stay whole, other columns are ignored whatever
+    their names, and no rows give no rows.
     """
     role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit(_LINE_BREAK_IN_ROLE))
     flattened = turns.select(

@@ -162,6 +162,9 @@ def find_contamination(
     those words) and `item_ids` (distinct, as sorted strings). A null text has no words, repeated rows are
     each judged alike, and an item without an id marks words but isn't listed. An empty benchmark hits
     nothing; one of more than `index_text_bytes` takes a further pass over the corpus for each such amount.
+
+    Texts of any length are scanned whole, and no rows give no rows. Other columns pass through, nulls and
+    all, unless they bear one of the four names.
     """
     return unpacked(
         _with_hits(docs, benchmark, window, index_text_bytes),

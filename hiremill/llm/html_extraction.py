@@ -57,7 +57,8 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, group_page
     boilerplate; text that only a few pages of a large host share may count as unique.
 
     A null or empty page has an empty text. Pages without a host count as one host, and pages with the same
-    tokens, repeated rows among them, count as one page.
+    tokens, repeated rows among them, count as one page. Pages of any length, and broken ones, are read whole.
+    Other columns pass through unless they bear a result's name. No rows give no rows.
     """
     block_lists = DataType.fromDDL(f"array<{BLOCK_SCHEMA}>")
     arrow_type = to_arrow_type(block_lists)
@@ -73,7 +74,7 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, group_page
     host = host_of(F.col("url"))
     needed = F.greatest(F.count("*") / group_pages, F.sum(F.octet_length("html")) / _GROUP_BYTES)
     large_hosts = measured(pages.groupBy(host.alias("host")).agg(F.ceil(needed).alias("groups")).where("groups > 1"))
-    rows = packed(pages, host=host, lot=F.xxhash64("page_id", "url"), blocks=page_blocks("html"))
+    rows = packed(pages, host=host, lot=F.xxhash64("page_id", "url"), blocks=page_blocks(F.make_valid_utf8("html")))
     rows = large_hosts.look_up(rows.withColumn("row", F.col("row").dropFields("html")), ["host"], ["lot"])
     rows = rows.select("row", "blocks", "host", F.pmod("lot", F.coalesce("groups", F.lit(1))).alias("group"))
     results = StructType.fromDDL("text string, repeated_chars long, marked_chars long")

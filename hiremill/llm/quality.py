@@ -96,7 +96,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, n_features: int = 256,
 
 
 def score_quality(docs: DataFrame, model: QualityModel, accept_from: float = ACCEPT_FROM) -> DataFrame:
-    """Add each row's `score`, and `predicted`: 1 if it reaches `accept_from`, else 0. Nothing is shuffled."""
+    """Add each row's `score`, and `predicted`: 1 if it reaches `accept_from`, else 0. Nothing is shuffled.
+
+    Texts of any length are read whole, equal texts score alike, and a null or blank one scores 0. Other
+    columns pass through, nulls and all, unless they bear one of the two names. No rows give no rows.
+    """
     scored = docs.withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= accept_from).cast("int"))
 

@@ -45,6 +45,9 @@ def judge_urls(
 
     A rule's null path is empty, and a rule that is listed with both verdicts blocks. Rules without a host or
     a known verdict are ignored. Each further `rules_per_pass` rules take another pass over the pages.
+
+    Urls of any length and repeated rows are judged like all others, and no rows give no rows. Other columns
+    pass through, nulls and all, unless they bear one of the four names.
     """
     spark = pages.sparkSession
     usable = _usable(rules)

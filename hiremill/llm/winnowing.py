@@ -86,7 +86,11 @@ def fingerprint(text: Column, gram: int = GRAM_TOKENS, window: int = WINDOW_GRAM
 
 
 def with_fingerprints(docs: DataFrame, gram: int = GRAM_TOKENS, window: int = WINDOW_GRAMS) -> DataFrame:
-    """Add the `fingerprint` of each row's text. Rows are independent, so nothing is shuffled."""
+    """Add the `fingerprint` of each row's text. Rows are independent, so nothing is shuffled.
+
+    Texts of any length are read whole, equal texts get equal fingerprints, and a null text an empty one.
+    Other columns pass through, nulls and all, except one of that name. No rows give no rows.
+    """
     return docs.withColumn("fingerprint", fingerprint(F.col("text"), gram, window))
 
 
