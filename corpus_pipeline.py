@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of input tables, and works on all that
 the stage before it kept. All but the last return the columns that they were given.
+
+Every stage reads texts of any length whole, gives no rows for no rows, and carries further columns along
+whatever their names and nulls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,22 +25,28 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact and near copies: that with the lowest doc_id."""
+    """Keep one row of each group of exact and near copies: that with the lowest doc_id.
+
+    A repeated row stays once, a null id loses to any other, and null or blank texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. A null or empty text holds none."""
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources to tempered weights, leaving out what the large ones have beyond their share."""
+    """Interleave the sources to tempered weights, leaving out what the large ones have beyond their share.
+
+    Null is a source like any other, each repeated row takes a place, and equal deadlines go by source name.
+    """
     return mix_sources(docs, tempered_weights(docs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle all rows, and add each one's `shard` and `slot`."""
+    """Shuffle all rows, null and repeated ones too. Their `shard` and `slot` replace columns of those names."""
     return shuffle_into_shards(docs)
 
 
