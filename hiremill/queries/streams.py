@@ -35,10 +35,10 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_month_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the month datasets free of duplicates while rows arrive, correcting them when a run lands late."""
-    lake = Lake.scratch(spark)
+    months = LiveMonths(Lake.scratch(spark))
     for scraped in replay(load(spark, data_dir, "scraped_postings"), F.col("row_id")):
-        LiveMonths(lake).catch_up(scraped)
-    return lake.months.read().select("month", "row_id", "scraped_at", "job_url", *VACANCY_KEY)
+        months.catch_up(scraped)
+    return months.read().select("month", "row_id", "scraped_at", "job_url", *VACANCY_KEY)
 
 
 STREAM_MONTH_DATASETS_SQL = f"""
