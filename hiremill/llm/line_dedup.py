@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hiremill.llm.columns import DOCUMENT_KEY, keyed, let, total, unpacked
 from hiremill.llm.winnowing import window_minima
-from hiremill.operators.joins import measured
+from hiremill.operators.joins import measured, salted_join
 from hiremill.sources.workspace import materialise
 
 MIN_LINES = 3
@@ -29,20 +29,20 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words:
 
     A null text stays null, and a document that loses every line stays as an empty text. A null doc_id
     comes first. Rows with the same doc_id and text are one document and all get its result; different
-    texts under one doc_id are ordered by their hash.
+    texts under one doc_id are ordered by their hash. Texts of any length are read whole, and no rows give no
+    rows. Other columns pass through, nulls and all, except one named `removed_lines`.
     """
     rows = keyed(docs)
-    lines = materialise(rows.select(*DOCUMENT_KEY, _filled_lines(F.col("row.text")).alias("lines")))
-    fingerprints = lines.select(*DOCUMENT_KEY, F.inline(_fingerprints(F.col("lines"), min_lines, min_words)))
-    recurring = measured(fingerprints.groupBy("hash").count().where("count > 1").select("hash"))
-    matched = recurring.look_up(fingerprints, ["hash"], DOCUMENT_KEY, "left_semi")
-    runs = materialise(matched.select(*DOCUMENT_KEY, "hash", F.inline(_extensions(min_lines, min_words))))
+    winnowed = let(_filled_lines(F.col("row.text")), lambda lines: _fingerprints(lines, min_lines, min_words))
+    fingerprints = materialise(rows.select(*DOCUMENT_KEY, F.inline(winnowed)))
+    recurring = fingerprints.groupBy("hash").count().where("count > 1").select("hash")
+    matched = salted_join(fingerprints, recurring, ["hash"], DOCUMENT_KEY, "left_semi")
+    runs = materialise(matched.select(*DOCUMENT_KEY, F.inline(_extensions(min_lines, min_words))))
 
     place = F.struct(*DOCUMENT_KEY, F.col("numbers")[0].alias("line"))
-    copies = runs.groupBy("hash", "run").agg(F.min(place).alias("earliest"), F.count("*").alias("copies"))
-    repeated = measured(copies.where("copies > 1").drop("copies"))
-    later = repeated.look_up(runs, ["hash", "run"], DOCUMENT_KEY, "inner").where(place > F.col("earliest"))
-    numbers = later.select(*DOCUMENT_KEY, F.explode("numbers").alias("number"))
+    copies = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("copies"))
+    repeated = salted_join(runs, copies.where("copies > 1"), ["run"], DOCUMENT_KEY, "inner")
+    numbers = repeated.where(place > F.col("earliest")).select(*DOCUMENT_KEY, F.explode("numbers").alias("number"))
     removals = measured(numbers.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("number")).alias("removed")))
 
     text, removed = F.col("row.text"), F.col("removed")
@@ -58,7 +58,8 @@ def _filled_lines(text: Column) -> Column:
 
     def described(line: Column, number: Column) -> Column:
         content = F.xxhash64(F.btrim(line, F.lit(" \t\v\f\r")))
-        return F.struct(number.alias("number"), content.alias("hash"), F.regexp_count(line, F.lit(r"\S+")).alias("words"))
+        words = F.regexp_count(line, F.lit(r"\S+"))
+        return F.struct(number.alias("number"), content.alias("hash"), words.alias("words"))
 
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), described)
     return F.filter(lines, lambda line: line["words"] > 0)
