@@ -36,9 +36,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     )
     lines = _from_the_start(lines, _SPLIT, "place")
     settled = lines.join(_split_starts(lines), _SPLIT).withColumn("quote_open", _actual(*map(F.col, _CASES)))
-    earlier_lines = Window.partitionBy(*_SPLIT).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    in_split = Window.partitionBy(*_SPLIT).orderBy("place")
+    earlier_lines = in_split.rowsBetween(Window.unboundedPreceding, -1)
     record_no = F.col("records_before") + F.count_if(~F.col("quote_open")).over(earlier_lines)
     numbered = settled.where("quote_open OR NOT blank").withColumn("record_no", record_no)
+    # A quote that never closes makes the rest of its file one record. One line per split is enough to say so.
+    needed = (F.col("record_no") < F.col("records_in_file")) | F.lead("place").over(in_split).isNull()
+    numbered = numbered.withColumn("needed", needed).where("needed")
 
     in_order = F.sort_array(F.collect_list(F.struct("offset", "place", "line", "quote_open"))).alias("lines")
     text = F.array_join("lines.line", "\n")
@@ -71,7 +75,7 @@ def _from_the_start(stretches: DataFrame, within: Sequence[str], order: str) ->
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per split, whether it `starts_open` and how many `records_before` it its file has completed."""
+    """Per split, whether it `starts_open`, and the complete `records_before` it and `records_in_file`."""
     splits = lines.groupBy(*_SPLIT).agg(
         *(F.max_by(case, "place").alias(case) for case in _CASES),
         *(F.count_if(~F.col(case) & ~F.col("blank")).alias(f"records_{case}") for case in _CASES),
@@ -81,5 +85,7 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     return (
         _from_the_start(splits, ["path"], "offset")
         .withColumn("starts_open", F.lag("if_closed", 1, False).over(in_file))
-        .select(*_SPLIT, "starts_open", (F.sum(records).over(in_file) - records).alias("records_before"))
+        .withColumn("records_before", F.sum(records).over(in_file) - records)
+        .withColumn("records_in_file", F.sum(records).over(Window.partitionBy("path")))
+        .select(*_SPLIT, "starts_open", "records_before", "records_in_file")
     )
