@@ -1,6 +1,6 @@
 """What the strict rules of the other jobs cost: the rows that they miss, split or leave out of date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremill.functions.tokens import mentioned_terms
@@ -51,3 +51,15 @@ def stale_entries(cache: DataFrame, answers: DataFrame) -> DataFrame:
     new_places = fresh.select("location", F.col("country").alias("new_country"), F.col("city").alias("new_city"))
     compared = cache.select("location", "country", "city").join(new_places, "location")
     return compared.where((F.col("country") != F.col("new_country")) | (F.col("city") != F.col("new_city")))
+
+
+def phrase_gain(postings: DataFrame, dictionary: TechDictionary) -> DataFrame:
+    """The terms that single tokens undercount, such as CI/CD: their postings both ways, and their true ranking."""
+    text, with_phrases = F.col("description"), dictionary.with_phrases()
+    found = postings.select(dictionary.mentions(text).alias("as_tokens"), with_phrases.mentions(text).alias("all"))
+    terms = found.withColumn("term", F.explode("all")).groupBy("term")
+    counts = terms.agg(
+        F.count("*").alias("postings"), F.count_if(F.array_contains("as_tokens", F.col("term"))).alias("token_postings")
+    )
+    ranked = counts.withColumn("ranking", F.row_number().over(Window.orderBy(F.desc("postings"), "term")))
+    return ranked.where(F.col("postings") > F.col("token_postings"))

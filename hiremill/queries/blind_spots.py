@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiremill.analytics import blind_spots
 from hiremill.analytics.geography import with_posting_counts
+from hiremill.queries.demand import EXTRACT_TECHNOLOGY_PHRASES_SQL
 from hiremill.queries.inputs import dictionary_of
 from hiremill.queries.sql_parts import (
     MASTER_MENTIONS_SQL,
@@ -72,3 +73,18 @@ LEFT JOIN master_postings USING (location)
 WHERE status = 'resolved' AND (cached.country <> fresh.country OR cached.city <> fresh.city)
 GROUP BY ALL
 """
+
+
+def phrase_demand_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The technologies that matching single tokens undercounts, and where they rank once phrases count."""
+    return blind_spots.phrase_gain(load(spark, data_dir, "master_postings"), dictionary_of(spark, data_dir))
+
+
+PHRASE_DEMAND_GAIN_SQL = f"""
+WITH {MASTER_MENTIONS_SQL},
+found AS (SELECT row_id, unnest(string_split(technologies, ',')) AS term FROM ({EXTRACT_TECHNOLOGY_PHRASES_SQL}))
+SELECT term, count(*) AS postings, count(mentions.row_id) AS token_postings,
+    (row_number() OVER (ORDER BY count(*) DESC, term))::INT AS ranking
+FROM found LEFT JOIN mentions USING (row_id, term)
+GROUP BY term QUALIFY postings > token_postings
+"""

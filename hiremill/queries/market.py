@@ -97,3 +97,19 @@ FROM (
         CASE pay_period WHEN 'hourly' THEN 1750 WHEN 'monthly' THEN 12 ELSE 1 END AS factor
     FROM master_postings)
 """
+
+
+def technology_yearly_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median pay per technology against the overall median, with hourly and monthly amounts made yearly."""
+    converted = market.with_yearly_pay(load(spark, data_dir, "master_postings"))
+    paid = converted.dropna(subset=["yearly_min"]).drop("min_amount").withColumnRenamed("yearly_min", "min_amount")
+    return market.pay_by_term(dictionary_of(spark, data_dir).extract(paid))
+
+
+TECHNOLOGY_YEARLY_SALARIES_SQL = f"""
+WITH {MASTER_MENTIONS_SQL}, paid AS (SELECT * FROM ({YEARLY_PAY_SQL}) WHERE isfinite(yearly_min))
+SELECT term, count(*) AS postings, median(yearly_min) AS pay_median,
+    pay_median / (SELECT median(yearly_min) FROM paid) AS premium
+FROM mentions JOIN paid USING (row_id)
+GROUP BY term
+"""
