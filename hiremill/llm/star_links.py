@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hiremill.llm.words import bounds_of
 from hiremill.operators.joins import Measured, measured
+from hiremill.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
@@ -109,4 +110,5 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
         return pa.table(list(tile["node"].to_numpy()[np.array(links, int).reshape(-1, 2).T]), names=["a", "b"])
 
     filled = sets.join(places.for_join, "node")
-    return filled.groupBy("hub", "tile").applyInArrow(spanning_links, "a long, b long")
+    # Stored, so that the caller's next step doesn't start a second Python worker beside each of these.
+    return materialise(filled.groupBy("hub", "tile").applyInArrow(spanning_links, "a long, b long"))
