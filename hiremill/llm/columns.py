@@ -28,11 +28,10 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return computed.select(*(own | {name: F.col(f"result_{name}").alias(name) for name in results}).values())
 
 
-def tie_breakers(rows: DataFrame) -> list[Column]:
-    """The plain values of packed rows, to finish a sort order so that a repeated task repeats it."""
-    fields = rows.schema["row"].dataType
-    plain = (field for field in fields if isinstance(field.dataType, AtomicType))
-    return [F.col("row")[field.name] for field in plain if not isinstance(field.dataType, VariantType)]
+def tie_breaker(rows: DataFrame) -> Column:
+    """A hash of the plain values of packed rows, to finish a sort order so that a repeated task repeats it."""
+    plain = (field for field in rows.schema["row"].dataType if isinstance(field.dataType, AtomicType))
+    return F.xxhash64(*(F.col("row")[field.name] for field in plain if not isinstance(field.dataType, VariantType)))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

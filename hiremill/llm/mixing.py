@@ -16,7 +16,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiremill.llm.columns import packed, tie_breakers, unpacked
+from hiremill.llm.columns import packed, tie_breaker, unpacked
 from hiremill.operators.joins import Measured, join_on, measured
 from hiremill.session import task_count
 from hiremill.sources.tables import small_table
@@ -123,7 +123,7 @@ def _places(docs: DataFrame, seed: int) -> tuple[DataFrame, Measured]:
     sizes = rows.groupBy("source", "cell").agg(F.count("*").alias("size"))
     through_cell = F.sum("size").over(Window.partitionBy("source").orderBy("cell"))
     cells = measured(sizes.withColumn("before", through_cell - F.col("size")))
-    in_cell = F.row_number().over(Window.partitionBy("source", "cell").orderBy("order", *tie_breakers(rows)))
+    in_cell = F.row_number().over(Window.partitionBy("source", "cell").orderBy("order", tie_breaker(rows)))
     placed = cells.look_up(rows, ["source", "cell"], ["order"])
     return placed.select("row", "source", (F.col("before") + in_cell - 1).alias("place")), cells
 

@@ -8,7 +8,7 @@ Every link is confirmed on the full sets, and no link within a bucket is lost (s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremill.llm.columns import DOCUMENT_KEY, keyed, tie_breakers, unpacked
+from hiremill.llm.columns import DOCUMENT_KEY, keyed, tie_breaker, unpacked
 from hiremill.llm.minhash import MinHash
 from hiremill.llm.star_links import confirmed_links
 from hiremill.operators.components import connected_components
@@ -41,7 +41,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, min
     if surplus.rows.where("kept").isEmpty():
         return unpacked(single)
     repeated = surplus.look_up(rows, DOCUMENT_KEY, DOCUMENT_KEY, "inner").where("kept")
-    return unpacked(single).union(unpacked(top_per_group(repeated, DOCUMENT_KEY, tie_breakers(rows), 1)))
+    return unpacked(single).union(unpacked(top_per_group(repeated, DOCUMENT_KEY, [tie_breaker(rows)], 1)))
 
 
 def _groups(rows: DataFrame, percent: int, minhash: MinHash) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hiremill.llm.columns import packed, tie_breakers, unpacked
+from hiremill.llm.columns import packed, tie_breaker, unpacked
 from hiremill.llm.words import bounds_of
 from hiremill.session import task_count
 from hiremill.sources import filesystem
@@ -89,7 +89,7 @@ def shuffle_into_shards(
     scattered = (
         rows.withColumns({"task": task.cast("int"), "bucket": F.shiftrightunsigned("hash", 64 - layout.bucket_bits)})
         .repartitionById(tasks, "task")
-        .sortWithinPartitions("bucket", "hash", *tie_breakers(rows))
+        .sortWithinPartitions("bucket", "hash", tie_breaker(rows))
     )
     schema = StructType([rows.schema["row"]]).add("shard", "integer").add("slot", "long")
     return unpacked(scattered.mapInArrow(shuffle_buckets, schema), shard=F.col("shard"), slot=F.col("slot"))
