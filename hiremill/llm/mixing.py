@@ -89,7 +89,9 @@ def schedule_sources(
 
     Rows past the end keep the slot that they would have had. A source without a positive weight has the
     `weight` 0 and no slots. Neither is `in_mix`. A null source is named by None, other nulls make no
-    difference, and repeated rows each take a place.
+    difference, and repeated rows each take a place. So does a text of any length. Other columns pass through
+    unless they bear a result's name. No rows give no rows; otherwise a weight for a source without any is a
+    ValueError.
     """
     scheduled, _ = _schedule(docs, weights, block_rows, slots, seed)
     names = ("weight", "epoch", "block", "release", "deadline", "slot", "in_mix")

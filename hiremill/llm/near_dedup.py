@@ -27,6 +27,7 @@ def near_duplicate_groups(
     Documents are linked if their sets' Jaccard similarity is `percent` or more. `component_id` is the lowest
     doc_id that links lead to, and that document is `kept`. A null or blank text is linked with nothing.
     Rows are grouped by their text alone, so ids may repeat; a null id names a group only if it has no other.
+    Texts of any length are read whole, other columns are ignored whatever their names, and no rows give no rows.
     """
     return _groups(keyed(docs), percent, minhash).drop("text_hash")
 

@@ -9,7 +9,7 @@ from hiremill.llm.line_dedup import drop_repeated_lines
 from hiremill.llm.mixing import schedule_sources, tempered_weights
 from hiremill.llm.near_dedup import near_duplicate_groups
 from hiremill.llm.quality import fit_quality_model, score_quality
-from hiremill.llm.sharding import write_shards
+from hiremill.llm.sharding import save_shards, shuffle_into_shards
 from hiremill.llm.url_filter import judge_urls
 from hiremill.sources.tables import load, small_table
 from hiremill.sources.workspace import new_folder
@@ -90,7 +90,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shuffled shards of equal row counts, and list what the files hold."""
-    shards = write_shards(load(spark, data_dir, "documents"), new_folder(spark, "shards"))
+    shards = save_shards(shuffle_into_shards(load(spark, data_dir, "documents")), new_folder(spark, "shards"))
     text = F.coalesce("text", F.lit(""))
     return shards.select(
         "doc_id",

@@ -69,6 +69,9 @@ def shuffle_into_shards(
     on partitioning or retries. Null ids and texts are shuffled like any others. Rows with the same doc_id
     and text meet in one bucket and each get a slot of their own. `docs` is read twice, first only to
     count, and must give the same rows both times.
+
+    Texts of any length stay whole, and no rows give no rows. Other columns pass through unless they bear one
+    of the two names.
     """
     rows = packed(docs, hash=F.xxhash64(F.lit(seed), "doc_id", "text"))
     tasks = task_count(docs.sparkSession)
@@ -95,16 +98,13 @@ def shuffle_into_shards(
     return unpacked(scattered.mapInArrow(shuffle_buckets, schema), shard=F.col("shard"), slot=F.col("slot"))
 
 
-def write_shards(
-    docs: DataFrame, path: str, shards: int = SHARDS, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
-) -> DataFrame:
-    """Write `shuffle_into_shards` to the new folder `path` and return the written rows.
+def save_shards(shuffled: DataFrame, path: str) -> DataFrame:
+    """Write the result of `shuffle_into_shards` to the new folder `path` and return the written rows.
 
     Each shard is a folder `shard=N`. Its files, taken in the order of their names, hold its slots in order.
     """
-    shuffled = shuffle_into_shards(docs, shards, seed, bucket_bytes)
     shuffled.sortWithinPartitions("shard", "slot").write.options(**PARQUET_OPTIONS).partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.schema(shuffled.schema).parquet(filesystem.literal(path))
+    return shuffled.sparkSession.read.schema(shuffled.schema).parquet(filesystem.literal(path))
 
 
 def _buckets(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.Table]:

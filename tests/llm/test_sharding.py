@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from hiremill.llm import queries
-from hiremill.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
+from hiremill.llm.sharding import fisher_yates, save_shards, shuffle_into_shards
 from hiremill.session import SHUFFLE_PARTITIONS
 from tests.llm.corpus import assert_clashing_columns_intact, documents, odd_rows, plan_of, with_clashing_columns
 from tests.support import assert_same_rows, failing_once, records, settings, values_of
@@ -54,7 +54,8 @@ def test_tiny_buckets_and_masses_of_one_row_lose_nothing(spark):
 
 def test_files_hold_the_odd_rows_unchanged_in_slot_order(spark, tmp_path):
     rows = odd_rows() + [(no, f"text {no}", "web") for no in range(100)]
-    written = write_shards(with_clashing_columns(documents(spark, rows)), str(tmp_path / "shards"), shards=3)
+    shuffled = shuffle_into_shards(with_clashing_columns(documents(spark, rows)), shards=3)
+    written = save_shards(shuffled, str(tmp_path / "shards"))
     assert_same_rows(written.select("doc_id", "text", "source"), rows)
     assert_clashing_columns_intact(written)
     for shard in range(3):
@@ -64,7 +65,7 @@ def test_files_hold_the_odd_rows_unchanged_in_slot_order(spark, tmp_path):
 
 def test_fewer_rows_than_shards(spark, tmp_path):
     assert_equal_gapless_shards(values_of(shuffle_into_shards(documents(spark, odd_rows())), "shard", "slot"), 16)
-    assert write_shards(documents(spark, []), str(tmp_path / "none")).collect() == []
+    assert save_shards(shuffle_into_shards(documents(spark, [])), str(tmp_path / "none")).collect() == []
 
 
 def test_sample_corpus_survives_the_round_trip(spark, sample_dir):
