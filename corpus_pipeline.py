@@ -1,5 +1,7 @@
 """From raw documents to shuffled training shards.
 
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of input tables, and works on all that
 the stage before it kept. All but the last return the columns that they were given.
 
@@ -7,6 +9,10 @@ Every stage reads texts of any length whole, gives no rows for no rows, and carr
 whatever their names and nulls.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hiremill.llm.decontamination import drop_contaminated
@@ -14,10 +20,13 @@ from hiremill.llm.mixing import mix_sources, tempered_weights
 from hiremill.llm.near_dedup import drop_near_duplicates
 from hiremill.llm.quality import drop_low_quality, fit_quality_model
 from hiremill.llm.queries import training_labels
-from hiremill.llm.sharding import shuffle_into_shards
+from hiremill.llm.sharding import save_shards, shuffle_into_shards
+from hiremill.session import session_builder
 from hiremill.sources.tables import load
 from hiremill.sources.workspace import materialise
 
+log = logging.getLogger("hiremill.llm.pipeline")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents and drop those that the model rejects, null and blank ones too."""
@@ -59,9 +68,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple]) -> DataFrame:
     docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for name, stage in stages:
         docs = materialise(stage(spark, docs, sf_dir))
+        log.info("%d documents after %s", docs.count(), name)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline, with the last stage writing straight to one folder per shard."""
+    parser = argparse.ArgumentParser(description="From raw documents to shuffled training shards.")
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="new folder for the shards")
+    args = parser.parse_args(argv)
+    logging.basicConfig()
+    log.setLevel(logging.INFO)
+    spark = spark or session_builder("corpus pipeline").getOrCreate()
+    save_shards(shard(spark, _apply(spark, args.data_dir, STAGES[:-1]), args.data_dir), args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
