@@ -56,3 +56,11 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path):
     small_table(spark, [], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "text", "source", "shard", "slot"] and result.collect() == []
+
+
+def test_the_command_writes_one_folder_per_shard(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    documents(spark, [(no, f"text {no}") for no in range(32)]).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "shards")], spark)
+    assert len(list(tmp_path.glob("shards/shard=*"))) == 16
+    assert values_of(spark.read.parquet(str(tmp_path / "shards")), "doc_id") == list(range(32))
