@@ -36,9 +36,11 @@ def csv_column_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_csv_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the month datasets straight from the daily files."""
-    lake = Lake.scratch(spark)
-    monthly.consolidate_files(lake, load(spark, data_dir, "csv_files"))
-    return lake.months.read().select(
+    lake, files = Lake.scratch(spark), load(spark, data_dir, "csv_files")
+    monthly.consolidate_files(lake, files)
+    # Without a readable file nothing is written, and the scan's own empty result gives the columns.
+    months = lake.months.read() if lake.months.latest() else monthly.with_month(scan_csv(daily_only(files)).postings())
+    return months.select(
         "month", F.col("origin").alias("path"), F.col("row_id").alias("record_no"), *AD_KEY, *VACANCY_KEY
     )
 
