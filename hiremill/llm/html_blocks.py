@@ -51,9 +51,6 @@ class Block(NamedTuple):
     role: int
 
 
-BLOCK_SCHEMA = "struct<markup: string, text: string, path: string, role: byte>"
-
-
 class _Element(NamedTuple):
     """An open element, with what it inherits. `furniture` is the number of the nearest element marked as such."""
 

@@ -9,8 +9,10 @@ only what nearly the whole host repeats is removed. And comments, rotating adver
 page repeat nowhere, so blocks that the markup calls by such names go too.
 """
 
+import json
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Sequence
 from os.path import commonprefix
@@ -20,11 +22,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from hiremill.llm.columns import packed, unpacked
-from hiremill.llm.html_blocks import BLOCK_SCHEMA, FURNITURE, HEADLINE, LINK, TEXT, Block, blocks_of
+from hiremill.llm.html_blocks import FURNITURE, HEADLINE, LINK, TEXT, Block, blocks_of
 from hiremill.llm.suffix_array import streams_sharing
 from hiremill.llm.url_filter import host_of
 from hiremill.llm.words import bounds_of
@@ -60,15 +61,14 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, group_page
     tokens, repeated rows among them, count as one page. Pages of any length, and broken ones, are read whole.
     Other columns pass through unless they bear a result's name. No rows give no rows.
     """
-    block_lists = DataType.fromDDL(f"array<{BLOCK_SCHEMA}>")
-    arrow_type = to_arrow_type(block_lists)
 
-    @F.arrow_udf(block_lists)
+    @F.arrow_udf("binary")
     def page_blocks(html: pa.Array) -> pa.Array:
-        return pa.array([blocks_of(page.as_py()) for page in html], arrow_type)
+        return pa.array([_deflated(blocks_of(page.as_py())) for page in html], pa.binary())
 
     def extract(group: pa.Table) -> pa.Table:
-        texts, repeated, marked = zip(*main_texts(_pages_of(group["blocks"]), min_tokens), strict=True)
+        blocks = [_inflated(page) for page in group["blocks"].to_pylist()]
+        texts, repeated, marked = zip(*main_texts(blocks, min_tokens), strict=True)
         return pa.table({"row": group["row"], "text": texts, "repeated_chars": repeated, "marked_chars": marked})
 
     host = host_of(F.col("url"))
@@ -105,10 +105,13 @@ def main_texts(pages: Sequence[tuple[Block, ...]], min_tokens: int = MIN_TOKENS)
     return [results[page] for page in pages]
 
 
-def _pages_of(blocks: pa.ChunkedArray) -> list[tuple[Block, ...]]:
-    fields = (field.to_pylist() for field in pc.list_flatten(blocks).flatten())
-    every_block = map(Block, *fields)
-    return [tuple(next(every_block) for _ in range(size)) for size in pc.list_value_length(blocks).to_pylist()]
+def _deflated(blocks: Sequence[Block]) -> bytes:
+    """A page's blocks for the shuffle, whose own codec does little for prose."""
+    return zlib.compress(json.dumps(blocks, ensure_ascii=False).encode(), level=1)
+
+
+def _inflated(page: bytes) -> tuple[Block, ...]:
+    return tuple(map(Block._make, json.loads(zlib.decompress(page))))
 
 
 def _main_container(blocks: Sequence[Block], repeated: Sequence[bool], prose: Sequence[int]) -> str:
