@@ -1,22 +1,18 @@
-"""Interleaving sources to target weights by proportionate-fair scheduling (Baruah et al., 1996).
+"""Interleaving sources to target weights, so that no prefix of the mix is a whole block off for any source.
 
-Block j (from 0) of a source of weight w is released at slot floor(j / w) and is due before slot
-ceil((j + 1) / w). Filling each slot with the released block that is due first keeps every source less than
-one block away from its share of every prefix of the mix.
-
-With whole-number weights that order repeats after as many slots as the weights add up to. One such
-period is worked out from the weights alone, and each row finds its own slot from it by arithmetic.
+Each source's rows are numbered in a seeded random order and cut into blocks. A block's release and deadline
+follow from its number and its source's weight, and its slot from the earliest-deadline-first order in `pfair`.
 """
 
-import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremill.llm.columns import packed, tie_breaker, unpacked
+from hiremill.llm.pfair import Timetable
 from hiremill.operators.joins import Measured, join_on, measured
 from hiremill.session import task_count
 from hiremill.sources.tables import small_table
@@ -25,59 +21,40 @@ Weights = Mapping[str | None, float]
 
 TEMPERATURE = 2.0
 
-# Bounds the table of one period, which is broadcast, and with it the number of sources in a recipe.
-MAX_PERIOD = 1 << 18
+# Bounds a recipe, which is broadcast.
+MAX_SOURCES = 1 << 17
 
-_TEMPERED_PERIOD = 1 << 14
+# Weights are kept to one part in this many, or to one row of the corpus if that is finer.
+WEIGHT_PARTS = 1 << 18
 
 
 def tempered_weights(docs: DataFrame, temperature: float = TEMPERATURE) -> dict[str | None, int]:
-    """Weights that keep large sources from dominating, and ask no source for more than it has.
+    """Weights that keep large sources from dominating: the number of rows wanted of each, at least one.
 
-    A source of up to the mean size is used whole. One of r times that size counts r ** (1 / temperature)
-    times the mean, so a temperature of 1 keeps the natural shares. Weights are rounded down to about one
-    part in 16,000, or in 16 per source if that is finer; a source with less gets the weight 0.
+    A source of up to the mean size is used whole, however rare. One of r times that size counts
+    r ** (1 / temperature) times the mean, so a temperature of 1 keeps the natural shares.
     """
-    counts = docs.groupBy(F.col("source").cast("string")).count().head(MAX_PERIOD // 16 + 1)
-    if len(counts) > MAX_PERIOD // 16:
-        raise ValueError(f"Over {MAX_PERIOD // 16} sources: group them into fewer before mixing")
+    counts = docs.groupBy(F.col("source").cast("string")).count().head(MAX_SOURCES + 1)
+    if len(counts) > MAX_SOURCES:
+        raise ValueError(f"Over {MAX_SOURCES} sources: group them into fewer before mixing")
     mean = sum(count for _, count in counts) / max(len(counts), 1)
-    wanted = {source: min(count, math.ceil(mean * (count / mean) ** (1 / temperature))) for source, count in counts}
-    periods = math.ceil(sum(wanted.values()) / max(_TEMPERED_PERIOD, 16 * len(counts)))
-    return {source: count // periods for source, count in wanted.items()}
+    return {source: min(count, math.ceil(mean * (count / mean) ** (1 / temperature))) for source, count in counts}
 
 
-def whole_number_weights(weights: Weights) -> dict[str | None, int]:
+def whole_number_weights(weights: Weights, parts: int = WEIGHT_PARTS) -> dict[str | None, int]:
     """The positive weights as the smallest whole numbers in the same proportions, by source name.
 
-    Proportions that would need a period beyond `MAX_PERIOD` are rounded to fit it.
+    Proportions whose numbers would add up to more than `parts` are rounded to fit, though never to 0.
     """
-    if any(weight < 0 for weight in weights.values()) or len(weights) > MAX_PERIOD // 2:
-        raise ValueError(f"Give at most {MAX_PERIOD // 2} weights, none of them negative")
+    if any(weight < 0 for weight in weights.values()) or len(weights) > MAX_SOURCES:
+        raise ValueError(f"Give at most {MAX_SOURCES} weights, none of them negative")
     names = sorted((name for name in weights if weights[name]), key=lambda name: (name is None, name))
     exact = [Fraction(weights[name]).limit_denominator(10**9) for name in names]
     whole = sum(exact)
-    period = min(math.lcm(*((weight / whole).denominator for weight in exact)), MAX_PERIOD - len(names))
+    period = min(math.lcm(*((weight / whole).denominator for weight in exact)), parts - len(names))
     return {name: max(1, round(weight / whole * period)) for name, weight in zip(names, exact, strict=True)}
 
 
-def earliest_deadline_order(quotas: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
-    """For each slot of one period: (source number, block, release, deadline). Ties go to the earlier source."""
-    period = sum(quotas)
-
-    def window(source: int, block: int) -> tuple[int, int, int, int]:
-        return block * period // quotas[source], -(-(block + 1) * period // quotas[source]), source, block
-
-    waiting, released = sorted(window(source, 0) for source in range(len(quotas))), []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            release, deadline, source, block = heapq.heappop(waiting)
-            heapq.heappush(released, (deadline, source, block, release))
-        deadline, source, block, release = heapq.heappop(released)
-        yield source, block, release, deadline
-        heapq.heappush(waiting, window(source, block + 1))
-
-
 def schedule_sources(
     docs: DataFrame, weights: Weights, block_rows: int = 1, slots: int | None = None, seed: int = 0
 ) -> DataFrame:
@@ -93,7 +70,7 @@ def schedule_sources(
     unless they bear a result's name. No rows give no rows; otherwise a weight for a source without any is a
     ValueError.
     """
-    scheduled, _ = _schedule(docs, weights, block_rows, slots, seed)
+    scheduled = _schedule(docs, weights, block_rows, slots, seed)
     names = ("weight", "epoch", "block", "release", "deadline", "slot", "in_mix")
     return unpacked(scheduled, **{name: F.col(name) for name in names})
 
@@ -102,10 +79,8 @@ def mix_sources(
     docs: DataFrame, weights: Weights, block_rows: int = 1, slots: int | None = None, seed: int = 0
 ) -> DataFrame:
     """The rows that `schedule_sources` puts in the mix, unchanged, in the order of their slots."""
-    scheduled, length = _schedule(docs, weights, block_rows, slots, seed)
-    tasks = task_count(docs.sparkSession)
-    task = _quotient(F.col("slot") * tasks, F.lit(max(length, 1))).cast("int")
-    return unpacked(scheduled.where("in_mix").repartitionById(tasks, task).sortWithinPartitions("slot", "place"))
+    scheduled = _schedule(docs, weights, block_rows, slots, seed, with_surplus=False)
+    return unpacked(scheduled.sortWithinPartitions("slot", "place"))
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:
@@ -130,43 +105,60 @@ def _places(docs: DataFrame, seed: int) -> tuple[DataFrame, Measured]:
     return placed.select("row", "source", (F.col("before") + in_cell - 1).alias("place")), cells
 
 
-def _schedule(
-    docs: DataFrame, weights: Weights, block_rows: int, slots: int | None, seed: int
-) -> tuple[DataFrame, int]:
-    """The packed, scheduled rows and the number of slots in the mix."""
-    spark = docs.sparkSession
-    quota_of = whole_number_weights(weights)
-    names, quotas, period = list(quota_of), list(quota_of.values()), max(1, sum(quota_of.values()))
-    order = [(*entry, slot) for slot, entry in enumerate(earliest_deadline_order(quotas))]
-    turns: list[list[int]] = [[] for _ in names]
-    for number, *_, slot in order:
-        turns[number].append(slot)
-
-    rows, cells = _places(docs, seed)
-    listed = F.broadcast(small_table(spark, [(name,) for name in names], "source string"))
+def _sizes(cells: Measured, weights: Weights) -> dict[str | None, int]:
+    """The number of rows of each source that has a weight."""
+    names = list(whole_number_weights(weights))
+    listed = F.broadcast(small_table(cells.rows.sparkSession, [(name,) for name in names], "source string"))
     sizes = dict(join_on(cells.rows, listed, ["source"], "left_semi").groupBy("source").sum("size").collect())
-    blocks = [-(-sizes.get(name, 0) // block_rows) for name in names]
-    if slots is None:
-        ends = (count // len(own) * period + own[count % len(own)] for count, own in zip(blocks, turns, strict=True))
-        slots = min(ends, default=0)
     if sizes and (missing := [name for name in names if name not in sizes]):
         raise ValueError(f"Sources with a weight but no rows: {missing}")
-    needed = [slots // period * len(own) + sum(slot < slots % period for slot in own) for own in turns]
+    return sizes
 
-    recipe = list(zip(names, range(len(names)), quotas, blocks, needed, strict=True))
-    recipe = small_table(spark, recipe, "source string, number int, quota long, blocks long, needed long")
-    one_period = small_table(spark, order, "number int, turn long, release long, deadline long, slot long")
+
+def _in_blocks(rows: DataFrame, block_rows: int, period: int) -> DataFrame:
+    """Rows with their source's recipe, once per `epoch`, with their `block` and its `release` and `deadline`."""
     own_block = _quotient(F.col("place"), F.lit(block_rows))
     last_epoch = F.greatest(_quotient(F.col("needed") - 1 - own_block, F.col("blocks")), F.lit(0))
-    start = _quotient(F.col("block"), F.col("quota")) * period
-    scheduled = (
-        join_on(rows, F.broadcast(recipe), ["source"])
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+    # Billions of blocks times billions of slots do not fit a long.
+    scaled, quota = F.col("block").cast("decimal(19)") * period, F.col("quota")
+    return (
+        rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
         .withColumn("block", own_block + F.col("epoch") * F.coalesce("blocks", F.lit(0)))
-        .withColumn("turn", F.col("block") % F.col("quota"))
-        .join(F.broadcast(one_period), ["number", "turn"], "left")
-        .withColumns({name: start + F.col(name) for name in ("release", "deadline", "slot")})
-        .withColumn("weight", F.coalesce(F.col("quota") / period, F.lit(0.0)))
+        .withColumn("release", _quotient(scaled, quota))
+        .withColumn("deadline", _quotient(scaled + period + quota - 1, quota))
+        .withColumn("weight", F.coalesce(quota / period, F.lit(0.0)))
+    )
+
+
+def _schedule(
+    docs: DataFrame, weights: Weights, block_rows: int, slots: int | None, seed: int, with_surplus: bool = True
+) -> DataFrame:
+    """The packed, scheduled rows. Partitions hold ascending ranges of the mix, and share the rows beyond it."""
+    spark, tasks = docs.sparkSession, task_count(docs.sparkSession)
+    rows, cells = _places(docs, seed)
+    sizes = _sizes(cells, weights)
+    quota_of = whole_number_weights(weights, max(WEIGHT_PARTS, sum(sizes.values()) + len(sizes)))
+    blocks = [-(-sizes.get(name, 0) // block_rows) for name in quota_of]
+    # A recipe without sources runs as one source without rows.
+    timetable = Timetable.build(spark, list(quota_of.values()) or [1])
+    slots = timetable.first_gap(blocks or [0]) if slots is None else slots
+    period, needed = timetable.pfair.period, timetable.blocks_before(slots)
+
+    recipe = [(name, no, quota, blocks[no], needed[no]) for no, (name, quota) in enumerate(quota_of.items())]
+    recipe = small_table(spark, recipe, "source string, number int, quota long, blocks long, needed long")
+    rows = _in_blocks(join_on(rows, F.broadcast(recipe), ["source"]), block_rows, period)
+    if not with_surplus:
+        rows = rows.where("block < needed")
+
+    block, quota = F.col("block"), F.col("quota")
+    opening, slot = timetable.columns(spark, F.coalesce("number", F.lit(0)), F.coalesce(block % quota, F.lit(0)))
+    start = _quotient(block, quota) * period
+    share = _quotient((start + opening).cast("decimal(19)") * tasks, F.lit(max(slots, 1)))
+    task = F.pmod(F.coalesce(share, "place"), F.lit(tasks)).cast("int")
+    return (
+        rows.withColumn("task", task)
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions("release")
+        .withColumn("slot", start + slot)
         .withColumn("in_mix", F.coalesce(F.col("slot") < slots, F.lit(False)))
     )
-    return scheduled, slots

@@ -1,13 +1,16 @@
+import math
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from hiremill.llm import mixing, queries
+from hiremill.llm.pfair import Pfair, Timetable
 from hiremill.session import SHUFFLE_PARTITIONS
-from tests.llm.corpus import assert_clashing_columns_intact, documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_intact, documents, odd_rows, plan_of, with_clashing_columns
 from tests.support import assert_same_rows, settings, values_of
 
 
@@ -25,14 +28,30 @@ def assert_fair(sources, weights):
 
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=7))
 def test_every_block_runs_between_release_and_deadline_and_no_source_lags_a_block(quotas):
-    order = list(mixing.earliest_deadline_order(quotas))
-    assert all(release <= slot < deadline for slot, (*_, release, deadline) in enumerate(order))
-    assert_fair([source for source, *_ in order], dict(enumerate(quotas)))
+    order, blocks = list(Pfair(quotas).fill(0, sum(quotas))), Counter()
+    for slot, source in enumerate(order):
+        gap = Fraction(sum(quotas), quotas[source])
+        assert math.floor(blocks[source] * gap) <= slot < math.ceil((blocks[source] + 1) * gap)
+        blocks[source] += 1
+    assert_fair(order, dict(enumerate(quotas)))
+
+
+@given(st.lists(st.integers(1, 3) | st.integers(1, 90), min_size=1, max_size=12), st.data())
+def test_stretches_filled_apart_give_the_order_of_one_pass(quotas, data):
+    pfair = Pfair(quotas)
+    bounds = sorted(data.draw(st.sets(st.integers(0, pfair.period))) | {0, pfair.period})
+    timetable = Timetable.chain(pfair, bounds, [pfair.outline(*ends) for ends in pairwise(bounds)])
+    order = list(pfair.fill(0, 3 * pfair.period))
+    assert [source for no in range(len(bounds) - 1) for source in timetable.sources_in(no)] * 3 == order
+    slot = data.draw(st.integers(0, len(order)))
+    used = [order[:slot].count(source) for source in range(len(quotas))]
+    assert timetable.blocks_before(slot) == used
+    assert timetable.first_gap(used) == slot
 
 
 def test_weights_become_the_smallest_whole_numbers_that_fit_a_period():
     assert mixing.whole_number_weights({"b": 0.3, None: 0.2, "a": 0.5, "c": 0}) == {"a": 5, "b": 3, None: 2}
-    assert sum(mixing.whole_number_weights({"a": 2**0.5, "b": 1, "c": 1e-8}).values()) <= mixing.MAX_PERIOD
+    assert sum(mixing.whole_number_weights({"a": 2**0.5, "b": 1, "c": 1e-8}).values()) <= mixing.WEIGHT_PARTS
     with pytest.raises(ValueError, match="negative"):
         mixing.whole_number_weights({"a": -1})
 
@@ -69,6 +88,17 @@ def test_tempering_damps_only_the_large_sources(spark):
     assert Counter(values_of(mixing.mix_sources(docs, weights), "source")) == weights | {"hot": 202}
 
 
+def test_a_source_of_one_row_has_its_place_in_a_large_mix(spark):
+    source = "CASE WHEN id = 0 THEN 'lone' WHEN id < 38 THEN 'rare' WHEN id % 3 = 0 THEN 'books' ELSE 'hot' END"
+    docs = spark.range(300_001).selectExpr("id AS doc_id", "'text' AS text", f"{source} AS source")
+    weights = mixing.tempered_weights(docs, temperature=1)
+    assert (weights["lone"], weights["rare"]) == (1, 37)
+    mixed, names = mixing.mix_sources(docs, weights), sorted(weights)
+    assert plan_of(mixed).count("- Exchange") == 2
+    one_pass = Pfair([weights[name] for name in names]).fill(0, 300_001)
+    assert mixed.toArrow()["source"].to_pylist() == [names[number] for number in one_pass]
+
+
 def test_odd_rows_and_empty_inputs(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     mixed = mixing.mix_sources(docs, mixing.tempered_weights(docs, temperature=1))
@@ -77,6 +107,7 @@ def test_odd_rows_and_empty_inputs(spark):
     nothing = documents(spark, [])
     assert mixing.mix_sources(nothing, mixing.tempered_weights(nothing)).collect() == []
     assert mixing.mix_sources(nothing, {"web": 1}, slots=5).collect() == []
+    assert_same_rows(mixing.schedule_sources(docs, {}).select("slot", "in_mix"), [(None, False)] * len(odd_rows()))
     with pytest.raises(ValueError, match="misspelt"):
         mixing.mix_sources(docs, {"web": 1, "misspelt": 1})
 
