@@ -79,8 +79,8 @@ def mix_sources(
     docs: DataFrame, weights: Weights, block_rows: int = 1, slots: int | None = None, seed: int = 0
 ) -> DataFrame:
     """The rows that `schedule_sources` puts in the mix, unchanged, in the order of their slots."""
-    scheduled = _schedule(docs, weights, block_rows, slots, seed, with_surplus=False)
-    return unpacked(scheduled.sortWithinPartitions("slot", "place"))
+    scheduled = _schedule(docs, weights, block_rows, slots, seed)
+    return unpacked(scheduled.where("in_mix").sortWithinPartitions("slot", "place"))
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:
@@ -96,11 +96,12 @@ def _places(docs: DataFrame, seed: int) -> tuple[DataFrame, Measured]:
     cell_bits = task_count(docs.sparkSession).bit_length() + 1
     order = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.lit(seed), "doc_id", "text"), 1)
     rows = packed(docs, source=F.col("source").cast("string"), order=order)
-    rows = rows.withColumn("cell", F.shiftright("order", 63 - cell_bits))
+    # Ties are hashed in the scan, so that columns which the caller doesn't select are never shuffled.
+    rows = rows.withColumns({"cell": F.shiftright("order", 63 - cell_bits), "tie": tie_breaker(rows)})
     sizes = rows.groupBy("source", "cell").agg(F.count("*").alias("size"))
     through_cell = F.sum("size").over(Window.partitionBy("source").orderBy("cell"))
     cells = measured(sizes.withColumn("before", through_cell - F.col("size")))
-    in_cell = F.row_number().over(Window.partitionBy("source", "cell").orderBy("order", tie_breaker(rows)))
+    in_cell = F.row_number().over(Window.partitionBy("source", "cell").orderBy("order", "tie"))
     placed = cells.look_up(rows, ["source", "cell"], ["order"])
     return placed.select("row", "source", (F.col("before") + in_cell - 1).alias("place")), cells
 
@@ -115,24 +116,25 @@ def _sizes(cells: Measured, weights: Weights) -> dict[str | None, int]:
     return sizes
 
 
-def _in_blocks(rows: DataFrame, block_rows: int, period: int) -> DataFrame:
-    """Rows with their source's recipe, once per `epoch`, with their `block` and its `release` and `deadline`."""
+def _in_blocks(rows: DataFrame, block_rows: int, period: int, repeats: bool) -> DataFrame:
+    """Rows with their source's recipe, once per `epoch`, with all of their results but the slot."""
     own_block = _quotient(F.col("place"), F.lit(block_rows))
     last_epoch = F.greatest(_quotient(F.col("needed") - 1 - own_block, F.col("blocks")), F.lit(0))
+    # Spark prunes no packed column below an explode, so there is one only if a source starts again.
+    epoch = F.explode(F.sequence(F.lit(0), last_epoch)) if repeats else F.lit(0).cast("long")
     # Billions of blocks times billions of slots do not fit a long.
     scaled, quota = F.col("block").cast("decimal(19)") * period, F.col("quota")
     return (
-        rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+        rows.withColumn("epoch", epoch)
         .withColumn("block", own_block + F.col("epoch") * F.coalesce("blocks", F.lit(0)))
         .withColumn("release", _quotient(scaled, quota))
         .withColumn("deadline", _quotient(scaled + period + quota - 1, quota))
         .withColumn("weight", F.coalesce(quota / period, F.lit(0.0)))
+        .withColumn("in_mix", F.coalesce(F.col("block") < F.col("needed"), F.lit(False)))
     )
 
 
-def _schedule(
-    docs: DataFrame, weights: Weights, block_rows: int, slots: int | None, seed: int, with_surplus: bool = True
-) -> DataFrame:
+def _schedule(docs: DataFrame, weights: Weights, block_rows: int, slots: int | None, seed: int) -> DataFrame:
     """The packed, scheduled rows. Partitions hold ascending ranges of the mix, and share the rows beyond it."""
     spark, tasks = docs.sparkSession, task_count(docs.sparkSession)
     rows, cells = _places(docs, seed)
@@ -146,19 +148,13 @@ def _schedule(
 
     recipe = [(name, no, quota, blocks[no], needed[no]) for no, (name, quota) in enumerate(quota_of.items())]
     recipe = small_table(spark, recipe, "source string, number int, quota long, blocks long, needed long")
-    rows = _in_blocks(join_on(rows, F.broadcast(recipe), ["source"]), block_rows, period)
-    if not with_surplus:
-        rows = rows.where("block < needed")
+    repeats = any(needed[no] > count for no, count in enumerate(blocks))
+    rows = _in_blocks(join_on(rows, F.broadcast(recipe), ["source"]), block_rows, period, repeats)
 
     block, quota = F.col("block"), F.col("quota")
     opening, slot = timetable.columns(spark, F.coalesce("number", F.lit(0)), F.coalesce(block % quota, F.lit(0)))
     start = _quotient(block, quota) * period
     share = _quotient((start + opening).cast("decimal(19)") * tasks, F.lit(max(slots, 1)))
     task = F.pmod(F.coalesce(share, "place"), F.lit(tasks)).cast("int")
-    return (
-        rows.withColumn("task", task)
-        .repartitionById(tasks, "task")
-        .sortWithinPartitions("release")
-        .withColumn("slot", start + slot)
-        .withColumn("in_mix", F.coalesce(F.col("slot") < slots, F.lit(False)))
-    )
+    dealt = rows.withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.sortWithinPartitions("release").withColumn("slot", start + slot)

@@ -178,8 +178,7 @@ class Timetable:
                     found[rows] = slots[offsets[sources[rows]] + turns[rows]]
                 yield pa.array(found)
 
-        # The mark only keeps Spark from moving a filter on the slot ahead of the caller's shuffle.
-        return opening_slot(source, turn), own_slot.asNondeterministic()(source, turn)
+        return opening_slot(source, turn), own_slot(source, turn)
 
     def _stretches(self, sources: np.ndarray, turns: np.ndarray) -> np.ndarray:
         found = np.empty(len(turns), np.int64)
