@@ -19,17 +19,16 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hiremill.llm.columns import packed, unpacked
+from hiremill.llm.host_repeats import PREFIX_LISTS, HostTotals, PageStreams, merged_totals
 from hiremill.llm.html_blocks import FURNITURE, HEADLINE, LINK, TEXT, Block, blocks_of
-from hiremill.llm.suffix_array import streams_sharing
 from hiremill.llm.url_filter import host_of
-from hiremill.llm.words import bounds_of
 from hiremill.operators.joins import measured
+from hiremill.sources.workspace import materialise
 
 MIN_TOKENS = 8
 GROUP_PAGES = 256
@@ -53,56 +52,80 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, group_page
     `repeated_chars` counts the text removed as covered by repeats of `min_tokens` or more, and
     `marked_chars` the unique text removed for its markup or for lying outside the article.
 
-    A host with more than `group_pages` pages is dealt at random into groups of about that size, each with
-    its own suffix array, so no host is too large. Every page is in a group, and every group sees the host's
-    boilerplate; text that only a few pages of a large host share may count as unique.
+    A host with more than `group_pages` pages is dealt at random into groups of about that size, so no host is
+    too large. Repeats are still counted over all of its pages, and the result does not depend on the groups.
 
     A null or empty page has an empty text. Pages without a host count as one host, and pages with the same
-    tokens, repeated rows among them, count as one page. Pages of any length, and broken ones, are read whole.
+    html, repeated rows among them, count as one page. Pages of any length, and broken ones, are read whole.
     Other columns pass through unless they bear a result's name. No rows give no rows.
     """
 
+    def list_prefixes(group: pa.Table) -> pa.Table:
+        host, number, groups = (group[name][0].as_py() for name in ("host", "group", "groups"))
+        distinct = _distinct_pages(group) if groups > 1 else {}
+        counted = np.isin(list(distinct), group["digest"].filter(group["counted"]).to_numpy())
+        return PageStreams(list(distinct.values()), min_tokens).prefix_lists(counted, host, number, groups)
+
+    def extract(group: pa.Table, shared: pa.Table) -> pa.Table:
+        distinct = _distinct_pages(group)
+        totals = HostTotals.of(group["distinct_pages"][0].as_py() or len(distinct), shared)
+        found = dict(zip(distinct, main_texts(list(distinct.values()), min_tokens, totals), strict=True))
+        texts, repeated, marked = zip(*map(found.get, group["digest"].to_pylist()), strict=True)
+        return pa.table({"row": group["row"], "text": texts, "repeated_chars": repeated, "marked_chars": marked})
+
+    # Both passes take the same columns of the same shuffle, so Spark parses and moves the pages once.
+    groups = _dealt(pages, group_pages).repartition("host", "group").groupBy("host", "group")
+    shared = merged_totals(groups.applyInArrow(list_prefixes, PREFIX_LISTS)).groupBy("host", "group")
+    results = StructType.fromDDL("text string, repeated_chars long, marked_chars long")
+    row = packed(pages.drop("html")).schema["row"]
+    extracted = groups.cogroup(shared).applyInArrow(extract, StructType([row, *results]))
+    return unpacked(extracted, **{name: F.col(name) for name in results.names})
+
+
+def main_texts(
+    pages: Sequence[Sequence[Block]], min_tokens: int = MIN_TOKENS, totals: HostTotals | None = None
+) -> list[tuple[str, int, int]]:
+    """For each distinct page: its main text, and the characters removed as repeated and as marked.
+
+    Without the `totals` of their host, the pages are all that it has.
+    """
+    streams, totals = PageStreams(pages, min_tokens), totals or HostTotals(len(pages))
+    sharing = streams.sharing(totals)
+    nearly_all = max(_TEMPLATE_PAGES, math.ceil(_TEMPLATE_SHARE * totals.distinct_pages))
+    repeated, template = (streams.covered(sharing >= least, _COVERED_SHARE) for least in (2, nearly_all))
+    return [
+        _main_text(page, repeated[first : first + len(page)], template[first : first + len(page)])
+        for page, first in zip(pages, streams.first_blocks[:-1], strict=True)
+    ]
+
+
+def _dealt(pages: DataFrame, group_pages: int) -> DataFrame:
+    """Packed pages as `blocks`, each in one `group` of its host's `groups`. Of equal pages, one is `counted`."""
+
     @F.arrow_udf("binary")
     def page_blocks(html: pa.Array) -> pa.Array:
         return pa.array([_deflated(blocks_of(page.as_py())) for page in html], pa.binary())
 
-    def extract(group: pa.Table) -> pa.Table:
-        blocks = [_inflated(page) for page in group["blocks"].to_pylist()]
-        texts, repeated, marked = zip(*main_texts(blocks, min_tokens), strict=True)
-        return pa.table({"row": group["row"], "text": texts, "repeated_chars": repeated, "marked_chars": marked})
-
-    host = host_of(F.col("url"))
-    needed = F.greatest(F.count("*") / group_pages, F.sum(F.octet_length("html")) / _GROUP_BYTES)
-    large_hosts = measured(pages.groupBy(host.alias("host")).agg(F.ceil(needed).alias("groups")).where("groups > 1"))
-    rows = packed(pages, host=host, lot=F.xxhash64("page_id", "url"), blocks=page_blocks(F.make_valid_utf8("html")))
+    rows = packed(pages, host=host_of(F.col("url")), digest=F.xxhash64("html"), lot=F.xxhash64("page_id", "url"))
+    size = F.sum(F.octet_length("row.html")).alias("size")
+    distinct = rows.groupBy("host", "digest").agg(F.min("lot").alias("first"), F.count("*").alias("copies"), size)
+    distinct = materialise(distinct)
+    needed = F.ceil(F.greatest(F.sum("copies") / group_pages, F.sum("size") / _GROUP_BYTES))
+    hosts = distinct.groupBy("host").agg(needed.alias("groups"), F.count("*").alias("distinct_pages"))
+    large_hosts = measured(hosts.where("groups > 1"))
+    copied = distinct.where("copies > 1").select("host", "digest", "first")
+    copied = measured(large_hosts.look_up(copied, ["host"], ["digest"], "left_semi"))
+
+    rows = rows.withColumn("blocks", page_blocks(F.make_valid_utf8("row.html")))
     rows = large_hosts.look_up(rows.withColumn("row", F.col("row").dropFields("html")), ["host"], ["lot"])
-    rows = rows.select("row", "blocks", "host", F.pmod("lot", F.coalesce("groups", F.lit(1))).alias("group"))
-    results = StructType.fromDDL("text string, repeated_chars long, marked_chars long")
-    extracted = rows.groupBy("host", "group").applyInArrow(extract, StructType([rows.schema["row"], *results]))
-    return unpacked(extracted, **{name: F.col(name) for name in results.names})
+    rows = copied.look_up(rows, ["host", "digest"], ["lot"]).withColumn("groups", F.coalesce("groups", F.lit(1)))
+    place = {"group": F.pmod("lot", "groups"), "counted": F.coalesce("first", "lot") == F.col("lot")}
+    return rows.withColumns(place).drop("lot", "first")
 
 
-def main_texts(pages: Sequence[tuple[Block, ...]], min_tokens: int = MIN_TOKENS) -> list[tuple[str, int, int]]:
-    """For each page of one host: its main text, and the characters removed as repeated and as marked."""
-    distinct = list(dict.fromkeys(pages))
-    pieces = [piece for page in distinct for block in page for piece in (block.markup, block.text)]
-    tokens = pc.split_pattern(pa.array(pieces, pa.large_string()), " ")
-    offsets = tokens.offsets.to_numpy()
-    word_starts, word_ends = offsets[1::2], offsets[2::2]
-    first_blocks = bounds_of([len(page) for page in distinct])
-    numbered = tokens.flatten().dictionary_encode().indices.to_numpy()
-    sharing = streams_sharing(numbered, np.diff(offsets[2 * first_blocks]), min_tokens)
-
-    def covered(on_pages: int) -> list[bool]:
-        so_far = bounds_of(sharing >= on_pages)
-        return (so_far[word_ends] - so_far[word_starts] >= _COVERED_SHARE * (word_ends - word_starts)).tolist()
-
-    repeated, template = covered(2), covered(max(_TEMPLATE_PAGES, math.ceil(_TEMPLATE_SHARE * len(distinct))))
-    results = {
-        page: _main_text(page, repeated[first : first + len(page)], template[first : first + len(page)])
-        for page, first in zip(distinct, first_blocks[:-1], strict=True)
-    }
-    return [results[page] for page in pages]
+def _distinct_pages(group: pa.Table) -> dict[int, tuple[Block, ...]]:
+    stored = dict(zip(group["digest"].to_pylist(), group["blocks"].to_pylist(), strict=True))
+    return {digest: _inflated(page) for digest, page in stored.items()}
 
 
 def _deflated(blocks: Sequence[Block]) -> bytes:

@@ -22,10 +22,13 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = sorted_ranks
 
 
-def streams_sharing(tokens: np.ndarray, sizes: np.ndarray, min_tokens: int) -> np.ndarray:
+def streams_sharing(
+    tokens: np.ndarray, sizes: np.ndarray, min_tokens: int, known: np.ndarray | None = None
+) -> np.ndarray:
     """For each token, the most streams that hold a substring of `min_tokens` or more that covers it.
 
     `tokens` are the streams end to end, and `sizes` their lengths. A token that no repeat covers gets 1.
+    Where `known` is positive, it replaces the count for the substring that starts there by one over more streams.
     """
     ends = np.cumsum(sizes)
     # A separator of its own after each stream keeps matches from running into the next.
@@ -33,8 +36,11 @@ def streams_sharing(tokens: np.ndarray, sizes: np.ndarray, min_tokens: int) -> n
     order, ranks = suffix_array(joined, min_tokens)
     streams = np.repeat(np.arange(len(sizes)), sizes + 1)[order]
     another_stream = (np.diff(ranks, prepend=-1) != 0) | (np.diff(streams, prepend=-1) != 0)
-    from_here = np.empty(len(joined), np.int32)
+    from_here = np.empty(len(joined), np.int64)
     from_here[order] = np.bincount(ranks[another_stream])[ranks]
+    if known is not None:
+        known = np.insert(known, ends, 0)
+        from_here = np.where(known > 0, known, from_here)
     covering = from_here.copy()
     for step in range(1, min_tokens):
         np.maximum(covering[step:], from_here[:-step], out=covering[step:])

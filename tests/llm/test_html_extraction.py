@@ -12,7 +12,7 @@ from hiremill.llm.html_blocks import blocks_of
 from hiremill.llm.html_extraction import extract_main_text, main_texts
 from hiremill.llm.suffix_array import streams_sharing, suffix_array
 from hiremill.sources.tables import small_table
-from tests.llm.corpus import assert_clashing_columns_intact, prose, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_intact, plan_of, prose, with_clashing_columns
 from tests.support import assert_same_rows, records
 
 # A made-up site whose markup says nothing about what is boilerplate.
@@ -58,6 +58,27 @@ def test_repeats_alone_reveal_unmarked_boilerplate_also_on_a_split_host(spark, g
     assert_same_rows(result.select("page_id", "text", "marked_chars"), expected)
 
 
+@pytest.mark.parametrize("group_pages", [2, 25])
+def test_a_split_host_gives_what_one_suffix_array_over_it_gives(spark, request, group_pages):
+    if group_pages == 25:
+        request.getfixturevalue("tiny_limits")
+    rng = random.Random(5)
+    articles = [[prose(rng, 40), prose(rng, 40)] for _ in range(60)]
+    # Made-up notices: each rare one is on two pages, and the others just reach and just miss the template's share.
+    rare, reaching, missing = [prose(rng, 12) for _ in range(30)], prose(rng, 12), prose(rng, 12)
+    bodies = [[*[reaching] * (no < 48), *lines, *[missing] * (no < 47)] for no, lines in enumerate(articles)]
+    layout = '<div><h1>Title {}</h1><div class="a"><p>{}</div><div class="b">{}</div></div>'
+    distinct = [layout.format(no, "<p>".join(body), rare[no // 2]) for no, body in enumerate(bodies)]
+    whole = main_texts([blocks_of(page) for page in distinct])
+    assert whole[0][0] == "\n".join(["Title 0", *articles[0], missing])
+
+    numbers = [*range(60), *[0] * 30]
+    rows = [(page_id, f"https://hot.example/{page_id}", distinct[no]) for page_id, no in enumerate(numbers)]
+    result = extract_main_text(pages_of(spark, rows), group_pages=group_pages).drop("url")
+    assert sorted(map(tuple, result.collect())) == [(page_id, *whole[no]) for page_id, no in enumerate(numbers)]
+    assert plan_of(result).partition("\n+- == Initial Plan")[0].count("ArrowEvalPython [page_blocks") == 1
+
+
 def test_a_lone_page_loses_what_its_markup_marks():
     page = """<title>Tab</title><style>p{}</style><script>x = "</p>"</script><body class="has-sidebar">
     <form><div class="withSidebar"><header><h1>Site name</h1></header><nav><a href="/">Home</a></nav>
@@ -104,12 +125,14 @@ def test_an_article_that_fills_its_host_stays_whole():
     assert texts_of(*(f"<div>visit {no}</div><article>{text}</article>" for no in range(9))) == [text] * 9
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("group_pages", [1, 256])
+def test_odd_rows(spark, group_pages):
     long = prose(random.Random(3), 60_000)
     twice = (4, "http://a.example", "<p>twice", "twice")
     rows = [(1, None, None, ""), (2, "no url", "", ""), (None, "http://b.example", "bare < text", "bare < text"), twice]
     rows += [twice, (5, "http://c.example", "<div><b>" * 3000 + long, long)]
-    result = extract_main_text(with_clashing_columns(pages_of(spark, [row[:3] for row in rows])))
+    pages = with_clashing_columns(pages_of(spark, [row[:3] for row in rows]))
+    result = extract_main_text(pages, group_pages=group_pages)
     assert "html" not in result.columns
     assert_same_rows(result.select("page_id", "url", "text"), [(*row[:2], row[3]) for row in rows])
     assert_clashing_columns_intact(result)
