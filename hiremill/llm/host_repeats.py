@@ -3,6 +3,9 @@
 Each group of pages has a suffix array of its own. Every group lists the prefixes of its suffixes, the lists
 are merged range by range, and the totals of prefixes that several groups hold go back to those groups. Each
 then knows what one suffix array over the host would tell it. Between groups a prefix is its 64-bit hash.
+
+The groups first name the prefixes whose totals they need, as cells of the hash. A prefix in a cell that no
+group of the host names is not listed. If they need many, all cells are named and everything is merged.
 """
 
 from collections.abc import Sequence
@@ -13,13 +16,21 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hiremill.llm.html_blocks import Block
 from hiremill.llm.suffix_array import streams_sharing
 from hiremill.llm.words import bounds_of, ranges, tally, window_hashes
+from hiremill.session import task_count
 
+NEEDED_CELLS = "host string, groups long, cell short"
 PREFIX_LISTS = "host string, group long, range long, prefixes array<long>, pages array<long>"
 
+_CELLS = 1 << 14
+
+# One row hands a host's cells to at most this many groups.
+_FAN_OUT = 1024
+
 
 class HostTotals(NamedTuple):
     """A host's number of `distinct_pages`, and on how many `pages` each of some ascending `prefixes` is."""
@@ -62,12 +73,12 @@ class PageStreams:
         so_far, starts, ends = bounds_of(tokens), self._word_starts, self._word_ends
         return (so_far[ends] - so_far[starts] >= share * (ends - starts)).tolist()
 
-    def prefix_lists(self, counted: Sequence[bool], host: str, group: int, groups: int) -> pa.Table:
-        """Every distinct prefix with the number of `counted` pages that hold it, in as many ranges as `groups`."""
+    def holders(self, *choices: Sequence[bool]) -> tuple[np.ndarray, ...]:
+        """The distinct prefixes in ascending order, then for each choice of pages how many of them hold each."""
         by_page, _, bounds = tally(*self._prefixes()[1:])
         prefixes, which = np.unique(by_page, return_inverse=True)
-        pages = np.bincount(which[np.repeat(counted, np.diff(bounds))], minlength=len(prefixes))
-        return _as_lists(host, np.full(len(prefixes), group), (prefixes >> 32) * groups >> 32, prefixes, pages)
+        chosen = (which[np.repeat(np.array(pages, bool), np.diff(bounds))] for pages in choices)
+        return prefixes, *(np.bincount(each, minlength=len(prefixes)) for each in chosen)
 
     def _prefixes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The starts of the suffixes that are long enough, the hashes of their prefixes, and their bounds by page."""
@@ -78,6 +89,30 @@ class PageStreams:
         return starts, window_hashes(hashes, self._min_tokens)[starts], bounds_of(per_page)
 
 
+def needed_cells(host: str, groups: int, prefixes: np.ndarray) -> pa.Table:
+    """The `NEEDED_CELLS` of a group that needs the totals of these prefixes."""
+    cells = np.unique(prefixes % _CELLS).astype(np.int16)
+    hosts = pa.array([host] * len(cells), pa.string())
+    return pa.table({"host": hosts, "groups": np.full(len(cells), groups), "cell": cells})
+
+
+def cells_by_group(needed: DataFrame) -> DataFrame:
+    """For every group of a host, the `cells` that any of them needs."""
+    by_host = needed.groupBy("host", "groups").agg(F.collect_set("cell").alias("cells"))
+    fanned = by_host.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("groups") - 1, F.lit(_FAN_OUT))))
+    group = F.explode(F.sequence("first", F.least(F.col("first") + _FAN_OUT, "groups") - 1)).alias("group")
+    return fanned.repartition(task_count(needed.sparkSession), "host", "first").select("host", group, "cells")
+
+
+def prefix_lists(
+    host: str, group: int, groups: int, cells: np.ndarray, prefixes: np.ndarray, pages: np.ndarray
+) -> pa.Table:
+    """The `PREFIX_LISTS` of a group's ascending prefixes in the `cells`, in as many ranges as there are `groups`."""
+    listed = np.isin((prefixes % _CELLS).astype(np.int16), cells)
+    prefixes, pages = prefixes[listed], pages[listed]
+    return _as_lists(host, np.full(len(prefixes), group), (prefixes >> 32) * groups >> 32, prefixes, pages)
+
+
 def merged_totals(lists: DataFrame) -> DataFrame:
     """Of the `PREFIX_LISTS`, only the prefixes that several groups hold, each with the sum of their pages.
 

@@ -14,7 +14,7 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from os.path import commonprefix
 
 import numpy as np
@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hiremill.llm import host_repeats
 from hiremill.llm.columns import packed, unpacked
-from hiremill.llm.host_repeats import PREFIX_LISTS, HostTotals, PageStreams, merged_totals
+from hiremill.llm.host_repeats import HostTotals, PageStreams
 from hiremill.llm.html_blocks import FURNITURE, HEADLINE, LINK, TEXT, Block, blocks_of
 from hiremill.llm.url_filter import host_of
 from hiremill.operators.joins import measured
@@ -50,7 +51,8 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, group_page
     """All rows, with `html` replaced by `text`: the blocks of the article in page order, one per line.
 
     `repeated_chars` counts the text removed as covered by repeats of `min_tokens` or more, and
-    `marked_chars` the unique text removed for its markup or for lying outside the article.
+    `marked_chars` the rest, removed for its markup or for lying outside the article. On a page whose markup
+    leaves only one container, just the host's template counts as repeated.
 
     A host with more than `group_pages` pages is dealt at random into groups of about that size, so no host is
     too large. Repeats are still counted over all of its pages, and the result does not depend on the groups.
@@ -60,11 +62,22 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, group_page
     Other columns pass through unless they bear a result's name. No rows give no rows.
     """
 
-    def list_prefixes(group: pa.Table) -> pa.Table:
-        host, number, groups = (group[name][0].as_py() for name in ("host", "group", "groups"))
+    def name_needs(group: pa.Table) -> pa.Table:
+        host, groups = (group[name][0].as_py() for name in ("host", "groups"))
         distinct = _distinct_pages(group) if groups > 1 else {}
-        counted = np.isin(list(distinct), group["digest"].filter(group["counted"]).to_numpy())
-        return PageStreams(list(distinct.values()), min_tokens).prefix_lists(counted, host, number, groups)
+        counted, undecided = _counted(group, distinct), list(map(_has_rival_containers, distinct.values()))
+        prefixes, holders, askers = PageStreams(list(distinct.values()), min_tokens).holders(counted, undecided)
+        # What has the template's share of a host has that share of at least one of its groups.
+        may_be_template = holders >= max(1, math.floor(_TEMPLATE_SHARE * counted.sum()))
+        return host_repeats.needed_cells(host, groups, prefixes[may_be_template | (askers > 0)])
+
+    def list_prefixes(key: tuple[pa.Scalar, ...], group: pa.Table, needed: pa.Table) -> pa.Table:
+        # Cells also reach a group that was dealt no page.
+        host, number, groups = key[0].as_py(), key[1].as_py(), group["groups"][0].as_py() if len(group) else 1
+        cells = needed["cells"].combine_chunks().flatten().to_numpy()
+        distinct = _distinct_pages(group) if len(cells) else {}
+        prefixes, holders = PageStreams(list(distinct.values()), min_tokens).holders(_counted(group, distinct))
+        return host_repeats.prefix_lists(host, number, groups, cells, prefixes, holders)
 
     def extract(group: pa.Table, shared: pa.Table) -> pa.Table:
         distinct = _distinct_pages(group)
@@ -73,9 +86,11 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, group_page
         texts, repeated, marked = zip(*map(found.get, group["digest"].to_pylist()), strict=True)
         return pa.table({"row": group["row"], "text": texts, "repeated_chars": repeated, "marked_chars": marked})
 
-    # Both passes take the same columns of the same shuffle, so Spark parses and moves the pages once.
+    # All passes take the same columns of the same shuffle, so Spark parses and moves the pages once.
     groups = _dealt(pages, group_pages).repartition("host", "group").groupBy("host", "group")
-    shared = merged_totals(groups.applyInArrow(list_prefixes, PREFIX_LISTS)).groupBy("host", "group")
+    needed = host_repeats.cells_by_group(groups.applyInArrow(name_needs, host_repeats.NEEDED_CELLS))
+    lists = groups.cogroup(needed.groupBy("host", "group")).applyInArrow(list_prefixes, host_repeats.PREFIX_LISTS)
+    shared = host_repeats.merged_totals(lists).groupBy("host", "group")
     results = StructType.fromDDL("text string, repeated_chars long, marked_chars long")
     row = packed(pages.drop("html")).schema["row"]
     extracted = groups.cogroup(shared).applyInArrow(extract, StructType([row, *results]))
@@ -128,6 +143,16 @@ def _distinct_pages(group: pa.Table) -> dict[int, tuple[Block, ...]]:
     return {digest: _inflated(page) for digest, page in stored.items()}
 
 
+def _counted(group: pa.Table, digests: Iterable[int]) -> np.ndarray:
+    """Whether each page counts in this group, and not as a copy of it in another."""
+    return np.isin(list(digests), group["digest"].filter(group["counted"]).to_numpy())
+
+
+def _has_rival_containers(blocks: Sequence[Block]) -> bool:
+    """If not, the article's container is certain, and no repeat but the template can change the page's text."""
+    return len({block.path for block in blocks if block.role != FURNITURE}) > 1
+
+
 def _deflated(blocks: Sequence[Block]) -> bytes:
     """A page's blocks for the shuffle, whose own codec does little for prose."""
     return zlib.compress(json.dumps(blocks, ensure_ascii=False).encode(), level=1)
@@ -188,7 +213,8 @@ def _article(blocks: Sequence[Block], repeated: Sequence[bool], template: Sequen
 
 def _main_text(blocks: Sequence[Block], repeated: Sequence[bool], template: Sequence[bool]) -> tuple[str, int, int]:
     kept = _article(blocks, repeated, template)
+    covered = repeated if _has_rival_containers(blocks) else template
     removed: Counter[bool] = Counter()
     for number in set(range(len(blocks))).difference(kept):
-        removed[repeated[number]] += len(blocks[number].text)
+        removed[covered[number]] += len(blocks[number].text)
     return "\n".join(blocks[number].text for number in kept), removed[True], removed[False]

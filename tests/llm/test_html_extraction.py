@@ -79,6 +79,16 @@ def test_a_split_host_gives_what_one_suffix_array_over_it_gives(spark, request,
     assert plan_of(result).partition("\n+- == Initial Plan")[0].count("ArrowEvalPython [page_blocks") == 1
 
 
+def test_a_split_host_of_plain_articles_loses_exactly_its_template(spark):
+    rng = random.Random(6)
+    # Made-up notices on four fifths of the pages, and on one page fewer.
+    reaching, missing = prose(rng, 12), prose(rng, 12)
+    bodies = [[prose(rng, 40), *[reaching] * (no < 48), prose(rng, 40), *[missing] * (no < 47)] for no in range(60)]
+    rows = [(no, f"https://hot.example/{no}", "<article><p>" + "<p>".join(body)) for no, body in enumerate(bodies)]
+    expected = [(no, "\n".join(line for line in body if line != reaching)) for no, body in enumerate(bodies)]
+    assert_same_rows(extract_main_text(pages_of(spark, rows), group_pages=12).select("page_id", "text"), expected)
+
+
 def test_a_lone_page_loses_what_its_markup_marks():
     page = """<title>Tab</title><style>p{}</style><script>x = "</p>"</script><body class="has-sidebar">
     <form><div class="withSidebar"><header><h1>Site name</h1></header><nav><a href="/">Home</a></nav>
