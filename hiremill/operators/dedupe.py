@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hiremill.operators.joins import Measured, join_on, measured, salted_join
@@ -67,24 +67,52 @@ class RowSet:
         masked = join_on(rows.select("*", _word()), self.masks.for_join, ["_word", *self.source])
         return masked.withColumn(name, F.coalesce("_mask", F.lit(0)).bitwiseAND(_bit()) != 0).drop("_word", "_mask")
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """The rows that are in the set."""
-        return self.mark(rows, "_chosen").where("_chosen").drop("_chosen")
+    def keep(self, rows: DataFrame, seen: Observation | None = None, *totals: Column) -> DataFrame:
+        """The rows that are in the set. `seen` gets the `totals` of all rows, in the set or not.
+
+        They are taken after the join, because a shuffle task that is run again would count its rows twice.
+        """
+        marked = self.mark(rows, "_chosen")
+        return (marked.observe(seen, *totals) if seen else marked).where("_chosen").drop("_chosen")
 
     def partial_counts(self, name: str) -> DataFrame:
         """Numbers that add up to the size of the set, each beside the `source` columns of its rows."""
         return self.masks.rows.select(*self.source, F.bit_count("_mask").alias(name))
 
 
-def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], known: DataFrame | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Census:
+    """The rows of a table, how many of them meet a condition, and whether its order tells them all apart."""
+
+    rows: int
+    matching: int
+    identified: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, order: Sequence[str], condition: Column | bool = True) -> "Census":
+        """One pass over the `order` columns, which include `row_id`."""
+        words = rows.groupBy(*_source_of(order), _word()).agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.lit(condition)).alias("matching"),
+            F.count("*").eqNullSafe(F.bit_count(F.bit_or(_bit()))).alias("distinct"),
+        )
+        total, matching, clashes = words.agg(F.sum("rows"), F.sum("matching"), F.count_if(~F.col("distinct"))).first()
+        return cls(total or 0, matching or 0, clashes == 0)
+
+
+def first_rows(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    known: DataFrame | None = None,
+    census: Census | None = None,
+) -> DataFrame:
     """`keep_first` for a wide stored table, leaving out the keys of the table `known`.
 
     The winners are chosen on the key columns alone. Only if `order`, which includes `row_id`, fails to
-    tell some rows apart do whole rows have to be compared.
+    tell some rows apart do whole rows have to be compared. A `census` of the rows saves the pass that finds out.
     """
-    words = rows.groupBy(*_source_of(order), _word())
-    told_apart = words.agg(F.count("*").eqNullSafe(F.bit_count(F.bit_or(_bit()))).alias("distinct"))
-    identified = told_apart.agg(F.count_if(~F.col("distinct"))).first()[0] == 0
+    identified = (census or Census.of(rows, order)).identified
     winners = keep_first(rows.select(*dict.fromkeys([*key, *order])) if identified else rows, key, order)
     if known is not None:
         # Sifting the known keys by a small batch's own spares a large table its shuffle.

@@ -31,11 +31,20 @@ def store_runs(lake: Lake, rows: DataFrame, **notes) -> None:
     lake.daily.replace_partitions(filed.hint("rebalance", "scraped_at"), **notes)
 
 
-def close_runs(lake: Lake, rows: DataFrame, **notes) -> DataFrame:
-    """Remove the duplicates within each run and store it. Returns each run's rows before and after."""
+def run_sizes(rows: DataFrame) -> DataFrame:
+    """How many rows each run has `before` its duplicates are removed."""
+    return rows.groupBy("scraped_at").agg(F.count("*").alias("before"))
+
+
+def close_runs(lake: Lake, rows: DataFrame, sizes: DataFrame | None = None, **notes) -> DataFrame:
+    """Remove the duplicates within each run and store it. Returns each run's rows before and after.
+
+    A caller that has stored the `run_sizes` saves a pass over the rows by giving them as `sizes`.
+    """
     kept = cascade_winners(rows, scope=["scraped_at"])
     store_runs(lake, kept.keep(rows), **notes)
-    tallies = union_by_name([rows.select("scraped_at", F.lit(1).alias("before")), kept.partial_counts("after")])
+    before = rows.select("scraped_at", F.lit(1).alias("before")) if sizes is None else sizes
+    tallies = union_by_name([before, kept.partial_counts("after")])
     runs = tallies.groupBy("scraped_at").agg(F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after"))
     return publish(runs, lake.report("runs"))
 

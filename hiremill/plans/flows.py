@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hiremill.analytics.demand import top_terms
@@ -18,6 +18,7 @@ from hiremill.plans import cleaning, daily, geo_cache, master, monthly, text
 from hiremill.plans.demand_report import TOP_TECHNOLOGIES
 from hiremill.sources.lake import Lake
 from hiremill.sources.versioned import VersionedTable
+from hiremill.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
@@ -102,8 +103,11 @@ def scrapes_to_demand(
     Only the months in which `scraped` has rows are merged again and appended; none becomes final.
     `first_master` names the dataset to start from as long as the lake has no master of its own.
     """
-    starts = monthly.months_of(scraped)
+    arrived = Observation()
+    runs = materialise(daily.run_sizes(scraped).observe(arrived, F.sum("before").alias("rows")))
+    starts = monthly.months_of(runs)
     months = [month_name(start) for start in starts]
+    known_sizes = {"scraped": arrived.get["rows"] or 0}
 
     def open_runs() -> DataFrame:
         return monthly.stored_runs(lake, starts)
@@ -112,17 +116,19 @@ def scrapes_to_demand(
         return lake.months.read().where(F.col("month").isin(months)).drop(*lake.months.partition_by)
 
     def close_runs(**notes) -> None:
-        daily.close_runs(lake, scraped, **notes)
+        daily.close_runs(lake, scraped, runs, **notes)
 
     def merge_months(**notes) -> None:
-        monthly.store_months(lake, open_runs(), months, **notes)
+        known_sizes["daily"] = monthly.store_months(lake, open_runs(), months, **notes)
 
     def grow_master(**notes) -> None:
         start = first_master if first_master and not lake.master.latest() else lake.master.path
-        master.append(lake.spark, [open_months()], start, lake.master.path, **notes)
+        appended = master.append(lake.spark, [open_months()], start, lake.master.path, **notes)
+        known_sizes.update(months=appended.rows_read, master=appended.total_rows)
 
     def extract(**notes) -> None:
-        text.extract(lake, tags, skip_words, dictionary_size=dictionary_size, **notes)
+        extracted = text.extract(lake, tags, skip_words, dictionary_size=dictionary_size, **notes)
+        known_sizes["text"] = extracted.rows_processed + extracted.rows_reused
 
     stages = [
         _Stage("daily", lake.daily, close_runs),
@@ -132,7 +138,10 @@ def scrapes_to_demand(
     ]
     ran = _run_stages(stages, run_id)
 
-    sizes = [rows.count() for rows in (scraped, open_runs(), open_months(), lake.master.read(), lake.text.read())]
+    # The stages count what they read and write. A table is read for its size only if that stage was skipped.
+    tables = {"daily": open_runs, "months": open_months, "master": lake.master.read, "text": lake.text.read}
+    known_sizes |= {name: read().count() for name, read in tables.items() if name not in known_sizes}
+    sizes = [known_sizes[name] for name in ("scraped", *tables)]
     rows = {stage.name: (sizes[place], sizes[place + 1]) for place, stage in enumerate(stages)}
     for name, (rows_in, rows_out) in rows.items():
         log.info("Stage %s: %d rows in, %d rows out", name, rows_in, rows_out)

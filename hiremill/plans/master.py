@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hiremill.operators.dedupe import available_key, first_rows
+from hiremill.operators.dedupe import Census, available_key, first_rows
 from hiremill.operators.joins import union_by_name
 from hiremill.operators.ranking import number_rows
 from hiremill.plans.reporting import publish
@@ -22,6 +22,8 @@ from hiremill.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+_OFFERED = "_offered"
+
 
 @dataclass(frozen=True)
 class AppendReport:
@@ -69,26 +71,36 @@ def append(
     if holds_plain_data(spark, target.path):
         raise ValueError(f"{target.path} holds data that cannot be replaced safely; choose another output")
     master = find_dataset(spark, master_path)
-    master_rows, first_new_batch, old = 0, 1, []
+    in_place = master is not None and target.path == master_path
+    stored_rows, first_new_batch, old = 0, 1, []
     if master is None:
         log.warning("No master at %s; starting a new one", master_path)
     else:
         old = [as_batch(master, "master")]
-        master_rows, first_new_batch = old[0].agg(F.count("*"), F.coalesce(F.max("batch_no"), F.lit(0)) + 1).first()
+        # An imported master without batch numbers is batch 0, and is counted below together with the batches.
+        if in_place or "batch_no" in master.columns:
+            next_batch = F.coalesce(F.max("batch_no"), F.lit(0)) + 1
+            stored_rows, first_new_batch = old[0].agg(F.count("*"), next_batch).first()
 
-    new = _numbered_batches(batches, first_new_batch)
+    new = [batch.withColumn(_OFFERED, F.lit(True)) for batch in _numbered_batches(batches, first_new_batch)]
     everything = union_by_name([*old, *new])
     key = available_key(everything.columns) if remove_duplicates else ()
-    in_place = bool(old) and target.path == master_path
     if in_place and (not key or target.notes().get("unique_on") == list(key)):
-        rows, known, store, rows_left_alone = union_by_name([old[0].limit(0), *new]), master, target.append, master_rows
+        rows, known, store, rows_left_alone = union_by_name([old[0].limit(0), *new]), master, target.append, stored_rows
     else:
         rows, known, store, rows_left_alone = everything, None, target.replace, 0
-    unique = first_rows(rows, key, lineage_of(rows), known) if key else rows
-    written, added = Observation(), F.count_if(F.col("batch_no") >= first_new_batch).alias("added")
-    store(unique.observe(written, added, F.count("*").alias("rows")), unique_on=key, **notes)
+    written = Observation()
+    totals = F.count("*").alias("rows"), F.count_if(F.col("batch_no") >= first_new_batch).alias("added")
+    if key:
+        census = Census.of(rows, lineage_of(rows), F.col(_OFFERED))
+        unique = first_rows(rows.drop(_OFFERED), key, lineage_of(rows), known, census)
+        store(unique.observe(written, *totals), unique_on=key, **notes)
+        rows_seen, rows_read = census.rows, census.matching
+    else:
+        store(rows.observe(written, *totals, F.count(_OFFERED).alias("read")).drop(_OFFERED), unique_on=key, **notes)
+        rows_seen, rows_read = written.get["rows"], written.get["read"]
 
-    rows_read, total = union_by_name(new).count(), rows_left_alone + written.get["rows"]
+    master_rows, total = rows_left_alone + rows_seen - rows_read, rows_left_alone + written.get["rows"]
     report = AppendReport(master is not None, key, master_rows, rows_read, written.get["added"], total)
     log.info(
         "Read %d rows, removed %d duplicates, added %d; the master now has %d rows",

@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hiremill.analytics.folders import daily_folders
@@ -43,14 +43,16 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", dates.month_label("scraped_at"))
 
 
-def month_datasets(rows: DataFrame, is_final: Column | bool = False) -> DataFrame:
+def month_datasets(rows: DataFrame, is_final: Column | bool = False, read: Observation | None = None) -> DataFrame:
     """The rows of every month's dataset. Months don't affect each other.
 
     Where the very same row may have been delivered twice, a column DELIVERY must tell the copies apart.
+    `read` gets the number of `rows` that went in, counting only delivery 0 if there are several.
     """
     scraped = with_month(rows.drop("scrape_date", "scrape_time"))
     order = lineage_of(rows) + ([DELIVERY] if DELIVERY in rows.columns else [])
-    kept = cascade_winners(scraped, ["month"], order).keep(scraped)
+    counted = F.count_if(F.col(DELIVERY) == 0) if DELIVERY in rows.columns else F.count("*")
+    kept = cascade_winners(scraped, ["month"], order).keep(scraped, read, counted.alias("rows"))
     return kept.drop(DELIVERY).withColumn("is_final", F.lit(is_final))
 
 
@@ -59,14 +61,19 @@ def finalised_months(lake: Lake) -> set[str]:
     return {values["month"] for values in lake.months.partitions() if values["is_final"] == "true"}
 
 
-def store_months(lake: Lake, rows: DataFrame, months: Collection[str], final: Collection[str] = (), **notes) -> None:
-    """Store the datasets of `months`, in which all `rows` lie. Those named in `final` become final."""
+def store_months(lake: Lake, rows: DataFrame, months: Collection[str], final: Collection[str] = (), **notes) -> int:
+    """Store the datasets of `months`, in which all `rows` lie, and return the number of those rows.
+
+    The months named in `final` become final.
+    """
     closed = sorted(finalised_months(lake).intersection(months))
     if closed:
         stored = lake.months.read().where(F.col("month").isin(closed) & F.col("is_final"))
         deliveries = (rows, stored.drop(*lake.months.partition_by))
         rows = union_by_name([part.withColumn(DELIVERY, F.lit(no)) for no, part in enumerate(deliveries)])
-    lake.months.replace_partitions(month_datasets(rows, F.col("month").isin([*final, *closed])), **notes)
+    read = Observation()
+    lake.months.replace_partitions(month_datasets(rows, F.col("month").isin([*final, *closed]), read), **notes)
+    return read.get["rows"]
 
 
 def _still_open(lake: Lake, months: Collection[str]) -> list[str]:

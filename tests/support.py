@@ -10,7 +10,7 @@ from unittest import mock
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark import TaskContext
+from pyspark import Accumulator, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from hiremill.schema import SCRAPED_SCHEMA
@@ -116,6 +116,25 @@ def failing_once(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(deliver_then_die, rows.schema)
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that goes up by one each time that one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def deliver(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(deliver, rows.schema), reads
+
+
+@contextmanager
+def without_counting_passes(spark: SparkSession) -> Iterator[None]:
+    """Expect the enclosed job to read no table just for its size."""
+    with mock.patch.object(type(spark.range(0)), "count", side_effect=AssertionError("a pass only to count rows")):
+        yield
+
+
 def write_files(root: Path, contents: dict[str, str]) -> list[str]:
     for name, content in contents.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
