@@ -14,7 +14,7 @@ from hiremill.functions.places import in_a_province, province
 from hiremill.functions.values import is_junior, is_real
 from hiremill.operators.dedupe import keep_first
 from hiremill.operators.joins import union_by_name
-from hiremill.operators.ranking import top_per_group, value_counts
+from hiremill.operators.ranking import posting_count, top_per_group, value_counts
 from hiremill.schema import AD_KEY, lineage_of
 from hiremill.sources.workspace import materialise
 
@@ -58,10 +58,11 @@ def top_terms(postings: DataFrame, limit: int) -> DataFrame:
     return counts.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias("ranking"), "*")
 
 
-def top_by_segment(postings: DataFrame, limit: int) -> DataFrame:
-    """`top_terms` for the segments 'all' and 'junior', from one pass."""
-    mentions = postings.select(F.explode("technologies").alias("term"), is_junior().alias("is_junior"))
-    counts = mentions.groupBy("term").agg(F.count("*").alias("all"), F.count_if("is_junior").alias("junior"))
+def top_by_segment(postings: DataFrame, limit: int, weight: str | None = None) -> DataFrame:
+    """`top_terms` for the segments 'all' and 'junior', from one pass. A row may stand for `weight` postings."""
+    mentions = postings.withColumn("term", F.explode("technologies"))
+    everyone, juniors = posting_count(weight), posting_count(weight, is_junior())
+    counts = mentions.groupBy("term").agg(everyone.alias("all"), juniors.alias("junior"))
     segments = counts.unpivot("term", ["all", "junior"], "segment", "postings").where(F.col("postings") > 0)
     top = top_per_group(segments, ["segment"], [F.desc("postings"), "term"], limit)
     return top.select("segment", "ranking", "term", "postings")

@@ -2,6 +2,7 @@
 
 Postings are counted per location text before they meet the cache, so the join has one row per key however
 popular a location is. Without a `cache` the postings must have `country` and `city` already.
+Where a `weight` is taken, it names a column that says how many postings each row stands for.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hiremill.functions.places import in_a_province, province
 from hiremill.operators.geo import known_points
-from hiremill.operators.ranking import number_rows, with_share
+from hiremill.operators.ranking import number_rows, posting_count, with_share
 from hiremill.operators.shapes import containing_shapes, named_shapes
 from hiremill.sources.workspace import materialise
 
@@ -24,14 +25,15 @@ REGIONS = {
 }
 
 
-def _location_counts(postings: DataFrame) -> DataFrame:
-    return postings.groupBy("location").agg(F.count("*").alias("postings"))
+def _location_counts(postings: DataFrame, weight: str | None = None) -> DataFrame:
+    return postings.groupBy("location").agg(posting_count(weight).alias("postings"))
 
 
-def _placed_counts(postings: DataFrame, cache: DataFrame | None) -> DataFrame:
+def _placed_counts(postings: DataFrame, cache: DataFrame | None, weight: str | None) -> DataFrame:
     if cache is None:
-        return postings.dropna(subset=["country"]).select("country", "city", F.lit(1).alias("postings"))
-    return _location_counts(postings).join(cache, "location")
+        each = F.lit(1) if weight is None else F.col(weight)
+        return postings.dropna(subset=["country"]).select("country", "city", each.alias("postings"))
+    return _location_counts(postings, weight).join(cache, "location")
 
 
 def country_counts(postings: DataFrame, cache: DataFrame) -> DataFrame:
@@ -44,9 +46,9 @@ def country_counts(postings: DataFrame, cache: DataFrame) -> DataFrame:
     return counts.select("country", "postings", (F.col("postings") / total).alias("share"), "locations")
 
 
-def remote_places(postings: DataFrame, cache: DataFrame | None = None) -> DataFrame:
+def remote_places(postings: DataFrame, cache: DataFrame | None = None, weight: str | None = None) -> DataFrame:
     """Remote postings per place, as cached."""
-    placed = _placed_counts(postings.where("is_remote"), cache)
+    placed = _placed_counts(postings.where("is_remote"), cache, weight)
     return placed.groupBy("country", "city").agg(F.sum("postings").alias("postings"))
 
 
@@ -57,9 +59,9 @@ def ranked_remote_places(postings: DataFrame, cache: DataFrame | None = None) ->
     return ranked.withColumn("ranking", F.col("ranking").cast("int"))
 
 
-def province_counts(postings: DataFrame, cache: DataFrame | None = None) -> DataFrame:
+def province_counts(postings: DataFrame, cache: DataFrame | None = None, weight: str | None = None) -> DataFrame:
     """Postings per Spanish province. Names are cleaned before counting, so each province appears once."""
-    placed = _placed_counts(postings, cache).where(in_a_province())
+    placed = _placed_counts(postings, cache, weight).where(in_a_province())
     return placed.groupBy(province()).agg(F.sum("postings").alias("postings"))
 
 

@@ -15,9 +15,19 @@ _FULL_PRECISION = {
 }
 
 
-def value_counts(rows: DataFrame, name: str) -> DataFrame:
-    """The number of `postings` for each non-null value of a column."""
-    return rows.where(F.col(name).isNotNull()).groupBy(name).agg(F.count("*").alias("postings"))
+def posting_count(weight: str | None = None, where: Column | None = None) -> Column:
+    """The aggregate that counts postings, all or those `where` a condition holds.
+
+    A row is one posting, or as many as its column `weight` says.
+    """
+    if weight is None:
+        return F.count("*") if where is None else F.count_if(where)
+    return F.sum(weight if where is None else F.when(where, F.col(weight)).otherwise(0))
+
+
+def value_counts(rows: DataFrame, name: str, weight: str | None = None) -> DataFrame:
+    """The number of `postings` for each non-null value of a column. A row may stand for `weight` of them."""
+    return rows.where(F.col(name).isNotNull()).groupBy(name).agg(posting_count(weight).alias("postings"))
 
 
 def with_share(counts: DataFrame, name: str = "postings") -> DataFrame:

@@ -1,6 +1,7 @@
 """The report stage: what is asked for, at which level and where."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from hiremill.operators.joins import union_by_name
 from hiremill.operators.ranking import value_counts
 from hiremill.sources.lake import Lake
 from hiremill.sources.legacy_csv import import_analysis_csv
+from hiremill.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,21 @@ def _section(counts: DataFrame, section: Column | str, label: Column | str) -> D
     return counts.select(F.lit(section), label, "postings").toDF("section", "label", "postings")
 
 
+def _tally(postings: DataFrame, place: Sequence[str]) -> DataFrame:
+    """In one pass, counts per level and term, and per `place` and remoteness. A row's other columns are null.
+
+    `mentions` counts a posting under each of its terms, and `postings` only once, under its first.
+    """
+    by_term, by_place = ["job_level", "term"], ["is_remote", *place]
+    terms = postings.select("job_level", *by_place, F.posexplode_outer("technologies").alias("term_no", "term"))
+    counts = terms.groupingSets([by_term, by_place], *by_term, *by_place).agg(
+        F.when(F.grouping("term") == 0, F.array("term")).alias("technologies"),
+        F.count("term_no").alias("mentions"),
+        F.count_if(F.coalesce("term_no", F.lit(0)) == 0).alias("postings"),
+    )
+    return materialise(counts.drop("term"))
+
+
 def report(lake: Lake, postings: DataFrame, cache: DataFrame | None = None) -> dict[str, DataFrame]:
     """Store all sections in one run and return each as a table (label, postings), largest count first.
 
@@ -44,14 +61,15 @@ def report(lake: Lake, postings: DataFrame, cache: DataFrame | None = None) -> d
         if absent := [name for name in needed if name in pruned]:
             log.warning("The section %s is empty, because the postings have no column %s", section, " or ".join(absent))
 
-    levels = value_counts(postings.where(is_real("job_level")), "job_level")
-    technologies = demand.top_by_segment(postings, TOP_TECHNOLOGIES)
-    remote = geography.remote_places(postings, cache)
+    counts = _tally(postings, list(_PLACE_INPUTS) if cache is None else ["location"])
+    levels = value_counts(counts.where(is_real("job_level")), "job_level", weight="postings")
+    technologies = demand.top_by_segment(counts, TOP_TECHNOLOGIES, weight="mentions")
+    remote = geography.remote_places(counts, cache, weight="postings")
     sections = [
         _section(levels, "level", "job_level"),
         _section(technologies, F.when(F.col("segment") == "all", "technology").otherwise("junior_technology"), "term"),
         _section(remote, "remote", F.concat_ws("|", "country", "city")),
-        _section(geography.province_counts(postings, cache), "province", "province"),
+        _section(geography.province_counts(counts, cache, weight="postings"), "province", "province"),
     ]
     largest_first = [F.desc("postings"), "label"]
     lake.demand.replace(

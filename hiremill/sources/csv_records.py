@@ -30,11 +30,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("place"),
         line.alias("line"),
-        line.isin("", "\r").alias("blank"),
         (line.contains('"') & csv_text.leaves_quote_open(line)).alias("if_closed"),
         csv_text.leaves_quote_open(F.concat(F.lit('"'), line)).alias("if_open"),
     )
-    lines = _from_the_start(lines, _SPLIT, "place")
+    # The summaries and the records need the same columns of this shuffle, so they share one scan of the files.
+    lines = _from_the_start(lines, _SPLIT, "place").withColumn("blank", F.col("line").isin("", "\r"))
     settled = lines.join(_split_starts(lines), _SPLIT).withColumn("quote_open", _actual(*map(F.col, _CASES)))
     in_split = Window.partitionBy(*_SPLIT).orderBy("place")
     earlier_lines = in_split.rowsBetween(Window.unboundedPreceding, -1)

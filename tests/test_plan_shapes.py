@@ -14,8 +14,9 @@ from hiremill.operators.ranking import number_rows
 from hiremill.queries import collection, csv_files, demand, geography, sightings
 from hiremill.queries.inputs import master_with_terms
 from hiremill.session import ROWS_PER_TASK
+from hiremill.sources.csv_records import read_records
 from hiremill.sources.tables import load
-from tests.support import settings
+from tests.support import settings, write_files
 
 NO_REPLANNING = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 UNABRIDGED = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "999"}
@@ -72,6 +73,12 @@ def test_csv_text_is_split_into_records_once(spark, sample_dir, plan_of):
     assert plan_of(csv_files.csv_file_audit(spark, sample_dir)).count("regexp_extract_all(content") == 1
 
 
+def test_a_csv_dataset_is_scanned_once(spark, tmp_path, plan_of):
+    (path,) = write_files(tmp_path, {"stage.csv": 'id,title\n\n1,"two\nlines"\n'})
+    with settings(spark, NO_REPLANNING):
+        assert plan_of(read_records(spark, path)).count("FileScan") == 1
+
+
 def test_both_dedupe_passes_cut_groups_before_their_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(dedupe_cascade(load(spark, sample_dir, "scraped_postings")))
     assert plan.count("Exchange") == len(re.findall(r"WindowGroupLimit.*Partial", plan)) == 2

@@ -4,7 +4,8 @@ from datetime import timedelta
 
 import pytest
 
-from hiremill.plans import daily, flows, master, monthly
+from hiremill.plans import daily, demand_report, flows, master, monthly
+from hiremill.sources.tables import small_table
 from tests.support import FIRST_RUN, counting_reads, fixed_table, scraped, values_of, without_counting_passes
 
 AD = {"id": "1", "job_url": "a", "description": "SQL"}
@@ -51,3 +52,38 @@ def test_an_append_counts_both_sides_on_the_way(spark, lake, tmp_path, remove_du
     report = master.append(spark, [batch], f"{tmp_path}/first", lake.master.path, remove_duplicates)
     assert (report.master_rows, report.rows_read, report.rows_added, report.total_rows) == (3, 3, added, total)
     assert reads.value == 3 * (2 if remove_duplicates else 1)
+
+
+@pytest.mark.parametrize("with_cache", [False, True])
+def test_all_sections_of_the_report_come_from_one_pass(spark, lake, with_cache):
+    madrid, paris = ("Madrid, ES", "España", "Madrid"), ("Paris", "France", "Paris")
+    junior = ("entry level", True, ["python", "sql"], *madrid)
+    rows = [
+        junior,
+        junior,
+        ("director", None, ["sql", "sql", None], *madrid),
+        ("N/A", True, [], *paris),
+        ("director", False, None, *madrid),
+        (None, True, ["go"], None, None, None),
+    ]
+    schema = """job_level string, is_remote boolean, technologies array<string>,
+        location string, country string, city string"""
+    postings, reads = counting_reads(small_table(spark, rows, schema))
+    cache = fixed_table(spark, "geo_cache", madrid, paris) if with_cache else None
+
+    sections = demand_report.report(lake, postings, cache)
+
+    assert {name: [tuple(row) for row in counts.collect()] for name, counts in sections.items()} == {
+        "level": [("director", 2), ("entry level", 2)],
+        "technology": [("sql", 4), ("python", 2), (None, 1), ("go", 1)],
+        "junior_technology": [("python", 2), ("sql", 2)],
+        "remote": [("España|Madrid", 2), ("France|Paris", 1)],
+        "province": [("Madrid", 4)],
+    }
+    assert reads.value == len(rows)
+
+
+@pytest.mark.parametrize("size", [0, 3])
+def test_a_report_without_any_of_its_columns_is_empty(spark, lake, size):
+    demand_report.report(lake, spark.range(size))
+    assert lake.demand.read().count() == 0
