incremental_text_stage: compare only the batches the stage has seen

Symptom: After the master was rewritten, the update hashed all of it twice, broadcast the key of every new row and read the stored stage twice more just to count it.
Evidence: With 150,000 staged rows and a new master of 366,811 it read 3,807,163 rows in 19 scans and 24 stages, and broadcast 27 MB of changed keys, a table that grew with the append.
Fix: Batches after the stage's last go straight to extraction through a filter on the scan. Only earlier batches are compared, and that one pass also counts the reused and removed rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 966 -> 815 s, shuffle 2.57 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.15 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 208 -> 110 MB; at 6 GB of input CPU 3237 -> 2692 s, shuffle 15.44 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 18.84 -> 12.98 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 924 -> 797 s, shuffle 2.56 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.15 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 208 -> 110 MB.

@@ -65,7 +65,8 @@ def update_stage(
 
     Terms are extracted only from the rows that the stored stage lacks, unless there is no stage, the
     dictionary has changed or `rebuild` is set. If the master has only been appended to, nothing but its
-    new files is read. If it was rewritten, its rows are compared with the stage's by a hash of their values.
+    new files is read. If it was rewritten, batches after the stage's last are new as a whole, and the rows of
+    the others are compared with the stage's by a hash of their values.
     """
     master = VersionedTable(lake.spark, master_path or lake.master.path)
     commit, earlier = master.latest(), lake.text.notes()
@@ -79,10 +80,9 @@ def update_stage(
         lacking = _with_digest(master.read(without=done))
         rows_reused, store = lake.text.read().count(), lake.text.append
     else:
-        rows, stage = _with_digest(open_dataset(lake.spark, master.path)), lake.text.read(with_digest=True)
-        lacking, still_valid = _compare(rows, stage)
-        carried, rows_reused = [still_valid], still_valid.count()
-        rows_removed = stage.count() - rows_reused
+        rows, stage = open_dataset(lake.spark, master.path), lake.text.read(with_digest=True)
+        lacking, still_valid, rows_reused, rows_removed = _compare(rows, stage)
+        carried = [still_valid]
 
     extracted = Observation()
     rows = union_by_name([dictionary.extract(lacking), *carried]).observe(extracted, F.count("*").alias("rows"))
@@ -99,12 +99,33 @@ def _with_digest(master: DataFrame) -> DataFrame:
     return placed.select(*map(column, master.columns), row_hash(placed.columns).alias(ROW_DIGEST))
 
 
-def _compare(master: DataFrame, stage: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The master's rows that the stage lacks, and the stage's rows that the master still has."""
-    sides = (rows.select(*_ROW_KEY, F.lit(sign).alias("sign")) for rows, sign in ((master, 1), (stage, -1)))
-    balances = union_by_name(list(sides)).groupBy(*_ROW_KEY).agg(F.sum("sign").alias("balance"))
-    changed = measured(balances.where("balance != 0").drop("balance")).for_join
+def _split_at_last_batch(master: DataFrame, stage: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The master's rows that the stage may hold, and those of later batches. A digest covers the batch number."""
+    if "batch_no" not in master.columns:
+        return master, master.limit(0)
+    batch_no = F.col("batch_no")
+    # Rows that were staged without a batch number have the digests of batch 0.
+    last = stage.agg(F.greatest(F.max(batch_no), F.lit(0))).first()[0] if "batch_no" in stage.columns else 0
+    return master.where(batch_no.isNull() | (batch_no <= last)), master.where(batch_no > last)
+
+
+def _compare(master: DataFrame, stage: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+    """The master's rows that the stage lacks, the stage's that the master still has, and how many stay and leave."""
+    earlier, lacking = map(_with_digest, _split_at_last_batch(master, stage))
+    sides = (rows.select(*_ROW_KEY, F.lit(sign).alias("sign")) for rows, sign in ((earlier, 1), (stage, -1)))
+    measures = F.sum("sign").alias("balance"), F.count_if(F.col("sign") < 0).alias("staged")
+    totals, same = Observation(), F.col("balance") == 0
+    balances = union_by_name(list(sides)).groupBy(*_ROW_KEY).agg(*measures)
+    balances = balances.observe(
+        totals,
+        F.sum(F.when(same, F.col("staged"))).alias("reused"),
+        F.sum(F.when(~same, F.col("staged"))).alias("removed"),
+        F.sum(F.when(~same, F.col("staged") + F.col("balance"))).alias("lacking"),
+    )
+    changed = measured(balances.where(~same).select(*_ROW_KEY)).for_join
+    if totals.get["lacking"]:
+        lacking = union_by_name([join_on(earlier, changed, _ROW_KEY, "left_semi"), lacking])
     unplaced = {"batch_no", "origin"} - set(master.columns)
-    gone = set(stage.columns) - {*master.columns, "technologies"}
+    gone = set(stage.columns) - {*earlier.columns, "technologies"}
     still_valid = as_batch(join_on(stage, changed, _ROW_KEY, "left_anti"), "master").drop(*unplaced, *gone)
-    return join_on(master, changed, _ROW_KEY, "left_semi"), still_valid
+    return lacking, still_valid, totals.get["reused"] or 0, totals.get["removed"] or 0

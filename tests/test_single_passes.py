@@ -1,15 +1,26 @@
 """Jobs learn what they report from the passes that they make anyway, whatever odd rows they meet."""
 
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 
-from hiremill.plans import daily, demand_report, flows, master, monthly
+from hiremill.operators.dictionary import TechDictionary
+from hiremill.plans import daily, demand_report, flows, master, monthly, text
 from hiremill.sources.tables import small_table
-from tests.support import FIRST_RUN, counting_reads, fixed_table, scraped, values_of, without_counting_passes
+from tests.support import (
+    FIRST_RUN,
+    assert_same_rows,
+    counting_reads,
+    fixed_table,
+    scraped,
+    values_of,
+    without_counting_passes,
+)
 
 AD = {"id": "1", "job_url": "a", "description": "SQL"}
 NO_KEY = {"id": None, "job_url": None, "title": None}
+DICTIONARY = TechDictionary(frozenset({"python", "sql"}))
 
 
 @pytest.fixture
@@ -87,3 +98,51 @@ def test_all_sections_of_the_report_come_from_one_pass(spark, lake, with_cache):
 def test_a_report_without_any_of_its_columns_is_empty(spark, lake, size):
     demand_report.report(lake, spark.range(size))
     assert lake.demand.read().count() == 0
+
+
+def test_the_text_stage_does_not_compare_a_batch_that_it_has_never_seen(spark, lake, tmp_path):
+    scraped(spark, AD, AD, NO_KEY).drop("scraped_at").write.parquet(f"{tmp_path}/first")
+    text.update_stage(lake, DICTIONARY, f"{tmp_path}/first")
+    arrivals = scraped(spark, {**AD, "description": "Python"}, NO_KEY, {"description": "Python"}, {})
+    master.append(spark, [arrivals], f"{tmp_path}/first", lake.master.path)
+
+    with without_counting_passes(spark), mock.patch.object(text, "measured", wraps=text.measured) as changed:
+        report = text.update_stage(lake, DICTIONARY)
+
+    assert report == text.TextReport(2, rows_processed=2, rows_reused=2, rows_removed=1)
+    assert values_of(changed.call_args.args[0], "row_id") == [2]
+    assert values_of(lake.text.read(), "origin", "row_id", "technologies") == [
+        ("master", 1, ["sql"]),
+        ("master", 3, None),
+        ("scraped", 3, ["python"]),
+        ("scraped", 4, None),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("first", "rewritten", "processed_reused_removed"),
+    [
+        ([(1, 2, "sql"), (None, None, None)], [(1, 2, "sql"), (None, None, None), (1, 3, "sql")], (1, 2, 0)),
+        ([(1, 2, "sql"), (2, 1, "sql")], [(1, 2, "python"), (2, 1, "sql"), (3, None, ""), (4, 5, "sql")], (3, 1, 1)),
+        ([(1, 0, "sql"), (2, 0, "python")] * 2, [(1, 0, "sql"), (1, 0, "sql"), (2, 0, "python")], (1, 2, 2)),
+        ([(1, 0, "sql")], [], (0, 0, 1)),
+        ([], [], (0, 0, 0)),
+    ],
+    ids=["nulls", "edits", "copies", "emptied", "empty"],
+)
+def test_an_update_from_odd_rows_equals_a_full_run(
+    spark, lake, tmp_path, tiny_limits, first, rewritten, processed_reused_removed
+):
+    for name, rows in (("first", first), ("rewritten", rewritten)):
+        small_table(spark, rows, "row_id bigint, batch_no int, description string").write.parquet(f"{tmp_path}/{name}")
+        report = text.update_stage(lake, DICTIONARY, f"{tmp_path}/{name}")
+    assert report == text.TextReport(2, *processed_reused_removed)
+    assert_same_rows(lake.text.read(), [(no, batch, [term] if term else None) for no, batch, term in rewritten])
+
+
+@pytest.mark.parametrize("size", [0, 2])
+def test_an_unchanged_master_without_batches_is_reused_whole(spark, lake, tmp_path, size):
+    scraped(spark, *[AD] * size).write.parquet(f"{tmp_path}/plain")
+    reports = [text.update_stage(lake, DICTIONARY, f"{tmp_path}/plain") for _ in range(2)]
+    assert reports == [text.TextReport(2, size), text.TextReport(2, 0, rows_reused=size)]
+    assert values_of(lake.text.read(), "technologies") == [["sql"]] * size
